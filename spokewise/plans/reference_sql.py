@@ -1,0 +1,25 @@
+"""Plain DuckDB statements of what the jobs compute, kept in ``sql`` folders beside them as cross-checks.
+
+They read views named after the datasets and expect the time zone UTC. Within a statement,
+``${name}`` stands for the content of ``name.sql`` in parentheses, and ``${name(column)}`` for the
+same with ``$1`` replaced by the column.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+_PACKAGE = Path(__file__).parents[1]
+_INCLUDE = re.compile(r"\$\{(\w+)(?:\(([^{}]+)\))?\}")
+
+
+def reference_sql(name: str) -> str:
+    """The complete statement of ``name.sql``."""
+    (file,) = _PACKAGE.glob(f"**/sql/{name}.sql")
+    return expand_sql(file.read_text(encoding="utf-8"))
+
+
+def expand_sql(statement: str) -> str:
+    """Put in the statements that a text refers to."""
+    return _INCLUDE.sub(lambda use: "(\n" + reference_sql(use[1]).replace("$1", f"({use[2]})") + ")", statement)
