@@ -1,8 +1,9 @@
-"""Reading and writing JSON payloads with Spark's own parser.
+"""Reading and writing JSON payloads with built-in functions.
 
 ``from_json`` alone is too forgiving in one way and too harsh in another: it accepts text after
 the closing brace, and one wrongly typed list element nulls the whole list. The functions here
 give a malformed payload no fields at all, and let a bad field or element spoil nothing else.
+:func:`spokewise.operators.records.parse_json` puts them together.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_TEXT = StringType()
 
 
 def utf8_text(payload: Column | str) -> Column:
@@ -33,9 +34,7 @@ def parse_enveloped(text: Column, dtype: DataType) -> Column:
 
     Pass the result to :func:`open_envelope`.
     """
-    envelope = StructType(
-        [StructField("items", ArrayType(dtype)), StructField("closed", BooleanType()), StructField("error", StringType())]
-    )
+    envelope = StructType().add("items", ArrayType(dtype)).add("closed", BooleanType()).add("error", _TEXT)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
     return F.from_json(wrapped, envelope, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
@@ -51,21 +50,23 @@ def salvage(text: Column, schema: StructType) -> Column:
 
     This parses every level separately, so it is meant for the few payloads that need it.
     """
-    well_formed = open_envelope(parse_enveloped(text, _as_texts(schema))).isNotNull()
+    as_texts = StructType([StructField(field.name, _TEXT) for field in schema])
+    well_formed = open_envelope(parse_enveloped(text, as_texts)).isNotNull()
     return F.when(well_formed, _salvage_value(text, tag_strings(F.btrim(text, F.lit(" \t\r\n"))), schema))
 
 
 def _salvage_value(text: Column, tagged: Column, dtype: DataType) -> Column:
     if isinstance(dtype, ArrayType):
-        elements = [F.from_json(source, ArrayType(StringType())) for source in (text, tagged)]
+        elements = [F.from_json(source, ArrayType(_TEXT)) for source in (text, tagged)]
         salvaged = F.zip_with(*elements, lambda element, tag: _salvage_value(element, tag, dtype.elementType))
         return F.when(tagged.startswith("["), salvaged)
     if isinstance(dtype, StructType):
         fields = [_salvage_field(text, tagged, field).alias(field.name) for field in dtype]
         return F.when(tagged.startswith("{"), F.struct(*fields))
-    if isinstance(dtype, StringType):
+    if dtype == _TEXT:
         return text
-    return _member(_as_member(text, tagged), "value", dtype)
+    quoted, bare = F.to_json(F.struct(text.alias("element"))), F.concat(F.lit('{"element":'), text, F.lit("}"))
+    return _member(F.when(tagged.startswith("s"), quoted).otherwise(bare), "element", dtype)
 
 
 def _salvage_field(text: Column, tagged: Column, field: StructField) -> Column:
@@ -74,18 +75,8 @@ def _salvage_field(text: Column, tagged: Column, field: StructField) -> Column:
     return _salvage_value(_member(text, field.name), _member(tagged, f"s{field.name}"), field.dataType)
 
 
-def _member(text: Column, name: str, dtype: DataType = StringType()) -> Column:
-    return F.from_json(text, StructType([StructField(name, dtype)]), _STRICT)[name]
-
-
-def _as_member(text: Column, tagged: Column) -> Column:
-    """A list element written back as the object ``{"value": element}``."""
-    quoted = F.to_json(F.struct(text.alias("value")))
-    return F.when(tagged.startswith("s"), quoted).otherwise(F.concat(F.lit('{"value":'), text, F.lit("}")))
-
-
-def _as_texts(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, StringType()) for field in schema])
+def _member(text: Column, name: str, dtype: DataType = _TEXT) -> Column:
+    return F.from_json(text, StructType().add(name, dtype), _STRICT)[name]
 
 
 def tag_strings(text: Column) -> Column:
@@ -93,7 +84,7 @@ def tag_strings(text: Column) -> Column:
 
     Read as text, ``"42"`` and ``42`` look the same. After tagging, a value's first character tells its type.
     """
-    return F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
 
 
 def tagged_type(tagged: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,20 +49,31 @@ def parse_json(rows: DataFrame, payload: str, schema: str | StructType, into: st
     one declared as a string takes any value, as compact JSON. Sound payloads are parsed once.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    text = utf8_text(payload)
-    enveloped = evaluate_once(rows, {into: parse_enveloped(text, declared)})
-    sound = open_envelope(F.col(into))
-    if all(field.dataType == StringType() for field in declared):
-        return enveloped.withColumn(into, sound)
-    return evaluate_once(enveloped, {into: F.coalesce(sound, salvage(text, declared))})
+    return evaluate_once(_with_payload(rows, payload, declared, into), {into: F.col(into)})
 
 
-def json_paths(rows: DataFrame, payload: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add one text column per dotted path, such as ``{"city": "address.city"}``, from a single parse."""
+def json_paths(
+    rows: DataFrame, paths: Mapping[str, str], convert: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
+    """Add one column per dotted path into a payload column, such as ``{"city": "msg_value.address.city"}``.
+
+    Every payload is parsed once, by the rules of :func:`parse_json`. A value is text unless
+    ``convert`` has a function for its column.
+    """
     steps = {name: path.split(".") for name, path in paths.items()}
-    parsed = parse_json(rows, payload, _text_schema(list(steps.values())), "_payload")
-    columns = {name: reduce(lambda value, step: value[step], path, F.col("_payload")) for name, path in steps.items()}
-    return parsed.withColumns(columns).drop("_payload")
+    payloads = _text_schema(list(steps.values()))
+    for payload in payloads:
+        rows = _with_payload(rows, payload.name, payload.dataType, f"_{payload.name}")
+    texts = {name: reduce(getitem, path[1:], F.col(f"_{path[0]}")) for name, path in steps.items()}
+    typed = {name: function(texts[name]) for name, function in (convert or {}).items() if name in texts}
+    return evaluate_once(rows, texts | typed).drop(*[f"_{name}" for name in payloads.names])
+
+
+def _with_payload(rows: DataFrame, payload: str, schema: StructType, into: str) -> DataFrame:
+    text, parsed = utf8_text(payload), open_envelope(F.col(into))
+    if any(field.dataType != StringType() for field in schema):
+        parsed = F.coalesce(parsed, salvage(text, schema))
+    return rows.withColumn(into, parse_enveloped(text, schema)).withColumn(into, parsed)
 
 
 def _text_schema(paths: list[list[str]]) -> DataType:

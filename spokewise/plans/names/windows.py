@@ -15,7 +15,7 @@ from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.aggregates import (
     MERGE_SESSIONS_MAP_SIDE,
-    NO_EMPTY_BATCHES,
+    empty_batches,
     sessions,
     watermarked_counts,
     window_counts,
@@ -63,7 +63,7 @@ def start_watermarked_counts(
     """Log the window counts that each micro-batch changed, in window order, forgetting windows after ``delay``."""
     counts = watermarked_counts(person_events(source.stream(spark, progress, cap)), "evn_ts", "name", length, delay)
     output = ordered_by(_WINDOW_ORDER, append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress))
-    return for_each_batch(counts, output, progress, mode="update", every=every, options=NO_EMPTY_BATCHES)
+    return for_each_batch(counts, output, progress, mode="update", every=every, options=empty_batches(False))
 
 
 def latest_window_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -80,12 +80,18 @@ def start_closed_windows(
     *,
     length: str = "5 minutes",
     delay: str = "1 hour",
+    drain: bool = False,
     cap: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every window count once, when event time has moved ``delay`` past the window and made it final."""
+    """Append every window count once, when event time has moved ``delay`` past the window and made it final.
+
+    The windows that one micro-batch closes are appended by the next. Set ``drain`` on the last run
+    over a source, to append those of the last micro-batch too.
+    """
     counts = watermarked_counts(person_events(source.stream(spark, progress, cap)), "evn_ts", "name", length, delay)
-    return for_each_batch(counts, append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress), progress, every=every)
+    output = append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress)
+    return for_each_batch(counts, output, progress, every=every, options=empty_batches(drain))
 
 
 def start_name_sessions(
@@ -132,7 +138,7 @@ def name_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute counts that became final while streaming the stored person lists an hour at a time."""
     work = Workspace(spark, "closed_windows")
     log = stored_log(data_dir, TIMED_PERSON_LOG, period=HOUR)
-    start_closed_windows(spark, log, work.output, work.progress).awaitTermination()
+    start_closed_windows(spark, log, work.output, work.progress, drain=True).awaitTermination()
     return ParquetTable(spark, work.output, WINDOW_SCHEMA).read()
 
 

@@ -22,8 +22,7 @@ YEAR_MINUS_AGE = native(lambda age, year: year - age)
 
 def ages(records: DataFrame) -> DataFrame:
     """The age in every person message, located by partition and offset."""
-    texts = json_paths(records, "msg_value", {"age": "age"})
-    return texts.select("partition_no", "msg_offset", cast_int(F.col("age")).alias("age"))
+    return json_paths(records, {"age": "msg_value.age"}, {"age": cast_int}).select("partition_no", "msg_offset", "age")
 
 
 def random_ages(spark: SparkSession, count: int, seed: int, youngest: int = 10, oldest: int = 60) -> DataFrame:

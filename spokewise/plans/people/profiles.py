@@ -19,14 +19,19 @@ from spokewise.sources.topics import RecordSource, read_log
 from spokewise.streaming.runner import Output, append_to, counted, for_each_batch, log_count
 
 PERSON_LOG = "person_messages"
-PERSON_PATHS = {"name": "name", "country": "address.country", "city": "address.city", "age": "age"}
+PERSON_PATHS = {
+    "name": "msg_value.name",
+    "country": "msg_value.address.country",
+    "city": "msg_value.address.city",
+    "age": "msg_value.age",
+}
 PAYLOAD_SCHEMA = "name string, address struct<country: string, city: string>, age int"
 PERSON_SCHEMA = "name string, country string, city string, age int"
 
 
 def parse_persons(records: DataFrame) -> DataFrame:
     """Add the person's fields, read by path. An age may be a number or a string of digits."""
-    return json_paths(records, "msg_value", PERSON_PATHS).withColumn("age", cast_int(F.col("age")))
+    return json_paths(records, PERSON_PATHS, {"age": cast_int})
 
 
 def typed_persons(records: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _revise(table: ParquetTable, wanted: DataFrame, stored: DataFrame) -> None:
 
 
 def _checksums(flow: DataFrame) -> DataFrame:
-    digest = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    digest = F.xxhash64(*flow.columns)
     return flow.groupBy(*HOURLY).agg(F.count("*").alias("row_cnt"), F.bit_xor(digest).alias("checksum"))
 
 

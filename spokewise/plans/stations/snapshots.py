@@ -17,7 +17,7 @@ from spokewise.functions.scalars import cast_int, parse_timestamp
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage, limit_output_files
 from spokewise.operators.ordered import before, previous_reading
-from spokewise.operators.records import ARRIVAL_ORDER, arrival, evaluate_once, json_paths
+from spokewise.operators.records import ARRIVAL_ORDER, arrival, json_paths
 from spokewise.operators.relational import first_per_key
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
@@ -43,11 +43,9 @@ def parse_snapshots(records: DataFrame, fields: Sequence[str] = VALUE_FIELDS) ->
 
     Without fields the value is not parsed, and so not even read from a stored log.
     """
-    texts = json_paths(records, "msg_key", {name: name.upper() for name in READING_KEY})
-    if fields:
-        texts = json_paths(texts, "msg_value", {name: name.upper() for name in fields})
-    counts = {name: cast_int(F.col(name)) for name in ("tot_rack_cnt", "tot_prk_cnt") if name in fields}
-    return evaluate_once(texts, {"crt_dttm": parse_timestamp(F.col("crt_dttm")), **counts})
+    paths = {name: f"msg_key.{name.upper()}" for name in READING_KEY}
+    paths |= {name: f"msg_value.{name.upper()}" for name in fields}
+    return json_paths(records, paths, {"crt_dttm": parse_timestamp, "tot_rack_cnt": cast_int, "tot_prk_cnt": cast_int})
 
 
 def first_arrivals(snapshots: DataFrame) -> DataFrame:

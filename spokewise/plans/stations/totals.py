@@ -35,8 +35,8 @@ AREA_TOTALS_SCHEMA = "lat_cell int, lon_cell int, base_dt string, record_cnt big
 
 def parse_deltas(records: DataFrame) -> DataFrame:
     """Add the station, business day, rents and returns of an increment, null where unreadable."""
-    texts = json_paths(records, "msg_value", {name: name.upper() for name in (*STATION_DAY, *MOVES)})
-    return texts.withColumns({name: cast_int(F.col(name)) for name in MOVES})
+    paths = {name: f"msg_value.{name.upper()}" for name in (*STATION_DAY, *MOVES)}
+    return json_paths(records, paths, dict.fromkeys(MOVES, cast_int))
 
 
 def increments(records: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import Literal
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +17,10 @@ from spokewise.operators.layout import limit_output_files
 from spokewise.session import settings
 from spokewise.sources.tables import as_struct
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+OverwriteMode = Literal["static", "dynamic"]
+
+# Creating a file is slow however few rows it gets, so even a small write to many subfolders should use all cores.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
 
 class ParquetTable:
@@ -42,15 +46,14 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._writer(self._sized(rows)).option("partitionOverwriteMode", "static").save(self.folder.root, mode="overwrite")
+        self._overwrite(self._sized(rows), "static")
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the subfolders that ``rows`` fall into and leave the others.
 
         With ``arranged`` the rows are written as they are partitioned: one file per task and subfolder.
         """
-        writer = self._writer(rows if arranged else self._sized(rows))
-        writer.option("partitionOverwriteMode", "dynamic").save(self.folder.root, mode="overwrite")
+        self._overwrite(rows if arranged else self._sized(rows), "dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. A job that may be retried should use :meth:`append_once`."""
@@ -75,9 +78,12 @@ class ParquetTable:
             self.folder.make()
         return self.spark.read.schema(self.schema).parquet(self.folder.root)
 
+    def _overwrite(self, rows: DataFrame, mode: OverwriteMode) -> None:
+        self._save(rows, self.folder.root, mode="overwrite", partitionOverwriteMode=mode)
+
     def _stage(self, rows: DataFrame) -> dict:
         staging = f"_staging-{uuid.uuid4().hex}"
-        self._writer(self._sized(rows)).save(self.folder.path(staging))
+        self._save(self._sized(rows), self.folder.path(staging))
         return {"staging": staging, "files": self.folder.data_files(staging)}
 
     def _publish(self, staged: dict, made_here: bool) -> None:
@@ -97,8 +103,9 @@ class ParquetTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema])
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._conformed(rows).write.format("parquet").partitionBy(*self.partition_by)
+    def _save(self, rows: DataFrame, path: str, **options: str) -> None:
+        with settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
+            self._conformed(rows).write.save(path, "parquet", partitionBy=self.partition_by, **options)
 
 
 class CatalogTable(ParquetTable):
@@ -129,18 +136,12 @@ class CatalogTable(ParquetTable):
             f"LOCATION {_literal(self.folder.root)}"
         )
 
-    def replace(self, rows: DataFrame) -> None:
-        self._overwrite(self._sized(rows), "static")
-
-    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        self._overwrite(rows if arranged else self._sized(rows), "dynamic")
-
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _overwrite(self, rows: DataFrame, mode: OverwriteMode) -> None:
         in_table_order = self._conformed(rows).select(*self.spark.table(self.name).columns)
-        with settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
+        with settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": mode, **_SPREAD_SMALL_WRITES}):
             in_table_order.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 

@@ -16,8 +16,13 @@ from spokewise.functions.scalars import sum_or_zero
 # Without this setting Spark shuffles every event of a key to one task before it builds sessions.
 MERGE_SESSIONS_MAP_SIDE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-# An empty micro-batch moves the lateness cut-off too, which would make results depend on pauses and restarts.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+def empty_batches(allowed: bool) -> dict[str, str]:
+    """The setting for whether Spark runs a micro-batch without input just to apply a new watermark.
+
+    Such a micro-batch moves the lateness cut-off too, which makes results depend on pauses and restarts.
+    """
+    return {"spark.sql.streaming.noDataMicroBatches.enabled": str(allowed).lower()}
 
 
 def running_totals(events: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
