@@ -29,7 +29,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Attach to every row its key's row of ``table``, or nulls if there is none.
+    """A left join in which a key may be hot in ``rows`` but has only a few rows in ``table``.
 
     A small table is broadcast. Otherwise the rows are salted by ``spread_by``, which should tell
     them apart, and a table row is copied once for each salt that its key really has. A hot key

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from spokewise.session import shared_folder
-
-logger = logging.getLogger(__name__)
+from spokewise.session import scratch_folder
 
 
 @contextmanager
@@ -25,15 +22,20 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute a table once into the shared checkpoint folder, where it outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute a table once into the shared checkpoint folder, where it outlives any executor.
+
+    It is written as Parquet, so later steps read only the columns they need and Spark knows its real
+    size. ``DataFrame.checkpoint`` would pass on an estimate, which every join in a loop multiplies.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "checkpoint")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def repartition_by(rows: DataFrame, partitions: int, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition rows so that equal keys lie together, and log the partition count before and after."""
-    logger.info("repartitioning by %s: %d partitions before, %d after", keys, rows.rdd.getNumPartitions(), partitions)
-    return rows.repartition(partitions, *keys)
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that read a file scan. Nothing is computed as long as the plan has no shuffle."""
+    return scan.rdd.getNumPartitions()
 
 
 def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +44,7 @@ def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
+    return scan if 2 * split_count(scan) > cores else scan.repartition(cores, *keys)
 
 
 def limit_output_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

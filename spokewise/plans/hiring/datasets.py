@@ -5,11 +5,16 @@ None of the datasets has a reliable key: ids may be null, and ids and whole rows
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.relational import in_ignore_case
-from spokewise.sources.tables import read_dataset
+
+POSTINGS = "postings"
+JOB_SKILLS = "job_skills"
+COMPANIES = "companies"
+POSTING_EXPORT = "posting_csv"
+COMPANY_EXPORT = "company_csv"
 
 # The columns of the two exports, in the order of their CSV fields.
 COMPANY_SCHEMA = (
@@ -32,18 +37,6 @@ FULL_TIME_CODES = ("FULL-TIME", "FULL_TIME")
 _HOLD_OUT_EVERY = 5
 
 
-def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "postings")
-
-
-def read_job_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "job_skills")
-
-
-def read_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "companies")
-
-
 def is_full_time() -> Column:
     return in_ignore_case("work_type", FULL_TIME_CODES)
 

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.scalars import sum_or_zero
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.layout import cut_lineage
 from spokewise.operators.relational import top_rows, union_all
-from spokewise.plans.hiring.datasets import company_key, is_full_time, read_companies, read_job_skills, read_postings
+from spokewise.plans.hiring.datasets import COMPANIES, JOB_SKILLS, POSTINGS, company_key, is_full_time
+from spokewise.sources.tables import read_dataset, read_datasets
 
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -21,7 +23,7 @@ def biggest_employers(postings: DataFrame, companies: DataFrame, limit: int = 20
     jobs = known.groupBy("company_id", "job_id").agg(F.bool_or(is_full_time()).alias("full_time"))
     sizes = jobs.groupBy("company_id").agg(F.count("*").alias("job_cnt"), F.count_if("full_time").alias("full_time_cnt"))
     top = cut_lineage(top_rows(sizes, [F.desc("job_cnt"), "company_id"], limit).select("*", company_key()))
-    wanted = F.broadcast(top.select("company_key").limit(limit))
+    wanted = broadcast_if_small(top.select("company_key"))
     names = companies.select(company_key(), "name").join(wanted, "company_key")
     least_names = names.groupBy("company_key").agg(F.min("name").alias("name"))
     return top.join(least_names, "company_key", "left").select("rank_no", "company_id", "name", "job_cnt", "full_time_cnt")
@@ -67,9 +69,9 @@ def id_audit(postings: DataFrame, job_skills: DataFrame, companies: DataFrame) -
 
 def top_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 companies with the most advertised jobs."""
-    return biggest_employers(read_postings(spark, data_dir), read_companies(spark, data_dir))
+    return biggest_employers(read_dataset(spark, data_dir, POSTINGS), read_dataset(spark, data_dir, COMPANIES))
 
 
 def job_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id problems that would distort joins among postings, skills and companies."""
-    return id_audit(*(read(spark, data_dir) for read in (read_postings, read_job_skills, read_companies)))
+    return id_audit(*read_datasets(spark, data_dir, POSTINGS, JOB_SKILLS, COMPANIES))

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.functions.scalars import latest_known, sum_or_zero
-from spokewise.operators.layout import repartition_by, use_all_cores
+from spokewise.operators.layout import split_count, use_all_cores
 from spokewise.operators.merge import merge_latest
 from spokewise.operators.relational import drilldown_counts, equals_all, first_per_key
-from spokewise.plans.hiring.datasets import COMPANY_SCHEMA, POSTING_SCHEMA, read_companies, read_postings
+from spokewise.plans.hiring.datasets import (
+    COMPANIES,
+    COMPANY_EXPORT,
+    COMPANY_SCHEMA,
+    POSTINGS,
+    POSTING_EXPORT,
+    POSTING_SCHEMA,
+)
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import CatalogTable, ParquetTable
 from spokewise.sinks.versions import VersionedTable
-from spokewise.sources.csv import EXPORT_ORDER, parse_export, read_csv, stream_csv
+from spokewise.sources.csv import EXPORT_ORDER, audit_export, parse_export, read_csv, stream_csv
 from spokewise.sources.tables import read_dataset
 from spokewise.streaming.runner import append_to, for_each_batch
 
 US_THEN_NEW_YORK = {"us_cnt": {"country": "US"}, "ny_cnt": {"state": "NY"}}
 COMPARED_COMPANY_COLUMNS = ("name", "state", "country", "city")
 
+logger = logging.getLogger(__name__)
+
 
 def convert_companies(spark: SparkSession, export: str, location: str) -> DataFrame:
     """Replace a Parquet dataset by the typed records of the company CSV files, and read it back."""
@@ -39,16 +49,23 @@ def count_companies(
     return drilldown_counts(read_csv(spark, export, COMPANY_SCHEMA), "company_cnt", conditions)
 
 
-def count_full_time(spark: SparkSession, export: str, partitions: int = 6) -> DataFrame:
+def log_partitions(before: int, after: int) -> None:
+    logger.info("partitions: %d as read, %d after spreading", before, after)
+
+
+def count_full_time(
+    spark: SparkSession, export: str, partitions: int = 6, report: Callable[[int, int], None] = log_partitions
+) -> DataFrame:
     """Count all posting CSV records and the full-time ones, spread by job id over ``partitions``.
 
     Records are tallied per job first, so a job id that fills much of the export moves as one row.
+    ``report`` is told the number of partitions before and after.
     """
-    per_job = read_csv(spark, export, POSTING_SCHEMA).groupBy("job_id")
-    is_full_time = equals_all(formatted_work_type="Full-time")
-    tallies = per_job.agg(F.count("*").alias("posting_cnt"), F.count_if(is_full_time).alias("full_time_cnt"))
-    spread = repartition_by(tallies, partitions, ["job_id"])
-    return spread.agg(*[sum_or_zero(name).alias(name) for name in ("posting_cnt", "full_time_cnt")])
+    postings = read_csv(spark, export, POSTING_SCHEMA)
+    counts = {"posting_cnt": F.count("*"), "full_time_cnt": F.count_if(equals_all(formatted_work_type="Full-time"))}
+    tallies = postings.groupBy("job_id").agg(*[count.alias(name) for name, count in counts.items()])
+    report(split_count(postings), partitions)
+    return tallies.repartition(partitions, "job_id").agg(*[sum_or_zero(name).alias(name) for name in counts])
 
 
 def start_postings_load(
@@ -109,10 +126,15 @@ def _read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def postings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings with the archived export merged in."""
     location = Workspace(spark, "postings_upsert").output
-    return upsert_postings(_read_archive(spark, data_dir, "posting_csv"), location, read_postings(spark, data_dir))
+    return upsert_postings(_read_archive(spark, data_dir, POSTING_EXPORT), location, read_dataset(spark, data_dir, POSTINGS))
 
 
 def company_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archived company export would change in the stored companies."""
-    export = parse_export(_read_archive(spark, data_dir, "company_csv"), COMPANY_SCHEMA)
-    return company_changes(read_companies(spark, data_dir), export)
+    export = parse_export(_read_archive(spark, data_dir, COMPANY_EXPORT), COMPANY_SCHEMA)
+    return company_changes(read_dataset(spark, data_dir, COMPANIES), export)
+
+
+def posting_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fields of each column a load of the archived postings export would silently turn into null."""
+    return audit_export(_read_archive(spark, data_dir, POSTING_EXPORT), POSTING_SCHEMA)

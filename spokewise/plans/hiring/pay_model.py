@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.text import distinct_words
 from spokewise.operators.layout import cut_lineage
-from spokewise.plans.hiring.datasets import is_held_out, read_postings
+from spokewise.plans.hiring.datasets import POSTINGS, is_held_out
 from spokewise.plans.hiring.salaries import with_annual_salary
+from spokewise.sources.tables import read_dataset
 
 _HASHED_FEATURES = 1 << 16
 
@@ -60,4 +61,4 @@ def estimate_pay(postings: DataFrame, currency: str = "USD", default: float = 50
 
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated yearly pay in US dollars of every stored job."""
-    return estimate_pay(read_postings(spark, data_dir))
+    return estimate_pay(read_dataset(spark, data_dir, POSTINGS))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.plans.hiring.datasets import distinct_skills, read_job_skills, read_postings
-from spokewise.sources.tables import literal_table
+from spokewise.plans.hiring.datasets import JOB_SKILLS, POSTINGS, distinct_skills
+from spokewise.sources.tables import literal_table, read_dataset, read_datasets
 
 # Pay periods in a working year of 52 weeks of 40 hours.
 PERIODS_PER_YEAR = (("HOURLY", 2080), ("WEEKLY", 52), ("MONTHLY", 12), ("YEARLY", 1))
@@ -42,9 +42,9 @@ def salary_quartiles(postings: DataFrame, job_skills: DataFrame, accuracy: int =
 
 def posting_annual_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly pay of every stored posting."""
-    return with_annual_salary(read_postings(spark, data_dir)).select("job_id", "pay_period", "currency", "annual_salary")
+    return with_annual_salary(read_dataset(spark, data_dir, POSTINGS)).select("job_id", "pay_period", "currency", "annual_salary")
 
 
 def skill_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles of yearly pay for each skill and currency."""
-    return salary_quartiles(read_postings(spark, data_dir), read_job_skills(spark, data_dir))
+    return salary_quartiles(*read_datasets(spark, data_dir, POSTINGS, JOB_SKILLS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -10,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators.layout import cached
 from spokewise.operators.records import encode_json
-from spokewise.plans.hiring.datasets import POSTING_SCHEMA, read_postings
+from spokewise.plans.hiring.datasets import POSTINGS, POSTING_SCHEMA
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import CatalogTable
-from spokewise.sources.tables import dataset_path, read_table
+from spokewise.sources.tables import dataset_path, read_dataset, read_table
 from spokewise.sources.topics import FolderTopic, MessageTarget
 
 MESSAGE_KEY = ("job_id", "company_id")
 MESSAGE_VALUE = ("title", "description", "work_type", "max_salary", "listed_time")
 
+logger = logging.getLogger(__name__)
+
 
 def register_postings(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Name a postings dataset in the catalog, without copying it, and read it by that name."""
-    return CatalogTable(spark, table, location, POSTING_SCHEMA).read()
+    return CatalogTable(spark, table, location, POSTING_SCHEMA).create().read()
 
 
 @contextmanager
@@ -34,6 +37,7 @@ def held_table(
     ``StorageLevel.OFF_HEAP`` needs ``spark.memory.offHeap.enabled`` and ``.size`` when the session starts.
     """
     with cached(read_table(spark, table, database), level) as rows:
+        logger.info("holding %d rows of %s at level %s", rows.count(), table, level)
         yield rows
 
 
@@ -45,13 +49,13 @@ def publish_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str], to
 def postings_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings, registered in a database and read from it by their plain name."""
     work = Workspace(spark, "postings_catalog")
-    register_postings(spark, work.table("postings"), dataset_path(data_dir, "postings"))
-    with held_table(spark, "postings", database=work.name) as postings:
+    register_postings(spark, work.table("postings"), dataset_path(data_dir, POSTINGS))
+    with held_table(spark, "postings", database=work.database) as postings:
         return postings
 
 
 def postings_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings as published messages."""
     topic = FolderTopic(Workspace(spark, "postings_topic").output)
-    publish_rows(read_postings(spark, data_dir), MESSAGE_KEY, MESSAGE_VALUE, topic)
+    publish_rows(read_dataset(spark, data_dir, POSTINGS), MESSAGE_KEY, MESSAGE_VALUE, topic)
     return topic.messages(spark)

@@ -14,8 +14,9 @@ from spokewise.functions.text import distinct_words
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage, use_all_cores
 from spokewise.operators.relational import top_per_key
-from spokewise.plans.hiring.datasets import is_held_out, read_job_skills, read_postings
+from spokewise.plans.hiring.datasets import JOB_SKILLS, POSTINGS, is_held_out
 from spokewise.plans.hiring.skills import skill_sets
+from spokewise.sources.tables import read_dataset
 
 _TITLE_PREFIX = "title:"
 _TITLE_WEIGHT = 10.0
@@ -80,5 +81,5 @@ def suggest_skills(postings: DataFrame, job_skills: DataFrame, count: int = 3) -
 
 def posting_skill_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three suggested skills for every stored job."""
-    texts = read_postings(spark, data_dir).select("job_id", "title", "description")
-    return suggest_skills(use_all_cores(texts, texts.columns), read_job_skills(spark, data_dir))
+    texts = read_dataset(spark, data_dir, POSTINGS).select("job_id", "title", "description")
+    return suggest_skills(use_all_cores(texts, texts.columns), read_dataset(spark, data_dir, JOB_SKILLS))

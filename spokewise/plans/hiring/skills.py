@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import utc_day
+from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage
 from spokewise.operators.relational import top_per_key
 from spokewise.plans.hiring.datasets import (
+    COMPANIES,
     FULL_TIME_CODES,
+    JOB_SKILLS,
+    POSTINGS,
     company_key,
     distinct_skills,
     is_full_time,
-    read_companies,
-    read_job_skills,
-    read_postings,
 )
-from spokewise.sources.tables import dataset_path, sql_over_views
+from spokewise.sources.tables import dataset_path, read_dataset, read_datasets, sql_over_views
 
 SKILL_RANKING_SQL = f"""
 WITH jobs AS (
@@ -60,11 +61,12 @@ def query_datasets(spark: SparkSession, sql: str, views: Mapping[str, str]) -> D
 def skills_by_state(postings: DataFrame, job_skills: DataFrame, companies: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` skills with the most distinct jobs in every employer country and state.
 
-    All three sides are made distinct before they meet, and adaptive execution splits a large employer's jobs.
+    All three sides are made distinct before they meet, and a large employer's jobs stay spread out.
     """
     jobs = postings.select("job_id", company_key()).dropna().distinct()
     places = companies.select(company_key(), "country", "state").dropna(subset=["company_key", "country"]).distinct()
-    placed = jobs.join(places, "company_key").select("job_id", "country", "state").distinct()
+    located = lookup(jobs, cut_lineage(places), ["company_key"], spread_by=["job_id"])
+    placed = located.dropna(subset=["country"]).select("job_id", "country", "state").distinct()
     tagged = placed.join(distinct_skills(job_skills), "job_id")
     demand = tagged.groupBy("country", "state", "skill_abr").agg(F.count("*").alias("job_cnt"))
     top = top_per_key(demand, ["country", "state"], [F.desc("job_cnt"), "skill_abr"], limit)
@@ -137,31 +139,30 @@ def frequent_bundles(job_skills: DataFrame, min_jobs: int = 5, one_job_in: int =
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills ranked by how many full-time postings ask for them."""
-    return rank_skills(spark, dataset_path(data_dir, "postings"), dataset_path(data_dir, "job_skills"))
+    return rank_skills(spark, dataset_path(data_dir, POSTINGS), dataset_path(data_dir, JOB_SKILLS))
 
 
 def skill_demand_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill ranking, answered from SQL text over views of the two datasets."""
-    views = {name: dataset_path(data_dir, name) for name in ("postings", "job_skills")}
+    views = {name: dataset_path(data_dir, name) for name in (POSTINGS, JOB_SKILLS)}
     return query_datasets(spark, SKILL_RANKING_SQL, views)
 
 
 def top_skills_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most wanted skills in each employer country and state."""
-    tables = (read(spark, data_dir) for read in (read_postings, read_job_skills, read_companies))
-    return skills_by_state(*tables)
+    return skills_by_state(*read_datasets(spark, data_dir, POSTINGS, JOB_SKILLS, COMPANIES))
 
 
 def skill_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's weekly demand."""
-    return weekly_trend(read_postings(spark, data_dir), read_job_skills(spark, data_dir))
+    return weekly_trend(*read_datasets(spark, data_dir, POSTINGS, JOB_SKILLS))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that are asked for together, and how much more often than by chance."""
-    return pair_affinity(read_job_skills(spark, data_dir))
+    return pair_affinity(read_dataset(spark, data_dir, JOB_SKILLS))
 
 
 def skill_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of skills, of any size, that many jobs ask for."""
-    return frequent_bundles(read_job_skills(spark, data_dir))
+    return frequent_bundles(read_dataset(spark, data_dir, JOB_SKILLS))

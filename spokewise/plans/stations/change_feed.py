@@ -100,9 +100,20 @@ def start_change_consumer(
     return for_each_batch(totals, output, progress, mode="update", every=every)
 
 
-def station_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct change messages published while streaming the stored snapshot log."""
+def _replay(spark: SparkSession, data_dir: str, include_warmup: bool) -> DataFrame:
     work = Workspace(spark, "change_feed")
     log, topic = stored_log(data_dir, SNAPSHOT_LOG), FolderTopic(work.path("topic"))
-    start_change_feed(spark, log, work.table("flow"), work.output, topic, work.progress, cap=None).awaitTermination()
+    start_change_feed(
+        spark, log, work.table("flow"), work.output, topic, work.progress, include_warmup=include_warmup, cap=None
+    ).awaitTermination()
     return topic.messages(spark).distinct()
+
+
+def station_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct change messages published while streaming the stored snapshot log."""
+    return _replay(spark, data_dir, include_warmup=False)
+
+
+def station_change_feed_with_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages including warm-up ticks, from which a consumer learns the stock after an outage."""
+    return _replay(spark, data_dir, include_warmup=True)

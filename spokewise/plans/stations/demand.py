@@ -29,7 +29,8 @@ def forecast_rents(history: DataFrame, wanted: DataFrame) -> DataFrame:
     with the station's own rents in the hour, which weigh more the more days they cover.
     """
     observed = history.groupBy("stt_id", "hh").agg(F.sum("rent_cnt").alias("rents"), F.count("*").alias("days"))
-    day_shape = F.broadcast(history.groupBy("hh").agg(F.avg("rent_cnt").alias("usual")).limit(len(HOURS)))
+    # One row per hour of the day, so at most 24.
+    day_shape = F.broadcast(history.groupBy("hh").agg(F.avg("rent_cnt").alias("usual")))
     scale = (F.sum("rents") + _PRIOR_RENTS) / (F.sum(F.col("usual") * F.col("days")) + _PRIOR_RENTS)
     scales = observed.join(day_shape, "hh").groupBy("stt_id").agg(scale.alias("scale"))
 
@@ -59,7 +60,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     k = stations.select("profile").distinct().limit(clusters).count()
     assigned = _fit_clusters(stations, k, seed).transform(stations) if k > 1 else stations.withColumn("cluster_no", F.lit(0))
     centres = assigned.groupBy("cluster_no").agg(F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS]).alias("centre"))
-    placed = assigned.join(F.broadcast(centres.limit(clusters)), "cluster_no")
+    # One row per cluster.
+    placed = assigned.join(F.broadcast(centres), "cluster_no")
     return placed.select("stt_id", "rent_cnt", "cluster_no", _distance("profile", "centre").alias("centre_distance"))
 
 

@@ -56,7 +56,8 @@ def _with_features(examples: DataFrame) -> DataFrame:
     network = daily.groupBy("hour").agg((F.sum("falls") / (F.sum("seen") + 1)).alias("usual"))
     falls, seen = (F.sum(name).over(Window.partitionBy(*place)) - F.col(name) for name in ("falls", "seen"))
     drain = (falls + _PRIOR_EXAMPLES * F.col("usual")) / (seen + _PRIOR_EXAMPLES)
-    drains = daily.join(network, "hour").select(*place, "day", drain.alias("drain"))
+    # The network has one row per hour of the day, so at most 24.
+    drains = daily.join(F.broadcast(network), "hour").select(*place, "day", drain.alias("drain"))
 
     stock = F.least("tot_prk_cnt", F.lit(_AMPLE_STOCK))
     nearly_empty = [(stock == bikes).cast("double") for bikes in (1, 2, 3)]

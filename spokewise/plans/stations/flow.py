@@ -72,7 +72,7 @@ def rebuild_flow_table(
     records: DataFrame, table: str, location: str, baseline: Baseline = "none", max_gap: int = MAX_GAP_SECONDS
 ) -> DataFrame:
     """Replace the content of the flow table by the flow of a snapshot log, and read it back by name."""
-    target = flow_table(records.sparkSession, table, location)
+    target = flow_table(records.sparkSession, table, location).create()
     target.replace(flow_rows(records, baseline, max_gap))
     return target.read()
 

@@ -50,9 +50,9 @@ def start_flow_repair(
     """Keep the flow table correct however late snapshots arrive."""
     snapshots = parse_snapshots(source.stream(spark, progress, cap)).dropna(subset=["crt_dttm"])
     snapshots = snapshots.select(*READING_KEY, *VALUE_FIELDS, *ARRIVAL_ORDER, day_label("crt_dttm").alias("ymd"))
-    flow = flow_table(spark, table, location)
+    flow = flow_table(spark, table, location).create()
     history = ParquetTable(spark, f"{progress}/readings", snapshots.schema, ["ymd"])
-    closings = ParquetTable(spark, f"{progress}/closings", _CLOSING_SCHEMA, ["ymd"])
+    closings = ParquetTable(spark, f"{progress}/closings", _CLOSING_SCHEMA, ["ymd"]).create()
     calendar = VersionedTable(spark, f"{progress}/calendar", SLOT_SCHEMA)
     remember = append_to(history, progress)
 

@@ -153,18 +153,25 @@ def _closing_stock(measured: DataFrame, position: dict) -> DataFrame:
     )
 
 
-def _replay(spark: SparkSession, data_dir: str, baseline: Baseline) -> DataFrame:
-    work = Workspace(spark, "live_flow")
+def _replay(work: Workspace, data_dir: str, baseline: Baseline = "none") -> DataFrame:
     table, log = work.table("flow"), stored_log(data_dir, SNAPSHOT_LOG)
-    start_station_flow(spark, log, table, work.output, work.progress, baseline=baseline, cap=None).awaitTermination()
-    return spark.table(table)
+    query = start_station_flow(work.spark, log, table, work.output, work.progress, baseline=baseline, cap=None)
+    query.awaitTermination()
+    return work.spark.table(table)
 
 
 def station_flow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow table after streaming the stored snapshot log."""
-    return _replay(spark, data_dir, "none")
+    return _replay(Workspace(spark, "live_flow"), data_dir)
 
 
 def station_flow_capacity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed flow table, a newly seen station being measured against its racks."""
-    return _replay(spark, data_dir, "racks")
+    return _replay(Workspace(spark, "live_flow"), data_dir, baseline="racks")
+
+
+def station_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the streamed flow table goes without, late ones included, and why."""
+    work = Workspace(spark, "live_flow")
+    _replay(work, data_dir)
+    return quarantine_table(spark, work.progress).read().drop("msg_key", "msg_value")

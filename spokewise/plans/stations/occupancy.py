@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import DAY, seconds_between, utc_day
+from spokewise.functions.clock import DAY, HOUR, seconds_between, utc_day
 from spokewise.functions.scalars import sum_or_zero
 from spokewise.operators.ordered import number_runs, previous_reading, running
 from spokewise.operators.records import ARRIVAL_ORDER
@@ -39,26 +39,37 @@ def fleet_by_tick(records: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFra
     return running(changes, ["warmup_tick"], ["crt_dttm"], utc_day("crt_dttm"), sums).drop("warmup_tick")
 
 
-def spells(counts: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """The stretches of readings, at most ``max_gap`` apart, in which a station stayed ``empty`` or ``full``."""
-    parked, racks = F.col("tot_prk_cnt"), F.col("tot_rack_cnt")
-    status = F.when(parked <= 0, "empty").when((racks > 0) & (racks <= parked), "full")
-    series = Window.partitionBy("stt_id").orderBy("crt_dttm")
-    same_status = F.col("status") == F.lag("status").over(series)
-    soon_after = seconds_between(F.lag("crt_dttm").over(series), "crt_dttm") <= max_gap
+def _stretches(series: DataFrame, column: str, max_gap: int) -> DataFrame:
+    """Each station's longest runs of readings that agree in ``column`` and lie at most ``max_gap`` apart."""
+    in_time = Window.partitionBy("stt_id").orderBy("crt_dttm")
+    unchanged = F.col(column) == F.lag(column).over(in_time)
+    soon_after = seconds_between(F.lag("crt_dttm").over(in_time), "crt_dttm") <= max_gap
     return (
-        number_runs(counts.dropna(subset=["tot_prk_cnt"]).withColumn("status", status), series, same_status & soon_after)
-        .dropna(subset=["status"])
-        .groupBy("stt_id", "run_no", "status")
+        number_runs(series, in_time, unchanged & soon_after)
+        .dropna(subset=[column])
+        .groupBy("stt_id", "run_no", column)
         .agg(
             F.min("crt_dttm").alias("first_dttm"),
             F.max("crt_dttm").alias("last_dttm"),
             F.count("*").alias("reading_cnt"),
         )
-        .select("stt_id", "first_dttm", "last_dttm", "status", "reading_cnt")
+        .select("stt_id", "first_dttm", "last_dttm", column, "reading_cnt")
     )
 
 
+def spells(counts: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+    """The stretches in which a station stayed ``empty`` or ``full``."""
+    parked, racks = F.col("tot_prk_cnt"), F.col("tot_rack_cnt")
+    status = F.when(parked <= 0, "empty").when((racks > 0) & (racks <= parked), "full")
+    return _stretches(counts.dropna(subset=["tot_prk_cnt"]).withColumn("status", status), "status", max_gap)
+
+
+def frozen_counts(counts: DataFrame, min_seconds: int = 8 * HOUR, max_gap: int = HOUR) -> DataFrame:
+    """The stretches of at least ``min_seconds`` in which a station with bikes kept reporting the same count."""
+    steady = _stretches(counts.dropna(subset=["tot_prk_cnt"]), "tot_prk_cnt", max_gap)
+    return steady.filter((F.col("tot_prk_cnt") > 0) & (seconds_between("first_dttm", "last_dttm") >= min_seconds))
+
+
 def daily_availability(counts: DataFrame, max_hold: int = MAX_GAP_SECONDS) -> DataFrame:
     """Per station and UTC day: the seconds covered, the seconds empty and the time-weighted stock.
 
@@ -93,3 +104,8 @@ def station_empty_full_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-weighted stock and the time spent empty, per station and day."""
     return daily_availability(readings(snapshot_log(spark, data_dir), ["tot_prk_cnt"]))
+
+
+def station_frozen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose count did not move for eight hours, which points to a stuck counter."""
+    return frozen_counts(readings(snapshot_log(spark, data_dir), ["tot_prk_cnt"]))

@@ -41,7 +41,7 @@ class OccupancyJoin:
         self.spark = spark
         self.progress = progress
         self.max_age = max_age
-        self.joined = ParquetTable(spark, location, JOINED_SCHEMA)
+        self.joined = ParquetTable(spark, location, JOINED_SCHEMA).create()
         self.held = VersionedTable(spark, f"{progress}/held", f"is_delta boolean, msg_ts timestamp, {JOINED_SCHEMA}")
         self._receipts = Folder(spark, f"{progress}/receipts")
 

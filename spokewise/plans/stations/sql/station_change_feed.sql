@@ -1,6 +1 @@
-SELECT json_object('stt_id', stt_id, 'ymd', ymd, 'hh', hh)::VARCHAR AS msg_key,
-       json_object('rent_cnt', rent_cnt, 'return_cnt', return_cnt, 'lst_prk_cnt', lst_prk_cnt,
-                   'stt_lttd', stt_lttd, 'stt_lgtd', stt_lgtd,
-                   'crt_dttm', strftime(crt_dttm, '%Y-%m-%dT%H:%M:%S.000Z'))::VARCHAR AS msg_value
-FROM ${station_flow_capacity_stream}
-WHERE rent_cnt > 0 OR return_cnt > 0
+SELECT * FROM ${change_messages(false)}

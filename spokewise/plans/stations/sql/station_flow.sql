@@ -1,2 +1,2 @@
 WITH snapshots AS ${parsed_snapshots}
-SELECT * FROM ${measured_flow(NULL)}
+SELECT * EXCLUDE (is_warmup) FROM ${measured_flow(NULL)} WHERE NOT is_warmup

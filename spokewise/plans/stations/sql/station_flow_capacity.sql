@@ -1,2 +1,2 @@
 WITH snapshots AS ${parsed_snapshots}
-SELECT * FROM ${measured_flow(tot_rack_cnt)}
+SELECT * EXCLUDE (is_warmup) FROM ${measured_flow(tot_rack_cnt)} WHERE NOT is_warmup

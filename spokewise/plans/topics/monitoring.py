@@ -1,10 +1,10 @@
-"""Consumer progress, lost records and schema drift, across any number of logs."""
+"""Consumer progress, lost records, uneven partitions and schema drift, across any number of logs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import MapType, StringType
@@ -79,6 +79,25 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per ``log_name`` and partition: its records and bytes, its load against the log's mean, and its busiest key.
+
+    A consumer gets one task per partition, so the greatest ``load_factor`` says how much longer a
+    micro-batch takes than an even spread would.
+    """
+    size = sum(F.coalesce(F.octet_length(payload), F.lit(0)) for payload in ("msg_key", "msg_value"))
+    per_key = records.groupBy("log_name", "partition_no", "msg_key").agg(F.count("*").alias("records"), F.sum(size).alias("bytes"))
+    busiest = F.min(F.when(F.col("msg_key").isNotNull(), F.struct((-F.col("records")).alias("rank"), "msg_key")))
+    mean_load = F.avg(F.sum("records")).over(Window.partitionBy("log_name"))
+    return per_key.groupBy("log_name", "partition_no").agg(
+        F.sum("records").alias("record_cnt"),
+        F.sum("bytes").alias("payload_bytes"),
+        (F.sum("records") / mean_load).alias("load_factor"),
+        utf8_text(busiest["msg_key"]).alias("top_key"),
+        (-busiest["rank"]).alias("top_key_cnt"),
+    )
+
+
 def start_offset_progress(
     spark: SparkSession,
     sources: Sequence[RecordSource],
@@ -114,3 +133,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that each stored log really carries."""
     return field_profile(_all_logs(spark, data_dir, read_log))
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each stored log is spread over its partitions, and which keys tip the balance."""
+    return partition_load(_all_logs(spark, data_dir, scan_log))

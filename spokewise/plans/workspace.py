@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
+import posixpath
 
 from pyspark.sql import SparkSession
 
-from spokewise.session import shared_folder
+from spokewise.session import scratch_folder
 
 
 class Workspace:
@@ -14,8 +14,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
-        self.name = f"{job}_{uuid.uuid4().hex[:12]}"
-        self.root = f"{shared_folder(spark).rstrip('/')}/spokewise/{self.name}"
+        self.root = scratch_folder(spark, job)
+        self.database = posixpath.basename(self.root)
         self.output = self.path("output")
         self.progress = self.path("progress")
 
@@ -24,5 +24,5 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """The qualified name of a table in this run's own database."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :folder", {"folder": self.path("database")})
-        return f"{self.name}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.path("db")})
+        return f"{self.database}.{name}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
-from typing import Literal
+from typing import Literal, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,14 @@ class ParquetTable:
         self.schema = as_struct(schema)
         self.partition_by = list(partition_by)
 
+    def create(self) -> Self:
+        """Make the table readable, as an empty one, if it does not exist yet."""
+        if not self.folder.exists():
+            self.folder.make()
+        return self
+
     def read(self) -> DataFrame:
-        """The rows as they are now; none if nothing was ever written."""
+        """The rows as they are now."""
         return self._scan().select(*self.schema.names)
 
     def read_with_files(self) -> DataFrame:
@@ -74,8 +80,6 @@ class ParquetTable:
         return True
 
     def _scan(self) -> DataFrame:
-        if not self.folder.exists():
-            self.folder.make()
         return self.spark.read.schema(self.schema).parquet(self.folder.root)
 
     def _overwrite(self, rows: DataFrame, mode: OverwriteMode) -> None:
@@ -109,7 +113,7 @@ class ParquetTable:
 
 
 class CatalogTable(ParquetTable):
-    """A Parquet table that is also known by ``name``. It and its database are created if absent.
+    """A Parquet table that is also known by ``name``.
 
     New partitions are registered as they are written, so readers of the name see them at once.
     With ``hive_format`` the table is declared as a Hive table, which needs a Hive-enabled session.
@@ -126,15 +130,25 @@ class CatalogTable(ParquetTable):
         hive_format: bool = False,
     ):
         super().__init__(spark, location, schema, partition_by)
-        self.name = ".".join(map(_identifier, name.split(".")))
-        if "." in name:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": name.rpartition(".")[0]})
-        storage = "STORED AS parquet" if hive_format else "USING parquet"
-        layout = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
-        spark.sql(
+        parts = [_identifier(part) for part in name.split(".")]
+        self.name, self.database = ".".join(parts), ".".join(parts[:-1])
+        self.hive_format = hive_format
+
+    def create(self) -> Self:
+        """Create the database and the table if absent. A table of that name at another location is an error."""
+        super().create()
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        storage = "STORED AS parquet" if self.hive_format else "USING parquet"
+        layout = f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})" if self.partition_by else ""
+        self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) {storage} {layout} "
             f"LOCATION {_literal(self.folder.root)}"
         )
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        if Folder(self.spark, details["Location"]).root != self.folder.root:
+            raise ValueError(f"{self.name} is stored at {details['Location']}, not at {self.folder.root}")
+        return self
 
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -45,9 +45,26 @@ def parse_export(archive: DataFrame, schema: str | StructType) -> DataFrame:
     Headers are dropped. Records keep their place in the export, which a file scan does not give.
     """
     declared = as_struct(schema)
-    fields = F.from_csv("csv_text", _all_text(declared).toDDL(), _RECORD_DIALECT)
-    records = evaluate_once(archive.filter(F.col("record_no") > 0), {"fields": fields})
-    return records.select(*EXPORT_ORDER, *[_typed(F.col("fields")[field.name], field) for field in declared])
+    values = [_typed(F.col("fields")[field.name], field) for field in declared]
+    return _split_records(archive, declared).select(*EXPORT_ORDER, *values)
+
+
+def audit_export(archive: DataFrame, schema: str | StructType) -> DataFrame:
+    """Per file and column of an archived export: the fields that are empty, and those that typing turns into null."""
+    declared = as_struct(schema)
+    findings = []
+    for field in declared:
+        text = F.nullif(F.col("fields")[field.name], F.lit(""))
+        counts = {"empty_cnt": text.isNull(), "unreadable_cnt": text.isNotNull() & _typed(text, field).isNull()}
+        measured = [F.count_if(condition).alias(name) for name, condition in counts.items()]
+        findings.append(F.struct(F.lit(field.name).alias("column_name"), F.count("*").alias("record_cnt"), *measured))
+    per_file = _split_records(archive, declared).groupBy("file_name").agg(F.array(*findings).alias("findings"))
+    return per_file.select("file_name", F.inline("findings"))
+
+
+def _split_records(archive: DataFrame, schema: StructType) -> DataFrame:
+    fields = F.from_csv("csv_text", _all_text(schema).toDDL(), _RECORD_DIALECT)
+    return evaluate_once(archive.filter(F.col("record_no") > 0), {"fields": fields})
 
 
 def _all_text(schema: StructType) -> StructType:

@@ -27,6 +27,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_dataset(spark, data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """A catalog table by its qualified name, or by its plain name in ``database`` or the current database."""
     if database is None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokewise.filesystem import Folder
 from spokewise.operators.layout import use_all_cores
 from spokewise.sources.files import watch_files
-from spokewise.sources.tables import dataset_path
+from spokewise.sources.tables import dataset_path, literal_table
 
 RECORD_SCHEMA = (
     "msg_key binary, msg_value binary, topic string, partition_no int, msg_offset bigint, "
@@ -92,7 +92,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
         max_files = None if cap is None else max(1, cap // self.records_per_file)
-        parent, name = posixpath.split(self._location(spark))
+        parent, name = posixpath.split(Folder(spark, self.path).root)
         # Written as a glob, the path may also be a single file, which the file source otherwise refuses.
         return watch_files(spark, max_files).schema(RECORD_SCHEMA).parquet(f"{parent}/{{{name}}}")
 
@@ -102,15 +102,11 @@ class FolderTopic:
 
     def messages(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as text."""
-        records = spark.read.schema(RECORD_SCHEMA).parquet(self._location(spark))
+        if not Folder(spark, self.path).exists():
+            return literal_table(spark, [], "msg_key string, msg_value string")
+        records = spark.read.schema(RECORD_SCHEMA).parquet(self.path)
         return records.select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
 
-    def _location(self, spark: SparkSession) -> str:
-        folder = Folder(spark, self.path)
-        if not folder.exists():
-            folder.make()
-        return folder.root
-
 
 def scan_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored log as a bounded table, for jobs that do not look into the payloads."""

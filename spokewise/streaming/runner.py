@@ -44,7 +44,11 @@ def for_each_batch(
 
 
 def append_to(table: ParquetTable, progress: str, label: str = "rows") -> Output:
-    """Append every micro-batch exactly once. A job with several such outputs gives each a ``label``."""
+    """Append every micro-batch exactly once, to a table that is created if absent.
+
+    A job with several such outputs gives each a ``label`` of its own.
+    """
+    table.create()
     receipts = Folder(table.spark, f"{progress}/receipts/{label}")
 
     def output(rows: DataFrame, batch_id: int) -> None:
