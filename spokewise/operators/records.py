@@ -46,7 +46,8 @@ def parse_json(rows: DataFrame, payload: str, schema: str | StructType, into: st
 
     It is null unless the payload is exactly one well-formed JSON object. Field names are
     case-sensitive. A field or list element of the wrong type is null and leaves the others intact;
-    one declared as a string takes any value, as compact JSON. Sound payloads are parsed once.
+    one declared as a string takes any value, as compact JSON in which characters beyond U+FFFF
+    are escaped. Sound payloads are parsed once.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return evaluate_once(_with_payload(rows, payload, declared, into), {into: F.col(into)})

@@ -14,6 +14,11 @@ _PACKAGE = Path(__file__).parents[1]
 _INCLUDE = re.compile(r"\$\{(\w+)(?:\(([^{}]+)\))?\}")
 
 
+def reference_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(file.stem for file in _PACKAGE.glob("**/sql/*.sql"))
+
+
 def reference_sql(name: str) -> str:
     """The complete statement of ``name.sql``."""
     (file,) = _PACKAGE.glob(f"**/sql/{name}.sql")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -46,6 +47,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return plain_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _payload(content: object) -> bytes | None:
     if content is None or isinstance(content, bytes):
         return content
@@ -84,14 +92,19 @@ class Log:
 
 
 @contextmanager
-def crash_on_move_to(fragment: str, after: int = 0) -> Iterator[None]:
-    """Stop a job where it would publish a file under a path containing ``fragment``, letting ``after`` such pass."""
+def crash_on_move_to(fragment: str, after: int = 0, completed: bool = False) -> Iterator[None]:
+    """Stop a job as it publishes a file under a path containing ``fragment``, having let ``after`` such pass.
+
+    The crash comes just before the move, or with ``completed`` just after it.
+    """
     move, passes = Folder.move, iter(range(after))
 
     def failing(folder: Folder, source: str, target: str) -> None:
-        if fragment in folder.path(target) and next(passes, None) is None:
+        crashes = fragment in folder.path(target) and next(passes, None) is None
+        if completed or not crashes:
+            move(folder, source, target)
+        if crashes:
             raise OSError("simulated crash")
-        move(folder, source, target)
 
     with patch.object(Folder, "move", failing), pytest.raises(Exception, match="simulated crash"):
         yield

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from spokewise.plans.reference_sql import expand_sql
+
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -20,6 +27,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement, which may refer to the reference statements."""
+    return plain_rows(run_sql(expand_sql(statement), data_dir))
+
+
 def plain_rows(table: pa.Table) -> list[tuple]:
     """The rows as tuples, with times as naive UTC."""
     columns = [column.cast(_plain_type(column.type)).to_pylist() for column in table.columns]
@@ -49,9 +61,21 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """A result has the statement's column names, types and rows."""
+    expected = run_sql(sql, data_dir)
     columns = [[(field.name, _plain_type(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got columns {columns[0]}, expected {columns[1]}"
     assert_same_rows(plain_rows(actual), plain_rows(expected))
+
+
+@contextmanager
+def run_side_by_side(spark: SparkSession, jobs: Iterable[Job], data_dir: str) -> Iterator[dict[Job, Future]]:
+    """Start the jobs a few at a time, each in a session of its own. On small data one job leaves most cores idle."""
+
+    def result(job: Job) -> pa.Table:
+        return job(spark.newSession(), data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(result, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)

@@ -1,0 +1,35 @@
+"""Every job that has a reference statement returns exactly its rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from spokewise.cli import jobs
+from spokewise.plans.reference_sql import reference_names, reference_sql
+from tests.awkward_data import write_awkward_folder
+from tests.oracle import assert_matches_sql, run_side_by_side
+
+SAME_ROWS_AS = {"skill_demand_sql": "skill_demand", "station_flow_late_repair": "station_flow"}
+CHECKED_JOBS = [job for job in jobs().values() if job.__name__ in {*reference_names(), *SAME_ROWS_AS}]
+
+
+@pytest.fixture(scope="module", params=["stored", "awkward"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "stored":
+        return data_dir
+    path = tmp_path_factory.mktemp("awkward")
+    write_awkward_folder(path)
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    selected = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    with run_side_by_side(spark, [job for job in CHECKED_JOBS if job in selected], folder) as running:
+        yield running
+
+
+@pytest.mark.parametrize("job", CHECKED_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(job, results, folder):
+    statement = reference_sql(SAME_ROWS_AS.get(job.__name__, job.__name__))
+    assert_matches_sql(results[job].result(), statement, folder)
