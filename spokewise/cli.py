@@ -13,7 +13,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from types import NoneType
+from types import UnionType
 from typing import Literal, get_args, get_origin, get_type_hints
 from urllib.parse import parse_qsl
 
@@ -62,8 +62,9 @@ def _option(hint: object) -> dict | None:
         return {"type": json.loads, "metavar": "JSON"}
     if origin is Sequence:
         return {"type": _PARSERS[arguments[0]], "nargs": "+"} if arguments[0] in _PARSERS else None
-    if origin is not Callable and NoneType in arguments:
-        return {"type": lambda text: None if text == "none" else _PARSERS[arguments[0]](text)}
+    if origin is UnionType:
+        option = _option(arguments[0])
+        return {**option, "type": lambda text: None if text == "none" else option["type"](text)}
     return {"type": _PARSERS[hint]} if hint in _PARSERS else None
 
 
@@ -73,7 +74,8 @@ def _options(job: Callable) -> dict[str, dict] | None:
     for name, parameter in inspect.signature(job).parameters.items():
         required = parameter.default is parameter.empty
         if option := _option(hints[name]):
-            options[name] = {**option, "required": required, "help": None if required else f"default: {parameter.default}"}
+            shown_default = None if required else f"default: {parameter.default}"
+            options[name] = {**option, "required": required, "help": shown_default}
         elif required and name != "spark":
             return None
     return options
@@ -87,7 +89,8 @@ def jobs() -> dict[str, Callable]:
             if function.__module__ != entry.name or name.startswith("_"):
                 continue
             hints = get_type_hints(function)
-            if hints["return"] in (DataFrame, StreamingQuery) and {"spark", "location"} & hints.keys() and _options(function):
+            stands_alone = "spark" in hints or "location" in hints
+            if stands_alone and hints["return"] in (DataFrame, StreamingQuery) and _options(function):
                 found[name.replace("_", "-")] = function
     return found
 

@@ -60,3 +60,8 @@ def millimetres(metres: Column) -> Column:
 def cube_of(point: Column, side: Column | float) -> Column:
     """The cube of a regular grid in which a point lies."""
     return F.struct(*[F.floor(point[axis] / side).alias(axis) for axis in AXES])
+
+
+def shifted(point: Column, amount: Column | float) -> Column:
+    """A point, or a cube, moved by the same amount along every axis."""
+    return F.struct(*[(point[axis] + amount).alias(axis) for axis in AXES])

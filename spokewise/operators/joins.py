@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import period_no
+from spokewise.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.spokewise.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -37,7 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Se
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
@@ -57,6 +58,6 @@ def lookup_as_of(events: DataFrame, index: DataFrame, key: str, time: str, bucke
     An event meets only the few intervals of its own bucket, through an equality join.
     """
     bucketed = events.withColumn("_bucket", period_no(time, bucket_seconds))
-    containing = F.filter("_intervals", lambda interval: F.col(time).between(interval["valid_from"], interval["valid_to"]))
+    containing = F.filter("_intervals", lambda span: F.col(time).between(span["valid_from"], span["valid_to"]))
     found = lookup(bucketed, index, [key, "_bucket"], spread_by=events.columns)
     return found.select(*events.columns, F.get(containing, 0).alias("as_of"))

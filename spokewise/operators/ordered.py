@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.operators.layout import cut_lineage
+from spokewise.session import shuffle_partitions
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -50,7 +51,8 @@ def even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The cut points are sampled, so the result is checkpointed to keep them fixed.
     """
-    return cut_lineage(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    blocks = shuffle_partitions(rows.sparkSession)
+    return cut_lineage(rows.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
 
 
 def running(

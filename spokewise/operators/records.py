@@ -22,7 +22,8 @@ def arrival() -> Column:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Replace the binary payloads by the texts ``key`` and ``value``."""
-    return records.withColumns({"key": utf8_text("msg_key"), "value": utf8_text("msg_value")}).drop("msg_key", "msg_value")
+    decoded = records.withColumns({"key": utf8_text("msg_key"), "value": utf8_text("msg_value")})
+    return decoded.drop("msg_key", "msg_value")
 
 
 def encode_json(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

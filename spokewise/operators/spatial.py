@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.geo import AXES, chord, chord_of, cube_of, great_circle, millimetres
+from spokewise.functions.geo import AXES, chord, chord_of, cube_of, great_circle, millimetres, shifted
 from spokewise.operators.graph import connected_components
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage
@@ -37,23 +37,33 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, metres: float, on: S
     """
     site = [*on, "point"]
     eligible = top_per_key(targets.select(*site, "id"), site, ["id"], k).drop("rank_no")
-    sites = cut_lineage(_with_radius(queries.select(*site).distinct(), eligible, k, chord_of(metres) + _TIE_MARGIN_M, on))
-    radii = F.lit(sites.agg(F.collect_set("radius")).first()[0]).cast("array<double>")
-
-    point, radius, side = F.col("point"), F.col("radius"), 2 * F.col("radius")
-    corners = [cube_of(F.struct(*[(point[axis] + reach).alias(axis) for axis in AXES]), side) for reach in (-radius, radius)]
-    probes = _with_cubes_between(sites, *corners, into="cube")
-    filed = eligible.withColumn("radius", F.explode(radii))
-    filed = filed.select(*on, "radius", cube_of(point, side).alias("cube"), "id", point.alias("target"))
-
-    distance = great_circle(point, F.col("target"))
-    met = probes.join(filed, [*on, "radius", "cube"]).filter((chord(point, F.col("target")) <= radius) & (distance <= metres))
-    measured = met.select(*site, millimetres(distance).alias("mm"), "id", distance.alias("metres"))
-    best = top_per_key(measured, site, ["mm", "id"], k)
-    lists = best.groupBy(*site).agg(F.sort_array(F.collect_list(F.struct("mm", "id", "metres"))).alias("nearest"))
+    reach = chord_of(metres) + _TIE_MARGIN_M
+    sites = cut_lineage(_with_radius(queries.select(*site).distinct(), eligible, k, reach, on))
+
+    distance = great_circle(F.col("point"), F.col("target"))
+    candidates = _within_radius(sites, eligible, on).filter(distance <= metres)
+    measured = candidates.select(*site, millimetres(distance).alias("mm"), "id", distance.alias("metres"))
+    in_order = F.sort_array(F.collect_list(F.struct("mm", "id", "metres")))
+    lists = top_per_key(measured, site, ["mm", "id"], k).groupBy(*site).agg(in_order.alias("nearest"))
     return lookup(queries, cut_lineage(lists), site, spread_by=["id"])
 
 
+def _within_radius(sites: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join every site with the ``id`` and ``target`` point of all targets within its own radius.
+
+    Targets are filed once per radius in use, in cubes twice as wide, so that a site looks into eight cubes.
+    """
+    point, radius = F.col("point"), F.col("radius")
+    side = 2 * radius
+    low, high = cube_of(shifted(point, -radius), side), cube_of(shifted(point, radius), side)
+    probes = _with_cubes_between(sites, low, high, into="cube")
+
+    radii = F.lit(sites.agg(F.collect_set("radius")).first()[0]).cast("array<double>")
+    per_radius = targets.withColumn("radius", F.explode(radii))
+    filed = per_radius.select(*on, "radius", cube_of(point, side).alias("cube"), "id", point.alias("target"))
+    return probes.join(filed, [*on, "radius", "cube"]).filter(chord(point, F.col("target")) <= radius)
+
+
 def _with_radius(sites: DataFrame, targets: DataFrame, k: int, reach: float, on: Sequence[str]) -> DataFrame:
     """Give every site the smallest search ``radius`` that is sure to hold ``k`` targets, or else the full reach."""
     halvings = int(math.log2(reach / _TIE_MARGIN_M))
@@ -96,34 +106,48 @@ def _cube_links(sites: DataFrame, side: float, hop: float) -> DataFrame:
     A few points of each cube settle nearly every pair. A pair of crowded cubes that they do not
     settle is split into the pairs of half-size cubes that may still be in reach, until none is left.
     """
-    cubes = _cube_samples(sites, side)
-    span = math.ceil(hop / side)
-    box = [F.struct(*[(F.col("a")[axis] + offset).alias(axis) for axis in AXES]) for offset in (-span, span)]
-    around = _with_cubes_between(cubes.select(F.col("cube").alias("a"), F.struct("*").alias("one")), *box, into="b")
-    pairs = around.filter(F.col("a") < F.col("b")).join(cubes.select(F.col("cube").alias("b"), F.struct("*").alias("other")), "b")
-
-    one, other = F.col("one"), F.col("other")
-    cubes_apart = [F.greatest(F.abs(one["cube"][axis] - other["cube"][axis]) - 1, F.lit(0)) for axis in AXES]
-    touching = F.exists(one["points"], lambda mine: F.exists(other["points"], lambda theirs: chord(mine, theirs) <= hop))
-    links = []
+    pairs, links = _nearby_cubes(_cube_samples(sites, side), span=math.ceil(hop / side)), []
     while True:
-        in_reach = pairs.filter(side * F.sqrt(sum(F.pow(steps, 2) for steps in cubes_apart)) <= hop)
-        judged = in_reach.select("a", "b", touching.alias("linked"), one.dropFields("points").alias("one"), other.dropFields("points").alias("other"))
-        judged = cut_lineage(judged.filter(F.col("linked") | one["crowded"] | other["crowded"]))
+        judged = cut_lineage(_compare_cubes(pairs, side, hop))
         links.append(judged.filter("linked").select("a", "b"))
         unsettled = judged.join(links[-1], ["a", "b"], "anti")
         if unsettled.isEmpty():
             return union_all(links)
         side /= 2
-        halves = _cube_samples(sites, side)
-        parent = F.struct(*[F.shiftright(F.col("cube")[axis], 1).alias(axis) for axis in AXES])
-        pairs = unsettled.select("a", "b", one["cube"].alias("one_parent"), other["cube"].alias("other_parent"))
-        for end in ("one", "other"):
-            pairs = pairs.join(halves.select(parent.alias(f"{end}_parent"), F.struct("*").alias(end)), f"{end}_parent")
+        pairs = _split_cubes(unsettled, _cube_samples(sites, side))
 
 
 def _cube_samples(sites: DataFrame, side: float) -> DataFrame:
     """Every occupied ``cube`` with its ``points``, or with some of them if it is ``crowded``."""
     filed = sites.withColumn("cube", cube_of(F.col("point"), side))
     some = top_per_key(filed, ["cube"], [F.xxhash64("point"), "point"], _POINTS_PER_CUBE + 1)
-    return some.groupBy("cube").agg(F.collect_list("point").alias("points"), (F.count("*") > _POINTS_PER_CUBE).alias("crowded"))
+    crowded = F.count("*") > _POINTS_PER_CUBE
+    return some.groupBy("cube").agg(F.collect_list("point").alias("points"), crowded.alias("crowded"))
+
+
+def _nearby_cubes(cubes: DataFrame, span: int) -> DataFrame:
+    """The pairs ``(a, b)`` of cubes at most ``span`` steps apart, with their samples ``one`` and ``other``."""
+    ones = cubes.select(F.col("cube").alias("a"), F.struct("*").alias("one"))
+    others = cubes.select(F.col("cube").alias("b"), F.struct("*").alias("other"))
+    around = _with_cubes_between(ones, shifted(F.col("a"), -span), shifted(F.col("a"), span), into="b")
+    return around.filter(F.col("a") < F.col("b")).join(others, "b")
+
+
+def _compare_cubes(pairs: DataFrame, side: float, hop: float) -> DataFrame:
+    """The pairs whose samples show them ``linked``, and those that unsampled points might still link."""
+    one, other = F.col("one"), F.col("other")
+    cubes_between = [F.greatest(F.abs(one["cube"][axis] - other["cube"][axis]) - 1, F.lit(0)) for axis in AXES]
+    least_distance = side * F.sqrt(sum(F.pow(count, 2) for count in cubes_between))
+    linked = F.exists(one["points"], lambda mine: F.exists(other["points"], lambda theirs: chord(mine, theirs) <= hop))
+    compared = pairs.filter(least_distance <= hop).withColumn("linked", linked)
+    return compared.filter(F.col("linked") | one["crowded"] | other["crowded"]).select(
+        "a", "b", "linked", one["cube"].alias("one_cube"), other["cube"].alias("other_cube")
+    )
+
+
+def _split_cubes(pairs: DataFrame, halves: DataFrame) -> DataFrame:
+    """Replace both cubes of every pair by the samples of their half-size cubes."""
+    whole = cube_of(F.col("cube"), 2)
+    for end in "one", "other":
+        pairs = pairs.join(halves.select(whole.alias(f"{end}_cube"), F.struct("*").alias(end)), f"{end}_cube")
+    return pairs

@@ -21,12 +21,15 @@ def biggest_employers(postings: DataFrame, companies: DataFrame, limit: int = 20
     """The ``limit`` companies with the most distinct jobs. Names are looked up for those alone."""
     known = postings.dropna(subset=["company_id", "job_id"])
     jobs = known.groupBy("company_id", "job_id").agg(F.bool_or(is_full_time()).alias("full_time"))
-    sizes = jobs.groupBy("company_id").agg(F.count("*").alias("job_cnt"), F.count_if("full_time").alias("full_time_cnt"))
+    sizes = jobs.groupBy("company_id").agg(
+        F.count("*").alias("job_cnt"), F.count_if("full_time").alias("full_time_cnt")
+    )
     top = cut_lineage(top_rows(sizes, [F.desc("job_cnt"), "company_id"], limit).select("*", company_key()))
     wanted = broadcast_if_small(top.select("company_key"))
     names = companies.select(company_key(), "name").join(wanted, "company_key")
     least_names = names.groupBy("company_key").agg(F.min("name").alias("name"))
-    return top.join(least_names, "company_key", "left").select("rank_no", "company_id", "name", "job_cnt", "full_time_cnt")
+    named = top.join(least_names, "company_key", "left")
+    return named.select("rank_no", "company_id", "name", "job_cnt", "full_time_cnt")
 
 
 def audit_table(name: str, rows: DataFrame, key: Sequence[str], dangling: Column) -> DataFrame:

@@ -111,7 +111,8 @@ def company_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
     """Each exported company's last record, as ``new``, ``changed`` or ``same`` against the stored companies."""
     details = F.struct(*COMPARED_COMPANY_COLUMNS).alias("details")
     last_first = [F.desc(name) for name in EXPORT_ORDER]
-    latest = first_per_key(export.dropna(subset=["company_id"]), ["company_id"], last_first).select("company_id", details)
+    identified = export.dropna(subset=["company_id"])
+    latest = first_per_key(identified, ["company_id"], last_first).select("company_id", details)
     ids = stored.select("company_id", F.lit(True).alias("is_known")).distinct()
     versions = stored.select("company_id", details, F.lit(True).alias("is_same")).distinct()
     status = F.when(F.col("is_same"), "same").when(F.col("is_known"), "changed").otherwise("new")
@@ -126,7 +127,8 @@ def _read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def postings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings with the archived export merged in."""
     location = Workspace(spark, "postings_upsert").output
-    return upsert_postings(_read_archive(spark, data_dir, POSTING_EXPORT), location, read_dataset(spark, data_dir, POSTINGS))
+    archive = _read_archive(spark, data_dir, POSTING_EXPORT)
+    return upsert_postings(archive, location, initial=read_dataset(spark, data_dir, POSTINGS))
 
 
 def company_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def describe_jobs(postings: DataFrame, currency: str) -> DataFrame:
 def estimate_pay(postings: DataFrame, currency: str = "USD", default: float = 50_000.0) -> DataFrame:
     """Every job with its stated and its estimated pay. Without any job to learn from, the estimate is ``default``."""
     jobs = cut_lineage(describe_jobs(postings, currency)).withColumn("held_out", is_held_out())
-    known = jobs.filter(~F.col("held_out") & F.col("annual_salary").isNotNull()).withColumn("label", F.log("annual_salary"))
+    known = jobs.filter(~F.col("held_out")).select("features", F.log("annual_salary").alias("label")).dropna()
     count, quartiles = known.agg(F.count("*"), F.percentile_approx("label", [0.25, 0.75])).first()
     estimate = F.lit(default)
     if count:

@@ -23,7 +23,8 @@ def with_annual_salary(postings: DataFrame, periods: Sequence[tuple[str, int]] =
     It is null without a positive amount and a listed period. Currencies are not converted.
     """
     factors = F.broadcast(literal_table(postings.sparkSession, periods, PERIOD_SCHEMA))
-    amount = F.coalesce(F.col("med_salary").cast("double"), (F.col("min_salary").cast("double") + F.col("max_salary")) / 2)
+    middle = (F.col("min_salary").cast("double") + F.col("max_salary")) / 2
+    amount = F.coalesce(F.col("med_salary").cast("double"), middle)
     priced = postings.join(factors, F.upper("pay_period") == F.col("period"), "left")
     return priced.select(*postings.columns, F.when(amount > 0, amount * F.col("per_year")).alias("annual_salary"))
 
@@ -42,7 +43,8 @@ def salary_quartiles(postings: DataFrame, job_skills: DataFrame, accuracy: int =
 
 def posting_annual_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly pay of every stored posting."""
-    return with_annual_salary(read_dataset(spark, data_dir, POSTINGS)).select("job_id", "pay_period", "currency", "annual_salary")
+    priced = with_annual_salary(read_dataset(spark, data_dir, POSTINGS))
+    return priced.select("job_id", "pay_period", "currency", "annual_salary")
 
 
 def skill_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ has no fixed limit on terms or skills.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import distinct_words
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage, use_all_cores
-from spokewise.operators.relational import top_per_key
+from spokewise.operators.relational import first_per_key, top_per_key
 from spokewise.plans.hiring.datasets import JOB_SKILLS, POSTINGS, is_held_out
 from spokewise.plans.hiring.skills import skill_sets
 from spokewise.sources.tables import read_dataset
@@ -32,48 +32,64 @@ _FALLBACK_WEIGHT = 0.01
 
 
 def job_terms(postings: DataFrame) -> DataFrame:
-    """Every distinct ``term`` of every job: its whole titles, their words, and the words of its descriptions."""
-    title = F.array_compact(F.array_append(distinct_words("title"), F.lower("title")))
-    terms = F.concat(F.transform(title, lambda term: F.concat(F.lit(_TITLE_PREFIX), term)), distinct_words("description"))
-    return postings.dropna(subset=["job_id"]).select("job_id", F.explode(terms).alias("term")).distinct()
+    """Every job's ``terms``: its whole title, the title's words and the description's words.
 
+    A job that is stored many times counts once, with the row that has the most terms.
+    """
+    title = F.array_compact(F.array_union(distinct_words("title"), F.array(F.lower("title"))))
+    title_terms = F.transform(title, lambda term: F.concat(F.lit(_TITLE_PREFIX), term))
+    terms = F.concat(title_terms, distinct_words("description"))
+    described = postings.dropna(subset=["job_id"]).select("job_id", terms.alias("terms"))
+    return first_per_key(described, ["job_id"], [F.size("terms").desc(), "terms"])
 
-def learn_votes(terms: DataFrame, tagged: DataFrame, shares: DataFrame, skills_per_term: int) -> DataFrame:
-    """Per telling term, the array of its ``votes`` as ``(skill_abr, vote)``."""
+
+def term_profiles(tagged: DataFrame, shares: DataFrame, skills_per_term: int) -> DataFrame:
+    """Per term, its number of tagged ``jobs`` and the ``evidence``: its most frequent skills with their shares."""
     # The extra null skill counts the term's jobs in the same pass.
-    sightings = terms.join(tagged, "job_id").select("term", F.explode(F.array_append("skills", F.lit(None))).alias("skill_abr"))
-    counts = sightings.groupBy("term", "skill_abr").count()
+    tags = tagged.select("terms", F.explode(F.array_append("skills", F.lit(None))).alias("skill_abr"))
+    counts = tags.select(F.explode("terms").alias("term"), "skill_abr").groupBy("term", "skill_abr").count()
     leading = top_per_key(counts, ["term"], [F.desc("count"), "skill_abr"], skills_per_term + 1)
     evidence = F.when(F.col("skill_abr").isNotNull(), F.struct("skill_abr", "count", "share"))
-    per_term = leading.join(shares, "skill_abr", "left").groupBy("term")
-    profiles = per_term.agg(F.max("count").alias("jobs"), F.collect_list(evidence).alias("evidence"))
+    per_term = lookup(leading, shares, ["skill_abr"], spread_by=["term"]).groupBy("term")
+    return per_term.agg(F.max("count").alias("jobs"), F.collect_list(evidence).alias("evidence"))
 
+
+def term_votes(profiles: DataFrame) -> DataFrame:
+    """Per telling term, the array of its ``votes`` as ``(skill_abr, vote)``."""
     jobs, is_title = F.col("jobs"), F.col("term").startswith(_TITLE_PREFIX)
-    excess = F.array_max(F.transform("evidence", lambda seen: seen["count"] - jobs * seen["share"])) / (jobs + _PRIOR_JOBS)
-    stands_out = F.exists(
-        "evidence", lambda seen: seen["count"] - jobs * seen["share"] >= _SIGNIFICANCE * F.sqrt(jobs * seen["share"] + 1)
-    )
-    weight = F.pow(excess, 2) * F.when(is_title, _TITLE_WEIGHT).otherwise(1.0) / (jobs + _PRIOR_JOBS)
-    votes = F.transform("evidence", lambda seen: F.struct(seen["skill_abr"].alias("skill_abr"), (weight * seen["count"]).alias("vote")))
-    return profiles.filter(is_title | stands_out).select("term", votes.alias("votes"))
+
+    def above_chance(seen: Column) -> Column:
+        return seen["count"] - jobs * seen["share"]
+
+    def is_significant(seen: Column) -> Column:
+        return above_chance(seen) >= _SIGNIFICANCE * F.sqrt(jobs * seen["share"] + 1)
+
+    def vote(seen: Column) -> Column:
+        strength = F.col("weight") * seen["count"] / (jobs + _PRIOR_JOBS)
+        return F.struct(seen["skill_abr"].alias("skill_abr"), strength.alias("vote"))
+
+    excess = F.array_max(F.transform("evidence", above_chance)) / (jobs + _PRIOR_JOBS)
+    telling = profiles.filter(is_title | F.exists("evidence", is_significant))
+    weighted = telling.withColumn("weight", F.pow(excess, 2) * F.when(is_title, _TITLE_WEIGHT).otherwise(1.0))
+    return weighted.select("term", F.transform("evidence", vote).alias("votes"))
 
 
 def suggest_skills(postings: DataFrame, job_skills: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` most likely skills of every job, ranked. The skills of held-out jobs are not looked at."""
-    jobs = postings.select("job_id").dropna().distinct()
-    terms = cut_lineage(job_terms(postings))
-    tagged = cut_lineage(skill_sets(job_skills.filter(~is_held_out())).join(jobs, "job_id", "semi"))
+    jobs = cut_lineage(job_terms(postings))
+    tagged = cut_lineage(jobs.join(skill_sets(job_skills.filter(~is_held_out())), "job_id"))
     per_skill = tagged.select(F.explode("skills").alias("skill_abr")).groupBy("skill_abr")
-    shares = per_skill.agg((F.count("*") / max(1, tagged.count())).alias("share"))
+    shares = cut_lineage(per_skill.agg((F.count("*") / max(1, tagged.count())).alias("share")))
+    model = cut_lineage(term_votes(term_profiles(tagged, shares, 2 * count)))
 
-    model = cut_lineage(learn_votes(terms, tagged, shares, 2 * count))
+    terms = jobs.select("job_id", F.explode("terms").alias("term"))
     by_text = lookup(terms, model, ["term"], spread_by=["job_id"]).select("job_id", F.inline("votes"))
     faint_vote = F.struct("skill_abr", (_FALLBACK_WEIGHT * F.col("share")).alias("vote"))
     common = shares.orderBy(F.desc("share"), "skill_abr").limit(count).agg(F.collect_list(faint_vote)).scalar()
     by_default = jobs.withColumn("votes", common).select("job_id", F.inline("votes"))
 
-    # Votes are added as decimals, so that the order of the additions cannot change a ranking.
-    score = F.sum(F.col("vote").cast("decimal(18,12)")).alias("score")
+    # Votes are added as whole numbers, so that the order of the additions cannot change a ranking.
+    score = F.sum(F.floor(F.col("vote") * 1e12)).alias("score")
     scores = by_text.unionByName(by_default).groupBy("job_id", "skill_abr").agg(score)
     ranked = top_per_key(scores, ["job_id"], [F.desc("score"), "skill_abr"], count)
     return ranked.select("job_id", "rank_no", is_held_out().alias("held_out"), "skill_abr")

@@ -44,7 +44,8 @@ def skill_ranking(postings: DataFrame, job_skills: DataFrame) -> DataFrame:
     """
     jobs = postings.filter(is_full_time()).groupBy("job_id").agg(F.count("*").alias("postings"))
     tags = job_skills.groupBy("job_id", "skill_abr").agg(F.count("*").alias("tags"))
-    demand = jobs.join(tags, "job_id").groupBy("skill_abr").agg(F.sum(F.col("postings") * F.col("tags")).alias("cnt_job_id"))
+    matches = F.sum(F.col("postings") * F.col("tags")).alias("cnt_job_id")
+    demand = jobs.join(tags, "job_id").groupBy("skill_abr").agg(matches)
     return demand.orderBy(F.desc("cnt_job_id"))
 
 

@@ -12,7 +12,7 @@ from spokewise.plans.names.events import NAME_LOG, name_occurrences
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import stored_log, unordered_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.runner import append_to, for_each_batch, replace_in, upsert_into
 
@@ -65,7 +65,8 @@ def start_count_updates(
 def name_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every name after streaming the stored name lists."""
     work = Workspace(spark, "name_counts")
-    start_running_counts(spark, stored_log(data_dir, NAME_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, NAME_LOG)
+    start_running_counts(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, COUNT_SCHEMA).read()
 
 

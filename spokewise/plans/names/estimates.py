@@ -16,7 +16,7 @@ from spokewise.plans.names.events import NAME_LOG, TIMED_NAME_LOG, name_occurren
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource, read_log
 from spokewise.streaming.runner import for_each_batch
 
@@ -86,5 +86,6 @@ def distinct_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with half a percent of all occurrences or more, after streaming the stored name lists."""
     work = Workspace(spark, "frequent_names")
-    start_frequent_names(spark, stored_log(data_dir, NAME_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, NAME_LOG)
+    start_frequent_names(spark, log, work.output, work.progress).awaitTermination()
     return frequent_names(spark, work.output)

@@ -11,7 +11,7 @@ from spokewise.functions.scalars import parse_event_time
 from spokewise.operators.records import ARRIVAL_ORDER, evaluate_once, parse_json
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.runner import append_to, for_each_batch
 
@@ -23,7 +23,9 @@ NAMES_PAYLOAD = "NAME array<string>"
 TIMED_NAMES_PAYLOAD = "NAME array<string>, EVN_TS string"
 TIMED_PERSONS_PAYLOAD = "PERSON array<struct<NAME: string, EVN_TS: string>>"
 
-EVENT_SCHEMA = "partition_no int, msg_offset bigint, element_no int, name string, evn_ts timestamp, ymd string, hh string"
+EVENT_SCHEMA = (
+    "partition_no int, msg_offset bigint, element_no int, name string, evn_ts timestamp, ymd string, hh string"
+)
 
 
 def name_occurrences(records: DataFrame) -> DataFrame:
@@ -67,5 +69,6 @@ def start_event_archive(
 def person_events_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after streaming the stored person lists."""
     work = Workspace(spark, "event_archive")
-    start_event_archive(spark, stored_log(data_dir, TIMED_PERSON_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, TIMED_PERSON_LOG)
+    start_event_archive(spark, log, work.output, work.progress).awaitTermination()
     return event_table(spark, work.output).read()

@@ -37,7 +37,10 @@ def lateness_audit(
     windows = (
         marked.select("high_mark", F.explode("window_ends").alias("window_end"))
         .groupBy("window_end")
-        .agg(F.count("*").alias("events"), *[F.count_if(overdue >= delay * MINUTE).alias(late[delay]) for delay in late])
+        .agg(
+            F.count("*").alias("events"),
+            *[F.count_if(overdue >= delay * MINUTE).alias(column) for delay, column in late.items()],
+        )
     )
     verdicts = [
         F.struct(

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT time_bucket(INTERVAL 5 MINUTE, evn_ts) + INTERVAL 5 MINUTE AS window_end, max(evn_ts) OVER earlier AS high_mark
+    SELECT time_bucket(INTERVAL 5 MINUTE, evn_ts) + INTERVAL 5 MINUTE AS window_end,
+           max(evn_ts) OVER earlier AS high_mark
     FROM ${person_events}
     WINDOW earlier AS (ORDER BY msg_ts, partition_no, msg_offset GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )

@@ -11,7 +11,7 @@ from spokewise.plans.names.events import TIMED_NAME_LOG, TIMED_PERSON_LOG, perso
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import stored_log, unordered_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.aggregates import (
     MERGE_SESSIONS_MAP_SIDE,
@@ -114,15 +114,17 @@ def start_name_sessions(
 def name_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per name and five-minute window after streaming the stored timed name lists."""
     work = Workspace(spark, "window_counts")
-    start_window_counts(spark, stored_log(data_dir, TIMED_NAME_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, TIMED_NAME_LOG)
+    start_window_counts(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, WINDOW_SCHEMA).read()
 
 
 def name_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per name over 15 minutes, every five, after streaming the stored timed name lists."""
     work = Workspace(spark, "sliding_counts")
-    log = stored_log(data_dir, TIMED_NAME_LOG)
-    start_window_counts(spark, log, work.output, work.progress, length="15 minutes", slide="5 minutes").awaitTermination()
+    log = unordered_log(spark, data_dir, TIMED_NAME_LOG)
+    query = start_window_counts(spark, log, work.output, work.progress, length="15 minutes", slide="5 minutes")
+    query.awaitTermination()
     return VersionedTable(spark, work.output, WINDOW_SCHEMA).read()
 
 
@@ -145,5 +147,6 @@ def name_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name's sessions after streaming the stored person lists."""
     work = Workspace(spark, "name_sessions")
-    start_name_sessions(spark, stored_log(data_dir, TIMED_PERSON_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, TIMED_PERSON_LOG)
+    start_name_sessions(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, SESSION_SCHEMA).read()

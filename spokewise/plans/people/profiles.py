@@ -13,7 +13,7 @@ from spokewise.functions.scalars import cast_int, sum_or_zero
 from spokewise.operators.records import flatten_struct, json_paths, parse_json
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import CatalogTable, ParquetTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import unordered_log
 from spokewise.sources.tables import ViewScope, sql_over_views
 from spokewise.sources.topics import RecordSource, read_log
 from spokewise.streaming.runner import Output, append_to, counted, for_each_batch, log_count
@@ -107,14 +107,16 @@ def start_person_sql(
         output(sql_over_views(sql, scope, **{view: batch}), batch_id)
 
     persons = parse_persons(source.stream(spark, progress, cap))
-    return for_each_batch(persons.select(utf8_text("msg_value").alias("value"), *PERSON_PATHS), query, progress, every=every)
+    shown = persons.select(utf8_text("msg_value").alias("value"), *PERSON_PATHS)
+    return for_each_batch(shown, query, progress, every=every)
 
 
 def person_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after streaming the stored person messages into it."""
     work = Workspace(spark, "person_ingest")
     table = work.table("persons")
-    start_person_ingest(spark, stored_log(data_dir, PERSON_LOG), table, work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, PERSON_LOG)
+    start_person_ingest(spark, log, table, work.output, work.progress).awaitTermination()
     return spark.table(table)
 
 
@@ -123,7 +125,8 @@ def person_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "typed_persons")
     table = ParquetTable(spark, work.output, PERSON_SCHEMA)
     output = append_to(table, work.progress)
-    start_typed_persons(spark, stored_log(data_dir, PERSON_LOG), output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, PERSON_LOG)
+    start_typed_persons(spark, log, output, work.progress).awaitTermination()
     return table.read()
 
 
@@ -132,7 +135,8 @@ def person_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "person_sql")
     table = ParquetTable(spark, work.output, f"value string, {PERSON_SCHEMA}")
     sql, output = "SELECT value, name, country, city, age FROM persons", append_to(table, work.progress)
-    start_person_sql(spark, stored_log(data_dir, PERSON_LOG), sql, output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, PERSON_LOG)
+    start_person_sql(spark, log, sql, output, work.progress).awaitTermination()
     return table.read()
 
 

@@ -62,7 +62,8 @@ def _alerts_and_ends(steps: DataFrame, patience: int) -> DataFrame:
     flagged = steps.withColumn("is_last", F.lead("crt_dttm").over(series).isNull())
     run = so_far(Window.partitionBy("stt_id", "run_no").orderBy("crt_dttm"))
     length, is_empty, is_new = F.sum("empties").over(run), F.col("empties") > 0, F.col("msg_ts").isNotNull()
-    alert = F.when(is_new & is_empty & (length == patience), "empty").when(~is_empty & (length >= patience), "recovered")
+    raises, clears = is_new & is_empty & (length == patience), ~is_empty & (length >= patience)
+    alert = F.when(raises, "empty").when(clears, "recovered")
     judged = number_runs(flagged, series, F.lag("empties").over(series) > 0).select(
         *READING_KEY,
         "is_last",

@@ -50,7 +50,8 @@ def start_snapshot_dedup(
         with cached(batch):
             log_time = instant(batch.agg(F.unix_micros(F.max("msg_ts"))).first()[0])
             timely = batch.filter(F.col("msg_ts") <= deadline)
-            with cached(first_arrivals(timely.unionByName(seen.before(batch_id).rows, allowMissingColumns=True))) as firsts:
+            candidates = timely.unionByName(seen.before(batch_id).rows, allowMissingColumns=True)
+            with cached(first_arrivals(candidates)) as firsts:
                 forward(firsts.dropna(subset=["msg_ts"]), batch_id)
                 seen.write(firsts.filter(log_time.isNull() | (log_time <= deadline)), batch_id)
 

@@ -36,7 +36,8 @@ def forecast_rents(history: DataFrame, wanted: DataFrame) -> DataFrame:
 
     known = wanted.join(day_shape, "hh", "left").join(scales, "stt_id", "left").join(observed, ["stt_id", "hh"], "left")
     blend = (F.col("rents") + _PRIOR_DAYS * F.col("usual") * F.col("scale")) / (F.col("days") + _PRIOR_DAYS)
-    return known.fillna({"usual": 0, "scale": 1, "rents": 0, "days": 0}).select(*wanted.columns, blend.alias("predicted_cnt"))
+    filled = known.fillna({"usual": 0, "scale": 1, "rents": 0, "days": 0})
+    return filled.select(*wanted.columns, blend.alias("predicted_cnt"))
 
 
 def forecast_last_day(hourly: DataFrame) -> DataFrame:
@@ -49,7 +50,8 @@ def forecast_last_day(hourly: DataFrame) -> DataFrame:
 def usage_profiles(flow: DataFrame, min_rents: int = 20) -> DataFrame:
     """Per station with enough rents, the ``profile`` of their shares in each hour of the day."""
     per_hour = flow.groupBy("stt_id", F.col("hh").cast("int").alias("hour")).agg(F.sum("rent_cnt").alias("rents"))
-    shares = [F.try_divide(sum_or_zero(F.when(F.col("hour") == hour, F.col("rents"))), F.sum("rents")) for hour in HOURS]
+    hourly_rents = [sum_or_zero(F.when(F.col("hour") == hour, F.col("rents"))) for hour in HOURS]
+    shares = [F.try_divide(rents, F.sum("rents")) for rents in hourly_rents]
     profiles = per_hour.groupBy("stt_id").agg(F.sum("rents").alias("rent_cnt"), F.array(*shares).alias("profile"))
     return profiles.filter(F.col("rent_cnt") >= min_rents)
 
@@ -58,8 +60,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     """Assign every station to a k-means cluster, with its distance from the mean profile of that cluster."""
     stations = cut_lineage(profiles).withColumn("features", array_to_vector("profile"))
     k = stations.select("profile").distinct().limit(clusters).count()
-    assigned = _fit_clusters(stations, k, seed).transform(stations) if k > 1 else stations.withColumn("cluster_no", F.lit(0))
-    centres = assigned.groupBy("cluster_no").agg(F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS]).alias("centre"))
+    if k > 1:
+        assigned = _fit_clusters(stations, k, seed).transform(stations)
+    else:
+        assigned = stations.withColumn("cluster_no", F.lit(0))
+    mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in HOURS])
+    centres = assigned.groupBy("cluster_no").agg(mean_profile.alias("centre"))
     # One row per cluster.
     placed = assigned.join(F.broadcast(centres), "cluster_no")
     return placed.select("stt_id", "rent_cnt", "cluster_no", _distance("profile", "centre").alias("centre_distance"))

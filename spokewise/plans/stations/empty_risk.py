@@ -26,7 +26,7 @@ _PRIOR_EXAMPLES = 10.0
 
 
 def risk_examples(counts: DataFrame, horizon: int = HORIZON_SECONDS) -> DataFrame:
-    """The readings with bikes that are followed by a count within the horizon, with what happened and what came before."""
+    """The readings with bikes that have a later count within the horizon, with their outcome and recent past."""
     parked = F.col("tot_prk_cnt").cast("bigint")
     series = Window.partitionBy("stt_id").orderBy("second")
     lowest_ahead = F.min(parked).over(series.rangeBetween(1, horizon))
@@ -52,7 +52,9 @@ def _with_features(examples: DataFrame) -> DataFrame:
     """Add ``features``. The usual drain comes from training examples of other days, so it never holds the answer."""
     taught = F.col("trains").cast("int")
     place = ["stt_id", "hour"]
-    daily = examples.groupBy(*place, "day").agg(F.sum(taught * F.col("fall")).alias("falls"), F.sum(taught).alias("seen"))
+    daily = examples.groupBy(*place, "day").agg(
+        F.sum(taught * F.col("fall")).alias("falls"), F.sum(taught).alias("seen")
+    )
     network = daily.groupBy("hour").agg((F.sum("falls") / (F.sum("seen") + 1)).alias("usual"))
     falls, seen = (F.sum(name).over(Window.partitionBy(*place)) - F.col(name) for name in ("falls", "seen"))
     drain = (falls + _PRIOR_EXAMPLES * F.col("usual")) / (seen + _PRIOR_EXAMPLES)

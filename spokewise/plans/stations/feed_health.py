@@ -82,15 +82,14 @@ def silences(records: DataFrame, min_missed: int = 3) -> DataFrame:
     Ticks are numbered, so a silence is a jump between a station's own readings and the missed ticks
     are never listed. An outage of the whole feed has no ticks and so is nobody's silence.
     """
-    reports = _ticked(records).dropna(subset=["stt_id"]).select(*READING_KEY)
+    reports = cut_lineage(_ticked(records).select(*READING_KEY).dropna().distinct())
     distinct_ticks = reports.select("crt_dttm").distinct()
     ticks = cut_lineage(running(distinct_ticks, [], ["crt_dttm"], utc_day("crt_dttm"), {"tick_no": (F.sum, F.lit(1))}))
     last_no, calendar = ticks.count(), broadcast_if_small(ticks)
 
     next_no = F.lead("tick_no", default=last_no + 1).over(Window.partitionBy("stt_id").orderBy("tick_no"))
     runs = (
-        reports.distinct()
-        .join(calendar, "crt_dttm")
+        reports.join(calendar, "crt_dttm")
         .select("stt_id", (F.col("tick_no") + 1).alias("first_no"), (next_no - 1).alias("last_no"))
         .withColumn("missed_cnt", F.col("last_no") - F.col("first_no") + 1)
         .filter(F.col("missed_cnt") >= min_missed)

@@ -7,6 +7,7 @@ seeds the counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ from spokewise.functions.clock import time_partitions
 from spokewise.functions.scalars import split_signed
 from spokewise.operators.layout import cut_lineage
 from spokewise.operators.ordered import previous_reading
+from spokewise.operators.records import ARRIVAL_ORDER
+from spokewise.operators.relational import first_per_key
 from spokewise.operators.segments import attach_warmup, drop_warmup, feed_slots, link_segments
-from spokewise.plans.stations.snapshots import HOURLY, parse_snapshots, readings, snapshot_log
+from spokewise.plans.stations.snapshots import HOURLY, READING_KEY, VALUE_FIELDS, parse_snapshots, snapshot_log
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import CatalogTable
 from spokewise.sources.tables import as_struct
@@ -52,15 +55,22 @@ def snapshot_slots(snapshots: DataFrame, max_gap: int) -> DataFrame:
     return feed_slots(snapshots, "crt_dttm", F.col("stt_id").isNotNull(), max_gap)
 
 
-def in_segments(rows: DataFrame, records: DataFrame, max_gap: int) -> DataFrame:
-    """Give rows the ``warmup_tick`` of their segment, found by a pass over the records' keys alone."""
-    slots = cut_lineage(link_segments(snapshot_slots(parse_snapshots(records, fields=()), max_gap), max_gap))
-    return attach_warmup(rows, slots, "crt_dttm", max_gap)
+def segmented_readings(records: DataFrame, fields: Sequence[str], max_gap: int) -> DataFrame:
+    """The readings of a log with the ``warmup_tick`` of their segment, and one row per tick for stationless records.
+
+    The readings are needed twice, first to find the segments. They are stored in between, because
+    typed columns are far cheaper to read again than JSON is to parse again.
+    """
+    ticked = parse_snapshots(records, fields).dropna(subset=["crt_dttm"])
+    firsts = cut_lineage(first_per_key(ticked, READING_KEY, ARRIVAL_ORDER).select(*READING_KEY, *fields))
+    slots = cut_lineage(link_segments(snapshot_slots(firsts, max_gap), max_gap))
+    return attach_warmup(firsts, slots, "crt_dttm", max_gap)
 
 
 def flow_rows(records: DataFrame, baseline: Baseline = "none", max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """The flow of a whole snapshot log. Late records count like any other."""
-    return reported_flow(measure_flow(in_segments(readings(records), records, max_gap), baseline))
+    segmented = segmented_readings(records, VALUE_FIELDS, max_gap).dropna(subset=["stt_id"])
+    return reported_flow(measure_flow(segmented, baseline))
 
 
 def flow_table(spark: SparkSession, name: str, location: str) -> CatalogTable:

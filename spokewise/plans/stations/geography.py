@@ -39,7 +39,8 @@ def service_areas(station_readings: DataFrame, metres: float = 500) -> DataFrame
     """Each station's area: all stations that walks of at most ``metres`` connect, named by the least id."""
     grouped = proximity_groups(_points(station_readings), metres)
     areas = cut_lineage(grouped.groupBy("group").agg(F.min("id").alias("area_id"), F.count("*").alias("station_cnt")))
-    return lookup(grouped, areas, ["group"], spread_by=["id"]).select(F.col("id").alias("stt_id"), "area_id", "station_cnt")
+    named = lookup(grouped, areas, ["group"], spread_by=["id"])
+    return named.select(F.col("id").alias("stt_id"), "area_id", "station_cnt")
 
 
 def rebalancing_moves(station_readings: DataFrame, min_bikes: int = 3, metres: float = 1_000) -> DataFrame:

@@ -67,7 +67,8 @@ def start_flow_repair(
         reopened = F.col("ymd") >= first_day
         carried = _last_counts(closings.read().filter(~reopened), "stt_id")
         series = first_arrivals(history.read().filter(reopened)).unionByName(carried, allowMissingColumns=True)
-        segmented = attach_warmup(series.drop(*ARRIVAL_ORDER), link_segments(calendar.read(), max_gap), "crt_dttm", max_gap)
+        slots = link_segments(calendar.read(), max_gap)
+        segmented = attach_warmup(series.drop(*ARRIVAL_ORDER), slots, "crt_dttm", max_gap)
         with cached(measure_flow(segmented, "none").filter(reopened)) as measured:
             _revise(flow, reported_flow(measured), flow.read().filter(reopened))
             closings.replace_partitions(_last_counts(measured, "stt_id", "ymd"))

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from spokewise.functions.clock import DAY, HOUR, seconds_between, utc_day
 from spokewise.functions.scalars import sum_or_zero
 from spokewise.operators.ordered import number_runs, previous_reading, running
-from spokewise.operators.records import ARRIVAL_ORDER
-from spokewise.operators.relational import first_per_key
-from spokewise.plans.stations.flow import MAX_GAP_SECONDS, in_segments
-from spokewise.plans.stations.snapshots import READING_KEY, parse_snapshots, readings, snapshot_log
+from spokewise.plans.stations.flow import MAX_GAP_SECONDS, segmented_readings
+from spokewise.plans.stations.snapshots import readings, snapshot_log
 
 
 def _fleet_share(count: Column) -> dict[str, Column]:
@@ -26,9 +24,8 @@ def fleet_by_tick(records: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFra
     A silent station keeps its last count until the segment ends. Instead of filling in every station
     at every tick, each reading contributes its change, and the changes are summed over time.
     """
-    snapshots = parse_snapshots(records, ["tot_prk_cnt"]).dropna(subset=["crt_dttm"])
-    count = F.when(F.col("stt_id").isNotNull(), F.col("tot_prk_cnt")).alias("count")
-    series = in_segments(first_per_key(snapshots, READING_KEY, ARRIVAL_ORDER).select(*READING_KEY, count), records, max_gap)
+    count = F.when(F.col("stt_id").isNotNull(), F.col("tot_prk_cnt"))
+    series = segmented_readings(records, ["tot_prk_cnt"], max_gap).withColumn("count", count)
     now, earlier = _fleet_share(F.coalesce("count", "prev_value")), _fleet_share(F.col("prev_value"))
     changes = (
         previous_reading(series, ["stt_id", "warmup_tick"], "crt_dttm", "count")
@@ -77,7 +74,8 @@ def daily_availability(counts: DataFrame, max_hold: int = MAX_GAP_SECONDS) -> Da
     """
     start = F.unix_seconds("crt_dttm")
     end = F.least(F.lead(start).over(Window.partitionBy("stt_id").orderBy("crt_dttm")), start + max_hold)
-    holds = counts.dropna(subset=["tot_prk_cnt"]).select("stt_id", "tot_prk_cnt", start.alias("start"), end.alias("end"))
+    known = counts.dropna(subset=["tot_prk_cnt"])
+    holds = known.select("stt_id", "tot_prk_cnt", start.alias("start"), end.alias("end"))
     days = F.sequence(F.floor(F.col("start") / DAY), F.floor((F.col("end") - 1) / DAY))
     seconds = F.least("end", (F.col("day") + 1) * DAY) - F.greatest("start", F.col("day") * DAY)
     return (

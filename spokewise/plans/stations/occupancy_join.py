@@ -79,7 +79,8 @@ class OccupancyJoin:
             with cached(advancing(rows.dropna(subset=["tot_prk_cnt"]))) as counts:
                 decided = rows.filter(is_delta & is_decided)
                 self._append(decided, counts, _settled(held.marks), _settled(marks), f"{batch_id}.json")
-                self.held.write(rows.filter(is_delta & ~is_decided).unionByName(counts.filter(~is_expired)), batch_id, marks)
+                waiting = rows.filter(is_delta & ~is_decided)
+                self.held.write(waiting.unionByName(counts.filter(~is_expired)), batch_id, marks)
 
     def _append(self, moves: DataFrame, counts: DataFrame, since: Column, until: Column, receipt: str) -> None:
         """Join and append increments that all arrived from ``since`` to ``until``; null leaves an end open."""
@@ -92,7 +93,8 @@ class OccupancyJoin:
             F.least(superseded, plus_seconds("crt_dttm", self.max_age), until).alias("valid_to"),
         )
         with cached(index_intervals(in_force, "stt_id", _BUCKET_SECONDS)) as index:
-            found = lookup_as_of(moves.select(*ARRIVAL_ORDER, "stt_id", *MOVES), index, "stt_id", "msg_ts", _BUCKET_SECONDS)
+            events = moves.select(*ARRIVAL_ORDER, "stt_id", *MOVES)
+            found = lookup_as_of(events, index, "stt_id", "msg_ts", _BUCKET_SECONDS)
             self.joined.append_once(found.select("*", "as_of.*"), self._receipts, receipt)
 
 

@@ -33,7 +33,9 @@ def hourly_flow(flow: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_days(spark: SparkSession, flow_location: str, location: str, days: Sequence[str] | None = None) -> DataFrame:
+def roll_up_days(
+    spark: SparkSession, flow_location: str, location: str, days: Sequence[str] | None = None
+) -> DataFrame:
     """Rebuild the hourly summary for the given ``yyyyMMdd`` days, or for all, and read the summary back.
 
     Only those days of the flow table are read, and only those days of the summary are replaced.
@@ -58,7 +60,8 @@ def reconcile(flow: DataFrame, reported_totals: DataFrame) -> DataFrame:
     inferred = flow.groupBy("stt_id", utc_day("crt_dttm").cast("string").alias("base_dt")).agg(
         *[F.sum(name).alias(f"flow_{name}") for name in MOVES]
     )
-    reported = reported_totals.dropna(subset=STATION_DAY).withColumnsRenamed({name: f"reported_{name}" for name in MOVES})
+    complete = reported_totals.dropna(subset=STATION_DAY)
+    reported = complete.withColumnsRenamed({name: f"reported_{name}" for name in MOVES})
     flow_net, reported_net = (F.col(f"{side}_rent_cnt") - F.col(f"{side}_return_cnt") for side in ("flow", "reported"))
     status = (
         F.when(reported_net.isNull(), "flow_only")

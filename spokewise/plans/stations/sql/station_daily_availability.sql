@@ -4,7 +4,8 @@ WITH holds AS (
     FROM ${station_readings}
     WHERE tot_prk_cnt IS NOT NULL
 ), pieces AS (
-    SELECT stt_id, tot_prk_cnt, since::DATE AS base_day, date_diff('second', since, least(until, midnight)) AS held FROM holds
+    SELECT stt_id, tot_prk_cnt, since::DATE AS base_day, date_diff('second', since, least(until, midnight)) AS held
+    FROM holds
     UNION ALL
     SELECT stt_id, tot_prk_cnt, midnight::DATE, date_diff('second', midnight, until) FROM holds WHERE until > midnight
 )

@@ -7,7 +7,10 @@ WITH accepted AS (
 ), runs AS (
     SELECT stt_id, list(crt_dttm ORDER BY crt_dttm) FILTER (tot_prk_cnt <= 0) AS empties,
            max(crt_dttm) FILTER (tot_prk_cnt > 0) AS refilled
-    FROM (SELECT *, count(*) FILTER (tot_prk_cnt > 0) OVER (PARTITION BY stt_id ORDER BY crt_dttm DESC) AS run FROM accepted)
+    FROM (
+        SELECT *, count(*) FILTER (tot_prk_cnt > 0) OVER (PARTITION BY stt_id ORDER BY crt_dttm DESC) AS run
+        FROM accepted
+    )
     GROUP BY stt_id, run
     HAVING len(empties) >= 3
 )

@@ -4,7 +4,8 @@ WITH states AS (
     FROM ${station_readings}
     WHERE tot_prk_cnt IS NOT NULL
 ), linked AS (
-    SELECT *, status = lag(status) OVER series AND crt_dttm <= lag(crt_dttm) OVER series + INTERVAL 600 SECOND AS goes_on
+    SELECT *, status = lag(status) OVER series
+              AND crt_dttm <= lag(crt_dttm) OVER series + INTERVAL 600 SECOND AS goes_on
     FROM states
     WINDOW series AS (PARTITION BY stt_id ORDER BY crt_dttm)
 ), numbered AS (

@@ -18,7 +18,7 @@ from spokewise.plans.stations.snapshots import readings, snapshot_log
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource, read_log
 from spokewise.streaming.aggregates import running_totals
 from spokewise.streaming.runner import for_each_batch, replace_in
@@ -60,7 +60,8 @@ def start_station_totals(
 ) -> StreamingQuery:
     """Store the totals so far after every micro-batch of increments."""
     output = replace_in(VersionedTable(spark, location, TOTALS_SCHEMA))
-    return for_each_batch(station_totals(source.stream(spark, progress, cap)), output, progress, mode="complete", every=every)
+    totals = station_totals(source.stream(spark, progress, cap))
+    return for_each_batch(totals, output, progress, mode="complete", every=every)
 
 
 def apply_load(totals: VersionedTable, load: DataFrame, day: date) -> None:
@@ -93,7 +94,8 @@ def build_cell_directory(records: DataFrame, location: str, cells_per_degree: in
     """Store the map cell of every station's latest position in a snapshot log, and read it back."""
     placed = latest_placed(readings(records, ["stt_lttd", "stt_lgtd"]))
     table = ParquetTable(records.sparkSession, location, CELL_DIRECTORY_SCHEMA)
-    table.replace(placed.withColumns({f"{axis}_cell": F.floor(F.col(axis) * cells_per_degree) for axis in ("lat", "lon")}))
+    cells = {f"{axis}_cell": F.floor(F.col(axis) * cells_per_degree) for axis in ("lat", "lon")}
+    table.replace(placed.withColumns(cells))
     return table.read()
 
 
@@ -127,7 +129,8 @@ def start_area_totals(
 def station_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rents and returns per station and business day after streaming the stored increments."""
     work = Workspace(spark, "station_totals")
-    start_station_totals(spark, stored_log(data_dir, DELTA_LOG), work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, DELTA_LOG)
+    start_station_totals(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, TOTALS_SCHEMA).read()
 
 
@@ -141,5 +144,6 @@ def area_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "area_totals")
     directory = work.path("directory")
     build_cell_directory(snapshot_log(spark, data_dir), directory)
-    start_area_totals(spark, stored_log(data_dir, DELTA_LOG), directory, work.output, work.progress).awaitTermination()
+    log = unordered_log(spark, data_dir, DELTA_LOG)
+    start_area_totals(spark, log, directory, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, AREA_TOTALS_SCHEMA).read()

@@ -12,7 +12,7 @@ from spokewise.plans.people.profiles import PERSON_LOG
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sources.files import read_lines
-from spokewise.sources.replay import stored_log
+from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.runner import append_to, counted, for_each_batch, log_count
 
@@ -63,5 +63,6 @@ def start_line_copy(
 def topic_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored person messages, streamed from the earliest record and decoded to text."""
     work = Workspace(spark, "topic_decode")
-    start_topic_decode(spark, stored_log(data_dir, PERSON_LOG), work.output, work.progress, cap=None).awaitTermination()
+    log = unordered_log(spark, data_dir, PERSON_LOG)
+    start_topic_decode(spark, log, work.output, work.progress, cap=None).awaitTermination()
     return decoded_table(spark, work.output).read()

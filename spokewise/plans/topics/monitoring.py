@@ -86,7 +86,9 @@ def partition_load(records: DataFrame) -> DataFrame:
     micro-batch takes than an even spread would.
     """
     size = sum(F.coalesce(F.octet_length(payload), F.lit(0)) for payload in ("msg_key", "msg_value"))
-    per_key = records.groupBy("log_name", "partition_no", "msg_key").agg(F.count("*").alias("records"), F.sum(size).alias("bytes"))
+    per_key = records.groupBy("log_name", "partition_no", "msg_key").agg(
+        F.count("*").alias("records"), F.sum(size).alias("bytes")
+    )
     busiest = F.min(F.when(F.col("msg_key").isNotNull(), F.struct((-F.col("records")).alias("rank"), "msg_key")))
     mean_load = F.avg(F.sum("records")).over(Window.partitionBy("log_name"))
     return per_key.groupBy("log_name", "partition_no").agg(

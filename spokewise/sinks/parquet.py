@@ -135,8 +135,18 @@ class CatalogTable(ParquetTable):
         self.hive_format = hive_format
 
     def create(self) -> Self:
-        """Create the database and the table if absent. A table of that name at another location is an error."""
+        """Create the database and the table if absent, taking in any files already at the location.
+
+        A table of that name at another location is an error.
+        """
         super().create()
+        if not self.spark.catalog.tableExists(self.name):
+            self._declare()
+        elif (location := self._declared_location()) != self.folder.root:
+            raise ValueError(f"{self.name} is stored at {location}, not at {self.folder.root}")
+        return self
+
+    def _declare(self) -> None:
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         storage = "STORED AS parquet" if self.hive_format else "USING parquet"
@@ -145,10 +155,12 @@ class CatalogTable(ParquetTable):
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) {storage} {layout} "
             f"LOCATION {_literal(self.folder.root)}"
         )
+        if self.partition_by and self.folder.children():
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _declared_location(self) -> str:
         details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if Folder(self.spark, details["Location"]).root != self.folder.root:
-            raise ValueError(f"{self.name} is stored at {details['Location']}, not at {self.folder.root}")
-        return self
+        return Folder(self.spark, details["Location"]).root
 
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)

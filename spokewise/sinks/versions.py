@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +41,15 @@ class VersionedTable:
         self.keep = keep
         self._written: list[tuple[int, str]] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> Self:
+        """An existing table, with the schema of its latest version."""
+        table = cls(spark, location, StructType())
+        if not table.versions():
+            raise FileNotFoundError(f"no version of a table at {location}")
+        table.schema = StructType.fromJson(table.folder.read_json(_commit_file(table.versions()[-1]))["schema"])
+        return table
+
     def versions(self) -> list[int]:
         """The numbers of the complete versions, ascending."""
         return sorted(int(name.removesuffix(".json")) for name in self.folder.children("commits"))
@@ -70,7 +80,8 @@ class VersionedTable:
             return False
         data = f"data/{number}-{uuid.uuid4().hex}"
         rows.to(self.schema).write.parquet(self.folder.path(data))
-        self.folder.write_json(_commit_file(number), {"data": data, "marks": marks or {}})
+        commit = {"data": data, "schema": self.schema.jsonValue(), "marks": marks or {}}
+        self.folder.write_json(_commit_file(number), commit)
         self._written.append((number, data))
         while self.keep is not None and len(self._written) > self.keep:
             expired, expired_data = self._written.pop(0)

@@ -28,8 +28,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options
     A file with multi-line fields cannot be split, so a large export should come as many files.
     """
     declared = as_struct(schema)
-    reader = spark.read.schema(_all_text(declared)).options(**{**_FILE_DIALECT, "recursiveFileLookup": "true", **options})
-    return reader.csv(path).select(*[_typed(F.col(field.name), field) for field in declared])
+    reader = spark.read.schema(_all_text(declared)).option("recursiveFileLookup", "true")
+    texts = reader.options(**_FILE_DIALECT).options(**options).csv(path)
+    return texts.select(*[_typed(F.col(field.name), field) for field in declared])
 
 
 def stream_csv(spark: SparkSession, path: str, schema: str | StructType, max_files: int | None = None) -> DataFrame:

@@ -18,7 +18,11 @@ from spokewise.functions.clock import period_no
 from spokewise.operators.records import ARRIVAL_ORDER
 from spokewise.sources.files import watch_files
 from spokewise.sources.tables import dataset_path
-from spokewise.sources.topics import RECORD_SCHEMA, Start
+from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, RecordSource, Start, scan_log
+
+# Without a cap a backlog is worked off in a few large micro-batches, since each one has a fixed cost.
+_BACKFILL_BATCHES = 3
+_LARGEST_BACKFILL_BATCH = 2_000_000_000
 
 # A micro-batch is spread over one file per core, within these numbers of records per file.
 _SMALL_FILE = 2_000
@@ -40,7 +44,7 @@ class StoredLog:
 
     - at every ``period`` seconds of ``msg_ts``, if that is given;
     - otherwise so that none exceeds the job's cap;
-    - without a cap, into about ``batches`` equal parts.
+    - without a cap, into about ``batches`` equal parts, or more if they would be huge.
 
     With ``start="latest"`` the files present at the first start are skipped without being read.
     """
@@ -48,7 +52,7 @@ class StoredLog:
     path: str
     start: Start = "earliest"
     period: int | None = None
-    batches: int = 3
+    batches: int = _BACKFILL_BATCHES
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
         if cap is not None and cap < 1:
@@ -80,10 +84,21 @@ class StoredLog:
 
 
 def stored_log(data_dir: str, name: str, period: int | None = None) -> StoredLog:
-    """The log that a data folder keeps under ``name``."""
+    """The log that a data folder keeps under ``name``, in arrival order."""
     return StoredLog(dataset_path(data_dir, name), period=period)
 
 
+def unordered_log(spark: SparkSession, data_dir: str, name: str) -> RecordSource:
+    """The same log for a job to which order means nothing.
+
+    A log with enough files to make several micro-batches is then read where it lies, without a sort or a copy.
+    """
+    files = len(scan_log(spark, data_dir, name).inputFiles())
+    if files < _BACKFILL_BATCHES:
+        return stored_log(data_dir, name)
+    return FolderTopic(dataset_path(data_dir, name), max_files=math.ceil(files / _BACKFILL_BATCHES))
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Written files in reading order. None stands for an empty file that fills up a short micro-batch."""
@@ -104,15 +119,15 @@ def _files_per_batch(spark: SparkSession, records: int) -> int:
 
 def _cut_by_size(records: DataFrame, spool: Folder, scratch: str, cap: int | None, batches: int) -> _Layout:
     spark, total = records.sparkSession, max(1, records.count())
-    if cap is not None:
-        batches = math.ceil(total / (cap * _FILL))
+    if cap is None:
+        cap = math.ceil(min(total / batches, _LARGEST_BACKFILL_BATCH) / _FILL)
+    batches = math.ceil(total / _FILL / cap)
     width = _files_per_batch(spark, math.ceil(total / batches))
-    records_per_file = total if cap is None else cap // width
-    tasks = min(batches * width, 4 * _files_per_batch(spark, total)) if cap is not None else batches * width
+    tasks = min(batches * width, 4 * _files_per_batch(spark, total))
     ordered = records.repartitionByRange(tasks, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
-    ordered.write.option("maxRecordsPerFile", records_per_file).parquet(spool.path(scratch))
+    ordered.write.option("maxRecordsPerFile", cap // width).parquet(spool.path(scratch))
     files = sorted(spool.data_files(scratch), key=_write_order)
-    return _Layout([f"{scratch}/{file}" for file in files], width, records_per_file)
+    return _Layout([f"{scratch}/{file}" for file in files], width, cap // width)
 
 
 def _write_order(file: str) -> tuple[int, int]:
@@ -124,10 +139,9 @@ def _write_order(file: str) -> tuple[int, int]:
 def _cut_by_clock(records: DataFrame, spool: Folder, scratch: str, period: int, width: int) -> _Layout:
     spark = records.sparkSession
     timed = records.withColumn("period", period_no("msg_ts", period))
-    periods, largest = timed.groupBy("period").count().agg(F.count("*"), F.max("count")).first()
-    width = width or _files_per_batch(spark, largest or 0)
-    lane = F.pmod(F.hash("partition_no", "msg_offset"), F.lit(width))
-    timed.repartition(max(1, periods * width), "period", lane).write.partitionBy("period").parquet(spool.path(scratch))
+    largest = timed.groupBy("period").count().agg(F.max("count")).first()[0] or 0
+    width = width or _files_per_batch(spark, largest)
+    timed.repartition(width, "partition_no", "msg_offset").write.partitionBy("period").parquet(spool.path(scratch))
 
     def period_of(file: str) -> int:
         return int(posixpath.dirname(file).removeprefix("period="))
@@ -136,7 +150,7 @@ def _cut_by_clock(records: DataFrame, spool: Folder, scratch: str, period: int,
     for _, group in groupby(sorted(spool.data_files(scratch), key=period_of), key=period_of):
         batch = [f"{scratch}/{file}" for file in group]
         files += batch + [None] * (width - len(batch))
-    return _Layout(files, width, largest or 0)
+    return _Layout(files, width, largest)
 
 
 def _deliver(spool: Folder, earlier: list[dict], sources: list[str], layout: _Layout) -> dict:
@@ -150,7 +164,7 @@ def _deliver(spool: Folder, earlier: list[dict], sources: list[str], layout: _La
         else:
             spool.move(file, target)
         stamp += 1
-        spool.set_modified(target, stamp * 1000)
+        spool.set_modified(target, stamp)
     manifest = {
         "sources": sources,
         "files_per_batch": layout.files_per_batch,

@@ -50,7 +50,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | S
     """
     fields = as_struct(schema).fields
     structs = [
-        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields, strict=True)])
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields, strict=True)])
         for row in rows or [[None] * len(fields)]
     ]
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs))).limit(len(rows))

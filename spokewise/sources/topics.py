@@ -72,7 +72,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
-        return spark.readStream.format("kafka").options(**self.read_options(cap)).load().withColumnsRenamed(KAFKA_COLUMNS)
+        records = spark.readStream.format("kafka").options(**self.read_options(cap)).load()
+        return records.withColumnsRenamed(KAFKA_COLUMNS)
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
@@ -84,15 +85,20 @@ class FolderTopic:
     """A folder of Parquet record files in place of a broker, read where it lies as files land.
 
     Files are never split, so a cap holds only if no file has more than ``records_per_file``
-    records. To cut larger files, or to read in arrival order, use a ``StoredLog``.
+    records. Without a cap, a micro-batch takes up to ``max_files`` files. To cut larger files, or to
+    read in arrival order, use a ``StoredLog``.
     """
 
     path: str
     records_per_file: int = 1_000_000
+    max_files: int | None = None
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
-        max_files = None if cap is None else max(1, cap // self.records_per_file)
-        parent, name = posixpath.split(Folder(spark, self.path).root)
+        max_files = self.max_files if cap is None else max(1, cap // self.records_per_file)
+        folder = Folder(spark, self.path)
+        if not folder.exists():
+            raise FileNotFoundError(f"no topic folder at {folder.root}")
+        parent, name = posixpath.split(folder.root)
         # Written as a glob, the path may also be a single file, which the file source otherwise refuses.
         return watch_files(spark, max_files).schema(RECORD_SCHEMA).parquet(f"{parent}/{{{name}}}")
 

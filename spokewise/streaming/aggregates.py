@@ -33,7 +33,8 @@ def running_totals(events: DataFrame, keys: Sequence[str], measures: Sequence[st
 def window_counts(events: DataFrame, time: str, key: str, length: str, slide: str | None = None) -> DataFrame:
     """Counts per key and epoch-aligned, half-open window. Windows tumble unless a shorter ``slide`` is given."""
     counts = events.groupBy(F.window(time, length, slide), key).count()
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), key, "count")
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return counts.select(*bounds, key, "count")
 
 
 def watermarked_counts(events: DataFrame, time: str, key: str, length: str, delay: str) -> DataFrame:

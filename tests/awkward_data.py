@@ -14,7 +14,16 @@ from spokewise.plans.hiring.datasets import COMPANY_SCHEMA, POSTING_SCHEMA
 from spokewise.sources.tables import as_struct
 from tests.builders import Log, arrow_table, at
 
-BROKEN_PAYLOADS = [None, b"", b"ping", b"{}", b"[{}]", b'{"NAME": ["cut', b'{"name": "\xe2\x82', b'{"age": 1} {"age": 2}']
+BROKEN_PAYLOADS = [
+    None,
+    b"",
+    b"ping",
+    b"{}",
+    b"[{}]",
+    b'{"NAME": ["cut',
+    b'{"name": "\xe2\x82',
+    b'{"age": 1} {"age": 2}',
+]
 STATIONS = ["hot", "hot", "hot", "a", "b", "c", "d", "A", "a ", "", "\U0001f6b2", "￮", 7, None]
 COUNTS = [0, 0, 0, 0, -1, 1, 2, 5, 9, 20, "007", " 3", "+4", 12.7, "n/a", None, 2**31 - 1, -(2**31), 2**31]
 PLACES = [
@@ -30,7 +39,8 @@ PLACES = [
     (None, ""),
 ]
 NAMES = ["Ann", "Ann", "Ann", "ann", "Ann ", "", "Zoë", "Zoë", '["x"]', 'q"\\', 42, True, None, ["in"]]
-TEXTS = ["plain", "Plain", " pad ", "", None, 'say "hi"', "a,b", "two\nlines", "cr\r\nlf", "end\\", "#tag", "\U0001f6b2\x01"]
+TEXTS = ["plain", "Plain", " pad ", "", None, 'say "hi"', "a,b"]
+TEXTS += ["two\nlines", "cr\r\nlf", "end\\", "#tag", "\U0001f6b2\x01"]
 
 
 def write_awkward_folder(folder: Path, seed: int = 0) -> None:
@@ -53,7 +63,8 @@ def _write_snapshots(log: Log, random: Random) -> None:
             claimed = random.choices([tick, random.choice(ticks[: number + 2]), "2025-02-30 10:00:00"], [30, 4, 1])[0]
             key = {"STT_ID": random.choice(STATIONS), "CRT_DTTM": str(claimed)}
             value = {"STT_NM": random.choice(["Dock", "Dock", "", None]), "TOT_PRK_CNT": random.choice(COUNTS)}
-            value |= {"TOT_RACK_CNT": random.choice([9, 9, 0, None]), **dict(zip(["STT_LTTD", "STT_LGTD"], random.choice(PLACES)))}
+            value["TOT_RACK_CNT"] = random.choice([9, 9, 0, None])
+            value["STT_LTTD"], value["STT_LGTD"] = random.choice(PLACES)
             arrives = tick + timedelta(seconds=random.choice([-0.5, 1, 1, 2.25]))
             log.add(_sometimes_broken(value, random), _sometimes_broken(key, random), arrives, random.randrange(3))
     log.deliver()
@@ -94,7 +105,8 @@ def _write_messages(folder: Path, random: Random) -> None:
         log = Log(folder / f"{name}.parquet")
         for minutes in sorted(random.choices(range(13 * 60, 17 * 60, 5), k=150)):
             now = at(minutes, seconds=pick([0, 0, 1]))
-            log.add(_sometimes_broken(payload(now), random), pick([None, b"k", b"\xff"]), now, pick([0, 1]), pick([0] * 9 + [70_000]))
+            value, key = _sometimes_broken(payload(now), random), pick([None, b"k", b"\xff"])
+            log.add(value, key, arrives=now, partition=pick([0, 1]), skip=pick([0] * 9 + [70_000]))
         log.deliver()
 
 
@@ -120,15 +132,21 @@ def _write_hiring(folder: Path, random: Random) -> None:
     }
 
     def row(schema: str) -> dict:
-        drawn = {field.name: random.choice(choices.get(field.name) or by_type[field.dataType.simpleString()]) for field in as_struct(schema)}
-        return drawn if schema == POSTING_SCHEMA else drawn | {"company_id": random.choice(["1", "1", "2", "3.0", "010", None])}
-
-    for stored, export, schema in ("postings", "posting_csv", POSTING_SCHEMA), ("companies", "company_csv", COMPANY_SCHEMA):
+        pools = {field.name: by_type[field.dataType.simpleString()] for field in as_struct(schema)}
+        drawn = {name: random.choice(choices.get(name, pool)) for name, pool in pools.items()}
+        if schema == COMPANY_SCHEMA:
+            drawn["company_id"] = random.choice(["1", "1", "2", "3.0", "010", None])
+        return drawn
+
+    datasets = ("postings", "posting_csv", POSTING_SCHEMA), ("companies", "company_csv", COMPANY_SCHEMA)
+    for stored, export, schema in datasets:
         rows = [row(schema) for _ in range(40)]
         pq.write_table(arrow_table(rows + rows[:5], schema), folder / f"{stored}.parquet")
         records = [(file, 0, ",".join(as_struct(schema).names)) for file in ("a.csv", "b.csv", "empty.csv")]
-        records += [(file, number, _csv_record(row(schema), random)) for file in ("a.csv", "b.csv") for number in range(1, 20)]
-        pq.write_table(arrow_table(records, "file_name string, record_no bigint, csv_text string"), folder / f"{export}.parquet")
+        for file in "a.csv", "b.csv":
+            records += [(file, number, _csv_record(row(schema), random)) for number in range(1, 20)]
+        archive = arrow_table(records, "file_name string, record_no bigint, csv_text string")
+        pq.write_table(archive, folder / f"{export}.parquet")
 
     tags = [(random.choice([*jobs, 99]), random.choice(["A", "A", "B", "B", "C", "a", "", None])) for _ in range(150)]
     pq.write_table(arrow_table(tags, "job_id bigint, skill_abr string"), folder / "job_skills.parquet")

@@ -71,7 +71,9 @@ class Log:
         self._waiting: list[tuple] = []
         self._files = 0
 
-    def add(self, value: object, key: object = None, arrives: datetime | None = None, partition: int = 0, skip: int = 0):
+    def add(
+        self, value: object, key: object = None, arrives: datetime | None = None, partition: int = 0, skip: int = 0
+    ):
         self._clock = arrives or self._clock + timedelta(seconds=1)
         self._offsets[partition] += 1 + skip
         topic, offset = Path(self.path).stem, self._offsets[partition] - 1

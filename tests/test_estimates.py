@@ -29,6 +29,10 @@ def sql_frame(statement, data_dir):
     return run_sql(expand_sql(statement), data_dir).to_pandas()
 
 
+def squared_error(estimates, outcomes) -> float:
+    return ((estimates - outcomes) ** 2).mean()
+
+
 def assert_quantiles(values: list, estimates: list, quantiles: list[float], error: float):
     slack = error * len(values) + 1
     for estimate, quantile in zip(estimates, quantiles, strict=True):
@@ -63,7 +67,7 @@ def test_salary_quartiles_are_within_their_rank_error(spark, data_dir):
         ") WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL",
         data_dir,
     )
-    found = {(skill, currency): figures for skill, currency, *figures in rows_of(skill_salary_quantiles(spark, data_dir))}
+    found = {row[:2]: row[2:] for row in rows_of(skill_salary_quantiles(spark, data_dir))}
     assert len(found) == len(exact)
     for skill, currency, salaries in exact:
         count, *estimates = found[skill, currency]
@@ -76,16 +80,18 @@ def test_the_forecast_beats_the_mean_of_station_and_hour(spark, data_dir):
     training = hourly[hourly.ymd < hourly.ymd.max()]
     result = station_demand_forecast(spark, data_dir).toPandas()
     means = training.groupby(["stt_id", "hh"]).rent_cnt.mean().rename("usual")
-    yardstick = result.join(means, on=["stt_id", "hh"]).usual.fillna(result.hh.map(training.groupby("hh").rent_cnt.mean()))
+    hour_means = result.hh.map(training.groupby("hh").rent_cnt.mean())
+    yardstick = result.join(means, on=["stt_id", "hh"]).usual.fillna(hour_means).fillna(0)
 
     assert len(result) == len(hourly) - len(training) and (result.predicted_cnt >= 0).all()
-    assert ((result.predicted_cnt - result.rent_cnt) ** 2).mean() < ((yardstick.fillna(0) - result.rent_cnt) ** 2).mean()
+    assert squared_error(result.predicted_cnt, result.rent_cnt) < squared_error(yardstick, result.rent_cnt)
 
 
 def test_the_forecast_ignores_the_last_day_and_covers_unseen_stations_and_hours(spark):
     def forecast(last_day_rents):
-        last_day = [(station, "20250302", hh, last_day_rents) for station, hh in [("A", "08"), ("A", "09"), ("new", "08")]]
-        hourly = frame(spark, [("A", "20250301", "08", 4), *last_day], "stt_id string, ymd string, hh string, rent_cnt bigint")
+        wanted = [("A", "08"), ("A", "09"), ("new", "08")]
+        rows = [("A", "20250301", "08", 4)] + [(station, "20250302", hh, last_day_rents) for station, hh in wanted]
+        hourly = frame(spark, rows, "stt_id string, ymd string, hh string, rent_cnt bigint")
         return sorted(rows_of(forecast_last_day(hourly), "stt_id", "hh", "predicted_cnt"))
 
     assert forecast(0) == forecast(1000) == [("A", "08", 4.0), ("A", "09", 0.0), ("new", "08", 4.0)]
@@ -103,11 +109,12 @@ def test_the_empty_risk_beats_the_share_per_count(spark, data_dir):
     training = examples[examples.crt_dttm < last_day - np.timedelta64(1800, "s")]
     result = station_empty_risk(spark, data_dir).toArrow().to_pandas()
     result["crt_dttm"] = result.crt_dttm.dt.tz_localize(None)
-    yardstick = result.tot_prk_cnt.clip(upper=11).map(training.groupby(training.tot_prk_cnt.clip(upper=11)).went_empty.mean())
+    shares = training.groupby(training.tot_prk_cnt.clip(upper=11)).went_empty.mean()
+    yardstick = result.tot_prk_cnt.clip(upper=11).map(shares).fillna(0)
 
     assert len(result) == len(result.merge(examples)) == (examples.crt_dttm >= last_day).sum()
     assert result.risk.between(0, 1).all()
-    assert ((result.risk - result.went_empty) ** 2).mean() < 0.9 * ((yardstick.fillna(0) - result.went_empty) ** 2).mean()
+    assert squared_error(result.risk, result.went_empty) < 0.9 * squared_error(yardstick, result.went_empty)
 
 
 def test_the_empty_risk_does_not_look_ahead(spark):
@@ -121,11 +128,13 @@ def test_the_empty_risk_does_not_look_ahead(spark):
 
 
 def test_stations_lie_nearest_to_their_own_cluster_centre(spark, data_dir):
-    rents = sql_frame("SELECT * FROM ${station_hourly_flow}", data_dir).pivot_table("rent_cnt", "stt_id", "hh", "sum", 0)
+    hourly = sql_frame("SELECT * FROM ${station_hourly_flow}", data_dir)
+    rents = hourly.pivot_table("rent_cnt", index="stt_id", columns="hh", aggfunc="sum", fill_value=0)
     rents = rents[rents.sum(axis=1) >= 20]
     result = station_usage_clusters(spark, data_dir).toPandas().set_index("stt_id").sort_index()
     profiles = rents.div(rents.sum(axis=1), axis=0)
-    distances = np.linalg.norm(profiles.to_numpy()[:, None] - profiles.groupby(result.cluster_no).mean().to_numpy(), axis=2)
+    centres = profiles.groupby(result.cluster_no).mean()
+    distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
 
     assert result.rent_cnt.to_dict() == rents.sum(axis=1).to_dict() and set(result.cluster_no) == {0, 1, 2, 3}
     assert np.allclose(result.centre_distance, distances.min(axis=1))
@@ -142,7 +151,8 @@ def test_clusters_are_fewer_only_for_want_of_distinct_profiles(spark, distinct):
 def test_the_pay_estimate_beats_the_mean_per_level(spark, data_dir):
     jobs = sql_frame(
         "SELECT job_id, coalesce(min(formatted_experience_level), '') AS level, "
-        "(SELECT max(annual_salary) FROM ${posting_annual_salary} s WHERE s.job_id = p.job_id AND currency = 'USD') AS pay "
+        "(SELECT max(annual_salary) FROM ${posting_annual_salary} s "
+        "WHERE s.job_id = p.job_id AND currency = 'USD') AS pay "
         "FROM postings p WHERE job_id IS NOT NULL GROUP BY job_id",
         data_dir,
     ).merge(salary_estimate(spark, data_dir).toPandas(), how="outer", validate="1:1")
@@ -157,7 +167,8 @@ def test_the_pay_estimate_beats_the_mean_per_level(spark, data_dir):
 
 def test_held_out_pay_is_not_learned_from(spark):
     stated = {"title": "Clerk", "currency": "USD", "pay_period": "YEARLY"}
-    postings = [{"job_id": 1, "med_salary": 40_000, **stated}, {"job_id": -5, "med_salary": 10**9, **stated}, {"job_id": 2}, {}]
+    postings = [{"job_id": job, "med_salary": pay, **stated} for job, pay in [(1, 40_000), (-5, 10**9)]]
+    postings += [{"job_id": 2}, {"job_id": None}]
     estimates = rows_of(estimate_pay(frame(spark, postings, POSTING_SCHEMA)), "job_id", "held_out", "estimated_salary")
     assert_same_rows(estimates, [(1, False, 40_000.0), (-5, True, 40_000.0), (2, False, 40_000.0)])
 
@@ -175,13 +186,16 @@ def test_suggested_skills_beat_the_counts_per_title(spark, data_dir):
     suggested = rows_of(posting_skill_suggestions(spark, data_dir))
     ((jobs,),) = sql_rows("SELECT count(DISTINCT job_id) FROM postings", data_dir)
     assert len(suggested) == len({(job, skill) for job, _, _, skill in suggested}) == 3 * jobs
-    hits = {(job, skill) for job, _, held_out, skill in suggested if held_out} & set(sql_rows("FROM job_skills", data_dir))
+    tags = set(sql_rows("SELECT job_id, skill_abr FROM job_skills", data_dir))
+    hits = {(job, skill) for job, _, held_out, skill in suggested if held_out} & tags
     assert len(hits) >= yardstick_hits
 
 
 def test_suggestions_use_only_skills_seen_in_training(spark, no_broadcasts):
-    postings = frame(spark, [{"job_id": 1, "title": "Cook"}, {"job_id": 5, "title": "Cook"}, {"job_id": 2}, {}], POSTING_SCHEMA)
+    texts = [(1, "Cook", None), (5, "Cook", ""), (2, None, None), (None, "Cook", None)]
+    postings = frame(spark, texts, "job_id bigint, title string, description string")
     tags = [(1, "KNIFE"), (1, None), (2, "ALL"), (5, "HELD"), (99, "UNKNOWN")]
     suggested = rows_of(suggest_skills(postings, frame(spark, tags, "job_id bigint, skill_abr string")))
-    assert sorted((job, skill) for job, _, _, skill in suggested) == [(job, skill) for job in (1, 2, 5) for skill in ("ALL", "KNIFE")]
+    expected = [(job, skill) for job in (1, 2, 5) for skill in ("ALL", "KNIFE")]
+    assert sorted((job, skill) for job, _, _, skill in suggested) == expected
     assert (5, 1, True, "KNIFE") in suggested

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans.stations.change_feed import change_totals_table, start_change_consumer, start_change_feed
-from spokewise.plans.stations.flow import flow_rows, in_segments, measure_flow, rebuild_flow_table
+from spokewise.plans.stations.flow import flow_rows, measure_flow, rebuild_flow_table, segmented_readings
 from spokewise.plans.stations.late_repair import start_flow_repair
 from spokewise.plans.stations.live_flow import quarantine_table, start_station_flow
-from spokewise.plans.stations.snapshots import readings, snapshot_log
+from spokewise.plans.stations.snapshots import snapshot_log
 from spokewise.sources.topics import FolderTopic
 from spokewise.streaming.offsets import offset_table
 from tests.builders import at, crash_on_move_to, rows_of
@@ -64,8 +64,8 @@ def test_a_second_rebuild_replaces_the_table(spark, log, table, location):
 
 
 def test_net_moves_equal_the_fall_in_stock(spark, data_dir):
-    records = snapshot_log(spark, data_dir)
-    counted = measure_flow(in_segments(readings(records), records, 600), "none").dropna(subset=["tot_prk_cnt"])
+    segmented = segmented_readings(snapshot_log(spark, data_dir), ["tot_prk_cnt"], 600)
+    counted = measure_flow(segmented, "none").dropna(subset=["stt_id", "tot_prk_cnt"])
     fall = F.min_by("tot_prk_cnt", "crt_dttm") - F.max_by("tot_prk_cnt", "crt_dttm")
     gaps = counted.groupBy("stt_id", "warmup_tick").agg((F.sum("rent_cnt") - F.sum("return_cnt") - fall).alias("gap"))
     assert set(rows_of(gaps, "gap")) == {(0,)}

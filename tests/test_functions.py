@@ -27,7 +27,8 @@ def test_integers_are_ascii_digits_that_fit(spark):
 
 
 def test_ticks_are_real_times_in_one_form(spark):
-    valid = {text: datetime.fromisoformat(text) for text in ["2024-02-29 23:59:59", "2025-03-09 02:30:00", "1500-01-01 00:00:00"]}
+    texts = ["2024-02-29 23:59:59", "2025-03-09 02:30:00", "1500-01-01 00:00:00"]
+    valid = {text: datetime.fromisoformat(text) for text in texts}
     invalid = ["2025-02-29 00:00:00", "2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1 10:00:00", "2025-03-01"]
     invalid += ["2025-03-01T10:00:00", "2025-03-01 10:00:00\n", "2025-03-01 10:00:00.0", "0000-01-01 00:00:00", None]
     check(spark, parse_timestamp, valid | dict.fromkeys(invalid))

@@ -30,7 +30,8 @@ def named(places, random) -> dict:
 
 
 def as_readings(spark, places: dict, surplus: dict | None = None):
-    rows = [(name, at(), 21, 10 + (surplus or {}).get(name, 0), f"{lat:.8f}", f"{lon:.8f}") for name, (lat, lon) in places.items()]
+    parked = {name: 10 + (surplus or {}).get(name, 0) for name in places}
+    rows = [(name, at(), 21, parked[name], f"{lat:.8f}", f"{lon:.8f}") for name, (lat, lon) in places.items()]
     unplaced = [("nowhere", at(), 20, 0, "0", "0"), (rows[0][0], at(5), 20, 0, "", None)]
     return frame(spark, rows + unplaced, SCHEMA)
 
@@ -40,7 +41,8 @@ def city():
     random = Random(4)
     places = scatter(random, 100, 37.5, 127, 0.06, 0.06) + scatter(random, 80, 37.52, 127.02, 0.00002, 0.00002)
     places += scatter(random, 25, -16, 179.99, 0.02, 0.02) + scatter(random, 25, 89.99, -180, 0.01, 360)
-    places += [(37.53, 127.03)] * 120 + [(1 + 0.001 * north, 0.001 * east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
+    places += [(37.53, 127.03)] * 120
+    places += [(1 + 0.001 * north, 0.001 * east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
     return named([*places, (-50, 50)], random)
 
 
@@ -97,7 +99,8 @@ def test_rebalancing_equals_the_greedy_order(spark, city):
 
 def test_rebalancing_goes_on_when_every_shortlist_is_the_same(spark):
     random = Random(7)
-    places = named(scatter(random, 45, 10, 20, 0.0001, 0.0001) + scatter(random, 40, 10.005, 20, 0.0001, 0.0001), random)
+    south, north = scatter(random, 45, 10, 20, 0.0001, 0.0001), scatter(random, 40, 10.005, 20, 0.0001, 0.0001)
+    places = named(south + north, random)
     surplus = {name: 5 if lat < 10.001 else -4 for name, (lat, _) in places.items()}
     expected = brute_force_moves(places, surplus)
     assert len(expected) == 40

@@ -53,7 +53,8 @@ def test_drilldown_filters_narrow_each_other(spark, inbox):
 
 
 def test_full_time_postings_are_counted_over_the_chosen_partitions(spark, inbox):
-    export = land(inbox, "postings.csv", [f"x{',' * 11}{label}" for label in ("Full-time", "Full-time", "full-time", "")])
+    labels = "Full-time", "Full-time", "full-time", ""
+    export = land(inbox, "postings.csv", [f"x{',' * 11}{label}" for label in labels])
     reported = {}
     assert rows_of(count_full_time(spark, export, partitions=4, report=reported.__setitem__)) == [(4, 2)]
     assert reported == {1: 4}
@@ -67,7 +68,8 @@ def test_each_landed_file_is_loaded_once(spark, inbox, table, location, progress
 
 def test_an_upsert_survives_a_crash_and_a_second_application(spark, location):
     stored = [{"job_id": 1, "title": "old", "views": 5, "listed_time": at(1)}, {"job_id": 1, "views": 9}, {"job_id": 2}]
-    export = frame(spark, [("a", 0, "header"), ("a", 1, "1,Acme,first"), ("b", 1, "1,,second"), ("b", 2, "3")], ARCHIVE_SCHEMA)
+    records = [("a", 0, "header"), ("a", 1, "1,Acme,first"), ("b", 1, "1,,second"), ("b", 2, "3")]
+    export = frame(spark, records, ARCHIVE_SCHEMA)
     upsert_postings(export, location, frame(spark, stored, POSTING_SCHEMA))
     with crash_on_move_to("commits"):
         upsert_postings(frame(spark, [("c", 1, "1,Lost")], ARCHIVE_SCHEMA), location)

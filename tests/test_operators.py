@@ -25,13 +25,16 @@ SCHEMA = "key string, place int, value int"
 @pytest.fixture(scope="module")
 def skewed():
     random = Random(1)
-    return [(random.choice(["hot", "hot", "a", "b", None]), place, random.choice([None, *range(-3, 9)])) for place in range(300)]
+    keys, values = ["hot", "hot", "a", "b", None], [None, *range(-3, 9)]
+    return [(random.choice(keys), place, random.choice(values)) for place in range(300)]
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_aggregates_cross_blocks(spark, skewed, inclusive):
     folds = {"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))}
-    result = running(even_blocks(frame(spark, skewed, SCHEMA), ["place"]), ["key"], ["place"], F.col("block"), folds, inclusive=inclusive)
+    blocked = even_blocks(frame(spark, skewed, SCHEMA), ["place"])
+    assert len(set(rows_of(blocked, "block"))) > 1
+    result = running(blocked, ["key"], ["place"], F.col("block"), folds, inclusive=inclusive)
 
     expected = []
     for key, place, _ in skewed:
@@ -49,7 +52,8 @@ def test_previous_reading_passes_over_nulls(spark):
 def test_top_per_key_limits_rows_before_the_shuffle(spark, skewed):
     top = top_per_key(frame(spark, skewed, SCHEMA), ["key"], [F.desc("place")], 2)
     assert "row_number(), 2, Partial" in plan_of(top)
-    assert sorted(rows_of(top.filter("key = 'hot'"), "place")) == [(place,) for key, place, _ in skewed if key == "hot"][-2:]
+    hot_places = [(place,) for key, place, _ in skewed if key == "hot"]
+    assert sorted(rows_of(top.filter("key = 'hot'"), "place")) == hot_places[-2:]
 
 
 def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed, no_broadcasts):
@@ -71,7 +75,8 @@ def test_broadcast_depends_on_the_measured_size(spark):
 
 def test_lookup_as_of_finds_the_containing_interval(spark, no_broadcasts):
     spans = [("a", at(0), at(25), 1), ("a", at(26), at(26), 2), ("a", at(40), at(39), 3), ("b", at(0), at(99), 4)]
-    index = index_intervals(frame(spark, spans, "key string, valid_from timestamp, valid_to timestamp, n int"), "key", 600)
+    intervals = frame(spark, spans, "key string, valid_from timestamp, valid_to timestamp, n int")
+    index = index_intervals(intervals, "key", 600)
     events = frame(spark, [("a", at(minute)) for minute in (-1, 0, 15, 25, 26, 27, 40)], "key string, time timestamp")
     found = sorted(rows_of(lookup_as_of(events, index, "key", "time", 600), "time", "as_of.n"))
     assert [number for _, number in found] == [None, 1, 1, 1, 2, None, None]
@@ -94,14 +99,16 @@ def test_frequent_item_summary_stays_small_and_within_its_bound(spark):
     for _ in range(4):
         batch = Counter(int(random.paretovariate(0.5)) % 500 for _ in range(1000))
         exact += batch
-        summary = cut_lineage(merge_frequent_items(summary, frame(spark, list(batch.items()), "item int, n bigint"), "item", "n", 9))
+        counts = frame(spark, list(batch.items()), "item int, n bigint")
+        summary = cut_lineage(merge_frequent_items(summary, counts, "item", "n", 9))
     kept = Counter(dict(rows_of(summary)))
     assert 0 < len(kept) <= 9
     assert all(0 <= count - kept[item] <= exact.total() / 10 for item, count in exact.items())
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(node, node + 1) for node in range(400)] + [(1000, leaf) for leaf in range(1001, 1200)] + [(-1, -1), (0, 1)]
+    chain, star = [(node, node + 1) for node in range(400)], [(1000, leaf) for leaf in range(1001, 1200)]
+    edges = [*chain, *star, (-1, -1), (0, 1)]
     components = connected_components(frame(spark, edges, "a int, b int"))
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert sorted(rows_of(spans)) == [(-1, -1, 1), (0, 400, 401), (1000, 1199, 200)]

@@ -23,7 +23,8 @@ def test_ingest_resumes_without_losing_or_repeating_records(spark, log, table, l
         source = log.deliver()
         with crash_on_move_to("output/part-", completed=True):
             start_person_ingest(spark, source, table, location, progress, cap=10).awaitTermination()
-        start_person_ingest(spark, source, table, location, progress, cap=10, report=saved.__setitem__).awaitTermination()
+        retry = start_person_ingest(spark, source, table, location, progress, cap=10, report=saved.__setitem__)
+        retry.awaitTermination()
 
     assert saved == {0: 3, 1: 1}
     assert_same_rows(rows_of(spark.table(table)), [("Ann", "KR", "X", 30)] * 2 + [(None,) * 4, ("7", None, None, None)])

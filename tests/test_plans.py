@@ -13,21 +13,28 @@ from spokewise.plans.stations.feed_health import feed_ticks
 from spokewise.plans.stations.flow import FLOW_SCHEMA, station_flow_capacity
 from spokewise.plans.stations.occupancy import fleet_parked_by_tick
 from spokewise.plans.stations.rollups import roll_up_days
-from spokewise.plans.stations.snapshots import HOURLY
+from spokewise.plans.stations.snapshots import HOURLY, SNAPSHOT_LOG, readings
 from spokewise.plans.topics.monitoring import topic_offset_gaps
 from spokewise.sinks.parquet import ParquetTable
+from spokewise.sources.topics import scan_log
 from tests.builders import frame, plan_of, rows_of
 
 
 def scanned_columns(plan: str) -> set[str]:
-    return {column for scan in re.findall(r"FileScan parquet \S*\[(.*?)\]", plan) for column in re.findall(r"(\w+)#", scan)}
+    scans = re.findall(r"FileScan parquet \S*\[(.*?)\]", plan)
+    return {column for scan in scans for column in re.findall(r"(\w+)#", scan)}
 
 
-def test_the_flow_parses_once_and_shuffles_twice(spark, data_dir):
-    plan = plan_of(station_flow_capacity(spark, data_dir))
+def test_readings_parse_each_payload_once_and_drop_copies_before_their_one_shuffle(spark, data_dir):
+    plan = plan_of(readings(scan_log(spark, data_dir, SNAPSHOT_LOG)))
     assert plan.count("from_json(") == 2
-    assert plan.count("ENSURE_REQUIREMENTS") == 2
-    assert "BroadcastHashJoin" in plan and "row_number(), 1, Partial" in plan
+    assert plan.count("Exchange") == 1 and "row_number(), 1, Partial" in plan
+
+
+def test_the_flow_shuffles_its_readings_once(spark, data_dir):
+    plan = plan_of(station_flow_capacity(spark, data_dir))
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    assert "BroadcastHashJoin" in plan and "from_json" not in plan
 
 
 @pytest.mark.parametrize(

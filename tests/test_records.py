@@ -23,7 +23,8 @@ def parsed(spark, payloads: list, schema: str) -> list:
 def test_anything_but_one_well_formed_object_has_no_fields(spark, schema):
     broken = [None, "", " ", "ping", "null", "7", '"a"', '[{"a": "x"}]', '{"a": "x"', '{"a": "x",}', "{'a': 'x'}"]
     broken += ['{"a": "x"} tail', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', '{"a": "x"}}', '{"a": "x"},null]}']
-    broken += ['{"a": "x", "b": NaN}', '{"a": 007}', '{"a": "x", "s": {"a": 1,}}', '{"a": "x", "l": [tru]}', '{"a": "\t"}']
+    broken += ['{"a": "x", "b": NaN}', '{"a": 007}', '{"a": "\t"}']
+    broken += ['{"a": "x", "s": {"a": 1,}}', '{"a": "x", "l": [tru]}']
     assert parsed(spark, broken, schema) == [None] * len(broken)
 
 
@@ -36,7 +37,8 @@ def test_a_wrong_type_spoils_nothing_else(spark):
 
 def test_declared_numbers_are_strict(spark):
     payloads = [f'{{"n": {number}, "l": [1, {number}]}}' for number in ["30", '"30"', "30.0", "3e1", "2147483648"]]
-    assert parsed(spark, payloads, "n int, l array<int>") == [{"n": 30, "l": [1, 30]}] + [{"n": None, "l": [1, None]}] * 4
+    expected = [{"n": 30, "l": [1, 30]}] + [{"n": None, "l": [1, None]}] * 4
+    assert parsed(spark, payloads, "n int, l array<int>") == expected
 
 
 def test_a_name_given_twice_keeps_one_value(spark):
@@ -47,8 +49,11 @@ def objects_of(values):
     return strategies.dictionaries(strategies.sampled_from("aslA"), values)
 
 
-SCALARS = strategies.none() | strategies.booleans() | strategies.integers() | strategies.text('as{}[]",:\\ \né\U0001f6b2')
-VALUES = strategies.recursive(SCALARS, lambda inner: strategies.lists(inner, max_size=3) | objects_of(inner), max_leaves=6)
+TEXTS = strategies.text('as{}[]",:\\ \né\U0001f6b2')
+SCALARS = strategies.none() | strategies.booleans() | strategies.integers() | TEXTS
+VALUES = strategies.recursive(
+    SCALARS, lambda inner: strategies.lists(inner, max_size=3) | objects_of(inner), max_leaves=6
+)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -80,7 +85,8 @@ def test_json_paths_read_several_payloads(spark):
 
 def test_invalid_bytes_decode_as_in_python(spark):
     payloads = [b"", b"a\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x9ax\xc0\xaf"]
-    decoded = decode_records(frame(spark, [(None, payload) for payload in payloads], "msg_key binary, msg_value binary"))
+    records = frame(spark, [(None, payload) for payload in payloads], "msg_key binary, msg_value binary")
+    decoded = decode_records(records)
     assert rows_of(decoded) == [(None, payload.decode(errors="replace")) for payload in payloads]
 
 

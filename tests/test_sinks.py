@@ -55,13 +55,23 @@ def test_a_table_name_cannot_be_reused_for_another_location(spark, table, locati
         CatalogTable(spark, table, f"{location}-elsewhere", SCHEMA).create()
 
 
+def test_a_table_declared_over_existing_files_shows_them(spark, table, tmp_path):
+    location = str(tmp_path / "old files")
+    ParquetTable(spark, location, SCHEMA, ["hh"]).append(frame(spark, ROWS, SCHEMA))
+    for _ in range(2):
+        assert_same_rows(rows_of(CatalogTable(spark, table, location, SCHEMA, ["hh"]).create().read()), ROWS)
+
+
 def test_a_crash_leaves_the_previous_version_readable(spark, location):
     versions = VersionedTable(spark, location, "id bigint")
     assert versions.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.open(spark, location)
     versions.write(spark.range(1), marks={"note": 1})
     with crash_on_move_to("commits"):
         versions.write(spark.range(5))
-    assert rows_of(versions.read()) == [(0,)] and versions.latest().marks == {"note": 1}
+    assert rows_of(VersionedTable.open(spark, location).read()) == [(0,)]
+    assert versions.latest().marks == {"note": 1}
     assert not versions.write(spark.range(9), 0)
 
 

@@ -24,7 +24,11 @@ def micro_batches(spark, source, progress, cap=None) -> list[list[tuple]]:
     """The arrival places of the records of every micro-batch of one run."""
     seen = []
     stream = source.stream(spark, progress, cap)
-    for_each_batch(stream, lambda batch, _: seen.append(sorted(rows_of(batch, *ARRIVAL_ORDER))), progress).awaitTermination()
+
+    def keep(batch, batch_id):
+        seen.append(sorted(rows_of(batch, *ARRIVAL_ORDER)))
+
+    for_each_batch(stream, keep, progress).awaitTermination()
     return seen
 
 
@@ -63,6 +67,8 @@ def test_only_the_first_start_skips_the_backlog(spark, log, progress):
 def test_a_folder_stands_in_for_a_topic(spark, location, progress):
     topic = FolderTopic(location, records_per_file=2)
     assert rows_of(topic.messages(spark)) == []
+    with pytest.raises(FileNotFoundError):
+        topic.stream(spark, progress, cap=None)
     messages = [(None, "v"), ("k", None), ("k", "é"), ("k", "é"), ("", "")]
     topic.publish(frame(spark, messages, "msg_key string, msg_value string").coalesce(1))
     assert_same_rows(rows_of(topic.messages(spark)), messages)
@@ -70,12 +76,15 @@ def test_a_folder_stands_in_for_a_topic(spark, location, progress):
 
 
 def test_kafka_records_get_the_columns_of_a_stored_log(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    columns = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     session = Mock()
     reader = session.readStream.format.return_value.options
     reader.return_value.load.return_value = frame(spark, [], columns)
 
-    assert KafkaTopic("one:9092", "docks", start="latest").stream(session, "unused", 500).schema == as_struct(RECORD_SCHEMA)
+    records = KafkaTopic("one:9092", "docks", start="latest").stream(session, "unused", 500)
+    assert records.schema == as_struct(RECORD_SCHEMA)
     session.readStream.format.assert_called_once_with("kafka")
     assert reader.call_args.kwargs == {
         "kafka.bootstrap.servers": "one:9092",
@@ -97,7 +106,8 @@ def test_csv_fields_are_typed_one_by_one(spark, tmp_path):
 
 def test_literal_tables_are_typed_even_when_empty(spark):
     schema = "name string, age int, married boolean"
-    assert rows_of(literal_table(spark, [("a", 20, False), (None, None, None)], schema)) == [("a", 20, False), (None,) * 3]
+    rows = [("a", 20, False), (None, None, None)]
+    assert rows_of(literal_table(spark, rows, schema)) == rows
     empty = literal_table(spark, [], schema)
     assert empty.isEmpty() and empty.schema.toNullable() == as_struct(schema)
 

@@ -54,7 +54,8 @@ def test_daily_loads_continue_from_the_last_complete_version(spark, log, locatio
     records = log.records(spark)
     with crash_on_move_to("output/commits", after=1):
         merge_daily_loads(records, location)
-    expected = [(date(2025, 3, 1), "A", "d1", 2, 1), (date(2025, 3, 2), "A", "d1", 2, 1), (date(2025, 3, 2), "B", "d1", 1, 1)]
+    first, second = date(2025, 3, 1), date(2025, 3, 2)
+    expected = [(first, "A", "d1", 2, 1), (second, "A", "d1", 2, 1), (second, "B", "d1", 1, 1)]
     for _ in range(2):
         assert sorted(rows_of(merge_daily_loads(records, location))) == expected
     with pytest.raises(ValueError, match="older"):
@@ -93,7 +94,12 @@ def test_dedup_remembers_a_tick_exactly_as_long_as_it_can_be_accepted(spark, log
 
 
 def test_an_empty_run_spans_stops_and_alerts_once(spark, log, location, progress):
-    for steps in [(0, 0), (1, 5), (2, 0), (3, -1)], [(3, 9), (2.5, 9), (4, None), (5, 0)], [(900, 0), (901, 2), (902, 0)]:
+    deliveries = [
+        [(0, 0), (1, 5), (2, 0), (3, -1)],
+        [(3, 9), (2.5, 9), (4, None), (5, 0)],
+        [(900, 0), (901, 2), (902, 0)],
+    ]
+    for steps in deliveries:
         for minute, parked in steps:
             log.add_snapshot("A", at(minute), parked)
         source = log.deliver(batches=1)

@@ -54,7 +54,8 @@ def test_lost_records_are_reported_or_refused(spark, log):
 
 
 def test_the_field_profile_tells_types_that_look_alike_as_text(spark, log):
-    for payload in r'{"a": "1", "a": "2", "b\"": "true", "c": "[]", "d": 1e999, "e": {"x": 1, "x": 2}}', "{}", "[]", None:
+    tricky = r'{"a": "1", "a": "2", "b\"": "true", "c": "[]", "d": 1e999, "e": {"x": 1, "x": 2}}'
+    for payload in tricky, "{}", "[]", None:
         log.add(payload)
     profile = field_profile(log.records(spark).withColumn("log_name", F.lit("log")))
     types = [("a", "string"), ('b"', "string"), ("c", "string"), ("d", "number"), ("e", "object")]
