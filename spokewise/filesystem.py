@@ -53,6 +53,10 @@ class Folder:
             raise ValueError("the folder itself cannot be removed")
         self._fs.delete(self._entry(name), True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends. This is for a scratch folder that the caller has just made."""
+        self._fs.deleteOnExit(self._entry(""))
+
     def touch(self, name: str) -> None:
         self._fs.create(self._entry(name)).close()
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from spokewise.filesystem import Folder
 from spokewise.session import scratch_folder
 
 
@@ -22,7 +23,7 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute a table once into the shared checkpoint folder, where it outlives any executor.
+    """Compute a table once into the shared checkpoint folder, where it stays until the application ends.
 
     It is written as Parquet, so later steps read only the columns they need and Spark knows its real
     size. ``DataFrame.checkpoint`` would pass on an estimate, which every join in a loop multiplies.
@@ -30,6 +31,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "checkpoint")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch
+from spokewise.streaming.runner import append_to, for_each_batch, write_side_by_side
 
 _CLOSING_SCHEMA = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, ymd string"
 
@@ -61,8 +61,8 @@ def start_flow_repair(
             first_day = batch.agg(F.min("ymd")).first()[0]
             if first_day is None:
                 return
-            remember(first_arrivals(batch), batch_id)
-            calendar.write(merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap)), batch_id)
+            all_slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
+            write_side_by_side([(remember, first_arrivals(batch)), (calendar.write, all_slots)], batch_id)
 
         reopened = F.col("ymd") >= first_day
         carried = _last_counts(closings.read().filter(~reopened), "stt_id")

@@ -8,6 +8,7 @@ of its readings. The result does not depend on where micro-batches are cut, even
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import literal_table
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.offsets import offset_table, track_offsets
-from spokewise.streaming.runner import Output, append_to, for_each_batch
+from spokewise.streaming.runner import Output, append_to, for_each_batch, write_side_by_side
 
 LIVE_CAP = 10_000
 
@@ -72,15 +73,17 @@ def start_station_flow(
         known = stock.before(batch_id)
         with cached(batch) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
             judged = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
-            quarantine(limit_output_files(judged.dropna(subset=["reason"])), batch_id)
+            position = _feed_position(ticks) or known.marks
             with cached(_measure(judged.filter(F.col("reason").isNull()), known.rows, baseline)) as measured:
                 fresh = measured.filter("is_new")
-                append_flow(reported_flow(fresh), batch_id)
-                for subscriber in subscribers:
-                    subscriber(fresh, batch_id)
-                position = _feed_position(ticks) or known.marks
-                stock.write(_closing_stock(measured, position), batch_id, position)
-            record_offsets(snapshots, batch_id)
+                writes = [
+                    (append_flow, reported_flow(fresh)),
+                    (quarantine, limit_output_files(judged.dropna(subset=["reason"]))),
+                    (partial(stock.write, marks=position), _closing_stock(measured, position)),
+                    (record_offsets, snapshots),
+                    *[(subscriber, fresh) for subscriber in subscribers],
+                ]
+                write_side_by_side(writes, batch_id)
 
     return for_each_batch(parse_snapshots(source.stream(spark, progress, cap)), advance, progress, every=every)
 

@@ -39,14 +39,14 @@ def parse_deltas(records: DataFrame) -> DataFrame:
     return json_paths(records, paths, dict.fromkeys(MOVES, cast_int))
 
 
-def increments(records: DataFrame) -> DataFrame:
+def _attributable(increments: DataFrame) -> DataFrame:
     """The increments that name at least a station or a day."""
-    return parse_deltas(records).dropna(how="all", subset=STATION_DAY)
+    return increments.dropna(how="all", subset=STATION_DAY)
 
 
 def station_totals(records: DataFrame) -> DataFrame:
     """Rents and returns per station and business day, of a log or of a stream."""
-    return running_totals(increments(records), STATION_DAY, MOVES)
+    return running_totals(_attributable(parse_deltas(records)), STATION_DAY, MOVES)
 
 
 def start_station_totals(
@@ -71,7 +71,7 @@ def apply_load(totals: VersionedTable, load: DataFrame, day: date) -> None:
         return
     if applied and number < applied[-1]:
         raise ValueError(f"the load of {day} is older than that of {date.fromordinal(applied[-1])}, which is applied")
-    merged = merge_additive(totals.read(), load, STATION_DAY, MOVES)
+    merged = merge_additive(totals.read(), _attributable(load), STATION_DAY, MOVES)
     totals.write(merged.withColumn("load_day", F.lit(day)), number)
 
 
@@ -79,7 +79,7 @@ def merge_daily_loads(records: DataFrame, location: str) -> DataFrame:
     """Apply a log of increments one UTC day of arrival at a time, and read back every day's version."""
     spark = records.sparkSession
     loads = ParquetTable(spark, Workspace(spark, "daily_loads").output, LOADED_TOTALS_SCHEMA, ["load_day"])
-    dated = increments(records).withColumn("load_day", utc_day("msg_ts"))
+    dated = parse_deltas(records).withColumn("load_day", utc_day("msg_ts"))
     loads.append(running_totals(dated, ["load_day", *STATION_DAY], MOVES))
     staged = loads.read()
 

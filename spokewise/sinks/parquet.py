@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
+from fnmatch import fnmatchcase
 from typing import Literal, Self
 from urllib.parse import unquote
 
@@ -51,7 +52,10 @@ class ParquetTable:
         return self._scan().select(*self.schema.names, *place)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
+        """Make ``rows`` the whole content. A location that holds anything but such a table is refused."""
+        own = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
+        if foreign := [name for name in self.folder.children() if not fnmatchcase(name, own)]:
+            raise FileExistsError(f"{self.folder.root} holds {foreign[0]}, which is no part of this table")
         self._overwrite(self._sized(rows), "static")
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:

@@ -18,7 +18,7 @@ from spokewise.sources.tables import as_struct
 
 EXPORT_ORDER = ("file_name", "record_no")
 
-_RECORD_DIALECT = {"escape": '"'}
+_RECORD_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FILE_DIALECT = {**_RECORD_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
 
 
@@ -64,7 +64,9 @@ def audit_export(archive: DataFrame, schema: str | StructType) -> DataFrame:
 
 
 def _split_records(archive: DataFrame, schema: StructType) -> DataFrame:
-    fields = F.from_csv("csv_text", _all_text(schema).toDDL(), _RECORD_DIALECT)
+    # from_csv ends a record at the non-character U+FFFF, and would let the rest run into the next record.
+    record = F.replace("csv_text", F.lit("\uffff"), F.lit("\ufffd"))
+    fields = F.from_csv(record, _all_text(schema).toDDL(), _RECORD_DIALECT)
     return evaluate_once(archive.filter(F.col("record_no") > 0), {"fields": fields})
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Literal
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,10 +52,17 @@ def append_to(table: ParquetTable, progress: str, label: str = "rows") -> Output
     """
     table.create()
     receipts = Folder(table.spark, f"{progress}/receipts/{label}")
+    issued: list[str] = []
 
     def output(rows: DataFrame, batch_id: int) -> None:
-        if not table.append_once(rows, receipts, f"{batch_id}.json"):
+        receipt = f"{batch_id}.json"
+        if table.append_once(rows, receipts, receipt):
+            issued.append(receipt)
+        else:
             _consume(rows)
+        # Spark only ever retries its last micro-batch, so this run's older receipts are spent.
+        if len(issued) > 2:
+            receipts.remove(issued.pop(0))
 
     return output
 
@@ -84,6 +93,19 @@ def ordered_by(columns: Sequence[str], output: Output) -> Output:
     return sort
 
 
+def write_side_by_side(writes: Sequence[tuple[Output, DataFrame]], batch_id: int) -> None:
+    """Hand tables to their outputs at the same time, since one small write leaves most cores idle.
+
+    All writes are waited for, and the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(output), rows, batch_id) for output, rows in writes
+        ]
+    for write in started:
+        write.result()
+
+
 def log_count(batch_id: int, rows: int) -> None:
     logger.info("micro-batch %d: %d rows", batch_id, rows)
 

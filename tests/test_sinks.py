@@ -12,6 +12,7 @@ from spokewise.filesystem import Folder
 from spokewise.sinks.compaction import compact
 from spokewise.sinks.parquet import CatalogTable, ParquetTable
 from spokewise.sinks.versions import VersionedTable
+from spokewise.streaming.runner import append_to
 from tests.builders import crash_on_move_to, frame, rows_of
 from tests.oracle import assert_same_rows
 
@@ -49,6 +50,22 @@ def test_replacing_partitions_leaves_the_others(spark, hourly):
     assert rows_of(hourly.read()) == [("10", 5)]
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, hourly, location):
+    export = Path(location, "export.csv")
+    export.write_text("keep me")
+    with pytest.raises(FileExistsError, match="export.csv"):
+        hourly.replace(frame(spark, ROWS, SCHEMA))
+    assert export.exists()
+
+
+def test_old_receipts_of_a_run_are_dropped(spark, hourly, progress):
+    append = append_to(hourly, progress)
+    for batch_id in range(4):
+        append(frame(spark, [("07", batch_id)], SCHEMA), batch_id)
+    assert Folder(spark, progress).data_files() == ["receipts/rows/2.json", "receipts/rows/3.json"]
+    assert hourly.read().count() == 4
+
+
 def test_a_table_name_cannot_be_reused_for_another_location(spark, table, location):
     CatalogTable(spark, table, location, SCHEMA).create()
     with pytest.raises(ValueError, match="is stored at"):

@@ -11,7 +11,7 @@ import pytest
 from spokewise.functions.clock import HOUR
 from spokewise.operators.records import ARRIVAL_ORDER
 from spokewise.session import shared_folder
-from spokewise.sources.csv import read_csv
+from spokewise.sources.csv import parse_export, read_csv
 from spokewise.sources.replay import StoredLog, stored_log
 from spokewise.sources.tables import as_struct, literal_table, sql_over_views
 from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, scan_log
@@ -104,6 +104,19 @@ def test_csv_fields_are_typed_one_by_one(spark, tmp_path):
     )
 
 
+def test_random_fields_survive_a_round_trip_through_files_and_archives(spark, tmp_path):
+    random, schema = Random(8), "a string, b string, c string"
+    rows = [["".join(random.choices('a "",\n\r\\\t#\x00é', k=random.randrange(5))) for _ in "abc"] for _ in range(500)]
+    records = ["a,b,c", *[",".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows]]
+    expected = [tuple(field or None for field in row) for row in rows]
+
+    (tmp_path / "export.csv").write_bytes("".join(f"{record}\n" for record in records).encode())
+    assert_same_rows(rows_of(read_csv(spark, str(tmp_path), schema)), expected)
+    numbered = [("export.csv", number, record) for number, record in enumerate(records)]
+    archive = frame(spark, numbered, "file_name string, record_no bigint, csv_text string")
+    assert_same_rows(rows_of(parse_export(archive, schema), *"abc"), expected)
+
+
 def test_literal_tables_are_typed_even_when_empty(spark):
     schema = "name string, age int, married boolean"
     rows = [("a", 20, False), (None, None, None)]

@@ -14,8 +14,8 @@ from spokewise.plans.stations.totals import (
     LOADED_TOTALS_SCHEMA,
     TOTALS_SCHEMA,
     apply_load,
-    increments,
     merge_daily_loads,
+    parse_deltas,
     start_station_totals,
 )
 from spokewise.sinks.parquet import ParquetTable
@@ -59,7 +59,14 @@ def test_daily_loads_continue_from_the_last_complete_version(spark, log, locatio
     for _ in range(2):
         assert sorted(rows_of(merge_daily_loads(records, location))) == expected
     with pytest.raises(ValueError, match="older"):
-        apply_load(VersionedTable(spark, location, LOADED_TOTALS_SCHEMA), increments(records), date(2025, 2, 1))
+        apply_load(VersionedTable(spark, location, LOADED_TOTALS_SCHEMA), parse_deltas(records), date(2025, 2, 1))
+
+
+def test_a_day_of_unreadable_records_still_gets_a_version(spark, log, location):
+    add_delta(log, "A", 2, 1)
+    log.add("ping", arrives=at(24 * 60))
+    versions = rows_of(merge_daily_loads(log.records(spark), location), "load_day", "rent_cnt")
+    assert sorted(versions) == [(date(2025, 3, 1), 2), (date(2025, 3, 2), 2)]
 
 
 def test_latest_state_ignores_repeats_and_keeps_newer_values(spark, log, location, progress):
