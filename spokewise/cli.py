@@ -13,7 +13,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from types import UnionType
+from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin, get_type_hints
 from urllib.parse import parse_qsl
 
@@ -82,20 +82,21 @@ def _options(job: Callable) -> dict[str, dict] | None:
 
 
 def jobs() -> dict[str, Callable]:
-    """The public functions of the plans that take a session or a location, and give a table or a stream."""
+    """The public functions of the plans that can run on their own: they take a session or a place to write to."""
     found = {}
     for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
             if function.__module__ != entry.name or name.startswith("_"):
                 continue
             hints = get_type_hints(function)
-            stands_alone = "spark" in hints or "location" in hints
-            if stands_alone and hints["return"] in (DataFrame, StreamingQuery) and _options(function):
+            stands_alone = not hints.keys().isdisjoint(["spark", "location", "topic"])
+            if stands_alone and hints["return"] in (DataFrame, StreamingQuery, NoneType) and _options(function):
                 found[name.replace("_", "-")] = function
     return found
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser("spokewise", epilog=_EPILOG)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
@@ -121,11 +122,12 @@ def run(spark: SparkSession, job: Callable, save: str | None = None, **arguments
         result.awaitTermination()
     elif save:
         result.write.parquet(save)
-    else:
+    elif result is not None:
         result.show()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job named on the command line."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spokewise").setLevel(logging.INFO)

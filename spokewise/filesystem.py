@@ -26,6 +26,7 @@ class Folder:
         return self._fs.exists(self._entry(name))
 
     def make(self, name: str = "") -> None:
+        """Create a subfolder, or the folder itself, with its parents."""
         self._fs.mkdirs(self._entry(name))
 
     def children(self, name: str = "") -> list[str]:
@@ -43,6 +44,7 @@ class Folder:
         return found
 
     def move(self, source: str, target: str) -> None:
+        """Rename an entry, creating the parents of its new place."""
         self.make(posixpath.dirname(target))
         if not self._fs.rename(self._entry(source), self._entry(target)):
             raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
@@ -58,6 +60,7 @@ class Folder:
         self._fs.deleteOnExit(self._entry(""))
 
     def touch(self, name: str) -> None:
+        """Create an empty file."""
         self._fs.create(self._entry(name)).close()
 
     def set_modified(self, name: str, epoch_seconds: int) -> None:

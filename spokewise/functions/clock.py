@@ -36,10 +36,12 @@ def instant(micros: int | None) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
 def hour_of_day(time: Column | str) -> Column:
+    """The UTC hour of an instant, from 0 to 23."""
     return F.pmod(period_no(time, HOUR), F.lit(24)).cast("int")
 
 

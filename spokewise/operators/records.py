@@ -35,7 +35,7 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to repeat.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per
-    reference. It does not do that to the output of a generator, here of exactly one row.
+    use. It does not do that to the output of a generator, here of exactly one row.
     """
     kept = [name for name in rows.columns if name.lower() not in {added.lower() for added in columns}]
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])

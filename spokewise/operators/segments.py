@@ -19,6 +19,7 @@ SLOT_SCHEMA = "slot bigint, first_tick timestamp, last_tick timestamp, first_key
 
 
 def slot_of(tick: str, max_gap: int) -> Column:
+    """The slot in which a tick falls."""
     return period_no(tick, max_gap + 1).alias("slot")
 
 

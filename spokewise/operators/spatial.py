@@ -108,9 +108,9 @@ def _cube_links(sites: DataFrame, side: float, hop: float) -> DataFrame:
     """
     pairs, links = _nearby_cubes(_cube_samples(sites, side), span=math.ceil(hop / side)), []
     while True:
-        judged = cut_lineage(_compare_cubes(pairs, side, hop))
-        links.append(judged.filter("linked").select("a", "b"))
-        unsettled = judged.join(links[-1], ["a", "b"], "anti")
+        marked = cut_lineage(_compare_cubes(pairs, side, hop))
+        links.append(marked.filter("linked").select("a", "b"))
+        unsettled = marked.join(links[-1], ["a", "b"], "anti")
         if unsettled.isEmpty():
             return union_all(links)
         side /= 2

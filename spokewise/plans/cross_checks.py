@@ -14,12 +14,12 @@ _PACKAGE = Path(__file__).parents[1]
 _INCLUDE = re.compile(r"\$\{(\w+)(?:\(([^{}]+)\))?\}")
 
 
-def reference_names() -> list[str]:
+def cross_check_names() -> list[str]:
     """The names of all statements."""
     return sorted(file.stem for file in _PACKAGE.glob("**/sql/*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def cross_check_sql(name: str) -> str:
     """The complete statement of ``name.sql``."""
     (file,) = _PACKAGE.glob(f"**/sql/{name}.sql")
     return expand_sql(file.read_text(encoding="utf-8"))
@@ -27,4 +27,4 @@ def reference_sql(name: str) -> str:
 
 def expand_sql(statement: str) -> str:
     """Put in the statements that a text refers to."""
-    return _INCLUDE.sub(lambda use: "(\n" + reference_sql(use[1]).replace("$1", f"({use[2]})") + ")", statement)
+    return _INCLUDE.sub(lambda use: "(\n" + cross_check_sql(use[1]).replace("$1", f"({use[2]})") + ")", statement)

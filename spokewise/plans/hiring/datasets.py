@@ -38,6 +38,7 @@ _HOLD_OUT_EVERY = 5
 
 
 def is_full_time() -> Column:
+    """Whether a posting's work type code says full time."""
     return in_ignore_case("work_type", FULL_TIME_CODES)
 
 

@@ -49,6 +49,7 @@ def person_events(records: DataFrame) -> DataFrame:
 
 
 def event_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that :func:`start_event_archive` writes."""
     return ParquetTable(spark, location, EVENT_SCHEMA, ["ymd", "hh"])
 
 

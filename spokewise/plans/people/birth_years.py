@@ -31,6 +31,7 @@ def random_ages(spark: SparkSession, count: int, seed: int, youngest: int = 10,
 
 
 def with_birth_year(people: DataFrame, year: int, rule: ColumnRule = YEAR_MINUS_AGE) -> DataFrame:
+    """Add ``birth_year``, the result of the rule for every ``age``."""
     return people.withColumn("birth_year", rule(F.col("age"), year))
 
 

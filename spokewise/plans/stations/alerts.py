@@ -64,14 +64,14 @@ def _alerts_and_ends(steps: DataFrame, patience: int) -> DataFrame:
     length, is_empty, is_new = F.sum("empties").over(run), F.col("empties") > 0, F.col("msg_ts").isNotNull()
     raises, clears = is_new & is_empty & (length == patience), ~is_empty & (length >= patience)
     alert = F.when(raises, "empty").when(clears, "recovered")
-    judged = number_runs(flagged, series, F.lag("empties").over(series) > 0).select(
+    marked = number_runs(flagged, series, F.lag("empties").over(series) > 0).select(
         *READING_KEY,
         "is_last",
         alert.alias("alert"),
         F.when(is_empty, length).otherwise(0).alias("empties"),
         F.min("empty_since").over(run).alias("empty_since"),
     )
-    return judged.filter(F.col("is_last") | F.col("alert").isNotNull())
+    return marked.filter(F.col("is_last") | F.col("alert").isNotNull())
 
 
 def station_empty_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

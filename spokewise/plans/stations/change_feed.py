@@ -79,6 +79,7 @@ def hourly_change_totals(messages: DataFrame) -> DataFrame:
 
 
 def change_totals_table(spark: SparkSession, location: str) -> VersionedTable:
+    """The table that :func:`start_change_consumer` writes."""
     return VersionedTable(spark, location, HOURLY_TOTALS_SCHEMA)
 
 

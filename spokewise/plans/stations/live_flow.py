@@ -1,6 +1,6 @@
 """The flow table, kept up to date from the live snapshot feed.
 
-Lateness and outages are judged across the whole feed, which a per-key state operator cannot see.
+Lateness and outages are decided across the whole feed, which a per-key state operator cannot see.
 Each micro-batch therefore runs the batch operators, with one stored row per station put in front
 of its readings. The result does not depend on where micro-batches are cut, even inside a tick.
 """
@@ -72,18 +72,18 @@ def start_station_flow(
     def advance(batch: DataFrame, batch_id: int) -> None:
         known = stock.before(batch_id)
         with cached(batch) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
-            judged = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
+            marked = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
             position = _feed_position(ticks) or known.marks
-            with cached(_measure(judged.filter(F.col("reason").isNull()), known.rows, baseline)) as measured:
+            with cached(_measure(marked.filter(F.col("reason").isNull()), known.rows, baseline)) as measured:
                 fresh = measured.filter("is_new")
                 writes = [
                     (append_flow, reported_flow(fresh)),
-                    (quarantine, limit_output_files(judged.dropna(subset=["reason"]))),
+                    (quarantine, limit_output_files(marked.dropna(subset=["reason"]))),
                     (partial(stock.write, marks=position), _closing_stock(measured, position)),
-                    (record_offsets, snapshots),
                     *[(subscriber, fresh) for subscriber in subscribers],
                 ]
                 write_side_by_side(writes, batch_id)
+            record_offsets(snapshots, batch_id)
 
     return for_each_batch(parse_snapshots(source.stream(spark, progress, cap)), advance, progress, every=every)
 

@@ -68,6 +68,7 @@ class OccupancyJoin:
         held, is_delta = self.held.before(batch_id), F.col("is_delta")
         carried = held.rows
         if self._receipts.exists(_flush_receipt(batch_id - 1)):
+            # A flush has taken the waiting increments. If it was cut short, this completes it.
             self.joined.append_once(carried, self._receipts, _flush_receipt(batch_id - 1))
             carried = carried.filter(~is_delta)
 
@@ -132,10 +133,16 @@ def start_occupancy_join(
     return OccupancyJoin(spark, location, progress).start(deltas, snapshots, cap, every)
 
 
+def finish_occupancy_join(spark: SparkSession, location: str, progress: str) -> DataFrame:
+    """Once both topics have ended, append the increments that still wait, and read all joined increments."""
+    job = OccupancyJoin(spark, location, progress)
+    job.flush()
+    return job.joined.read()
+
+
 def delta_occupancy_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined increments after streaming both stored logs to their ends."""
     work = Workspace(spark, "occupancy_join")
-    job = OccupancyJoin(spark, work.output, work.progress)
-    job.start(stored_log(data_dir, DELTA_LOG), stored_log(data_dir, SNAPSHOT_LOG)).awaitTermination()
-    job.flush()
-    return job.joined.read()
+    deltas, snapshots = stored_log(data_dir, DELTA_LOG), stored_log(data_dir, SNAPSHOT_LOG)
+    start_occupancy_join(spark, deltas, snapshots, work.output, work.progress).awaitTermination()
+    return finish_occupancy_join(spark, work.output, work.progress)

@@ -56,8 +56,8 @@ def first_arrivals(snapshots: DataFrame) -> DataFrame:
 def advancing(snapshots: DataFrame) -> DataFrame:
     """The records whose tick is later than that of every earlier arrival from their station."""
     newest = F.max("crt_dttm").over(before(Window.partitionBy("stt_id").orderBy(*ARRIVAL_ORDER)))
-    judged = first_arrivals(snapshots).withColumn("_advances", newest.isNull() | (F.col("crt_dttm") > newest))
-    return judged.filter("_advances").drop("_advances")
+    marked = first_arrivals(snapshots).withColumn("_advances", newest.isNull() | (F.col("crt_dttm") > newest))
+    return marked.filter("_advances").drop("_advances")
 
 
 def readings(records: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
@@ -82,8 +82,8 @@ def rejects(records: DataFrame) -> DataFrame:
         .when(is_later & F.col("msg_value").eqNullSafe(F.col("first.msg_value")), "repeat")
         .when(is_later, "conflict")
     )
-    judged = lookup(snapshots, repeated, READING_KEY, spread_by=ARRIVAL_ORDER).withColumn("reason", reason)
-    return judged.dropna(subset=["reason"]).drop("first")
+    marked = lookup(snapshots, repeated, READING_KEY, spread_by=ARRIVAL_ORDER).withColumn("reason", reason)
+    return marked.dropna(subset=["reason"]).drop("first")
 
 
 def store_readings(records: DataFrame, location: str) -> DataFrame:

@@ -20,6 +20,7 @@ DECODED_SCHEMA = "topic string, partition_no int, msg_offset bigint, msg_ts time
 
 
 def decoded_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that :func:`start_topic_decode` writes."""
     return ParquetTable(spark, location, DECODED_SCHEMA)
 
 
@@ -43,6 +44,7 @@ def start_topic_decode(
 
 
 def line_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that :func:`start_line_copy` writes."""
     return ParquetTable(spark, location, "value string")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from spokewise.plans.stations.snapshots import SNAPSHOT_LOG
 from spokewise.plans.stations.totals import DELTA_LOG
 from spokewise.plans.workspace import Workspace
 from spokewise.sources.tables import dataset_path
-from spokewise.sources.topics import FolderTopic, RecordSource, read_log, scan_log
+from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, RecordSource, read_log, scan_log
 from spokewise.streaming.offsets import offset_table, track_offsets
 from spokewise.streaming.runner import for_each_batch
 
@@ -100,6 +100,13 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
 
 
+def find_lost_records(spark: SparkSession, logs: Mapping[str, str], fail_on_loss: bool = False) -> DataFrame:
+    """Report the offsets missing from stored logs, given as names and paths, or fail if there are any."""
+    reader = spark.read.schema(RECORD_SCHEMA)
+    named = (reader.parquet(path).withColumn("log_name", F.lit(name)) for name, path in logs.items())
+    return offset_gaps(union_all(named), fail_on_loss)
+
+
 def start_offset_progress(
     spark: SparkSession,
     sources: Sequence[RecordSource],
@@ -129,7 +136,7 @@ def topic_offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records lost from each stored log."""
-    return offset_gaps(_all_logs(spark, data_dir, scan_log))
+    return find_lost_records(spark, {name: dataset_path(data_dir, name) for name in ALL_LOGS})
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

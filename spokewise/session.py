@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these. A micro-batch runs more generated classes than Spark caches by default,
 # and call-site capture adds several JVM round trips to every column expression.
@@ -46,7 +47,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session that has not chosen. A stream pays for each in every batch."""
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    return {}
 
 
 @contextmanager

@@ -43,7 +43,7 @@ class StoredLog:
     is many files, so it is written and read in parallel. Micro-batches are cut
 
     - at every ``period`` seconds of ``msg_ts``, if that is given;
-    - otherwise so that none exceeds the job's cap;
+    - otherwise so that none exceeds the job's cap (records already laid out keep their cuts if it is lowered);
     - without a cap, into about ``batches`` equal parts, or more if they would be huge.
 
     With ``start="latest"`` the files present at the first start are skipped without being read.
@@ -58,29 +58,35 @@ class StoredLog:
         if cap is not None and cap < 1:
             raise ValueError(f"the cap must be at least 1, not {cap}")
         spool = Folder(spark, f"{progress}/spool")
+        deliveries = self._catch_up(spark, spool, cap)
+        if self.period or cap is None:
+            max_files = _greatest(deliveries, "files_per_batch")
+        else:
+            max_files = cap // max(1, _greatest(deliveries, "records_per_file"))
+        # Where its cache of listed files runs out, the file source would cut a micro-batch short.
+        reader = watch_files(spark, max(1, max_files)).option("maxCachedFiles", 0)
+        return reader.schema(RECORD_SCHEMA).parquet(spool.root)
+
+    def _catch_up(self, spark: SparkSession, spool: Folder, cap: int | None) -> list[dict]:
+        """Lay out the log's new files as one more delivery, and return the manifests of all deliveries."""
         spool.make()
         deliveries = [spool.read_json(f"{name}/{_MANIFEST}") for name in spool.children()]
         reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
         seen = {file for delivery in deliveries for file in delivery["sources"]}
         new_files = sorted({unquote(uri) for uri in reader.parquet(self.path).inputFiles()} - seen)
-
         if self.start == "latest" and not deliveries:
-            deliveries.append(_deliver(spool, deliveries, new_files, _Layout([], 0, 0)))
-        elif new_files:
-            records = reader.parquet(*new_files)
-            scratch = f"_sorted-{uuid.uuid4().hex}"
-            if self.period:
-                layout = _cut_by_clock(records, spool, scratch, self.period, _widest(deliveries, "files_per_batch"))
-            else:
-                layout = _cut_by_size(records, spool, scratch, cap, self.batches)
-            deliveries.append(_deliver(spool, deliveries, new_files, layout))
-            spool.remove(scratch)
+            return [_deliver(spool, [], new_files, _Layout([], 0, 0))]
+        if not new_files:
+            return deliveries
 
-        if self.period or cap is None:
-            max_files = _widest(deliveries, "files_per_batch")
+        records, scratch = reader.parquet(*new_files), f"_sorted-{uuid.uuid4().hex}"
+        if self.period:
+            layout = _cut_by_clock(records, spool, scratch, self.period, _greatest(deliveries, "files_per_batch"))
         else:
-            max_files = cap // max(1, _widest(deliveries, "records_per_file"))
-        return watch_files(spark, max(1, max_files)).schema(RECORD_SCHEMA).parquet(spool.root)
+            layout = _cut_by_size(records, spool, scratch, cap, self.batches)
+        delivery = _deliver(spool, deliveries, new_files, layout)
+        spool.remove(scratch)
+        return [*deliveries, delivery]
 
 
 def stored_log(data_dir: str, name: str, period: int | None = None) -> StoredLog:
@@ -108,7 +114,7 @@ class _Layout:
     records_per_file: int
 
 
-def _widest(deliveries: list[dict], measure: str) -> int:
+def _greatest(deliveries: list[dict], measure: str) -> int:
     return max((delivery[measure] for delivery in deliveries), default=0)
 
 
@@ -118,6 +124,7 @@ def _files_per_batch(spark: SparkSession, records: int) -> int:
 
 
 def _cut_by_size(records: DataFrame, spool: Folder, scratch: str, cap: int | None, batches: int) -> _Layout:
+    """Sort the records into files so small that ``width`` of them, one micro-batch, stay within the cap."""
     spark, total = records.sparkSession, max(1, records.count())
     if cap is None:
         cap = math.ceil(min(total / batches, _LARGEST_BACKFILL_BATCH) / _FILL)
@@ -137,6 +144,7 @@ def _write_order(file: str) -> tuple[int, int]:
 
 
 def _cut_by_clock(records: DataFrame, spool: Folder, scratch: str, period: int, width: int) -> _Layout:
+    """Give every period exactly ``width`` files. The first delivery chooses the width, and later ones keep it."""
     spark = records.sparkSession
     timed = records.withColumn("period", period_no("msg_ts", period))
     largest = timed.groupBy("period").count().agg(F.max("count")).first()[0] or 0
@@ -156,7 +164,7 @@ def _cut_by_clock(records: DataFrame, spool: Folder, scratch: str, period: int,
 def _deliver(spool: Folder, earlier: list[dict], sources: list[str], layout: _Layout) -> dict:
     """Give the files rising names and times, which is the order they are read in, and reveal them at once."""
     draft = f"_draft-{uuid.uuid4().hex}"
-    stamp = max(int(time.time()), _widest(earlier, "last_stamp"))
+    stamp = max(int(time.time()), _greatest(earlier, "last_stamp"))
     for number, file in enumerate(layout.files):
         target = f"{draft}/{number:09d}.parquet"
         if file is None:

@@ -24,6 +24,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset of a data folder, with the schema of its files."""
     return spark.read.parquet(dataset_path(data_dir, name))
 
 

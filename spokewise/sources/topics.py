@@ -60,6 +60,7 @@ class KafkaTopic:
     fail_on_data_loss: bool = False
 
     def read_options(self, cap: int | None) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -69,6 +70,7 @@ class KafkaTopic:
         return options if cap is None else {**options, "maxOffsetsPerTrigger": str(cap)}
 
     def write_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:

@@ -14,6 +14,7 @@ OFFSET_SCHEMA = (
 
 
 def offset_table(spark: SparkSession, location: str) -> VersionedTable:
+    """The progress table, with one row per topic and partition."""
     return VersionedTable(spark, location, OFFSET_SCHEMA)
 
 

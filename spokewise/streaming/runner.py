@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.filesystem import Folder
 from spokewise.operators.layout import cached
 from spokewise.operators.merge import replace_rows
-from spokewise.session import settings
+from spokewise.session import settings, single_machine_settings
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 
@@ -41,7 +41,7 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(output).option("checkpointLocation", f"{progress}/stream")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings(stream.sparkSession, options or {}):
+    with settings(stream.sparkSession, {**single_machine_settings(stream.sparkSession), **(options or {})}):
         return writer.start()
 
 

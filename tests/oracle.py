@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans.reference_sql import expand_sql
+from spokewise.plans.cross_checks import expand_sql
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -28,7 +28,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
-    """The rows of a statement, which may refer to the reference statements."""
+    """The rows of a statement, which may refer to the cross-check statements."""
     return plain_rows(run_sql(expand_sql(statement), data_dir))
 
 

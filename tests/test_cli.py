@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from spokewise.cli import build_parser, parse_source, parse_target, run
+from spokewise.cli import build_parser, jobs, parse_source, parse_target, run
 from spokewise.sources.replay import StoredLog
 from spokewise.sources.topics import FolderTopic, KafkaTopic
-from tests.builders import at, rows_of
+from tests.builders import at, frame, rows_of
 
 
 def run_command(spark, *words):
@@ -35,7 +37,19 @@ def test_a_batch_job_reads_its_input_and_saves_its_result(spark, log, location,
     assert rows_of(spark.read.parquet(saved), "stt_id", "tot_prk_cnt") == [("A", 3)]
 
 
+def test_any_table_can_be_published(spark, location, tmp_path):
+    rows = str(tmp_path / "rows")
+    frame(spark, [(1, None, "x")], "id int, size int, tag string").write.parquet(rows)
+    run_command(spark, "publish-rows", "--rows", rows, "--keys", "id", "--values", "tag", "size", "--topic", location)
+    assert rows_of(FolderTopic(location).messages(spark)) == [('{"id":1}', '{"tag":"x","size":null}')]
+
+
 def test_wrong_options_are_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["start-station-flow", "--baseline", "guess"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in listing] == []

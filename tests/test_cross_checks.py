@@ -1,16 +1,16 @@
-"""Every job that has a reference statement returns exactly its rows."""
+"""Every job that has a cross-check statement returns exactly its rows."""
 
 from __future__ import annotations
 
 import pytest
 
 from spokewise.cli import jobs
-from spokewise.plans.reference_sql import reference_names, reference_sql
+from spokewise.plans.cross_checks import cross_check_names, cross_check_sql
 from tests.awkward_data import write_awkward_folder
 from tests.oracle import assert_matches_sql, run_side_by_side
 
 SAME_ROWS_AS = {"skill_demand_sql": "skill_demand", "station_flow_late_repair": "station_flow"}
-CHECKED_JOBS = [job for job in jobs().values() if job.__name__ in {*reference_names(), *SAME_ROWS_AS}]
+CHECKED_JOBS = [job for job in jobs().values() if job.__name__ in {*cross_check_names(), *SAME_ROWS_AS}]
 
 
 @pytest.fixture(scope="module", params=["stored", "awkward"])
@@ -31,5 +31,5 @@ def results(request, spark, folder):
 
 @pytest.mark.parametrize("job", CHECKED_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(job, results, folder):
-    statement = reference_sql(SAME_ROWS_AS.get(job.__name__, job.__name__))
+    statement = cross_check_sql(SAME_ROWS_AS.get(job.__name__, job.__name__))
     assert_matches_sql(results[job].result(), statement, folder)

@@ -7,11 +7,11 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from spokewise.plans.cross_checks import expand_sql
 from spokewise.plans.hiring.datasets import POSTING_SCHEMA
 from spokewise.plans.hiring.pay_model import estimate_pay, salary_estimate
 from spokewise.plans.hiring.salaries import skill_salary_quantiles
 from spokewise.plans.hiring.skill_model import posting_skill_suggestions, suggest_skills
-from spokewise.plans.reference_sql import expand_sql
 from spokewise.plans.stations.demand import (
     cluster_profiles,
     forecast_last_day,

@@ -12,11 +12,11 @@ from spokewise.functions.clock import HOUR
 from spokewise.operators.records import ARRIVAL_ORDER
 from spokewise.session import shared_folder
 from spokewise.sources.csv import parse_export, read_csv
-from spokewise.sources.replay import StoredLog, stored_log
+from spokewise.sources.replay import StoredLog, stored_log, unordered_log
 from spokewise.sources.tables import as_struct, literal_table, sql_over_views
 from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, scan_log
 from spokewise.streaming.runner import for_each_batch
-from tests.builders import at, frame, rows_of
+from tests.builders import Log, at, frame, rows_of
 from tests.oracle import assert_same_rows
 
 
@@ -64,6 +64,16 @@ def test_only_the_first_start_skips_the_backlog(spark, log, progress):
     assert micro_batches(spark, StoredLog(log.path, start="latest"), progress) == []
 
 
+def test_a_log_of_many_files_is_not_copied_for_a_job_that_ignores_order(spark, tmp_path, progress):
+    log = Log(tmp_path / "many.parquet")
+    for _ in range(6):
+        log.add("x")
+        log.deliver()
+    batches = micro_batches(spark, unordered_log(spark, str(tmp_path), "many"), progress)
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert not list(Path(progress).rglob("*.parquet"))
+
+
 def test_a_folder_stands_in_for_a_topic(spark, location, progress):
     topic = FolderTopic(location, records_per_file=2)
     assert rows_of(topic.messages(spark)) == []
@@ -95,6 +105,14 @@ def test_kafka_records_get_the_columns_of_a_stored_log(spark):
     }
 
 
+def test_messages_are_published_to_the_named_kafka_topic(spark):
+    messages = Mock()
+    KafkaTopic("one:9092", "changes").publish(messages)
+    writer = messages.select.return_value.write
+    writer.format.assert_called_once_with("kafka")
+    assert writer.format().options.call_args.kwargs == {"kafka.bootstrap.servers": "one:9092", "topic": "changes"}
+
+
 def test_csv_fields_are_typed_one_by_one(spark, tmp_path):
     records = ['"a,""b""\nc\\",1,2025-03-01 10:00:00', '"",17.0,1740823200000', " x ", "#y,+2,,surplus", ",,"]
     (tmp_path / "export.csv").write_text("\n".join(["other,header,names", *records, ""]))
