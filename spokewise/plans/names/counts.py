@@ -14,7 +14,7 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log, unordered_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch, replace_in, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, replace_in, upsert_into
 
 COUNT_SCHEMA = "name string, count bigint"
 UPDATE_SCHEMA = f"batch_hour timestamp, {COUNT_SCHEMA}"
@@ -26,7 +26,7 @@ def start_running_counts(
     location: str,
     progress: str,
     *,
-    cap: int | None = None,
+    cap: int | None = LIVE_CAP,
     every: str | None = None,
 ) -> StreamingQuery:
     """Store the complete counts per name after every micro-batch."""
@@ -66,7 +66,7 @@ def name_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every name after streaming the stored name lists."""
     work = Workspace(spark, "name_counts")
     log = unordered_log(spark, data_dir, NAME_LOG)
-    start_running_counts(spark, log, work.output, work.progress).awaitTermination()
+    start_running_counts(spark, log, work.output, work.progress, cap=None).awaitTermination()
     return VersionedTable(spark, work.output, COUNT_SCHEMA).read()
 
 

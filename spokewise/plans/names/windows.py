@@ -20,7 +20,7 @@ from spokewise.streaming.aggregates import (
     watermarked_counts,
     window_counts,
 )
-from spokewise.streaming.runner import append_to, for_each_batch, ordered_by, replace_in
+from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, ordered_by, replace_in
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, name string, count bigint"
 SESSION_SCHEMA = "name string, first_ts timestamp, last_ts timestamp, count bigint"
@@ -37,7 +37,7 @@ def start_window_counts(
     *,
     length: str = "5 minutes",
     slide: str | None = None,
-    cap: int | None = None,
+    cap: int | None = LIVE_CAP,
     every: str | None = None,
 ) -> StreamingQuery:
     """Store the complete counts per window and name, in window order, after every micro-batch.
@@ -111,21 +111,21 @@ def start_name_sessions(
     return for_each_batch(activity, output, progress, mode="complete", every=every, options=MERGE_SESSIONS_MAP_SIDE)
 
 
-def name_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per name and five-minute window after streaming the stored timed name lists."""
+def _replay_windows(spark: SparkSession, data_dir: str, length: str, slide: str | None = None) -> DataFrame:
     work = Workspace(spark, "window_counts")
     log = unordered_log(spark, data_dir, TIMED_NAME_LOG)
-    start_window_counts(spark, log, work.output, work.progress).awaitTermination()
+    start_window_counts(spark, log, work.output, work.progress, length=length, slide=slide, cap=None).awaitTermination()
     return VersionedTable(spark, work.output, WINDOW_SCHEMA).read()
 
 
+def name_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per name and five-minute window after streaming the stored timed name lists."""
+    return _replay_windows(spark, data_dir, length="5 minutes")
+
+
 def name_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per name over 15 minutes, every five, after streaming the stored timed name lists."""
-    work = Workspace(spark, "sliding_counts")
-    log = unordered_log(spark, data_dir, TIMED_NAME_LOG)
-    query = start_window_counts(spark, log, work.output, work.progress, length="15 minutes", slide="5 minutes")
-    query.awaitTermination()
-    return VersionedTable(spark, work.output, WINDOW_SCHEMA).read()
+    return _replay_windows(spark, data_dir, length="15 minutes", slide="5 minutes")
 
 
 def name_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:

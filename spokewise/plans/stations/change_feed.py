@@ -10,14 +10,14 @@ from spokewise.operators.layout import limit_output_files
 from spokewise.operators.records import encode_json, parse_json
 from spokewise.operators.relational import any_positive
 from spokewise.plans.stations.flow import MAX_GAP_SECONDS, reported_flow
-from spokewise.plans.stations.live_flow import LIVE_CAP, start_station_flow
+from spokewise.plans.stations.live_flow import start_station_flow
 from spokewise.plans.stations.snapshots import READING_KEY, SNAPSHOT_LOG
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import FolderTopic, MessageTarget, RecordSource
-from spokewise.streaming.runner import for_each_batch, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, for_each_batch, upsert_into
 
 KEY_SCHEMA = "stt_id string, ymd string, hh string"
 VALUE_SCHEMA = "rent_cnt int, return_cnt int, lst_prk_cnt int, stt_lttd string, stt_lgtd string, crt_dttm timestamp"

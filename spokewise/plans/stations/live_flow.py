@@ -37,9 +37,7 @@ from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import literal_table
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.offsets import offset_table, track_offsets
-from spokewise.streaming.runner import Output, append_to, for_each_batch, write_side_by_side
-
-LIVE_CAP = 10_000
+from spokewise.streaming.runner import LIVE_CAP, Output, append_to, for_each_batch, write_side_by_side
 
 # Per station of the current segment: its last tick and its last known count.
 _STOCK_SCHEMA = "stt_id string, warmup_tick timestamp, crt_dttm timestamp, tot_prk_cnt int"

@@ -21,7 +21,7 @@ from spokewise.plans.stations.totals import DELTA_LOG
 from spokewise.plans.workspace import Workspace
 from spokewise.sources.tables import dataset_path
 from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, RecordSource, read_log, scan_log
-from spokewise.streaming.offsets import offset_table, track_offsets
+from spokewise.streaming.offsets import consumer_lag, offset_table, track_offsets
 from spokewise.streaming.runner import for_each_batch
 
 ALL_LOGS = (SNAPSHOT_LOG, DELTA_LOG, PERSON_LOG, NAME_LOG, TIMED_NAME_LOG, TIMED_PERSON_LOG)
@@ -122,6 +122,11 @@ def start_offset_progress(
     return for_each_batch(positions, track_offsets(offset_table(spark, location)), progress, every=every)
 
 
+def measure_lag(spark: SparkSession, log: str, offsets: str) -> DataFrame:
+    """Report how far a job, known by the location of its offsets table, is behind the end of a stored log."""
+    return consumer_lag(spark.read.schema(RECORD_SCHEMA).parquet(log), offset_table(spark, offsets).read())
+
+
 def _all_logs(spark: SparkSession, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
     return union_all(read(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in ALL_LOGS)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import seconds_between
+from spokewise.operators.joins import lookup
 from spokewise.sinks.versions import VersionedTable
 from spokewise.streaming.runner import Output
 
@@ -45,3 +47,18 @@ def track_offsets(table: VersionedTable) -> Output:
         table.write(offset_progress(records, table.before(batch_id).rows), batch_id)
 
     return output
+
+
+def consumer_lag(records: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per topic and partition of a log, the records that a consumer has yet to read and the time they span.
+
+    Records are counted, because a difference of offsets would include those that the log has lost.
+    """
+    partition = ["topic", "partition_no"]
+    placed = lookup(records, progress.select(*partition, "next_offset"), partition, spread_by=["msg_offset"])
+    is_unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
+    unread_since = F.min(F.when(is_unread, F.col("msg_ts")))
+    return placed.groupBy(*partition, "next_offset").agg(
+        F.count_if(is_unread).alias("lag_cnt"),
+        F.coalesce(seconds_between(unread_since, F.max("msg_ts")), F.lit(0)).alias("lag_seconds"),
+    )

@@ -21,6 +21,9 @@ from spokewise.sinks.versions import VersionedTable
 Output = Callable[[DataFrame, int], None]
 OutputMode = Literal["append", "update", "complete"]
 
+# A cap on the records of a micro-batch that keeps the delay short on a live topic.
+LIVE_CAP = 10_000
+
 logger = logging.getLogger(__name__)
 
 

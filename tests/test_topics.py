@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.plans.topics.follow import decoded_table, line_table, start_line_copy, start_topic_decode
-from spokewise.plans.topics.monitoring import RecordsLost, field_profile, offset_gaps, start_offset_progress
+from spokewise.plans.topics.monitoring import (
+    RecordsLost,
+    field_profile,
+    measure_lag,
+    offset_gaps,
+    start_offset_progress,
+)
 from spokewise.streaming.offsets import offset_table
 from tests.builders import at, crash_on_move_to, rows_of
 from tests.oracle import assert_same_rows
@@ -43,6 +49,17 @@ def test_offset_progress_keeps_idle_partitions_and_counts_a_retry_once(spark, lo
     assert sorted(rows_of(offset_table(spark, location).read())) == expected
 
 
+def test_lag_counts_unread_records_and_not_lost_offsets(spark, log, location, progress):
+    log.add(None, partition=0)
+    log.add(None, partition=1)
+    start_offset_progress(spark, [log.deliver()], location, progress).awaitTermination()
+    log.add(None, partition=0, skip=100)
+    log.add(None, partition=2)
+    log.add(None, partition=0)
+    lag = rows_of(measure_lag(spark, log.deliver().path, location).drop("topic"))
+    assert sorted(lag) == [(0, 1, 2, 2), (1, 1, 0, 0), (2, None, 1, 0)]
+
+
 def test_lost_records_are_reported_or_refused(spark, log):
     for skip in 65_534, 0, 0, 2, 1_000_000:
         log.add(None, skip=skip)
