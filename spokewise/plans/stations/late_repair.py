@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import DAY, day_label
+from spokewise.functions.clock import DAY, time_partitions
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.layout import cached
 from spokewise.operators.records import ARRIVAL_ORDER
@@ -21,6 +21,7 @@ from spokewise.plans.stations.flow import MAX_GAP_SECONDS, flow_table, measure_f
 from spokewise.plans.stations.snapshots import (
     HOURLY,
     READING_KEY,
+    READING_SCHEMA,
     SNAPSHOT_LOG,
     VALUE_FIELDS,
     first_arrivals,
@@ -33,8 +34,6 @@ from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.runner import append_to, for_each_batch, write_side_by_side
 
-_CLOSING_SCHEMA = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, ymd string"
-
 
 def start_flow_repair(
     spark: SparkSession,
@@ -48,34 +47,45 @@ def start_flow_repair(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the flow table correct however late snapshots arrive."""
-    snapshots = parse_snapshots(source.stream(spark, progress, cap)).dropna(subset=["crt_dttm"])
-    snapshots = snapshots.select(*READING_KEY, *VALUE_FIELDS, *ARRIVAL_ORDER, day_label("crt_dttm").alias("ymd"))
     flow = flow_table(spark, table, location).create()
-    history = ParquetTable(spark, f"{progress}/readings", snapshots.schema, ["ymd"])
-    closings = ParquetTable(spark, f"{progress}/closings", _CLOSING_SCHEMA, ["ymd"]).create()
     calendar = VersionedTable(spark, f"{progress}/calendar", SLOT_SCHEMA)
-    remember = append_to(history, progress)
+    remember = append_to(_history(spark, progress), progress)
 
     def repair(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             first_day = batch.agg(F.min("ymd")).first()[0]
             if first_day is None:
                 return
-            all_slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
-            write_side_by_side([(remember, first_arrivals(batch)), (calendar.write, all_slots)], batch_id)
+            slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
+            write_side_by_side([(remember, first_arrivals(batch)), (calendar.write, slots)], batch_id)
 
+        history, closings = _history(batch.sparkSession, progress), _closings(batch.sparkSession, progress)
         reopened = F.col("ymd") >= first_day
+        recent = first_arrivals(history.read().filter(reopened)).drop(*ARRIVAL_ORDER)
         carried = _last_counts(closings.read().filter(~reopened), "stt_id")
-        series = first_arrivals(history.read().filter(reopened)).unionByName(carried, allowMissingColumns=True)
-        slots = link_segments(calendar.read(), max_gap)
-        segmented = attach_warmup(series.drop(*ARRIVAL_ORDER), slots, "crt_dttm", max_gap)
+        series = recent.unionByName(carried, allowMissingColumns=True)
+        segmented = attach_warmup(series, link_segments(calendar.read(), max_gap), "crt_dttm", max_gap)
         with cached(measure_flow(segmented, "none").filter(reopened)) as measured:
             _revise(flow, reported_flow(measured), flow.read().filter(reopened))
             closings.replace_partitions(_last_counts(measured, "stt_id", "ymd"))
 
+    ticked = parse_snapshots(source.stream(spark, progress, cap)).dropna(subset=["crt_dttm"])
+    snapshots = ticked.select(*READING_KEY, *VALUE_FIELDS, *ARRIVAL_ORDER).withColumns(time_partitions("crt_dttm"))
     return for_each_batch(snapshots, repair, progress, every=every)
 
 
+def _history(spark: SparkSession, progress: str) -> ParquetTable:
+    """Every micro-batch's first arrivals, by day of tick."""
+    schema = f"{READING_SCHEMA}, msg_ts timestamp, partition_no int, msg_offset bigint"
+    return ParquetTable(spark, f"{progress}/readings", schema, ["ymd"])
+
+
+def _closings(spark: SparkSession, progress: str) -> ParquetTable:
+    """Every station's last known count of each day."""
+    schema = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, ymd string"
+    return ParquetTable(spark, f"{progress}/closings", schema, ["ymd"]).create()
+
+
 def _last_counts(series: DataFrame, *keys: str) -> DataFrame:
     counted = series.dropna(subset=["tot_prk_cnt"]).groupBy(*keys)
     return counted.agg(F.max("crt_dttm").alias("crt_dttm"), F.max_by("tot_prk_cnt", "crt_dttm").alias("tot_prk_cnt"))

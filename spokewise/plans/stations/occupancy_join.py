@@ -59,10 +59,12 @@ class OccupancyJoin:
 
     def flush(self) -> None:
         """Append the increments that still wait. Call it on a stopped job once the snapshot topic has ended."""
-        for batch_id in self.held.versions()[-1:]:
-            held = self.held.version(batch_id)
-            waiting, counts = held.rows.filter("is_delta"), held.rows.filter(~F.col("is_delta"))
-            self._append(waiting, counts, _settled(held.marks), instant(held.marks["deltas"]), _flush_receipt(batch_id))
+        batch_id = max(self.held.versions(), default=-1)
+        if self._receipts.exists(_batch_receipt(batch_id + 1)):
+            raise RuntimeError("the job stopped inside a micro-batch; start it again before flushing")
+        held = self.held.latest()
+        waiting, counts = held.rows.filter("is_delta"), held.rows.filter(~F.col("is_delta"))
+        self._append(waiting, counts, _settled(held.marks), instant(held.marks.get("deltas")), _flush_receipt(batch_id))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         held, is_delta = self.held.before(batch_id), F.col("is_delta")
@@ -75,11 +77,11 @@ class OccupancyJoin:
         with cached(batch):
             marks = _log_times(batch, held.marks)
             rows = batch.unionByName(carried, allowMissingColumns=True).dropna(subset=["stt_id"])
-            is_decided = (F.col("msg_ts") < instant(marks["snapshots"])).eqNullSafe(True)
-            is_expired = (plus_seconds("crt_dttm", self.max_age) < _settled(marks)).eqNullSafe(True)
+            is_decided = F.coalesce(F.col("msg_ts") < instant(marks["snapshots"]), F.lit(False))
+            is_expired = F.coalesce(plus_seconds("crt_dttm", self.max_age) < _settled(marks), F.lit(False))
             with cached(advancing(rows.dropna(subset=["tot_prk_cnt"]))) as counts:
                 decided = rows.filter(is_delta & is_decided)
-                self._append(decided, counts, _settled(held.marks), _settled(marks), f"{batch_id}.json")
+                self._append(decided, counts, _settled(held.marks), _settled(marks), _batch_receipt(batch_id))
                 waiting = rows.filter(is_delta & ~is_decided)
                 self.held.write(waiting.unionByName(counts.filter(~is_expired)), batch_id, marks)
 
@@ -99,6 +101,10 @@ class OccupancyJoin:
             self.joined.append_once(found.select("*", "as_of.*"), self._receipts, receipt)
 
 
+def _batch_receipt(batch_id: int) -> str:
+    return f"{batch_id}.json"
+
+
 def _flush_receipt(batch_id: int) -> str:
     return f"flush-after-{batch_id}.json"
 

@@ -9,7 +9,7 @@ import pytest
 from spokewise.plans.stations.alerts import ALERT_SCHEMA, start_empty_alerts
 from spokewise.plans.stations.dedup import FORWARDED_SCHEMA, remembered_ticks, start_snapshot_dedup
 from spokewise.plans.stations.directory import LATEST_STATE_SCHEMA, start_latest_state
-from spokewise.plans.stations.occupancy_join import OccupancyJoin, start_occupancy_join
+from spokewise.plans.stations.occupancy_join import OccupancyJoin, finish_occupancy_join, start_occupancy_join
 from spokewise.plans.stations.totals import (
     LOADED_TOTALS_SCHEMA,
     TOTALS_SCHEMA,
@@ -139,3 +139,16 @@ def test_the_join_does_not_depend_on_which_topic_is_ahead(spark, tmp_path, locat
     job.flush()
     counts = [count for _, count in sorted(rows_of(job.joined.read(), "msg_offset", "tot_prk_cnt"))]
     assert counts == [None, 5, 6, 6, None, 7, 7]
+
+
+def test_the_join_cannot_be_finished_in_the_middle_of_a_micro_batch(spark, tmp_path, location, progress):
+    deltas, snapshots = Log(tmp_path / "deltas"), Log(tmp_path / "snapshots")
+    snapshots.add_snapshot("A", at(0), 5, arrives=at(1))
+    add_delta(deltas, "A", 1, 0, arrives=at(2))
+    sources = deltas.deliver(), snapshots.deliver()
+    with crash_on_move_to("held/commits"):
+        start_occupancy_join(spark, *sources, location, progress).awaitTermination()
+    with pytest.raises(RuntimeError, match="start it again"):
+        finish_occupancy_join(spark, location, progress)
+    start_occupancy_join(spark, *sources, location, progress).awaitTermination()
+    assert rows_of(finish_occupancy_join(spark, location, progress), "tot_prk_cnt") == [(5,)]
