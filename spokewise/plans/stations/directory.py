@@ -34,8 +34,12 @@ LATEST_STATE_SCHEMA = (
 
 
 def latest_placed(station_readings: DataFrame) -> DataFrame:
-    """Each station's latest reading that has a position, with the exact decimals ``lat`` and ``lon``."""
-    parsed = evaluate_once(station_readings, {"position": parse_position(F.col("stt_lttd"), F.col("stt_lgtd"))})
+    """Each station's latest reading that has a position, with the exact decimals ``lat`` and ``lon``.
+
+    A station rarely moves, so only the last reading of each spelling of its position is parsed.
+    """
+    per_place = first_per_key(station_readings, ["stt_id", "stt_lttd", "stt_lgtd"], [F.desc("crt_dttm")])
+    parsed = evaluate_once(per_place, {"position": parse_position(F.col("stt_lttd"), F.col("stt_lgtd"))})
     latest = first_per_key(parsed.dropna(subset=["position"]), ["stt_id"], [F.desc("crt_dttm")])
     return latest.select(*station_readings.columns, "position.*")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -28,6 +29,33 @@ def test_anything_but_one_well_formed_object_has_no_fields(spark, schema):
     assert parsed(spark, broken, schema) == [None] * len(broken)
 
 
+def damaged_payloads(count: int) -> list[str]:
+    random = Random(9)
+    sound = r'{"a": "x\"y", "s": {"a": -1.5e3, "b": [true]}, "l": [{"a": null}, {"a": "\u00e9"}], "z": {}}'
+    payloads = []
+    for _ in range(count):
+        text = sound
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(["", *'{}[]",:\\ 0']) + text[place + random.choice([0, 1, 1, 9]) :]
+        payloads.append(text)
+    return payloads
+
+
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("schema", ["a string", NESTED])
+def test_damaged_payloads_are_accepted_exactly_when_python_accepts_them(spark, schema):
+    payloads = damaged_payloads(20_000)
+    accepted = {text for text, fields in zip(payloads, parsed(spark, payloads, schema)) if fields is not None}
+    assert accepted == set(filter(is_json_object, payloads))
+
+
 def test_a_wrong_type_spoils_nothing_else(spark):
     payload = {"a": {"z": 1, "b": [True]}, "s": '{"a": "text"}', "l": [{"a": 1}, 5, '{"a": "text"}', None, {"A": 1}]}
     assert parsed(spark, ["\n " + json.dumps(payload, indent=1)], NESTED) == [
