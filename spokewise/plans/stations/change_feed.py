@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.operators.layout import limit_output_files
+from spokewise.operators.layout import cached, limit_output_files
 from spokewise.operators.records import encode_json, parse_json
-from spokewise.operators.relational import any_positive
+from spokewise.operators.relational import any_positive, first_per_key
 from spokewise.plans.stations.flow import MAX_GAP_SECONDS, reported_flow
 from spokewise.plans.stations.live_flow import start_station_flow
 from spokewise.plans.stations.snapshots import READING_KEY, SNAPSHOT_LOG
 from spokewise.plans.workspace import Workspace
+from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import FolderTopic, MessageTarget, RecordSource
-from spokewise.streaming.runner import LIVE_CAP, for_each_batch, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, upsert_into
 
+MESSAGE_KEY = ("stt_id", "ymd", "hh")
 KEY_SCHEMA = "stt_id string, ymd string, hh string"
 VALUE_SCHEMA = "rent_cnt int, return_cnt int, lst_prk_cnt int, stt_lttd string, stt_lgtd string, crt_dttm timestamp"
 HOURLY_TOTALS_SCHEMA = f"{KEY_SCHEMA}, change_cnt bigint, rent_cnt bigint, return_cnt bigint, lst_prk_cnt int"
@@ -27,7 +29,7 @@ HOURLY_TOTALS_SCHEMA = f"{KEY_SCHEMA}, change_cnt bigint, rent_cnt bigint, retur
 def change_messages(flow: DataFrame) -> DataFrame:
     """One message per flow row with movement. A station's messages of one hour share a key."""
     moved = flow.filter(any_positive(["rent_cnt", "return_cnt"]))
-    return encode_json(moved, as_struct(KEY_SCHEMA).names, as_struct(VALUE_SCHEMA).names)
+    return encode_json(moved, MESSAGE_KEY, as_struct(VALUE_SCHEMA).names)
 
 
 def start_change_feed(
@@ -66,11 +68,16 @@ def start_change_feed(
     )
 
 
-def hourly_change_totals(messages: DataFrame) -> DataFrame:
-    """Totals per message key. A change is one station and tick, however often it was delivered."""
+def distinct_changes(messages: DataFrame) -> DataFrame:
+    """One row per change. A change is one station and tick, however often its message was delivered."""
     parsed = parse_json(parse_json(messages, "msg_key", KEY_SCHEMA, "key"), "msg_value", VALUE_SCHEMA, "value")
-    changes = parsed.select("key.*", "value.*").dropna(subset=READING_KEY).dropDuplicates(list(READING_KEY))
-    return changes.groupBy(*as_struct(KEY_SCHEMA).names).agg(
+    changes = parsed.select("key.*", "value.*").dropna(subset=[*MESSAGE_KEY, "crt_dttm"])
+    return first_per_key(changes, READING_KEY, changes.columns)
+
+
+def hourly_change_totals(changes: DataFrame) -> DataFrame:
+    """Totals of distinct changes per message key, with the stock after the last of them."""
+    return changes.groupBy(*MESSAGE_KEY).agg(
         F.count("*").alias("change_cnt"),
         F.sum("rent_cnt").alias("rent_cnt"),
         F.sum("return_cnt").alias("return_cnt"),
@@ -94,11 +101,21 @@ def start_change_consumer(
 ) -> StreamingQuery:
     """Upsert hourly totals per station from the change feed.
 
-    A message may be redelivered after any time, so the state store remembers every change.
+    A message may be redelivered after any time, so every change is remembered. That memory is a
+    table partitioned by day, of which a micro-batch reads only the days that it spans.
     """
-    output = upsert_into(change_totals_table(spark, location), as_struct(KEY_SCHEMA).names)
-    totals = hourly_change_totals(source.stream(spark, progress, cap))
-    return for_each_batch(totals, output, progress, mode="update", every=every)
+    seen = ParquetTable(spark, f"{progress}/changes", f"{KEY_SCHEMA}, {VALUE_SCHEMA}", ["ymd"])
+    remember = append_to(seen, progress)
+    upsert = upsert_into(change_totals_table(spark, location), MESSAGE_KEY)
+
+    def consume(messages: DataFrame, batch_id: int) -> None:
+        with cached(distinct_changes(messages)) as delivered:
+            spanned = F.col("ymd").between(*delivered.agg(F.min("ymd"), F.max("ymd")).first())
+            remember(delivered.join(seen.read().filter(spanned), list(READING_KEY), "anti"), batch_id)
+            affected = seen.read().filter(spanned).join(delivered, list(MESSAGE_KEY), "semi")
+            upsert(hourly_change_totals(affected), batch_id)
+
+    return for_each_batch(source.stream(spark, progress, cap), consume, progress, every=every)
 
 
 def _replay(spark: SparkSession, data_dir: str, include_warmup: bool) -> DataFrame:

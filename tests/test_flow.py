@@ -137,3 +137,21 @@ def test_the_change_feed_is_counted_once_however_often_it_is_published(spark, lo
     assert json.loads(messages[-1][1])["crt_dttm"] == "2025-03-01T10:01:00.000Z"
     consumed = change_totals_table(spark, totals).read().drop("ymd", "hh")
     assert sorted(rows_of(consumed)) == [("A", 2, 3, 2, 9), ("B", 2, 4, 3, 6), ("C", 1, 11, 0, 4)]
+
+
+def test_the_consumer_adds_late_changes_and_skips_copies_and_junk_through_a_crash(spark, log, location, progress):
+    def add_change(minute, rents, stock):
+        value = {"rent_cnt": rents, "return_cnt": 0, "lst_prk_cnt": stock, "crt_dttm": f"{at(minute).isoformat()}Z"}
+        log.add(value, {"stt_id": "A", "ymd": "20250301", "hh": "10"})
+
+    log.add("ping")
+    start_change_consumer(spark, log.deliver(), location, progress).awaitTermination()
+    for _ in range(500):
+        add_change(20, rents=2, stock=5)
+    start_change_consumer(spark, log.deliver(batches=1), location, progress).awaitTermination()
+    add_change(10, rents=3, stock=7)
+    source = log.deliver()
+    with crash_on_move_to("output/commits"):
+        start_change_consumer(spark, source, location, progress).awaitTermination()
+    start_change_consumer(spark, source, location, progress).awaitTermination()
+    assert rows_of(change_totals_table(spark, location).read()) == [("A", "20250301", "10", 2, 5, 0, 5)]
