@@ -6,7 +6,10 @@ once, to meet their verdicts, and not at all if the caller selects no text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage
 
 _REPEAT_WINDOW = 8
+_PRIME = 2_147_483_629
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -53,7 +57,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     measured = "_" * max(map(len, docs.columns)) + "measured"
 
     def columns(found: Column) -> dict[str, Column]:
-        statistics = {name: F.col(measured)[name] for name in STATISTICS}
+        statistics = {name: F.col(measured)["counts"][name] for name in STATISTICS}
         n_words, removed_words = statistics["n_words"], F.coalesce(found["n_words"], F.lit(0))
         left = n_words - removed_words
         repetitive = 100 * statistics["n_repeat_words"] > rules.max_repeat_percent * n_words
@@ -70,18 +74,17 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
         }
 
     # A generator is computed once and where it stands, whatever filters the caller puts on top.
-    with_statistics = docs.withColumn(measured, F.explode(F.array(text_statistics(text_or_empty()).withField("key", key))))
-    boilerplate = _boilerplate(docs.select(key.alias("key"), F.col(host).alias("host"), "text"), rules)
-    return apply_findings(with_statistics, F.col(measured)["key"], boilerplate, columns).drop(measured)
+    measures = F.explode(F.array(F.struct(key.alias("key"), text_statistics(text_or_empty()).alias("counts"))))
+    boilerplate = _boilerplate(docs.select(key.alias("key"), F.xxhash64(host).alias("host"), "text"), rules)
+    return apply_findings(docs.withColumn(measured, measures), F.col(measured).key, boilerplate, columns).drop(measured)
 
 
 def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """For each document with lines above their host's limit, the ``line_nos`` and their ``n_words``."""
-    numbered = docs.select("key", F.xxhash64("host").alias("host"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashed = numbered.filter(F.col("line").rlike(WORD)).select(
-        "key", "host", "line_no", _line_hash(F.col("line")).alias("line"), F.regexp_count("line", F.lit(WORD)).alias("n_words")
-    )
-    lines = cut_lineage(hashed)
+    line = F.col("line")
+    numbered = docs.select("key", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    measures = {"line": _line_hash(line), "n_words": F.size(F.array_remove(_between_spaces(line), ""))}
+    lines = cut_lineage(numbered.filter(line.rlike(WORD)).withColumns(measures))
 
     documents = F.count_distinct("key.content")
     limit = F.least(F.greatest(documents * rules.line_share, F.lit(rules.line_floor)), F.lit(rules.line_ceiling))
@@ -91,8 +94,9 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     frequent = lookup(suspects, limits, ["host"], spread_by=["line"]).filter(F.col("n_docs") > F.col("limit"))
 
     marked = lookup(lines, cut_lineage(frequent.drop("limit")), ["host", "line"], spread_by=["key"])
-    removed = marked.filter(F.col("n_docs").isNotNull()).groupBy("key").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
-    return removed.select("key", F.col("lines.line_no").alias("line_nos"), _total(F.col("lines.n_words")).alias("n_words"))
+    removed = F.collect_set(F.struct("line_no", "n_words"))
+    per_document = marked.dropna(subset="n_docs").groupBy("key")
+    return per_document.agg(removed["line_no"].alias("line_nos"), _total(removed["n_words"]).alias("n_words"))
 
 
 def _line_hash(line: Column) -> Column:
@@ -102,7 +106,8 @@ def _line_hash(line: Column) -> Column:
 
 def _without_lines(text: Column, line_nos: Column) -> Column:
     def kept(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos), lambda no: F.get(lines, no))
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
+        return F.transform(numbers, lambda no: F.get(lines, no))
 
     return F.array_join(bind(F.split(text, "\n"), kept), "\n")
 
@@ -120,45 +125,69 @@ def text_statistics(text: Column) -> Column:
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def statistics(words: Column) -> Column:
+    def statistics(parts: Column, words: Column) -> Column:
         counts = (
             F.size(words),
-            F.length(F.concat_ws("", words)),
+            F.length(text) - (F.size(parts) - 1),
             F.regexp_count(text, F.lit("[#*$%&|<>]")),
             bind(lines, _copies),
             _repeated_words(words),
         )
         return F.struct(*[count.cast("long").alias(name) for name, count in zip(STATISTICS, counts, strict=True)])
 
-    return bind(matches(text, WORD), statistics)
+    return bind(_between_spaces(text), lambda parts: bind(F.array_remove(parts, ""), partial(statistics, parts)))
+
+
+def _between_spaces(text: Column) -> Column:
+    """What stands between single white-space characters: the words, and empty strings. It is faster than matching."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def _copies(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another has too. The key must be what decides their order first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), twins)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which their window hashes prove cheaply. The others compare the words."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    hashes = bind(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda word_hashes: F.transform(starts, lambda start: F.xxhash64(F.slice(word_hashes, start, _REPEAT_WINDOW))),
-    )
+    """A repeated window begins with a repeated half, so only windows whose half hashes recur are compared as text.
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)).alias("words"), start.alias("start"))
+    Most texts have too few recurring halves for even one window, and are done without a sort.
+    """
+    half, count = _REPEAT_WINDOW // 2, F.size(words)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["words"] == F.get(ordered, i - 1)["words"]) | (entry["words"] == F.get(ordered, i + 1)["words"])
+    def half_hashes(hashes: Column) -> Column:
+        def combined(start: Column) -> Column:
+            return reduce(add, [F.shiftleft(F.get(hashes, start + at), 9 * at) for at in range(half)])
+
+        return F.transform(F.sequence(F.lit(0), count - half), combined)
+
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(2 * half))))
 
-    def covered(found: Column) -> Column:
-        return _total(F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(_REPEAT_WINDOW))))
+    def repeated(halves: Column) -> Column:
+        placed = F.transform(halves, lambda value, start: F.shiftleft(value % _PRIME, 32) + start)
+        recurring = _with_twins(placed, lambda value: F.shiftright(value, 32))
+        starts = F.transform(recurring, lambda value: value.bitwiseAND(0xFFFFFFFF).cast("int"))
+        windows = F.transform(F.filter(starts, lambda start: start <= count - _REPEAT_WINDOW), window)
+        exact = bind(F.sort_array(_with_twins(windows, lambda value: value["text"])["start"]), covered)
+        return F.when(_copies(halves) > half, exact).otherwise(0)
 
-    exact = bind(bind(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(F.size(words) <= _REPEAT_WINDOW, 0).when(bind(hashes, _copies) == 0, 0).otherwise(exact)
+    hashes = F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    return F.when(count > _REPEAT_WINDOW, bind(bind(hashes, half_hashes), repeated)).otherwise(0)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
