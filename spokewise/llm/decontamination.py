@@ -113,7 +113,8 @@ class _PieceIndex:
             distance, length = closest_occurrence(pattern.tolist(), hashes[start:end].tolist())
             if distance < closest.get((row, item), [self.budgets[item] + 1])[0]:
                 closest[row, item] = distance, start + length - words.bounds[row]
-        rows, items, distances, ends = np.array([(*pair, *found) for pair, found in closest.items()], np.int64).reshape(-1, 4).T
+        leaks = np.array([(*pair, *found) for pair, found in closest.items()], np.int64)
+        rows, items, distances, ends = leaks.reshape(-1, 4).T
         columns = docs["key"].take(rows), self.item_ids.take(items), self.lengths[items], distances, ends
         return pa.record_batch(list(columns), ["key", "item_id", *_MEASURES])
 

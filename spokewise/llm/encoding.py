@@ -42,7 +42,11 @@ class TextEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode_batch_fast
-        return [array("I", found.ids).tobytes() for some in batched(texts, 2000) for found in encode(some, add_special_tokens=False)]
+        return [
+            array("I", found.ids).tobytes()
+            for some in batched(texts, 2000)
+            for found in encode(some, add_special_tokens=False)
+        ]
 
     def _by_word(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids, and for each id whether it ends a sentence."""

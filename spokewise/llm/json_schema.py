@@ -71,7 +71,9 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
                 return [F.coalesce(F.array_distinct(F.flatten(each)), nothing)]
         raise ValueError(f"the rule {keyword!r} at {path} is not supported")
 
-    return F.concat(nothing, *[found for key, rule in schema.items() if key not in _ANNOTATIONS for found in check(key, rule)])
+    return F.concat(
+        nothing, *[found for key, rule in schema.items() if key not in _ANNOTATIONS for found in check(key, rule)]
+    )
 
 
 def _nested(value: Column, schema: Mapping, path: str) -> Column:

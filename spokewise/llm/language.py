@@ -68,7 +68,9 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 1000) -> La
     The model is fitted on a sample: per language, the ``docs_per_language`` distinct texts with the lowest
     hashes, each one whole. It takes at most 33 MB, and more than :data:`MAX_LANGUAGES` labels are refused.
     """
-    usable = labelled.filter(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", F.xxhash64("text").alias("draw"))
+    usable = labelled.filter(F.col("lang").isNotNull() & _has_letter()).select(
+        "lang", "text", F.xxhash64("text").alias("draw")
+    )
     drawn = top_per_key(usable.drop("text").distinct(), ["lang"], [F.asc("draw")], docs_per_language)
     limits = dict(drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(limits) > MAX_LANGUAGES:
@@ -95,7 +97,8 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fours = np.ndarray(len(data), "<u4", letters, strides=(1,)).copy()
     features = np.empty((len(data), len(_NGRAM_BYTES)), np.intp)
     for column, size in enumerate(_NGRAM_BYTES):
-        features[:, column] = (fours & np.uint32(256**size - 1)) * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)
+        ngrams = fours & np.uint32(256**size - 1)
+        features[:, column] = ngrams * np.uint32(0x9E3779B1) >> np.uint32(32 - _FEATURE_BITS)
     return features.ravel(), bounds * len(_NGRAM_BYTES)
 
 
@@ -123,7 +126,10 @@ def _log_odds(sample: DataFrame, code: np.ndarray) -> np.ndarray:
         shares = side / max(side.sum(), 1) / totals
         return F.log(F.sum(F.col("count") * F.lit(shares)[F.col("label")]) + _SMOOTHING)
 
-    odds = [(log_frequency(bit > 0) - log_frequency(bit < 0)).cast("float").alias(f"bit{no}") for no, bit in enumerate(code.T)]
+    odds = [
+        (log_frequency(bit > 0) - log_frequency(bit < 0)).cast("float").alias(f"bit{no}")
+        for no, bit in enumerate(code.T)
+    ]
     features, *columns = counts.groupBy("feature").agg(*odds).toArrow().columns
     weights = np.zeros((code.shape[1], 1 << _FEATURE_BITS), np.float32)
     weights[:, features.to_numpy()] = [column.to_numpy() for column in columns]

@@ -80,7 +80,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
         encoder = None
         for batch in slices(batches, limit=4 << 20):
             encoder = encoder or TextEncoder(*tokenizer.value)
-            for *place, tokens in zip(batch["stretch"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            for *place, tokens in zip(
+                batch["stretch"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"])
+            ):
                 yield _Document(*place, *tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,8 @@ def _expected_uses(counts: DataFrame, model: SubwordModel) -> np.ndarray:
                 uses += lattice.expected_uses(part["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
-    found = counts.mapInArrow(expect, "piece long, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    per_task = counts.mapInArrow(expect, "piece long, uses double")
+    found = per_task.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(found["piece"].to_numpy(), found["uses"].to_numpy(), size)
 
 
@@ -120,7 +121,9 @@ def score_documents(
         return (_partial_scores(batch["key"], words, model, frequent, ends) for batch, words in _split(batches))
 
     schema = f"{_KEY}, n_tokens long, score double, n_frequent long, log_counts double, rare array<string>"
-    partial = cut_lineage(docs.select(row_key("text").alias("key"), "text").mapInArrow(score, schema).dropDuplicates(["key"]))
+    partial = cut_lineage(
+        docs.select(row_key("text").alias("key"), "text").mapInArrow(score, schema).dropDuplicates(["key"])
+    )
     rare = partial.select("key", F.explode("rare").alias("token")).join(counts, "token", "left")
     rare = rare.groupBy("key").agg(
         F.count("count").alias("n_rare"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_log_counts")

@@ -80,7 +80,10 @@ def peak_entropy(run: Column, alphabet: CharacterClass) -> Column:
             loss = F.coalesce(F.get(gains, F.get(before["counts"], leaving) - 1), F.lit(0.0))
             gain = F.get(gains, F.get(before["counts"], entering) - (entering == leaving).cast("int"))
             total = before["total"] - loss + gain
-            counts = bind(_add(before["counts"], entering, 1), lambda more: F.when(at < width, more).otherwise(_add(more, leaving, -1)))
+            counts = bind(
+                _add(before["counts"], entering, 1),
+                lambda more: F.when(at < width, more).otherwise(_add(more, leaving, -1)),
+            )
             return state(counts, total, F.when(at >= width - 1, F.least(before["least"], total)))
 
         empty = state(F.array_repeat(F.lit(0), len(alphabet.characters)), F.lit(0.0), F.lit(None).cast("double"))
@@ -125,7 +128,9 @@ def find_secrets(
     scans = [shape(kind) for kind in SHAPES]
     if classes:
         characters, shortest = "".join(c.characters for c in classes), min(c.window for c in classes)
-        scans.append(_scan("entropy", f"(?<!{_any_of(characters)}){_any_of(characters)}{{{shortest},}}", random_looking))
+        scans.append(
+            _scan("entropy", f"(?<!{_any_of(characters)}){_any_of(characters)}{{{shortest},}}", random_looking)
+        )
 
     scanned = docs.select(row_key("text").alias("key"), F.inline(F.concat(*scans)))
     once = scanned.repartition("key").dropDuplicates(["key", "kind", "match_no"])
@@ -168,7 +173,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), "kind", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    listed = find_secrets(docs).groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    listed = find_secrets(docs).groupBy(F.col("doc_id").alias("key")).agg(
+        F.sort_array(F.collect_list(span)).alias("spans")
+    )
 
     def columns(found: Column) -> dict[str, Column]:
         def labels(*kinds: str) -> Column:

@@ -21,7 +21,9 @@ _RANK_SEEDS = np.arange(1, MAX_SIGNATURE_SIZE + 1, dtype=np.uint64) * GOLDEN
 def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's shingles as sorted 64-bit hashes, which are the same in every task."""
     words = Words(pc.ascii_lower(texts))
-    return [_distinct(window_hashes(own, min(width, len(own) or 1))) for own in np.split(words.hashes(), words.bounds[1:-1])]
+    return [
+        _distinct(window_hashes(own, min(width, len(own) or 1))) for own in np.split(words.hashes(), words.bounds[1:-1])
+    ]
 
 
 def numbered_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

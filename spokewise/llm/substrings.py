@@ -68,7 +68,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
 def _gaps(spans: Column, end: Column) -> Column:
     """The stretches ``(start, length)`` from 0 to ``end`` that no span covers. Some are empty."""
     starts, ends = F.array_prepend(F.sort_array(spans["end"]), 0), F.array_append(spans["start"], end)
-    return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), F.greatest(b - a, F.lit(0)).alias("length")))
+    return F.zip_with(
+        starts, ends, lambda a, b: F.struct(a.alias("start"), F.greatest(b - a, F.lit(0)).alias("length"))
+    )
 
 
 def _covered(spans: Column) -> Column:
@@ -105,7 +107,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
             yield from settled.select(["doc_id", "start", "end"]).to_batches()
         yield _repeated_windows(earliest[0], window)
 
-    return texts.mapInArrow(deal, "bucket long, places binary, strings binary").groupBy("bucket").applyInArrow(count, _SPANS)
+    blocks = texts.mapInArrow(deal, "bucket long, places binary, strings binary")
+    return blocks.groupBy("bucket").applyInArrow(count, _SPANS)
 
 
 def _busy_minimisers(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
@@ -118,7 +121,8 @@ def _busy_minimisers(texts: DataFrame, window: int, bucket_bytes: int) -> np.nda
         for batch in slices(batches):
             words = Words(batch["text"])
             starts, rows = words.windows(window)
-            places = batch["doc_id"].to_numpy().view(np.uint64)[rows] * GOLDEN + (starts - words.bounds[rows]).view(np.uint64)
+            doc_ids, offsets = batch["doc_id"].to_numpy()[rows], starts - words.bounds[rows]
+            places = doc_ids.view(np.uint64) * GOLDEN + offsets.view(np.uint64)
             counted = starts[mix(places) % np.uint64(_TALLY_STRIDE) == 0]
             yield pa.record_batch({"minimiser": _minimisers(words.hashes(), window)[counted].view(np.int64)})
 
@@ -232,7 +236,9 @@ def _unpack(blocks: pa.RecordBatch) -> pa.Table:
     places = [np.frombuffer(decompress(block), np.int64).reshape(4, -1) for block in blocks["places"].to_pylist()]
     doc_ids, starts, lengths, sizes = np.concatenate(places, axis=1)
     data = b"".join(map(decompress, blocks["strings"].to_pylist()))
-    strings = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)])
+    strings = pa.Array.from_buffers(
+        pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(data)]
+    )
     return pa.table({"doc_id": doc_ids, "start": starts, "end": starts + lengths, "string": strings})
 
 
@@ -258,7 +264,9 @@ def _repeated_windows(kmers: pa.Table, window: int) -> pa.RecordBatch:
     first, after = runs(starts - np.arange(len(starts)) + rows)
     rows = rows[first]
     shift = kmers["start"].to_numpy()[rows] - words.bounds[rows]
-    return pa.record_batch({"doc_id": doc_ids[rows], "start": starts[first] + shift, "end": starts[after - 1] + window + shift})
+    return pa.record_batch(
+        {"doc_id": doc_ids[rows], "start": starts[first] + shift, "end": starts[after - 1] + window + shift}
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,13 @@ def _mentions(docs: DataFrame) -> DataFrame:
         found = F.struct(parts.alias("name_parts"), _scan(matches, F.size(parts) > 0).alias("mentions"))
         return F.filter(F.array(found), lambda own: F.size(own["mentions"]) > 0)
 
-    found = docs.select(row_key("text").alias("key"), F.inline(bind(matches(F.col("text"), entities.FULL_NAME), scanned)))
+    found = docs.select(
+        row_key("text").alias("key"), F.inline(bind(matches(F.col("text"), entities.FULL_NAME), scanned))
+    )
     found = cut_lineage(found.dropDuplicates(["key"]))
-    numbered = found.select("key", (F.size("name_parts") > 0).alias("has_names"), F.posexplode("mentions").alias("mention_no", "mention"))
+    numbered = found.select(
+        "key", (F.size("name_parts") > 0).alias("has_names"), F.posexplode("mentions").alias("mention_no", "mention")
+    )
     name_parts = found.select("key", F.explode("name_parts").alias("mention"), F.lit(True).alias("in_name"))
 
     kind = entities.kind_of(F.col("mention"))
@@ -147,7 +151,11 @@ def _candidate(seed: Column, extra: int) -> Column:
     def finished(drawn: Column) -> Column:
         card = F.concat(F.left(entity, F.lit(1)), drawn)
         check_digit = F.pmod(_luhn_sum(entity) - _luhn_sum(F.concat(card, F.lit("0"))), F.lit(10))
-        return F.when(kind == "email", F.concat(drawn, top_level)).when(kind == "card", F.concat(card, check_digit)).otherwise(drawn)
+        return (
+            F.when(kind == "email", F.concat(drawn, top_level))
+            .when(kind == "card", F.concat(card, check_digit))
+            .otherwise(drawn)
+        )
 
     return F.when(kind == "ip", _address(entity, seed, extra)).otherwise(bind(_scrambled(template, seed), finished))
 
@@ -158,7 +166,9 @@ def _draw(seed: Column, place: Column, choices: Column) -> Column:
 
 def _scrambled(template: Column, seed: Column) -> Column:
     def replaced(character: Column, place: Column) -> Column:
-        alphabet = F.coalesce(*[F.when(character.rlike(pattern), letters) for pattern, letters in _ALPHABETS.items()], character)
+        alphabet = F.coalesce(
+            *[F.when(character.rlike(pattern), letters) for pattern, letters in _ALPHABETS.items()], character
+        )
         return bind(alphabet, lambda own: F.substr(own, _draw(seed, place, F.length(own)) + 1, F.lit(1)))
 
     return F.array_join(F.transform(matches(template, "."), replaced), "")
@@ -168,7 +178,9 @@ def _luhn_sum(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
-    return F.aggregate(F.transform(matches(F.reverse(digits), r"\d"), weighted), F.lit(0), lambda total, term: total + term)
+    return F.aggregate(
+        F.transform(matches(F.reverse(digits), r"\d"), weighted), F.lit(0), lambda total, term: total + term
+    )
 
 
 def _address(entity: Column, seed: Column, extra: int) -> Column:

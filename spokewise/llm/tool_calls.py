@@ -107,13 +107,19 @@ def _in_dependency_order(calls: Column) -> Column:
 
     def placed(numbers: Column, cyclic: bool) -> Column:
         def marked(call: Column) -> Column:
-            return call.withField("cyclic", F.lit(cyclic)).withField("elsewhere", F.array_except(call["depends_on"], calls["id"]))
+            return call.withField("cyclic", F.lit(cyclic)).withField(
+                "elsewhere", F.array_except(call["depends_on"], calls["id"])
+            )
 
         return F.transform(numbers, lambda no: marked(calls[no]))
 
     waiting = F.transform(calls, lambda call, no: entry(no, F.array_intersect(call["depends_on"], calls["id"])))
-    start = state(F.array(), waiting).cast("struct<order: array<int>, waiting: array<struct<no: int, needs: array<string>>>>")
-    return F.aggregate(calls, start, release, lambda end: F.concat(placed(end["order"], False), placed(end["waiting"]["no"], True)))
+    start = state(F.array(), waiting).cast(
+        "struct<order: array<int>, waiting: array<struct<no: int, needs: array<string>>>>"
+    )
+    return F.aggregate(
+        calls, start, release, lambda end: F.concat(placed(end["order"], False), placed(end["waiting"]["no"], True))
+    )
 
 
 def _link(call_id: str, unlinked: Column | None = None) -> Column:
@@ -162,9 +168,10 @@ def _messages(parsed: DataFrame) -> DataFrame:
 
 
 def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    needs = calls.select("place", "conv_id", "turn", F.explode("elsewhere").alias("need")).select("place", "turn", _link("need"))
+    needs = calls.select("place", "conv_id", "turn", F.explode("elsewhere").alias("need"))
+    needed = needs.select("place", "turn", _link("need")).join(ledger.hint("shuffle_hash"), "link", "left")
     met = F.coalesce(F.col("call_turn") < F.col("turn"), F.lit(False))
-    unmet = needs.join(ledger.hint("shuffle_hash"), "link", "left").filter(~met).select("place", F.lit(True).alias("unmet"))
+    unmet = needed.filter(~met).select("place", F.lit(True).alias("unmet"))
     linked = calls.join(ledger.hint("shuffle_hash"), "link").join(unmet.distinct(), "place", "left")
 
     def checked(arguments: Column) -> Column:
@@ -180,9 +187,17 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mappi
         unmet_dependency=F.col("unmet"),
     )
     written = _json(
-        id=F.col("id"), name=F.col("tool"), arguments=arguments, depends_on=F.col("depends_on"), result=F.try_parse_json("result.content")
+        id=F.col("id"),
+        name=F.col("tool"),
+        arguments=arguments,
+        depends_on=F.col("depends_on"),
+        result=F.try_parse_json("result.content"),
+    )
+    return linked.select(
+        *_block_step("call", F.concat(bind(arguments, checked), faults), written),
+        "tool",
+        result_turn.alias("result_turn"),
     )
-    return linked.select(*_block_step("call", F.concat(bind(arguments, checked), faults), written), "tool", result_turn.alias("result_turn"))
 
 
 def _loose_results(results: DataFrame, ledger: DataFrame) -> DataFrame:

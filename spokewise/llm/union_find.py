@@ -34,7 +34,9 @@ def link_groups(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     leaders = passes.pop()
     for earlier in reversed(passes):
         later = cut_lineage(leaders).toDF("leader", "later")
-        leaders = lookup(earlier, later, ["leader"], ["node"]).select("node", F.coalesce("later", "leader").alias("leader"))
+        leaders = lookup(earlier, later, ["leader"], ["node"]).select(
+            "node", F.coalesce("later", "leader").alias("leader")
+        )
     names = cut_lineage(leaders.groupBy("leader").agg(F.min("node").alias("component")))
     return cut_lineage(lookup(leaders, names, ["leader"], spread_by=["node"]).select("node", "component"))
 

@@ -56,7 +56,9 @@ def test_every_occurrence_within_the_budget_is_found_block_by_block(spark):
 def test_the_stored_leaks_are_flagged_and_nothing_else(spark, data_dir):
     items = pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(item.lower().split()) for item in items]
-    expected = {row[0]: any(item in " ".join(row[1].lower().split()) for item in items) for row in stored_rows(data_dir)}
+    expected = {
+        row[0]: any(item in " ".join(row[1].lower().split()) for item in items) for row in stored_rows(data_dir)
+    }
     assert by_id(benchmark_leaks(spark, data_dir), "contaminated") == expected and any(expected.values())
 
 

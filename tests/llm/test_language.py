@@ -29,7 +29,9 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir,
 def test_many_languages_are_told_apart_and_mixtures_are_flagged(spark):
     # Twelve languages made up for the test, each with its own syllables.
     rng = random.Random(1)
-    syllables = {f"l{no:02}": ["".join(rng.choices("abcdefghiklmnoprstuéж", k=2)) for _ in range(25)] for no in range(12)}
+    syllables = {
+        f"l{no:02}": ["".join(rng.choices("abcdefghiklmnoprstuéж", k=2)) for _ in range(25)] for no in range(12)
+    }
 
     def text(lang, length=60):
         return " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 4))) for _ in range(length))

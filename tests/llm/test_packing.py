@@ -87,7 +87,8 @@ def test_the_queue_finds_the_cheapest_of_all_cuts(steps):
 def test_cuts_prefer_documents_then_sentences(spark, name):
     rows = [(1, "a a a a a"), (2, "a a a a a. a a a"), (3, "a a")]
     pieces = in_order(pack_documents(documents(spark, rows), tokenizer_path(name), Packing(length=8)))
-    assert [(piece.doc_id, piece.length, piece.offset) for piece in pieces] == [(1, 6, 0), (2, 6, 0), (2, 4, 0), (3, 3, 4)]
+    placed = [(piece.doc_id, piece.length, piece.offset) for piece in pieces]
+    assert placed == [(1, 6, 0), (2, 6, 0), (2, 4, 0), (3, 3, 4)]
 
 
 def test_the_partitioning_of_the_input_does_not_matter(spark):
@@ -106,5 +107,6 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 def test_repeated_rows_null_ids_other_columns_and_no_rows(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, "a a"), (0, None, None, None)]))
-    assert [(piece.doc_id, piece.length) for piece in in_order(pack_documents(docs))] == [(None, 3), (0, 1), (1, 2), (1, 2)]
+    placed = [(piece.doc_id, piece.length) for piece in in_order(pack_documents(docs))]
+    assert placed == [(None, 3), (0, 1), (1, 2), (1, 2)]
     assert pack_documents(documents(spark, [])).count() == 0

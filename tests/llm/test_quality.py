@@ -73,7 +73,9 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_are_rejected(spark, req
     rows += [(3, f"{bodies[3]}\npage 7 home", "en", "shop"), (4, f"Page 4, HOME!\n{bodies[4]}", "en", "blog")]
     rows += [(10 + no, f"{notice}\n{prose(rng, length)}", "en", None) for no, length in enumerate([5, 38, 39, 200])]
     result = by_id(apply_quality_rules(documents(spark, rows)), "text", "n_removed_lines", "kept")
-    assert [result[no] for no in (0, 3, 4)] == [(f"\n{bodies[0]}", 1, True), (bodies[3], 1, True), (rows[4][1], 0, True)]
+    assert [result[no] for no in (0, 3, 4)] == [
+        (f"\n{bodies[0]}", 1, True), (bodies[3], 1, True), (rows[4][1], 0, True)
+    ]
     assert [result[no][1:] for no in range(10, 14)] == [(1, False), (1, False), (1, True), (1, True)]
 
 

@@ -63,15 +63,17 @@ def test_sliding_counts_give_the_entropy_of_fresh_counts(spark, alphabet):
     sizes = [1, 2, 5, len(alphabet.characters)] * 10
     runs = ["".join(rng.choices(alphabet.characters[-size:], k=rng.randrange(width - 2, 90))) for size in sizes]
     peaks = documents(spark, enumerate(runs)).withColumn("bits", peak_entropy(F.col("text"), alphabet))
-    expected = [max((entropy(run[at : at + width]) for at in range(len(run) - width + 1)), default=None) for run in runs]
+    expected = [
+        max((entropy(run[at : at + width]) for at in range(len(run) - width + 1)), default=None) for run in runs
+    ]
     assert by_id(peaks, "bits") == pytest.approx(dict(enumerate(expected)), abs=1e-9)
 
 
 def test_random_keys_are_found_even_inside_padding(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(alphabet.characters, k=40)) for alphabet in CHARACTER_CLASSES for _ in range(100)]
-    found = find_secrets(documents(spark, enumerate(f"é {'A' * 200}{key} x" for key in keys))).filter("kind = 'entropy'")
-    spans = by_id(found, "start", "end")
+    found = find_secrets(documents(spark, enumerate(f"é {'A' * 200}{key} x" for key in keys)))
+    spans = by_id(found.filter("kind = 'entropy'"), "start", "end")
     assert len(spans) >= 297 and set(spans.values()) == {(2, 242)}
 
 
@@ -96,7 +98,9 @@ def test_all_spans_are_listed_by_start(spark, tmp_path):
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = [(1, "secret=abcdefgh"), (1, "secret=abcdefgh"), (None, " secret=abcdefgh"), (None, "  secret=abcdefgh")]
     found = find_secrets(with_clashing_columns(documents(spark, rows))).orderBy("start")
-    assert [row[:4] for row in found.collect()] == [(1, "assign", 0, 15), (None, "assign", 1, 16), (None, "assign", 2, 17)]
+    assert [row[:4] for row in found.collect()] == [
+        (1, "assign", 0, 15), (None, "assign", 1, 16), (None, "assign", 2, 17)
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -66,7 +66,9 @@ def test_very_long_texts_match_over_many_loads(spark, monkeypatch):
 
 def test_a_stock_phrase_in_every_document_is_spread_over_the_buckets(spark):
     rng = random.Random(2)
-    rows = [(no, f"{prose(rng, 3)} to be or not to be that is the whole question {prose(rng, 3)}") for no in range(1500)]
+    rows = [
+        (no, f"{prose(rng, 3)} to be or not to be that is the whole question {prose(rng, 3)}") for no in range(1500)
+    ]
     assert_matches_brute_force(spark, [*rows, (9999, rows[7][1])], 13, bucket_bytes=16_384)
 
     def largest_bucket(busy):
@@ -84,7 +86,9 @@ def test_kept_words_keep_their_line_breaks(spark):
 
 
 def test_repeated_rows_null_ids_and_other_columns_pass_through(spark):
-    rows = [(None, "a b c"), (1, "a b c", None, None), (1, "a b c", None, None), (2, "a b c d"), (2, "a b c d"), (3, None)]
+    rows = [
+        (None, "a b c"), (1, "a b c", None, None), (1, "a b c", None, None), (2, "a b c d"), (2, "a b c d"), (3, None)
+    ]
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), 3).orderBy("doc_id").collect()
     assert [row.text for row in result] == ["a b c", "a b c", "a b c", "d", "d", None]
     assert {row[name] for row in result for name in CLASHING_NAMES} == {"mine"}

@@ -51,7 +51,8 @@ def test_details_keep_their_format(rewritten):
     for name in ("email", "phone", "card", "other", "long"):
         assert form(rewritten[name]) == form(CASES[name]) and rewritten[name] != CASES[name]
     address = re.search(r"[\d.]{7,}", rewritten["other"])[0]
-    assert address != "192.0.2.14" and max(map(int, address.split("."))) < 256 and "078-05-1120" not in rewritten["other"]
+    assert address != "192.0.2.14" and max(map(int, address.split("."))) < 256
+    assert "078-05-1120" not in rewritten["other"]
 
 
 def test_one_entity_gets_one_surrogate_however_it_is_written(rewritten):

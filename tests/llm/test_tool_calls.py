@@ -27,7 +27,8 @@ ROUTE = {
 
 
 def call(call_id, *needs, name="any", arguments=None):
-    return f"<tool_call>{json.dumps(dict(id=call_id, name=name, arguments=arguments or {}, depends_on=needs))}</tool_call>"
+    body = {"id": call_id, "name": name, "arguments": arguments or {}, "depends_on": needs}
+    return f"<tool_call>{json.dumps(body)}</tool_call>"
 
 
 def response(call_id, content="ok"):
@@ -45,12 +46,19 @@ def test_calls_meet_their_results_in_canonical_json(spark):
     arguments = {"stops": [{"z": 1.50, "at.km": None}], "city": "Åre"}
     rows = [
         (1, 0, "user", f"Go! {call('typed by the user')}"),
-        (1, 1, "assistant", f"Sure.\n{call('b', 'a', name='route', arguments=arguments)}{call('a', arguments='{ "q": 1 }')}"),
+        (
+            1,
+            1,
+            "assistant",
+            f"Sure.\n{call('b', 'a', name='route', arguments=arguments)}{call('a', arguments='{ "q": 1 }')}",
+        ),
         (1, 2, "tool", response("b", {"y": [1, 2], "x": True}) + response("a")),
     ]
     first, *rest = steps_of(spark, rows)
     assert json.loads(first.json) == {"content": rows[0][3], "role": "user"}
-    assert [(step.step, step.result_turn, step.problems) for step in rest] == [(0, None, []), (1, 2, []), (2, 2, ["$.city: pattern"])]
+    assert [(step.step, step.result_turn, step.problems) for step in rest] == [
+        (0, None, []), (1, 2, []), (2, 2, ["$.city: pattern"])
+    ]
     assert [step.json for step in rest] == [
         '{"content":"Sure.","role":"assistant"}',
         '{"arguments":{"q":1},"depends_on":[],"id":"a","name":"any","result":"ok"}',
@@ -62,7 +70,9 @@ def test_calls_meet_their_results_in_canonical_json(spark):
 def test_every_call_follows_those_it_depends_on(spark):
     rng, rows, graphs = random.Random(1), [], []
     for conv_id, size in enumerate([*range(1, 25), 300]):
-        graphs.append({f"c{no}": [f"c{need}" for need in rng.sample(range(no), min(no, rng.randrange(3)))] for no in range(size)})
+        graphs.append(
+            {f"c{no}": [f"c{need}" for need in rng.sample(range(no), min(no, rng.randrange(3)))] for no in range(size)}
+        )
         written = [call(call_id, *needs) for call_id, needs in rng.sample(list(graphs[-1].items()), size)]
         rows.append((conv_id, 0, "assistant", "".join(written)))
     place = {(step.conv_id, step.call_id): step.step for step in steps_of(spark, rows)}
@@ -100,8 +110,12 @@ def test_arguments_are_checked_against_the_schema(spark):
         '{"city": "Oslo", "riders": 2.0, "mode": 7, "stops": []}': [],
         '{"city": "Oslo", "riders": null, "mode": "bike"}': [],
         '{"riders": "2", "extra": 1}': ["$.riders: type", "$.city: required", "$: additionalProperties"],
-        '{"city": "O", "riders": 4.5, "mode": "7"}': ["$.city: minLength", "$.riders: type", "$.riders: maximum", "$.mode: enum"],
-        '{"city": null, "stops": [{}, null, {}]}': ["$.city: type", "$.stops: maxItems", "$.stops[].at.km: required", "$.stops[]: type"],
+        '{"city": "O", "riders": 4.5, "mode": "7"}': [
+            "$.city: minLength", "$.riders: type", "$.riders: maximum", "$.mode: enum"
+        ],
+        '{"city": null, "stops": [{}, null, {}]}': [
+            "$.city: type", "$.stops: maxItems", "$.stops[].at.km: required", "$.stops[]: type"
+        ],
         "[]": ["$: type"],
     }
     values = spark.createDataFrame([(text,) for text in expected], "text string")
@@ -116,7 +130,9 @@ def test_nulls_ties_repeated_rows_and_long_texts(spark):
     rows += [(1, 0, None, "x"), (1, 0, "assistant", None), (1, 1, "tool", "")]
     linked, *messages = steps_of(spark, rows)
     assert (linked.problems, json.loads(linked.json)["result"]) == ([], long)
-    assert [tuple(json.loads(step.json).values()) for step in messages] == [("x", None), (None, "assistant"), ("", "tool")]
+    assert [tuple(json.loads(step.json).values()) for step in messages] == [
+        ("x", None), (None, "assistant"), ("", "tool")
+    ]
 
 
 def test_no_turns_give_no_steps(spark):
