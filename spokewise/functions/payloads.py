@@ -8,15 +8,25 @@ give a malformed payload no fields at all, and let a bad field or element spoil
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
 _TEXT = StringType()
 
+# Text that no input contains, because it is drawn anew by every process. No result depends on its value.
+MARKER = uuid.uuid4().hex
+
+# The next number with a fraction or an exponent, in group 2, after all that leads up to it from the last one.
+_NEXT_FRACTION = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
+
 
 def utf8_text(payload: Column | str) -> Column:
     """Bytes as text, with U+FFFD for every invalid sequence."""
@@ -34,17 +44,37 @@ def parse_enveloped(text: Column, dtype: DataType) -> Column:
 
     Pass the result to :func:`open_envelope`.
     """
-    envelope = StructType().add("items", ArrayType(dtype)).add("closed", BooleanType()).add("error", _TEXT)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+    envelope = StructType().add("items", ArrayType(dtype)).add("closed", _TEXT).add("error", _TEXT)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',null],"closed":"{MARKER}"}}'))
     return F.from_json(wrapped, envelope, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
 
 def open_envelope(envelope: Column) -> Column:
     """The enveloped value if it was exactly one JSON value of the declared type, otherwise null."""
-    sound = envelope["error"].isNull() & envelope["closed"] & (F.size(envelope["items"]) == 2)
+    sound = envelope["error"].isNull() & (envelope["closed"] == MARKER) & (F.size(envelope["items"]) == 2)
     return F.when(sound, F.get(envelope["items"], 0))
 
 
+def may_have_fractions(text: Column) -> Column:
+    """A quick test that is true of every payload with an unquoted number that has a fraction or an exponent."""
+    return text.rlike(r"[:,\[]\s*+-?\d++[.eE]")
+
+
+def quote_fractions(text: Column) -> Column:
+    """Turn such numbers into marked strings. Read as text, they would otherwise pass through a double."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{MARKER}$2"')
+
+
+def unquote_fractions(value: Column, dtype: DataType) -> Column:
+    """Undo :func:`quote_fractions` in all the texts of a parsed value."""
+    if isinstance(dtype, ArrayType):
+        return F.transform(value, lambda element: unquote_fractions(element, dtype.elementType))
+    if isinstance(dtype, StructType):
+        fields = [unquote_fractions(value[field.name], field.dataType).alias(field.name) for field in dtype]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.regexp_replace(value, f'"?{MARKER}([^"]*)"?', "$1") if dtype == _TEXT else value
+
+
 def salvage(text: Column, schema: StructType) -> Column:
     """Read whatever fits ``schema`` from a well-formed object in which something is wrongly typed.
 

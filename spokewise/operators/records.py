@@ -8,9 +8,18 @@ from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
-
-from spokewise.functions.payloads import json_object, open_envelope, parse_enveloped, salvage, utf8_text
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StringType, StructField, StructType
+
+from spokewise.functions.payloads import (
+    json_object,
+    may_have_fractions,
+    open_envelope,
+    parse_enveloped,
+    quote_fractions,
+    salvage,
+    unquote_fractions,
+    utf8_text,
+)
 
 ARRIVAL_ORDER = ("msg_ts", "partition_no", "msg_offset")
 
@@ -48,7 +57,8 @@ def parse_json(rows: DataFrame, payload: str, schema: str | StructType, into: st
     It is null unless the payload is exactly one well-formed JSON object. Field names are
     case-sensitive. A field or list element of the wrong type is null and leaves the others intact;
     one declared as a string takes any value, as compact JSON in which characters beyond U+FFFF
-    are escaped. Sound payloads are parsed once.
+    are escaped. Numbers keep their spelling there, unless the schema also declares a fractional type.
+    Sound payloads are parsed once.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return evaluate_once(_with_payload(rows, payload, declared, into), {into: F.col(into)})
@@ -72,10 +82,20 @@ def json_paths(
 
 
 def _with_payload(rows: DataFrame, payload: str, schema: StructType, into: str) -> DataFrame:
-    text, parsed = utf8_text(payload), open_envelope(F.col(into))
+    text, parsed, is_quoted = utf8_text(payload), open_envelope(F.col(into)), F.col("_is_quoted")
+    flagged = rows.withColumn("_is_quoted", F.lit(False) if _reads_fractions(schema) else may_have_fractions(text))
+    text = F.when(is_quoted, quote_fractions(text)).otherwise(text)
     if any(field.dataType != StringType() for field in schema):
-        parsed = F.coalesce(parsed, salvage(text, schema))
-    return rows.withColumn(into, parse_enveloped(text, schema)).withColumn(into, parsed)
+        parsed = F.coalesce(parsed, F.transform(F.array(text), lambda once: salvage(once, schema))[0])
+    restored = F.when(is_quoted, unquote_fractions(F.col(into), schema)).otherwise(F.col(into))
+    enveloped = flagged.withColumn(into, parse_enveloped(text, schema))
+    return enveloped.withColumn(into, parsed).withColumn(into, restored).drop("_is_quoted")
+
+
+def _reads_fractions(dtype: DataType) -> bool:
+    if isinstance(dtype, StructType):
+        return any(_reads_fractions(field.dataType) for field in dtype)
+    return _reads_fractions(dtype.elementType) if isinstance(dtype, ArrayType) else isinstance(dtype, FractionalType)
 
 
 def _text_schema(paths: list[list[str]]) -> DataType:

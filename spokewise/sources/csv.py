@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
+from spokewise.functions.payloads import MARKER
 from spokewise.functions.scalars import cast_int, parse_timestamp
 from spokewise.operators.records import evaluate_once
 from spokewise.sources.files import watch_files
@@ -65,9 +66,11 @@ def audit_export(archive: DataFrame, schema: str | StructType) -> DataFrame:
 
 def _split_records(archive: DataFrame, schema: StructType) -> DataFrame:
     # from_csv ends a record at the non-character U+FFFF, and would let the rest run into the next record.
-    record = F.replace("csv_text", F.lit("\uffff"), F.lit("\ufffd"))
+    record = F.replace("csv_text", F.lit("\uffff"), F.lit(MARKER))
     fields = F.from_csv(record, _all_text(schema).toDDL(), _RECORD_DIALECT)
-    return evaluate_once(archive.filter(F.col("record_no") > 0), {"fields": fields})
+    restored = [F.replace(F.col("fields")[name], F.lit(MARKER), F.lit("\uffff")).alias(name) for name in schema.names]
+    split = evaluate_once(archive.filter(F.col("record_no") > 0), {"fields": fields})
+    return split.withColumn("fields", F.struct(*restored))
 
 
 def _all_text(schema: StructType) -> StructType:

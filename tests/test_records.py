@@ -26,6 +26,7 @@ def test_anything_but_one_well_formed_object_has_no_fields(spark, schema):
     broken += ['{"a": "x"} tail', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', '{"a": "x"}}', '{"a": "x"},null]}']
     broken += ['{"a": "x", "b": NaN}', '{"a": 007}', '{"a": "\t"}']
     broken += ['{"a": "x", "s": {"a": 1,}}', '{"a": "x", "l": [tru]}']
+    broken += ['{"a":"x"},null],"closed":true} junk', '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5, 2.5: 1}']
     assert parsed(spark, broken, schema) == [None] * len(broken)
 
 
@@ -63,6 +64,17 @@ def test_a_wrong_type_spoils_nothing_else(spark):
     ]
 
 
+@pytest.mark.parametrize("number", ["-0.0005", "0.10", "1e400", "3.141592653589793238462643383279", "-12E+2"])
+def test_numbers_read_as_text_keep_their_spelling(spark, number):
+    nested = f'[{number},"x\\":{number},",{{"n":{number}}},7]'
+    payloads = [f'{{"a": {number}, "s": {{"a": {nested}}}}}', f'{{"s": {number}, "l": [{number}, {{"a": {number} }}]}}']
+    assert parsed(spark, payloads, NESTED) == [
+        {"a": number, "s": {"a": nested}, "l": None},
+        {"a": None, "s": None, "l": [None, {"a": number}]},
+    ]
+    assert parsed(spark, payloads[:1], "a double") == [{"a": float(number)}]
+
+
 def test_declared_numbers_are_strict(spark):
     payloads = [f'{{"n": {number}, "l": [1, {number}]}}' for number in ["30", '"30"', "30.0", "3e1", "2147483648"]]
     expected = [{"n": 30, "l": [1, 30]}] + [{"n": None, "l": [1, None]}] * 4
