@@ -1,6 +1,6 @@
 """An estimate of yearly pay for every job, learned from the jobs that state theirs.
 
-A ridge regression of the logarithm of pay on the words of the title, the level, the work type and
+A ridge regression of the logarithm of pay on the words of its titles, the level, the work type and
 the region. No salary column is a feature.
 """
 
@@ -36,10 +36,11 @@ def describe_jobs(postings: DataFrame, currency: str) -> DataFrame:
     labelled = [F.concat_ws("=", F.lit(name), value) for name, value in traits.items()]
     jobs = (
         with_annual_salary(postings.dropna(subset=["job_id"]))
+        .withColumn("word", F.explode_outer(distinct_words("title")))
         .groupBy("job_id")
         .agg(
             F.max(F.when(F.col("currency") == currency, F.col("annual_salary"))).alias("annual_salary"),
-            F.concat(distinct_words(F.min("title")), F.array(*labelled)).alias("terms"),
+            F.concat(F.collect_set("word"), F.array(*labelled)).alias("terms"),
         )
     )
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES).transform(jobs).drop("terms")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.text import distinct_words
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage, use_all_cores
-from spokewise.operators.relational import first_per_key, top_per_key
+from spokewise.operators.relational import top_per_key
 from spokewise.plans.hiring.datasets import JOB_SKILLS, POSTINGS, is_held_out
 from spokewise.plans.hiring.skills import skill_sets
 from spokewise.sources.tables import read_dataset
@@ -32,25 +32,21 @@ _FALLBACK_WEIGHT = 0.01
 
 
 def job_terms(postings: DataFrame) -> DataFrame:
-    """Every job's ``terms``: its whole title, the title's words and the description's words.
-
-    A job that is stored many times counts once, with the row that has the most terms.
-    """
+    """Each ``term`` of a job once: the whole titles, their words and the descriptions' words of all its rows."""
     title = F.array_compact(F.array_union(distinct_words("title"), F.array(F.lower("title"))))
     title_terms = F.transform(title, lambda term: F.concat(F.lit(_TITLE_PREFIX), term))
     terms = F.concat(title_terms, distinct_words("description"))
-    described = postings.dropna(subset=["job_id"]).select("job_id", terms.alias("terms"))
-    return first_per_key(described, ["job_id"], [F.size("terms").desc(), "terms"])
+    return postings.dropna(subset=["job_id"]).select("job_id", F.explode(terms).alias("term")).distinct()
 
 
-def term_profiles(tagged: DataFrame, shares: DataFrame, skills_per_term: int) -> DataFrame:
-    """Per term, its number of tagged ``jobs`` and the ``evidence``: its most frequent skills with their shares."""
+def term_profiles(terms: DataFrame, tagged: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per term, its number of tagged ``jobs`` and the ``evidence``: all their skills with counts and shares."""
     # The extra null skill counts the term's jobs in the same pass.
-    tags = tagged.select("terms", F.explode(F.array_append("skills", F.lit(None))).alias("skill_abr"))
-    counts = tags.select(F.explode("terms").alias("term"), "skill_abr").groupBy("term", "skill_abr").count()
-    leading = top_per_key(counts, ["term"], [F.desc("count"), "skill_abr"], skills_per_term + 1)
+    skill = F.explode(F.array_append("skills", F.lit(None))).alias("skill_abr")
+    tags = lookup(terms, tagged, ["job_id"], spread_by=["term"]).select("term", skill)
     evidence = F.when(F.col("skill_abr").isNotNull(), F.struct("skill_abr", "count", "share"))
-    per_term = lookup(leading, shares, ["skill_abr"], spread_by=["term"]).groupBy("term")
+    counts = tags.groupBy("term", "skill_abr").count()
+    per_term = lookup(counts, shares, ["skill_abr"], spread_by=["term"]).groupBy("term")
     return per_term.agg(F.max("count").alias("jobs"), F.collect_list(evidence).alias("evidence"))
 
 
@@ -76,13 +72,12 @@ def term_votes(profiles: DataFrame) -> DataFrame:
 
 def suggest_skills(postings: DataFrame, job_skills: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` most likely skills of every job, ranked. The skills of held-out jobs are not looked at."""
-    jobs = cut_lineage(job_terms(postings))
+    terms, jobs = cut_lineage(job_terms(postings)), postings.select("job_id").dropna().distinct()
     tagged = cut_lineage(jobs.join(skill_sets(job_skills.filter(~is_held_out())), "job_id"))
     per_skill = tagged.select(F.explode("skills").alias("skill_abr")).groupBy("skill_abr")
     shares = cut_lineage(per_skill.agg((F.count("*") / max(1, tagged.count())).alias("share")))
-    model = cut_lineage(term_votes(term_profiles(tagged, shares, 2 * count)))
+    model = cut_lineage(term_votes(term_profiles(terms, tagged, shares)))
 
-    terms = jobs.select("job_id", F.explode("terms").alias("term"))
     by_text = lookup(terms, model, ["term"], spread_by=["job_id"]).select("job_id", F.inline("votes"))
     faint_vote = F.struct("skill_abr", (_FALLBACK_WEIGHT * F.col("share")).alias("vote"))
     common = shares.orderBy(F.desc("share"), "skill_abr").limit(count).agg(F.collect_list(faint_vote)).scalar()

@@ -199,3 +199,25 @@ def test_suggestions_use_only_skills_seen_in_training(spark, no_broadcasts):
     expected = [(job, skill) for job in (1, 2, 5) for skill in ("ALL", "KNIFE")]
     assert sorted((job, skill) for job, _, _, skill in suggested) == expected
     assert (5, 1, True, "KNIFE") in suggested
+
+
+def test_every_skill_of_a_term_and_every_text_of_a_job_votes(spark):
+    # Each word's six commonest skills are its own, and only its seventh is shared with the other word.
+    texts, tags = [(5, None, "alpha and more words"), (5, None, "beta")], []
+    for number, word in enumerate(["alpha", "beta", *"cdefghij"] * 40):
+        texts.append((job := 5 * number + 1, None, word))
+        tags += [(job, f"{word}{own}") for own in range(6)] + [(job, "SHARED")] * (number < 300 and len(word) > 1)
+    postings = frame(spark, texts, "job_id bigint, title string, description string")
+    suggested = suggest_skills(postings, frame(spark, tags, "job_id bigint, skill_abr string"))
+    assert (5, 1, True, "SHARED") in rows_of(suggested)
+
+
+def test_the_words_of_all_titles_of_a_job_bear_on_its_pay(spark):
+    stated = {"currency": "USD", "pay_period": "YEARLY"}
+    levels = [("Aide", 20_000), ("Surgeon", 200_000)] * 30
+    postings = [
+        {"job_id": 5 * no + 1, "title": job, "med_salary": pay, **stated} for no, (job, pay) in enumerate(levels)
+    ]
+    postings += [{"job_id": job, "title": title} for job, title in [(5, "Any"), (10, "Any"), (10, "Surgeon")]]
+    estimates = dict(rows_of(estimate_pay(frame(spark, postings, POSTING_SCHEMA)), "job_id", "estimated_salary"))
+    assert estimates[10] > 1.5 * estimates[5]
