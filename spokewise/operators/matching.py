@@ -3,6 +3,9 @@
 The result is that of going through every pair within reach in order of distance (whole
 millimetres, then giver id, then taker id) and accepting those whose ends are both still free. That
 order never has to be built: two free points that are each other's first choice are sure to be paired.
+
+Nearly all points are settled inside map tiles, where one task follows any number of such choices. Only
+points too dense for every size of tile are left to rounds of joins.
 """
 
 from __future__ import annotations
@@ -17,17 +20,32 @@ from spokewise.operators.layout import cut_lineage
 from spokewise.operators.ordered import even_blocks, running
 from spokewise.operators.relational import union_all
 from spokewise.operators.spatial import nearest
+from spokewise.operators.tiles import settle_in_tiles
 
 _PAIR = ("giver", "taker", "metres")
 
+# The sides of the tiles that are tried in turn, as multiples of the reach.
+_TILE_SCALES = (4, 1, 1 / 4, 1 / 16)
+
 
-def pair_nearest_first(points: DataFrame, metres: float, shortlist: int = 16) -> DataFrame:
+def pair_nearest_first(points: DataFrame, metres: float, tile_points: int = 20_000, shortlist: int = 16) -> DataFrame:
     """The pairs ``(giver, taker, metres)`` among points with a unique ``id``, a ``point`` and the flag ``gives``.
 
-    Every point works through a list of its ``shortlist`` nearest partners. If a full list runs out,
-    the lists are drawn up again among the points still free, so their length affects only the speed.
+    No task gets more than ``tile_points`` points. That number and ``shortlist`` affect only the speed.
     """
     free, accepted = cut_lineage(points.select("id", "point", "gives")), []
+    for scale in _TILE_SCALES:
+        while not (settled := cut_lineage(settle_in_tiles(free, metres, scale * metres, tile_points))).isEmpty():
+            accepted.append(settled.dropna())
+            free = cut_lineage(_without(free, settled, "id"))
+            if free.isEmpty():
+                return union_all(accepted)
+    return union_all([*accepted, _pair_by_shortlists(free, metres, shortlist)])
+
+
+def _pair_by_shortlists(free: DataFrame, metres: float, shortlist: int) -> DataFrame:
+    """Every point works through a list of its nearest partners. If a full list runs out, all are drawn up again."""
+    accepted = []
     while True:
         if (in_bulk := _pair_crowds(free, metres, shortlist)) is not None:
             accepted.append(in_bulk)

@@ -20,7 +20,7 @@ from spokewise.operators.layout import cut_lineage
 from spokewise.operators.relational import top_per_key, union_all
 
 # A search reaches this far past the last neighbour that it needs, to see all that tie with it in millimetres.
-_TIE_MARGIN_M = 0.002
+TIE_MARGIN_M = 0.002
 
 # Two cubes are compared point by point only up to this many points each.
 _POINTS_PER_CUBE = 16
@@ -37,7 +37,7 @@ def nearest(queries: DataFrame, targets: DataFrame, k: int, metres: float, on: S
     """
     site = [*on, "point"]
     eligible = top_per_key(targets.select(*site, "id"), site, ["id"], k).drop("rank_no")
-    reach = chord_of(metres) + _TIE_MARGIN_M
+    reach = chord_of(metres) + TIE_MARGIN_M
     sites = cut_lineage(_with_radius(queries.select(*site).distinct(), eligible, k, reach, on))
 
     distance = great_circle(F.col("point"), F.col("target"))
@@ -56,7 +56,7 @@ def _within_radius(sites: DataFrame, targets: DataFrame, on: Sequence[str]) -> D
     point, radius = F.col("point"), F.col("radius")
     side = 2 * radius
     low, high = cube_of(shifted(point, -radius), side), cube_of(shifted(point, radius), side)
-    probes = _with_cubes_between(sites, low, high, into="cube")
+    probes = with_cubes_between(sites, low, high, into="cube")
 
     radii = F.lit(sites.agg(F.collect_set("radius")).first()[0]).cast("array<double>")
     per_radius = targets.withColumn("radius", F.explode(radii))
@@ -66,9 +66,9 @@ def _within_radius(sites: DataFrame, targets: DataFrame, on: Sequence[str]) -> D
 
 def _with_radius(sites: DataFrame, targets: DataFrame, k: int, reach: float, on: Sequence[str]) -> DataFrame:
     """Give every site the smallest search ``radius`` that is sure to hold ``k`` targets, or else the full reach."""
-    halvings = int(math.log2(reach / _TIE_MARGIN_M))
+    halvings = int(math.log2(reach / TIE_MARGIN_M))
     radii = F.lit([reach / 2**level for level in range(1, halvings)]).cast("array<double>")
-    inscribed_cube = cube_of(F.col("point"), (F.col("radius") - _TIE_MARGIN_M) / math.sqrt(3))
+    inscribed_cube = cube_of(F.col("point"), (F.col("radius") - TIE_MARGIN_M) / math.sqrt(3))
 
     def at_every_scale(points: DataFrame) -> DataFrame:
         return points.withColumn("radius", F.explode(radii)).withColumn("cube", inscribed_cube)
@@ -80,7 +80,7 @@ def _with_radius(sites: DataFrame, targets: DataFrame, k: int, reach: float, on:
     return choices.groupBy(*sites.columns).agg(F.min("radius").alias("radius"))
 
 
-def _with_cubes_between(rows: DataFrame, low: Column, high: Column, into: str) -> DataFrame:
+def with_cubes_between(rows: DataFrame, low: Column, high: Column, into: str) -> DataFrame:
     """Repeat every row for each cube of the box from ``low`` to ``high``."""
     expanded = rows
     for axis in AXES:
@@ -129,7 +129,7 @@ def _nearby_cubes(cubes: DataFrame, span: int) -> DataFrame:
     """The pairs ``(a, b)`` of cubes at most ``span`` steps apart, with their samples ``one`` and ``other``."""
     ones = cubes.select(F.col("cube").alias("a"), F.struct("*").alias("one"))
     others = cubes.select(F.col("cube").alias("b"), F.struct("*").alias("other"))
-    around = _with_cubes_between(ones, shifted(F.col("a"), -span), shifted(F.col("a"), span), into="b")
+    around = with_cubes_between(ones, shifted(F.col("a"), -span), shifted(F.col("a"), span), into="b")
     return around.filter(F.col("a") < F.col("b")).join(others, "b")
 
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from spokewise.operators import matching
+from spokewise.plans.stations import geography
 from spokewise.plans.stations.geography import nearest_stations, rebalancing_moves, service_areas
 from tests.builders import at, frame, rows_of
 from tests.oracle import assert_same_rows
@@ -91,13 +95,20 @@ def brute_force_moves(places: dict, surplus: dict) -> list[tuple]:
     return moves
 
 
-def test_rebalancing_equals_the_greedy_order(spark, city):
+@pytest.fixture(params=[20_000, 30], ids=["roomy tiles", "overfull tiles"])
+def any_tile_size(request, monkeypatch):
+    monkeypatch.setattr(
+        geography, "pair_nearest_first", partial(matching.pair_nearest_first, tile_points=request.param)
+    )
+
+
+def test_rebalancing_equals_the_greedy_order(spark, city, any_tile_size):
     random = Random(6)
     surplus = {name: random.randint(-10, 10) for name in city}
     assert_same_rows(rows_of(rebalancing_moves(as_readings(spark, city, surplus))), brute_force_moves(city, surplus))
 
 
-def test_rebalancing_goes_on_when_every_shortlist_is_the_same(spark):
+def test_rebalancing_goes_on_when_every_shortlist_is_the_same(spark, any_tile_size):
     random = Random(7)
     south, north = scatter(random, 45, 10, 20, 0.0001, 0.0001), scatter(random, 40, 10.005, 20, 0.0001, 0.0001)
     places = named(south + north, random)
@@ -105,3 +116,16 @@ def test_rebalancing_goes_on_when_every_shortlist_is_the_same(spark):
     expected = brute_force_moves(places, surplus)
     assert len(expected) == 40
     assert_same_rows(rows_of(rebalancing_moves(as_readings(spark, places, surplus))), expected)
+
+
+def test_a_thousand_facing_pairs_take_a_few_passes(spark):
+    # Two rows, 2.2 km long, that drift apart, so that each pair is free to form only after the one before it.
+    south, north = [(10, 20 + no * 2e-5) for no in range(1000)], [
+        (10.001 + no * 4e-6, 20 + no * 2e-5) for no in range(1000)
+    ]
+    places = named(south + north, Random(8))
+    surplus = {name: 5 if lat == 10 else -4 for name, (lat, _) in places.items()}
+    with patch.object(matching, "cut_lineage", wraps=matching.cut_lineage) as writes:
+        moves = rows_of(rebalancing_moves(as_readings(spark, places, surplus)))
+    assert_same_rows(moves, brute_force_moves(places, surplus))
+    assert len(moves) > 900 and writes.call_count <= 7
