@@ -1,3 +1,3 @@
 """Batch and streaming Spark jobs for bike-share feeds, JSON topics and job postings."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -59,17 +59,6 @@ class Folder:
         """Delete the folder when the application ends. This is for a scratch folder that the caller has just made."""
         self._fs.deleteOnExit(self._entry(""))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file."""
-        self._fs.create(self._entry(name)).close()
-
-    def set_modified(self, name: str, epoch_seconds: int) -> None:
-        """Set a file's modification time, and fail on a file system that silently ignores it."""
-        entry, millis = self._entry(name), epoch_seconds * 1000
-        self._fs.setTimes(entry, millis, -1)
-        if self._fs.getFileStatus(entry).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.root} cannot set modification times")
-
     def write_json(self, name: str, content: dict) -> None:
         """Publish a small marker file. It appears complete or not at all."""
         draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")

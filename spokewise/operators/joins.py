@@ -17,9 +17,13 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table, measured as JSON, is within the broadcast limit.
 
-    Measuring computes the table, so pass one that is stored, cached or checkpointed.
+    Measuring computes the table, so pass one that is stored, cached or checkpointed. Files that are
+    over the limit even as they lie are not read.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
+        return False
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
     return (size or 0) <= limit
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -40,6 +40,16 @@ def split_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
+@contextmanager
+def spread_by(
+    scan: DataFrame, partitions: int, keys: Sequence[str], report: Callable[[int, int], None]
+) -> Iterator[DataFrame]:
+    """Hold a table in ``partitions`` parts with equal keys together, and ``report`` its partitions before and after."""
+    with cached(scan.repartition(partitions, *keys)) as spread:
+        report(split_count(scan), split_count(spread))
+        yield spread
+
+
 def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread a file scan with far fewer splits than there are cores, ahead of costly per-row work.
 

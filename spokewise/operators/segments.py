@@ -61,9 +61,9 @@ def link_segments(slots: DataFrame, max_gap: int) -> DataFrame:
     return numbered.withColumn("warmup_tick", F.min("first_keyed_tick").over(Window.partitionBy("segment_no")))
 
 
-def attach_warmup(rows: DataFrame, linked_slots: DataFrame, tick: str, max_gap: int) -> DataFrame:
-    """Give keyed rows the ``warmup_tick`` of their segment, which also serves as the segment's identity."""
-    lookup = broadcast_if_small(linked_slots.select("slot", "warmup_tick"))
+def attach_warmup(rows: DataFrame, linked_slots: DataFrame, tick: str, max_gap: int, *more: str) -> DataFrame:
+    """Give keyed rows the ``warmup_tick`` of their segment, which is also its identity, and ``more`` slot columns."""
+    lookup = broadcast_if_small(linked_slots.select("slot", "warmup_tick", *more))
     return rows.select("*", slot_of(tick, max_gap)).join(lookup, "slot").drop("slot")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +13,27 @@ from spokewise.operators.merge import merge_additive
 from spokewise.operators.relational import top_rows
 
 
+def summarise_partitions(items: DataFrame, key: str, count: str, counters: int) -> DataFrame:
+    """A Misra-Gries summary of each partition's texts, which must not be null, without a shuffle.
+
+    A partition gives at most ``counters`` rows, and one more with a null key that counts all its items.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({key: pa.string(), count: pa.int64()})
+        summary, total = schema.empty_table(), 0
+        for batch in batches:
+            both = pa.concat_tables([summary, pa.table([batch[key], pa.repeat(1, len(batch))], schema=schema)])
+            sums = both.group_by(key, use_threads=False).aggregate([(count, "sum")]).rename_columns(schema.names)
+            excess = sums[count].sort("descending")[counters] if len(sums) > counters else 0
+            summary = pa.table([sums[key], pc.subtract(sums[count], excess)], schema=schema)
+            summary, total = summary.filter(pc.greater(summary[count], 0)), total + len(batch)
+        yield from summary.to_batches()
+        yield pa.record_batch([[None], [total]], schema=schema)
+
+    return items.select(key).mapInArrow(summarise, f"{key} string, {count} bigint")
+
+
 def merge_frequent_items(summary: DataFrame, counts: DataFrame, key: str, count: str, counters: int) -> DataFrame:
     """Fold new counts into a Misra-Gries summary of at most ``counters`` rows.
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.scalars import latest_known, sum_or_zero
-from spokewise.operators.layout import split_count, use_all_cores
+from spokewise.functions.scalars import latest_known
+from spokewise.operators.layout import cut_lineage, spread_by, use_all_cores
 from spokewise.operators.merge import merge_latest
 from spokewise.operators.relational import drilldown_counts, equals_all, first_per_key
 from spokewise.plans.hiring.datasets import (
@@ -58,14 +58,12 @@ def count_full_time(
 ) -> DataFrame:
     """Count all posting CSV records and the full-time ones, spread by job id over ``partitions``.
 
-    Records are tallied per job first, so a job id that fills much of the export moves as one row.
-    ``report`` is told the number of partitions before and after.
+    Only the id and one flag are moved. ``report`` is told the number of partitions before and after.
     """
-    postings = read_csv(spark, export, POSTING_SCHEMA)
-    counts = {"posting_cnt": F.count("*"), "full_time_cnt": F.count_if(equals_all(formatted_work_type="Full-time"))}
-    tallies = postings.groupBy("job_id").agg(*[count.alias(name) for name, count in counts.items()])
-    report(split_count(postings), partitions)
-    return tallies.repartition(partitions, "job_id").agg(*[sum_or_zero(name).alias(name) for name in counts])
+    is_full_time = equals_all(formatted_work_type="Full-time").alias("full_time")
+    postings = read_csv(spark, export, POSTING_SCHEMA).select("job_id", is_full_time)
+    with spread_by(postings, partitions, ["job_id"], report) as spread:
+        return cut_lineage(drilldown_counts(spread, "posting_cnt", {"full_time_cnt": F.col("full_time")}))
 
 
 def start_postings_load(

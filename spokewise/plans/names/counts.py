@@ -11,10 +11,10 @@ from spokewise.operators.layout import cached
 from spokewise.plans.names.events import NAME_LOG, name_occurrences
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
-from spokewise.sinks.versions import VersionedTable
+from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import stored_log, unordered_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, replace_in, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, Output, append_to, for_each_batch, replace_in, upsert_into
 
 COUNT_SCHEMA = "name string, count bigint"
 UPDATE_SCHEMA = f"batch_hour timestamp, {COUNT_SCHEMA}"
@@ -23,15 +23,15 @@ UPDATE_SCHEMA = f"batch_hour timestamp, {COUNT_SCHEMA}"
 def start_running_counts(
     spark: SparkSession,
     source: RecordSource,
-    location: str,
+    location: str | Output,
     progress: str,
     *,
     cap: int | None = LIVE_CAP,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store the complete counts per name after every micro-batch."""
+    """Give out the complete counts per name after every micro-batch: to a table's location, or to an output."""
     counts = name_occurrences(source.stream(spark, progress, cap)).groupBy("name").count()
-    output = replace_in(VersionedTable(spark, location, COUNT_SCHEMA))
+    output = location if callable(location) else replace_in(VersionedTable(spark, location, COUNT_SCHEMA))
     return for_each_batch(counts, output, progress, mode="complete", every=every)
 
 
@@ -42,15 +42,18 @@ def start_count_updates(
     serving_location: str,
     progress: str,
     *,
+    parts: int = 8,
     cap: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Log the counts that each micro-batch changed, and upsert them into a table with one row per name.
 
-    An update carries the hour in which its name last arrived.
+    An update carries the hour in which its name last arrived. The table spreads the names over ``parts``, and
+    a micro-batch rewrites those that it touches. Choose the number before the first start: the more names
+    the table will hold, the more parts.
     """
     append = append_to(ParquetTable(spark, log_location, UPDATE_SCHEMA), progress)
-    upsert = upsert_into(VersionedTable(spark, serving_location, COUNT_SCHEMA), ["name"])
+    upsert = upsert_into(VersionedTable(spark, serving_location, COUNT_SCHEMA), ["name"], hashed_part("name", parts))
 
     def give_out(changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
@@ -65,7 +68,7 @@ def start_count_updates(
 def name_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every name after streaming the stored name lists."""
     work = Workspace(spark, "name_counts")
-    log = unordered_log(spark, data_dir, NAME_LOG)
+    log = unordered_log(data_dir, NAME_LOG)
     start_running_counts(spark, log, work.output, work.progress, cap=None).awaitTermination()
     return VersionedTable(spark, work.output, COUNT_SCHEMA).read()
 

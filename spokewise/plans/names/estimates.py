@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.functions.clock import HOUR, period_start
 from spokewise.functions.scalars import sum_or_zero
 from spokewise.operators.layout import cached
-from spokewise.operators.sketches import merge_frequent_items
+from spokewise.operators.sketches import merge_frequent_items, summarise_partitions
 from spokewise.plans.names.events import NAME_LOG, TIMED_NAME_LOG, name_occurrences, timed_names
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
@@ -59,10 +59,11 @@ def start_frequent_names(
     summary = VersionedTable(spark, location, COUNTER_SCHEMA)
 
     def fold(names: DataFrame, batch_id: int) -> None:
-        known = summary.before(batch_id)
-        with cached(names.groupBy("name").agg(F.count("*").alias("approx_cnt"))) as counts:
-            total = known.marks.get("total", 0) + counts.agg(sum_or_zero("approx_cnt")).first()[0]
-            merged = merge_frequent_items(known.rows, counts, "name", "approx_cnt", math.ceil(1 / error))
+        known, counters = summary.before(batch_id), math.ceil(1 / error)
+        with cached(summarise_partitions(names, "name", "approx_cnt", counters)) as counts:
+            sizes = counts.filter(F.col("name").isNull())
+            total = known.marks.get("total", 0) + sizes.agg(sum_or_zero("approx_cnt")).first()[0]
+            merged = merge_frequent_items(known.rows, counts.dropna(), "name", "approx_cnt", counters)
             summary.write(merged, batch_id, {"total": total, "error": error})
 
     names = name_occurrences(source.stream(spark, progress, cap)).select("name").dropna()
@@ -86,6 +87,6 @@ def distinct_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_names_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with half a percent of all occurrences or more, after streaming the stored name lists."""
     work = Workspace(spark, "frequent_names")
-    log = unordered_log(spark, data_dir, NAME_LOG)
+    log = unordered_log(data_dir, NAME_LOG)
     start_frequent_names(spark, log, work.output, work.progress).awaitTermination()
     return frequent_names(spark, work.output)

@@ -70,6 +70,6 @@ def start_event_archive(
 def person_events_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after streaming the stored person lists."""
     work = Workspace(spark, "event_archive")
-    log = unordered_log(spark, data_dir, TIMED_PERSON_LOG)
+    log = unordered_log(data_dir, TIMED_PERSON_LOG)
     start_event_archive(spark, log, work.output, work.progress).awaitTermination()
     return event_table(spark, work.output).read()

@@ -1,16 +1,21 @@
-"""Counts per name in windows and sessions of event time, with and without a limit on lateness."""
+"""Counts per name in windows and sessions of event time, with and without a limit on lateness.
+
+Where a job's ``location`` may be an output, that is called with each micro-batch's rows in place of a table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import HOUR
+from spokewise.functions.clock import HOUR, period_no
 from spokewise.plans.names.events import TIMED_NAME_LOG, TIMED_PERSON_LOG, person_events, timed_names
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
-from spokewise.sinks.versions import VersionedTable
+from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import stored_log, unordered_log
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.aggregates import (
@@ -20,19 +25,19 @@ from spokewise.streaming.aggregates import (
     watermarked_counts,
     window_counts,
 )
-from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, ordered_by, replace_in
+from spokewise.streaming.runner import LIVE_CAP, Output, append_to, for_each_batch, ordered_by, replace_in, upsert_into
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, name string, count bigint"
 SESSION_SCHEMA = "name string, first_ts timestamp, last_ts timestamp, count bigint"
 
 # Sorting by name too lets a crowded window spread over several tasks.
-_WINDOW_ORDER = ("window_start", "name")
+WINDOW_ORDER = ("window_start", "name")
 
 
 def start_window_counts(
     spark: SparkSession,
     source: RecordSource,
-    location: str,
+    location: str | Output,
     progress: str,
     *,
     length: str = "5 minutes",
@@ -40,21 +45,43 @@ def start_window_counts(
     cap: int | None = LIVE_CAP,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store the complete counts per window and name, in window order, after every micro-batch.
+    """Give out the complete counts per window and name, in window order, after every micro-batch.
 
     No event is too late, so no window is ever forgotten.
     """
     counts = window_counts(timed_names(source.stream(spark, progress, cap)), "evn_ts", "name", length, slide)
-    output = ordered_by(_WINDOW_ORDER, replace_in(VersionedTable(spark, location, WINDOW_SCHEMA)))
-    return for_each_batch(counts, output, progress, mode="complete", every=every)
+    output = location if callable(location) else replace_in(VersionedTable(spark, location, WINDOW_SCHEMA))
+    return for_each_batch(counts, ordered_by(WINDOW_ORDER, output), progress, mode="complete", every=every)
 
 
-def start_watermarked_counts(
+def start_sliding_counts(
     spark: SparkSession,
     source: RecordSource,
     location: str,
     progress: str,
     *,
+    length: str = "15 minutes",
+    slide: str = "5 minutes",
+    cap: int | None = LIVE_CAP,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a table of the counts per name in overlapping windows, rewriting only the hours that change."""
+    counts = window_counts(timed_names(source.stream(spark, progress, cap)), "evn_ts", "name", length, slide)
+    hour = hashed_part(period_no("window_start", HOUR), 4096)
+    output = upsert_into(VersionedTable(spark, location, WINDOW_SCHEMA), WINDOW_ORDER, hour)
+    return for_each_batch(counts, output, progress, mode="update", every=every)
+
+
+def _log_to(spark: SparkSession, location: str | Output, progress: str) -> Output:
+    return location if callable(location) else append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress)
+
+
+def start_watermarked_counts(
+    spark: SparkSession,
+    source: RecordSource,
+    location: str | Output,
+    progress: str,
+    *,
     length: str = "5 minutes",
     delay: str = "1 hour",
     cap: int | None = None,
@@ -62,7 +89,7 @@ def start_watermarked_counts(
 ) -> StreamingQuery:
     """Log the window counts that each micro-batch changed, in window order, forgetting windows after ``delay``."""
     counts = watermarked_counts(person_events(source.stream(spark, progress, cap)), "evn_ts", "name", length, delay)
-    output = ordered_by(_WINDOW_ORDER, append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress))
+    output = ordered_by(WINDOW_ORDER, _log_to(spark, location, progress))
     return for_each_batch(counts, output, progress, mode="update", every=every, options=empty_batches(False))
 
 
@@ -75,7 +102,7 @@ def latest_window_counts(spark: SparkSession, location: str) -> DataFrame:
 def start_closed_windows(
     spark: SparkSession,
     source: RecordSource,
-    location: str,
+    location: str | Output,
     progress: str,
     *,
     length: str = "5 minutes",
@@ -90,7 +117,7 @@ def start_closed_windows(
     over a source, to append those of the last micro-batch too.
     """
     counts = watermarked_counts(person_events(source.stream(spark, progress, cap)), "evn_ts", "name", length, delay)
-    output = append_to(ParquetTable(spark, location, WINDOW_SCHEMA), progress)
+    output = _log_to(spark, location, progress)
     return for_each_batch(counts, output, progress, every=every, options=empty_batches(drain))
 
 
@@ -111,21 +138,21 @@ def start_name_sessions(
     return for_each_batch(activity, output, progress, mode="complete", every=every, options=MERGE_SESSIONS_MAP_SIDE)
 
 
-def _replay_windows(spark: SparkSession, data_dir: str, length: str, slide: str | None = None) -> DataFrame:
+def _replay_windows(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> DataFrame:
     work = Workspace(spark, "window_counts")
-    log = unordered_log(spark, data_dir, TIMED_NAME_LOG)
-    start_window_counts(spark, log, work.output, work.progress, length=length, slide=slide, cap=None).awaitTermination()
+    log = unordered_log(data_dir, TIMED_NAME_LOG)
+    start(spark, log, work.output, work.progress, cap=None).awaitTermination()
     return VersionedTable(spark, work.output, WINDOW_SCHEMA).read()
 
 
 def name_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per name and five-minute window after streaming the stored timed name lists."""
-    return _replay_windows(spark, data_dir, length="5 minutes")
+    return _replay_windows(spark, data_dir, start_window_counts)
 
 
 def name_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per name over 15 minutes, every five, after streaming the stored timed name lists."""
-    return _replay_windows(spark, data_dir, length="15 minutes", slide="5 minutes")
+    return _replay_windows(spark, data_dir, start_sliding_counts)
 
 
 def name_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +174,6 @@ def name_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name's sessions after streaming the stored person lists."""
     work = Workspace(spark, "name_sessions")
-    log = unordered_log(spark, data_dir, TIMED_PERSON_LOG)
+    log = unordered_log(data_dir, TIMED_PERSON_LOG)
     start_name_sessions(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, SESSION_SCHEMA).read()

@@ -16,7 +16,7 @@ from spokewise.sinks.parquet import CatalogTable, ParquetTable
 from spokewise.sources.replay import unordered_log
 from spokewise.sources.tables import ViewScope, sql_over_views
 from spokewise.sources.topics import RecordSource, read_log
-from spokewise.streaming.runner import Output, append_to, counted, for_each_batch, log_count
+from spokewise.streaming.runner import Output, append_to, for_each_batch, log_count
 
 PERSON_LOG = "person_messages"
 PERSON_PATHS = {
@@ -70,7 +70,7 @@ def start_person_ingest(
     """Append one row per person message to a catalog table, reporting the rows saved per micro-batch."""
     target = CatalogTable(spark, table, location, PERSON_SCHEMA, hive_format=hive_format)
     persons = parse_persons(source.stream(spark, progress, cap)).select(*PERSON_PATHS)
-    return for_each_batch(persons, counted(append_to(target, progress), report), progress, every=every)
+    return for_each_batch(persons, append_to(target, progress, report=report), progress, every=every)
 
 
 def start_typed_persons(
@@ -115,7 +115,7 @@ def person_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person table after streaming the stored person messages into it."""
     work = Workspace(spark, "person_ingest")
     table = work.table("persons")
-    log = unordered_log(spark, data_dir, PERSON_LOG)
+    log = unordered_log(data_dir, PERSON_LOG)
     start_person_ingest(spark, log, table, work.output, work.progress).awaitTermination()
     return spark.table(table)
 
@@ -125,7 +125,7 @@ def person_typed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "typed_persons")
     table = ParquetTable(spark, work.output, PERSON_SCHEMA)
     output = append_to(table, work.progress)
-    log = unordered_log(spark, data_dir, PERSON_LOG)
+    log = unordered_log(data_dir, PERSON_LOG)
     start_typed_persons(spark, log, output, work.progress).awaitTermination()
     return table.read()
 
@@ -135,7 +135,7 @@ def person_batch_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "person_sql")
     table = ParquetTable(spark, work.output, f"value string, {PERSON_SCHEMA}")
     sql, output = "SELECT value, name, country, city, age FROM persons", append_to(table, work.progress)
-    log = unordered_log(spark, data_dir, PERSON_LOG)
+    log = unordered_log(data_dir, PERSON_LOG)
     start_person_sql(spark, log, sql, output, work.progress).awaitTermination()
     return table.read()
 

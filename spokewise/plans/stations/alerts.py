@@ -19,7 +19,8 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch
+from spokewise.streaming.arrival import for_each_in_arrival_order
+from spokewise.streaming.runner import append_to
 
 ALERT_SCHEMA = "stt_id string, crt_dttm timestamp, alert string, empty_since timestamp"
 
@@ -53,7 +54,7 @@ def start_empty_alerts(
     counted = parse_snapshots(source.stream(spark, progress, cap), ["tot_prk_cnt"]).dropna(subset=["tot_prk_cnt"])
     empties = (F.col("tot_prk_cnt") <= 0).cast("bigint").alias("empties")
     steps = counted.select(*READING_KEY, *ARRIVAL_ORDER, empties, F.col("crt_dttm").alias("empty_since"))
-    return for_each_batch(steps, watch, progress, every=every)
+    return for_each_in_arrival_order(steps, source, cap, watch, progress, every=every)
 
 
 def _alerts_and_ends(steps: DataFrame, patience: int) -> DataFrame:

@@ -14,7 +14,7 @@ from spokewise.plans.stations.live_flow import start_station_flow
 from spokewise.plans.stations.snapshots import READING_KEY, SNAPSHOT_LOG
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
-from spokewise.sinks.versions import VersionedTable
+from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import FolderTopic, MessageTarget, RecordSource
@@ -102,17 +102,18 @@ def start_change_consumer(
     """Upsert hourly totals per station from the change feed.
 
     A message may be redelivered after any time, so every change is remembered. That memory is a
-    table partitioned by day, of which a micro-batch reads only the days that it spans.
+    table partitioned by day, of which a micro-batch reads only the days that it has changes of.
+    Only those days of the totals are rewritten.
     """
     seen = ParquetTable(spark, f"{progress}/changes", f"{KEY_SCHEMA}, {VALUE_SCHEMA}", ["ymd"])
     remember = append_to(seen, progress)
-    upsert = upsert_into(change_totals_table(spark, location), MESSAGE_KEY)
+    upsert = upsert_into(change_totals_table(spark, location), MESSAGE_KEY, hashed_part("ymd", 4096))
 
     def consume(messages: DataFrame, batch_id: int) -> None:
         with cached(distinct_changes(messages)) as delivered:
-            spanned = F.col("ymd").between(*delivered.agg(F.min("ymd"), F.max("ymd")).first())
-            remember(delivered.join(seen.read().filter(spanned), list(READING_KEY), "anti"), batch_id)
-            affected = seen.read().filter(spanned).join(delivered, list(MESSAGE_KEY), "semi")
+            touched = F.col("ymd").isin(delivered.agg(F.collect_set("ymd")).first()[0])
+            remember(delivered.join(seen.read().filter(touched), list(READING_KEY), "anti"), batch_id)
+            affected = seen.read().filter(touched).join(delivered, list(MESSAGE_KEY), "semi")
             upsert(hourly_change_totals(affected), batch_id)
 
     return for_each_batch(source.stream(spark, progress, cap), consume, progress, every=every)

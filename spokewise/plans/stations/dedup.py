@@ -21,7 +21,8 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch
+from spokewise.streaming.arrival import for_each_in_arrival_order
+from spokewise.streaming.runner import append_to
 
 FORWARDED_SCHEMA = "stt_id string, crt_dttm timestamp, partition_no int, msg_offset bigint, value string"
 
@@ -57,7 +58,7 @@ def start_snapshot_dedup(
 
     snapshots = parse_snapshots(source.stream(spark, progress, cap), fields=())
     snapshots = snapshots.select(*READING_KEY, *ARRIVAL_ORDER, utf8_text("msg_value").alias("value"))
-    return for_each_batch(snapshots, deduplicate, progress, every=every)
+    return for_each_in_arrival_order(snapshots, source, cap, deduplicate, progress, every=every)
 
 
 def snapshot_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

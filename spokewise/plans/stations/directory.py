@@ -23,7 +23,7 @@ from spokewise.plans.workspace import Workspace
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import for_each_batch
+from spokewise.streaming.arrival import for_each_in_arrival_order
 
 ATTRIBUTES = ("stt_nm", "tot_rack_cnt", "stt_lttd", "stt_lgtd")
 
@@ -104,7 +104,7 @@ def start_latest_state(
         unsettled.write(_unsettled(first_arrivals(both)), batch_id)
         table.write(latest_values(unsettled.version(batch_id).rows), batch_id)
 
-    return for_each_batch(snapshots, upsert, progress, every=every)
+    return for_each_in_arrival_order(snapshots, source, cap, upsert, progress, every=every)
 
 
 def station_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:

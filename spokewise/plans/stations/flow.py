@@ -37,12 +37,12 @@ Baseline = Literal["none", "racks"]
 
 
 def measure_flow(segmented: DataFrame, baseline: Baseline) -> DataFrame:
-    """Add the flow columns to readings that carry their segment's ``warmup_tick``."""
+    """Add the flow columns, and ``prev_time``, to readings that carry their segment's ``warmup_tick``."""
     stand_in = {"none": F.lit(None), "racks": F.col("tot_rack_cnt")}[baseline]
     rents, returns = split_signed(F.coalesce("prev_value", stand_in).cast("bigint") - F.col("tot_prk_cnt"))
     linked = previous_reading(segmented, ["stt_id", "warmup_tick"], "crt_dttm", "tot_prk_cnt")
     counts = {"rent_cnt": rents, "return_cnt": returns, "lst_prk_cnt": F.col("tot_prk_cnt")}
-    return linked.withColumns({**counts, **time_partitions("crt_dttm")}).drop("prev_value", "prev_time")
+    return linked.withColumns({**counts, **time_partitions("crt_dttm")}).drop("prev_value")
 
 
 def reported_flow(measured: DataFrame) -> DataFrame:
@@ -73,16 +73,21 @@ def flow_rows(records: DataFrame, baseline: Baseline = "none", max_gap: int = MA
     return reported_flow(measure_flow(segmented, baseline))
 
 
-def flow_table(spark: SparkSession, name: str, location: str) -> CatalogTable:
+def flow_table(spark: SparkSession, name: str, location: str, hive_format: bool = False) -> CatalogTable:
     """The flow table, partitioned by day and hour."""
-    return CatalogTable(spark, name, location, FLOW_SCHEMA, HOURLY)
+    return CatalogTable(spark, name, location, FLOW_SCHEMA, HOURLY, hive_format=hive_format)
 
 
 def rebuild_flow_table(
-    records: DataFrame, table: str, location: str, baseline: Baseline = "none", max_gap: int = MAX_GAP_SECONDS
+    records: DataFrame,
+    table: str,
+    location: str,
+    baseline: Baseline = "none",
+    max_gap: int = MAX_GAP_SECONDS,
+    hive_format: bool = False,
 ) -> DataFrame:
     """Replace the content of the flow table by the flow of a snapshot log, and read it back by name."""
-    target = flow_table(records.sparkSession, table, location).create()
+    target = flow_table(records.sparkSession, table, location, hive_format).create()
     target.replace(flow_rows(records, baseline, max_gap))
     return target.read()
 

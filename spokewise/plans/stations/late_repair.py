@@ -1,20 +1,22 @@
 """A streamed flow table that accepts late snapshots by revising the rows they affect.
 
-After every micro-batch the table equals the batch flow of all records so far. The job recomputes
-from the day of the micro-batch's earliest tick; the days before it enter as one closing count per
-station. It then rewrites only the hours that differ from the table. More records can add or change
-rows but never remove one, so a retry simply finds fewer differences.
+After every micro-batch the table equals the batch flow of all records so far. A row is *affected* if its
+reading is new, if the reading that it is measured from is new, or if the bounds of its segment moved past
+it. Outside the micro-batch's own days that can only be a station's first count of a day, so a small table
+of each day's first and last counts tells which other days to reopen. Of those days, the hours with an
+affected row are rewritten. More records never remove a row, and a retry rewrites the same hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import DAY, time_partitions
+from spokewise.functions.clock import DAY, day_label, time_partitions
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.layout import cached
+from spokewise.operators.ordered import before
 from spokewise.operators.records import ARRIVAL_ORDER
 from spokewise.operators.segments import SLOT_SCHEMA, attach_warmup, link_segments, merge_slots
 from spokewise.plans.stations.flow import MAX_GAP_SECONDS, flow_table, measure_flow, reported_flow, snapshot_slots
@@ -53,21 +55,25 @@ def start_flow_repair(
 
     def repair(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            first_day = batch.agg(F.min("ymd")).first()[0]
-            if first_day is None:
+            if not (days := _days(batch)):
                 return
             slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
-            write_side_by_side([(remember, first_arrivals(batch)), (calendar.write, slots)], batch_id)
-
-        history, closings = _history(batch.sparkSession, progress), _closings(batch.sparkSession, progress)
-        reopened = F.col("ymd") >= first_day
-        recent = first_arrivals(history.read().filter(reopened)).drop(*ARRIVAL_ORDER)
-        carried = _last_counts(closings.read().filter(~reopened), "stt_id")
-        series = recent.unionByName(carried, allowMissingColumns=True)
-        segmented = attach_warmup(series, link_segments(calendar.read(), max_gap), "crt_dttm", max_gap)
-        with cached(measure_flow(segmented, "none").filter(reopened)) as measured:
-            _revise(flow, reported_flow(measured), flow.read().filter(reopened))
-            closings.replace_partitions(_last_counts(measured, "stt_id", "ymd"))
+            fresh = first_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
+            write_side_by_side([(remember, fresh), (calendar.write, slots)], batch_id)
+
+        history, edges = _history(batch.sparkSession, progress), _edges(batch.sparkSession, progress)
+        edges.replace_partitions(_day_edges(first_arrivals(history.read().filter(F.col("ymd").isin(days)))))
+        with cached(_compare_calendars(calendar.before(batch_id).rows, calendar.read(), max_gap)) as slots:
+            reachable = edges.read().filter(F.col("ymd").between(*_segment_days(slots, days)))
+            marked_edges = _mark_affected(reachable, slots, batch_id, max_gap)
+            freed = slots.filter(F.col("old_warmup") != F.col("warmup_tick")).select(day_label("old_warmup"))
+            reopened = F.col("ymd").isin(days | _days(marked_edges.filter("affected").select("ymd").union(freed)))
+
+            recent = first_arrivals(history.read().filter(reopened)).drop(*ARRIVAL_ORDER)
+            series = recent.unionByName(reachable.filter(~reopened), allowMissingColumns=True)
+            with cached(_mark_affected(series, slots, batch_id, max_gap).filter(reopened)) as measured:
+                hours = broadcast_if_small(measured.filter("affected").select(*HOURLY).distinct())
+                flow.replace_partitions(reported_flow(measured).join(hours, list(HOURLY), "semi"))
 
     ticked = parse_snapshots(source.stream(spark, progress, cap)).dropna(subset=["crt_dttm"])
     snapshots = ticked.select(*READING_KEY, *VALUE_FIELDS, *ARRIVAL_ORDER).withColumns(time_partitions("crt_dttm"))
@@ -76,30 +82,49 @@ def start_flow_repair(
 
 def _history(spark: SparkSession, progress: str) -> ParquetTable:
     """Every micro-batch's first arrivals, by day of tick."""
-    schema = f"{READING_SCHEMA}, msg_ts timestamp, partition_no int, msg_offset bigint"
+    schema = f"{READING_SCHEMA}, msg_ts timestamp, partition_no int, msg_offset bigint, batch_id bigint"
     return ParquetTable(spark, f"{progress}/readings", schema, ["ymd"])
 
 
-def _closings(spark: SparkSession, progress: str) -> ParquetTable:
-    """Every station's last known count of each day."""
-    schema = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, ymd string"
-    return ParquetTable(spark, f"{progress}/closings", schema, ["ymd"]).create()
+def _edges(spark: SparkSession, progress: str) -> ParquetTable:
+    """Every station's first and last reading with a count of each day."""
+    schema = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, batch_id bigint, ymd string"
+    return ParquetTable(spark, f"{progress}/edges", schema, ["ymd"]).create()
 
 
-def _last_counts(series: DataFrame, *keys: str) -> DataFrame:
-    counted = series.dropna(subset=["tot_prk_cnt"]).groupBy(*keys)
-    return counted.agg(F.max("crt_dttm").alias("crt_dttm"), F.max_by("tot_prk_cnt", "crt_dttm").alias("tot_prk_cnt"))
+def _day_edges(day_readings: DataFrame) -> DataFrame:
+    reading = F.struct("crt_dttm", "tot_prk_cnt", "batch_id")
+    per_day = day_readings.dropna(subset=["tot_prk_cnt"]).groupBy("stt_id", "ymd")
+    return per_day.agg(F.inline(F.array_distinct(F.array(F.min(reading), F.max(reading)))))
 
 
-def _revise(table: ParquetTable, wanted: DataFrame, stored: DataFrame) -> None:
-    """Rewrite the hours whose stored rows are not the wanted ones, told apart by a checksum per hour."""
-    with cached(_checksums(wanted).subtract(_checksums(stored)).select(*HOURLY)) as stale:
-        table.replace_partitions(wanted.join(broadcast_if_small(stale), list(HOURLY), "semi"))
+def _days(rows: DataFrame) -> set[str]:
+    return set(rows.agg(F.collect_set("ymd")).first()[0])
 
 
-def _checksums(flow: DataFrame) -> DataFrame:
-    digest = F.xxhash64(*flow.columns)
-    return flow.groupBy(*HOURLY).agg(F.count("*").alias("row_cnt"), F.bit_xor(digest).alias("checksum"))
+def _compare_calendars(old: DataFrame, new: DataFrame, max_gap: int) -> DataFrame:
+    """The linked slots of the new calendar, each with the ``old_warmup`` tick that its segment had before."""
+    earlier = link_segments(old, max_gap).select("slot", F.col("warmup_tick").alias("old_warmup"))
+    return link_segments(new, max_gap).join(earlier, "slot", "left")
+
+
+def _segment_days(slots: DataFrame, days: set[str]) -> tuple[str, str]:
+    """The first and last day of the segments that touch these days. No change reaches beyond them."""
+    first, last = day_label("first_tick"), day_label("last_tick")
+    touched = F.bool_or(first.isin(days) | last.isin(days)).alias("touched")
+    segments = slots.groupBy("segment_no").agg(F.min(first).alias("first"), F.max(last).alias("last"), touched)
+    return segments.filter("touched").agg(F.min("first"), F.max("last")).first()
+
+
+def _mark_affected(series: DataFrame, slots: DataFrame, batch_id: int, max_gap: int) -> DataFrame:
+    """Measure readings, and flag those whose row this micro-batch adds or changes as ``affected``."""
+    segmented = attach_warmup(series, slots, "crt_dttm", max_gap, "old_warmup")
+    origin = F.when(F.col("tot_prk_cnt").isNotNull(), F.struct("batch_id", "old_warmup"))
+    earlier = before(Window.partitionBy("stt_id", "warmup_tick").orderBy("crt_dttm"))
+    linked = measure_flow(segmented, "none").withColumn("origin", F.last(origin, ignorenulls=True).over(earlier))
+    is_new = (F.col("batch_id") == batch_id) | (F.col("origin.batch_id") == batch_id)
+    was_warmup = (F.col("crt_dttm") == F.col("old_warmup")) & (F.col("crt_dttm") != F.col("warmup_tick"))
+    return linked.withColumn("affected", is_new | was_warmup | (F.col("origin.old_warmup") != F.col("old_warmup")))
 
 
 def station_flow_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:

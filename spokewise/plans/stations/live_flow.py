@@ -2,7 +2,8 @@
 
 Lateness and outages are decided across the whole feed, which a per-key state operator cannot see.
 Each micro-batch therefore runs the batch operators, with one stored row per station put in front
-of its readings. The result does not depend on where micro-batches are cut, even inside a tick.
+of its readings. The result does not depend on where micro-batches are cut, even inside a tick or
+at a different time in each partition of the log.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import literal_table
 from spokewise.sources.topics import RecordSource
+from spokewise.streaming.arrival import for_each_in_arrival_order
 from spokewise.streaming.offsets import offset_table, track_offsets
-from spokewise.streaming.runner import LIVE_CAP, Output, append_to, for_each_batch, write_side_by_side
+from spokewise.streaming.runner import LIVE_CAP, Output, append_to, write_side_by_side
 
 # Per station of the current segment: its last tick and its last known count.
 _STOCK_SCHEMA = "stt_id string, warmup_tick timestamp, crt_dttm timestamp, tot_prk_cnt int"
@@ -54,6 +56,7 @@ def start_station_flow(
     max_gap: int = MAX_GAP_SECONDS,
     cap: int | None = LIVE_CAP,
     every: str | None = None,
+    hive_format: bool = False,
     subscribers: Sequence[Output] = (),
 ) -> StreamingQuery:
     """Append rents and returns to the flow table as snapshots arrive.
@@ -62,7 +65,7 @@ def start_station_flow(
     ``<progress>/quarantine`` with a reason, and the consumed offsets to ``<progress>/offsets``.
     ``subscribers`` receive each micro-batch's measured readings, those of warm-up ticks included.
     """
-    append_flow = append_to(flow_table(spark, table, location), progress)
+    append_flow = append_to(flow_table(spark, table, location, hive_format), progress)
     quarantine = append_to(quarantine_table(spark, progress), progress, "quarantine")
     record_offsets = track_offsets(offset_table(spark, f"{progress}/offsets"))
     stock = VersionedTable(spark, f"{progress}/stock", _STOCK_SCHEMA)
@@ -83,7 +86,8 @@ def start_station_flow(
                 write_side_by_side(writes, batch_id)
             record_offsets(snapshots, batch_id)
 
-    return for_each_batch(parse_snapshots(source.stream(spark, progress, cap)), advance, progress, every=every)
+    snapshots = parse_snapshots(source.stream(spark, progress, cap))
+    return for_each_in_arrival_order(snapshots, source, cap, advance, progress, every=every)
 
 
 def quarantine_table(spark: SparkSession, progress: str) -> ParquetTable:

@@ -1,13 +1,15 @@
 """Giving each reported increment its station's bike count, as it was known when the increment arrived.
 
-The two topics advance independently. An increment waits until the snapshot topic has passed its
-arrival time, because only then can no better snapshot turn up. A snapshot is kept until both topics
-have left it too far behind. Spark's stream-stream join does not fit: it would pair every increment
-of a busy station with each of its snapshots, all in one task.
+The two topics, and their partitions, advance independently. An increment waits until every partition
+of the snapshot topic has passed its arrival time, because only then can no better snapshot turn up. A
+snapshot is kept until both topics have left it too far behind. Spark's stream-stream join does not fit:
+it would pair every increment of a busy station with each of its snapshots, all in one task.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.topics import RecordSource
+from spokewise.streaming.arrival import advance_clock, partition_ends
 from spokewise.streaming.runner import for_each_batch
 
 JOINED_SCHEMA = (
@@ -44,6 +47,7 @@ class OccupancyJoin:
         self.joined = ParquetTable(spark, location, JOINED_SCHEMA).create()
         self.held = VersionedTable(spark, f"{progress}/held", f"is_delta boolean, msg_ts timestamp, {JOINED_SCHEMA}")
         self._receipts = Folder(spark, f"{progress}/receipts")
+        self._issued: list[str] = []
 
     def start(
         self, deltas: RecordSource, snapshots: RecordSource, cap: int | None = None, every: str | None = None
@@ -55,7 +59,9 @@ class OccupancyJoin:
             counts.select(F.lit(False).alias("is_delta"), *ARRIVAL_ORDER, *READING_KEY, "tot_prk_cnt"),
             allowMissingColumns=True,
         )
-        return for_each_batch(both, self._advance, self.progress, every=every)
+        sources = {"deltas": deltas, "snapshots": snapshots}
+        advance, folders = partial(self._advance, sources, cap), [f"{self.progress}/{side}" for side in sources]
+        return for_each_batch(both, advance, self.progress, every=every, source_folders=folders)
 
     def flush(self) -> None:
         """Append the increments that still wait. Call it on a stopped job once the snapshot topic has ended."""
@@ -64,9 +70,10 @@ class OccupancyJoin:
             raise RuntimeError("the job stopped inside a micro-batch; start it again before flushing")
         held = self.held.latest()
         waiting, counts = held.rows.filter("is_delta"), held.rows.filter(~F.col("is_delta"))
-        self._append(waiting, counts, _settled(held.marks), instant(held.marks.get("deltas")), _flush_receipt(batch_id))
+        last_arrival = instant(held.marks.get("deltas", {}).get("greatest"))
+        self._append(waiting, counts, _settled(held.marks), last_arrival, _flush_receipt(batch_id))
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+    def _advance(self, sources: dict[str, RecordSource], cap: int | None, batch: DataFrame, batch_id: int) -> None:
         held, is_delta = self.held.before(batch_id), F.col("is_delta")
         carried = held.rows
         if self._receipts.exists(_flush_receipt(batch_id - 1)):
@@ -75,9 +82,13 @@ class OccupancyJoin:
             carried = carried.filter(~is_delta)
 
         with cached(batch):
-            marks = _log_times(batch, held.marks)
+            ends, marks = partition_ends(batch, "is_delta"), {}
+            for side, source in sources.items():
+                own_ends = [end for end in ends if end.is_delta == (side == "deltas")]
+                marks[side] = advance_clock(held.marks.get(side, {}), own_ends, source, cap)
             rows = batch.unionByName(carried, allowMissingColumns=True).dropna(subset=["stt_id"])
-            is_decided = F.coalesce(F.col("msg_ts") < instant(marks["snapshots"]), F.lit(False))
+            is_passed = F.col("msg_ts") < instant(marks["snapshots"].get("horizon"))
+            is_decided = F.coalesce(is_passed & (F.col("msg_ts") <= _settled(marks)), F.lit(False))
             is_expired = F.coalesce(plus_seconds("crt_dttm", self.max_age) < _settled(marks), F.lit(False))
             with cached(advancing(rows.dropna(subset=["tot_prk_cnt"]))) as counts:
                 decided = rows.filter(is_delta & is_decided)
@@ -98,7 +109,11 @@ class OccupancyJoin:
         with cached(index_intervals(in_force, "stt_id", _BUCKET_SECONDS)) as index:
             events = moves.select(*ARRIVAL_ORDER, "stt_id", *MOVES)
             found = lookup_as_of(events, index, "stt_id", "msg_ts", _BUCKET_SECONDS)
-            self.joined.append_once(found.select("*", "as_of.*"), self._receipts, receipt)
+            if self.joined.append_once(found.select("*", "as_of.*"), self._receipts, receipt):
+                self._issued.append(receipt)
+        # A retry looks at the last micro-batch and the flush before it, so this run's older receipts are spent.
+        if len(self._issued) > 3:
+            self._receipts.remove(self._issued.pop(0))
 
 
 def _batch_receipt(batch_id: int) -> str:
@@ -109,19 +124,9 @@ def _flush_receipt(batch_id: int) -> str:
     return f"flush-after-{batch_id}.json"
 
 
-def _log_times(batch: DataFrame, earlier: dict) -> dict:
-    """How far each topic has been read: its greatest arrival time in microseconds, or None."""
-    sides = {"deltas": F.col("is_delta"), "snapshots": ~F.col("is_delta")}
-    reached = [
-        F.unix_micros(F.greatest(F.max(F.when(is_side, F.col("msg_ts"))), instant(earlier.get(side)))).alias(side)
-        for side, is_side in sides.items()
-    ]
-    return batch.agg(*reached).first().asDict()
-
-
-def _settled(log_times: dict) -> Column:
+def _settled(clocks: dict) -> Column:
     """The time that both topics have reached. Every increment before it has been appended."""
-    reached = [log_times.get("deltas"), log_times.get("snapshots")]
+    reached = [clocks.get(side, {}).get("horizon") for side in ("deltas", "snapshots")]
     return instant(None if None in reached else min(reached))
 
 

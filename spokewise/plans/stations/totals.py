@@ -17,11 +17,11 @@ from spokewise.plans.stations.directory import latest_placed
 from spokewise.plans.stations.snapshots import readings, snapshot_log
 from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
-from spokewise.sinks.versions import VersionedTable
+from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource, read_log
 from spokewise.streaming.aggregates import running_totals
-from spokewise.streaming.runner import for_each_batch, replace_in
+from spokewise.streaming.runner import for_each_batch, upsert_into
 
 DELTA_LOG = "station_deltas"
 STATION_DAY = ("stt_id", "base_dt")
@@ -58,10 +58,10 @@ def start_station_totals(
     cap: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store the totals so far after every micro-batch of increments."""
-    output = replace_in(VersionedTable(spark, location, TOTALS_SCHEMA))
+    """Store the totals so far after every micro-batch of increments, rewriting only the days that it changed."""
+    output = upsert_into(VersionedTable(spark, location, TOTALS_SCHEMA), STATION_DAY, hashed_part("base_dt", 4096))
     totals = station_totals(source.stream(spark, progress, cap))
-    return for_each_batch(totals, output, progress, mode="complete", every=every)
+    return for_each_batch(totals, output, progress, mode="update", every=every)
 
 
 def apply_load(totals: VersionedTable, load: DataFrame, day: date) -> None:
@@ -129,7 +129,7 @@ def start_area_totals(
 def station_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rents and returns per station and business day after streaming the stored increments."""
     work = Workspace(spark, "station_totals")
-    log = unordered_log(spark, data_dir, DELTA_LOG)
+    log = unordered_log(data_dir, DELTA_LOG)
     start_station_totals(spark, log, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, TOTALS_SCHEMA).read()
 
@@ -144,6 +144,6 @@ def area_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "area_totals")
     directory = work.path("directory")
     build_cell_directory(snapshot_log(spark, data_dir), directory)
-    log = unordered_log(spark, data_dir, DELTA_LOG)
+    log = unordered_log(data_dir, DELTA_LOG)
     start_area_totals(spark, log, directory, work.output, work.progress).awaitTermination()
     return VersionedTable(spark, work.output, AREA_TOTALS_SCHEMA).read()

@@ -14,7 +14,7 @@ from spokewise.sinks.parquet import ParquetTable
 from spokewise.sources.files import read_lines
 from spokewise.sources.replay import unordered_log
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, counted, for_each_batch, log_count
+from spokewise.streaming.runner import append_to, for_each_batch, log_count
 
 DECODED_SCHEMA = "topic string, partition_no int, msg_offset bigint, msg_ts timestamp, key string, value string"
 
@@ -39,7 +39,7 @@ def start_topic_decode(
     The source says whether the first start begins at the earliest record or at the end of the log.
     Later starts continue from the progress folder, so nothing that arrived in between is missed.
     """
-    output = counted(append_to(decoded_table(spark, location), progress), report)
+    output = append_to(decoded_table(spark, location), progress, report=report)
     return for_each_batch(decode_records(source.stream(spark, progress, cap)), output, progress, every=every)
 
 
@@ -65,6 +65,6 @@ def start_line_copy(
 def topic_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored person messages, streamed from the earliest record and decoded to text."""
     work = Workspace(spark, "topic_decode")
-    log = unordered_log(spark, data_dir, PERSON_LOG)
+    log = unordered_log(data_dir, PERSON_LOG)
     start_topic_decode(spark, log, work.output, work.progress, cap=None).awaitTermination()
     return decoded_table(spark, work.output).read()

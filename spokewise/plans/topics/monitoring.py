@@ -117,9 +117,11 @@ def start_offset_progress(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of the next offset to read for every topic and partition of the sources."""
-    streams = (source.stream(spark, f"{progress}/source-{number}", cap) for number, source in enumerate(sources))
+    folders = [f"{progress}/source-{number}" for number in range(len(sources))]
+    streams = (source.stream(spark, folder, cap) for source, folder in zip(sources, folders))
     positions = union_all(streams).select("topic", "partition_no", "msg_offset", "msg_ts")
-    return for_each_batch(positions, track_offsets(offset_table(spark, location)), progress, every=every)
+    output = track_offsets(offset_table(spark, location))
+    return for_each_batch(positions, output, progress, every=every, source_folders=folders)
 
 
 def measure_lag(spark: SparkSession, log: str, offsets: str) -> DataFrame:

@@ -22,7 +22,11 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> str:
-        """The qualified name of a table in this run's own database."""
+    def own_database(self) -> str:
+        """The name of this run's database, which is created on first use."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path", {"path": self.path("db")})
-        return f"{self.database}.{name}"
+        return self.database
+
+    def table(self, name: str) -> str:
+        """The qualified name of a table in that database."""
+        return f"{self.own_database()}.{name}"

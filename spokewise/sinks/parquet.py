@@ -98,11 +98,11 @@ class ParquetTable:
         staging = staged["staging"]
         for file in staged["files"] if made_here else self.folder.data_files(staging):
             self.folder.move(f"{staging}/{file}", file)
-        self._announce({posixpath.dirname(file) for file in staged["files"]} - {""})
+        self.register({posixpath.dirname(file) for file in staged["files"]} - {""})
         if made_here:
             self.folder.remove(staging)
 
-    def _announce(self, subfolders: Iterable[str]) -> None:
+    def register(self, subfolders: Iterable[str]) -> None:
         """Tell readers about new files. Readers of a plain folder find them by listing it."""
 
     def _sized(self, rows: DataFrame) -> DataFrame:
@@ -146,25 +146,44 @@ class CatalogTable(ParquetTable):
         super().create()
         if not self.spark.catalog.tableExists(self.name):
             self._declare()
-        elif (location := self._declared_location()) != self.folder.root:
+        elif (location := Folder(self.spark, self._details()["Location"]).root) != self.folder.root:
             raise ValueError(f"{self.name} is stored at {location}, not at {self.folder.root}")
         return self
 
-    def _declare(self) -> None:
-        if self.database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+    def declaration(self) -> str:
+        """The statement that creates the table."""
         storage = "STORED AS parquet" if self.hive_format else "USING parquet"
-        layout = f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) {storage} {layout} "
+        return (
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) {storage} {self._layout()} "
             f"LOCATION {_literal(self.folder.root)}"
         )
+
+    def partition_values(self) -> list[str]:
+        """The registered values of the first partition column, ascending."""
+        subfolders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted({unquote(subfolder.split("/")[0].split("=", 1)[1]) for (subfolder,) in subfolders})
+
+    def unregister(self, value: str) -> None:
+        """Take the partitions with this value of the first column out of the table. Their files stay."""
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is a managed table, whose partitions cannot go without their files")
+        chosen = f"PARTITION ({_identifier(self.partition_by[0])} = {_literal(value)})"
+        subfolders = self.spark.sql(f"SHOW PARTITIONS {self.name} {chosen}").collect()
+        if partitions := ", ".join(f"PARTITION ({_partition_spec(subfolder)})" for (subfolder,) in subfolders):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+
+    def _layout(self) -> str:
+        return f"PARTITIONED BY ({', '.join(map(_identifier, self.partition_by))})" if self.partition_by else ""
+
+    def _declare(self) -> None:
+        if self.database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.spark.sql(self.declaration())
         if self.partition_by and self.folder.children():
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _declared_location(self) -> str:
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        return Folder(self.spark, details["Location"]).root
+    def _details(self) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
 
     def _scan(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -175,13 +194,34 @@ class CatalogTable(ParquetTable):
             in_table_order.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
-    def _announce(self, subfolders: Iterable[str]) -> None:
+    def register(self, subfolders: Iterable[str]) -> None:
         partitions = " ".join(f"PARTITION ({_partition_spec(subfolder)})" for subfolder in sorted(subfolders))
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.name)
 
 
+class BucketedTable(CatalogTable):
+    """A catalog table in ``buckets`` sorted parts by the hash of ``key``. Two such tables join without a shuffle."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: str | StructType, key: str, buckets: int):
+        super().__init__(spark, name, location, schema)
+        self.key, self.buckets = key, buckets
+
+    def create(self) -> Self:
+        """As for any catalog table. One of that name with another number of buckets is an error."""
+        super().create()
+        if (declared := self._details().get("Num Buckets")) != str(self.buckets):
+            raise ValueError(f"{self.name} has {declared} buckets, not {self.buckets}")
+        return self
+
+    def _layout(self) -> str:
+        return f"CLUSTERED BY ({_identifier(self.key)}) SORTED BY ({_identifier(self.key)}) INTO {self.buckets} BUCKETS"
+
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, self.key)
+
+
 def _partition_spec(subfolder: str) -> str:
     pairs = (level.split("=", 1) for level in subfolder.split("/"))
     return ", ".join(f"{_identifier(column)} = {_literal(unquote(value))}" for column, value in pairs)

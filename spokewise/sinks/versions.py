@@ -1,17 +1,23 @@
-"""A table that is replaced by writing its next version beside it."""
+"""A table that is changed by writing its next version, or the changed parts of it, beside it."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokewise.filesystem import Folder
+from spokewise.operators.layout import limit_output_files
+from spokewise.operators.merge import replace_rows
 from spokewise.sources.tables import as_struct, literal_table
 
+_WHOLE = "all"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,7 +45,8 @@ class VersionedTable:
         self.folder = Folder(spark, location)
         self.schema = as_struct(schema)
         self.keep = keep
-        self._written: list[tuple[int, str]] = []
+        self._written: list[tuple[int, set[str]]] = []
+        self._made: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Self:
@@ -56,14 +63,12 @@ class VersionedTable:
 
     def version(self, number: int | None) -> Version:
         """One version; with None, the empty table that precedes the first."""
-        if number is None:
-            return Version(literal_table(self.spark, [], self.schema))
-        commit = self.folder.read_json(_commit_file(number))
-        return Version(self.spark.read.schema(self.schema).parquet(self.folder.path(commit["data"])), commit["marks"])
+        commit = self._commit(number)
+        return Version(self._scan(commit["parts"].values()), commit["marks"])
 
     def before(self, number: int) -> Version:
         """The latest version below ``number``."""
-        return self.version(max((known for known in self.versions() if known < number), default=None))
+        return self.version(self._previous(number))
 
     def latest(self) -> Version:
         return self.version(max(self.versions(), default=None))
@@ -78,16 +83,64 @@ class VersionedTable:
             number = max(self.versions(), default=-1) + 1
         elif self.folder.exists(_commit_file(number)):
             return False
-        data = f"data/{number}-{uuid.uuid4().hex}"
+        data = _new_folder(number)
         rows.to(self.schema).write.parquet(self.folder.path(data))
-        commit = {"data": data, "schema": self.schema.jsonValue(), "marks": marks or {}}
+        self._publish(number, {}, {_WHOLE: data}, marks or {})
+        return True
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], part: Column, number: int) -> None:
+        """Store version ``number``, unless it exists: the one before, with ``rows`` in place of those with their keys.
+
+        ``part``, such as :func:`hashed_part`, gives each key one of a bounded set of integers. Parts without a
+        new row are neither read nor written; the new version shares their files. ``rows`` is read twice.
+        """
+        touched = {str(value) for (value,) in rows.select(part).distinct().collect()} | {_WHOLE}
+        if self.folder.exists(_commit_file(number)):
+            return
+        earlier, data = self._commit(self._previous(number))["parts"], _new_folder(number)
+        stored = self._scan(earlier[name] for name in touched & earlier.keys())
+        merged = replace_rows(stored, rows.to(self.schema), keys).withColumn("part", part)
+        limit_output_files(merged, ["part"]).write.partitionBy("part").parquet(self.folder.path(data))
+        written = {name.removeprefix("part="): f"{data}/{name}" for name in self.folder.children(data)}
+        self._publish(number, {name: earlier[name] for name in earlier.keys() - touched}, written, {})
+
+    def _previous(self, number: int) -> int | None:
+        return max((known for known in self.versions() if known < number), default=None)
+
+    def _commit(self, number: int | None) -> dict:
+        if number is None:
+            return {"parts": {}, "marks": {}}
+        commit = self.folder.read_json(_commit_file(number))
+        # Version 0.1 of the library named a single data folder.
+        return commit if "parts" in commit else commit | {"parts": {_WHOLE: commit["data"]}}
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [self.folder.path(folder) for folder in folders]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths) if paths else literal_table(self.spark, [], self.schema)
+
+    def _publish(self, number: int, shared: dict[str, str], written: dict[str, str], marks: dict) -> None:
+        """Commit a version, then remove what this object wrote and none of its last versions uses."""
+        parts = shared | written
+        commit = {"parts": parts, "schema": self.schema.jsonValue(), "marks": marks}
         self.folder.write_json(_commit_file(number), commit)
-        self._written.append((number, data))
+        self._made.update(written.values())
+        self._written.append((number, set(parts.values())))
         while self.keep is not None and len(self._written) > self.keep:
-            expired, expired_data = self._written.pop(0)
+            expired, used = self._written.pop(0)
             self.folder.remove(_commit_file(expired))
-            self.folder.remove(expired_data)
-        return True
+            for folder in (used & self._made) - self._written[0][1]:
+                self.folder.remove(folder)
+                self._made.remove(folder)
+
+
+def hashed_part(key: Column | str, parts: int) -> Column:
+    """One of ``parts`` numbers, the same for equal values of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def _new_folder(number: int) -> str:
+    return f"data/{number}-{uuid.uuid4().hex}"
 
 
 def _commit_file(number: int) -> str:

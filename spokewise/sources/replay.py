@@ -1,50 +1,36 @@
-"""Replaying a stored log as a stream, in arrival order, for backfills and scheduled catch-up runs."""
+"""Streaming a stored log, for backfills and scheduled catch-up runs."""
 
 from __future__ import annotations
 
-import math
-import posixpath
-import time
-import uuid
 from dataclasses import dataclass
-from itertools import groupby
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.filesystem import Folder
-from spokewise.functions.clock import period_no
+from spokewise.functions.clock import MINUTE, period_no
+from spokewise.operators.layout import use_all_cores
+from spokewise.operators.ordered import running
 from spokewise.operators.records import ARRIVAL_ORDER
+from spokewise.sources.backlog import Backlog
 from spokewise.sources.files import watch_files
 from spokewise.sources.tables import dataset_path
-from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, RecordSource, Start, scan_log
+from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, Start
+from spokewise.streaming.runner import for_each_batch
 
-# Without a cap a backlog is worked off in a few large micro-batches, since each one has a fixed cost.
-_BACKFILL_BATCHES = 3
-_LARGEST_BACKFILL_BATCH = 2_000_000_000
+# The records of a micro-batch when a job sets no cap. A micro-batch has a fixed cost, so a backfill wants large ones.
+BACKFILL_CAP = 100_000_000
 
-# A micro-batch is spread over one file per core, within these numbers of records per file.
-_SMALL_FILE = 2_000
-_LARGE_FILE = 2_000_000
-
-# Range partitions are cut from a sample. Aiming below the cap keeps them from spilling into an extra file.
-_FILL = 0.8
-
-_MANIFEST = "_manifest.json"
+# A cut is read by one task per file, and parsing is costly, so even a small one should not shrink to one file.
+_KEEP_SPREAD = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class StoredLog:
-    """Parquet files of records, in any order and of any size.
-
-    Each start of a job takes the files that it has not seen yet and lays their records out in
-    arrival order in its progress folder, from where Spark's file source reads them. A micro-batch
-    is many files, so it is written and read in parallel. Micro-batches are cut
+    """Parquet files of records, in any order and of any size, streamed in arrival order.
 
-    - at every ``period`` seconds of ``msg_ts``, if that is given;
-    - otherwise so that none exceeds the job's cap (records already laid out keep their cuts if it is lowered);
-    - without a cap, into about ``batches`` equal parts, or more if they would be huge.
+    Each start of a job copies the files that it has not seen yet into its :class:`Backlog`, cut into
+    micro-batches: at every ``period`` seconds of ``msg_ts`` if that is given, and otherwise at the job's cap,
+    or at :data:`BACKFILL_CAP` without one. Records keep their cuts if the cap changes later.
 
     With ``start="latest"`` the files present at the first start are skipped without being read.
     """
@@ -52,41 +38,27 @@ class StoredLog:
     path: str
     start: Start = "earliest"
     period: int | None = None
-    batches: int = _BACKFILL_BATCHES
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
         if cap is not None and cap < 1:
             raise ValueError(f"the cap must be at least 1, not {cap}")
-        spool = Folder(spark, f"{progress}/spool")
-        deliveries = self._catch_up(spark, spool, cap)
-        if self.period or cap is None:
-            max_files = _greatest(deliveries, "files_per_batch")
-        else:
-            max_files = cap // max(1, _greatest(deliveries, "records_per_file"))
-        # Where its cache of listed files runs out, the file source would cut a micro-batch short.
-        reader = watch_files(spark, max(1, max_files)).option("maxCachedFiles", 0)
-        return reader.schema(RECORD_SCHEMA).parquet(spool.root)
-
-    def _catch_up(self, spark: SparkSession, spool: Folder, cap: int | None) -> list[dict]:
-        """Lay out the log's new files as one more delivery, and return the manifests of all deliveries."""
-        spool.make()
-        deliveries = [spool.read_json(f"{name}/{_MANIFEST}") for name in spool.children()]
-        reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-        seen = {file for delivery in deliveries for file in delivery["sources"]}
-        new_files = sorted({unquote(uri) for uri in reader.parquet(self.path).inputFiles()} - seen)
-        if self.start == "latest" and not deliveries:
-            return [_deliver(spool, [], new_files, _Layout([], 0, 0))]
-        if not new_files:
-            return deliveries
-
-        records, scratch = reader.parquet(*new_files), f"_sorted-{uuid.uuid4().hex}"
+        backlog, intake = Backlog(spark, progress), f"{progress}/intake"
+
+        def take_in(records: DataFrame, delivery: int) -> None:
+            backlog.add(self._with_cuts(records, cap or BACKFILL_CAP), delivery)
+
+        new_files = FolderTopic(self.path, self.start, batch_bytes=None).stream(spark, intake, cap=None)
+        for_each_batch(new_files, take_in, intake, options=_KEEP_SPREAD).awaitTermination()
+        backlog.released.make()
+        return watch_files(spark).schema(RECORD_SCHEMA).parquet(backlog.released.root)
+
+    def _with_cuts(self, records: DataFrame, cap: int) -> DataFrame:
         if self.period:
-            layout = _cut_by_clock(records, spool, scratch, self.period, _greatest(deliveries, "files_per_batch"))
-        else:
-            layout = _cut_by_size(records, spool, scratch, cap, self.batches)
-        delivery = _deliver(spool, deliveries, new_files, layout)
-        spool.remove(scratch)
-        return [*deliveries, delivery]
+            return records.withColumn("cut", period_no("msg_ts", self.period))
+        if records.count() <= cap:
+            return use_all_cores(records, ["partition_no", "msg_offset"]).withColumn("cut", F.lit(0))
+        numbered = running(records, [], ARRIVAL_ORDER, period_no("msg_ts", MINUTE), {"cut": (F.sum, F.lit(1))})
+        return numbered.withColumn("cut", F.ceil(F.col("cut") / cap))
 
 
 def stored_log(data_dir: str, name: str, period: int | None = None) -> StoredLog:
@@ -94,91 +66,6 @@ def stored_log(data_dir: str, name: str, period: int | None = None) -> StoredLog
     return StoredLog(dataset_path(data_dir, name), period=period)
 
 
-def unordered_log(spark: SparkSession, data_dir: str, name: str) -> RecordSource:
-    """The same log for a job to which order means nothing.
-
-    A log with enough files to make several micro-batches is then read where it lies, without a sort or a copy.
-    """
-    files = len(scan_log(spark, data_dir, name).inputFiles())
-    if files < _BACKFILL_BATCHES:
-        return stored_log(data_dir, name)
-    return FolderTopic(dataset_path(data_dir, name), max_files=math.ceil(files / _BACKFILL_BATCHES))
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """Written files in reading order. None stands for an empty file that fills up a short micro-batch."""
-
-    files: list[str | None]
-    files_per_batch: int
-    records_per_file: int
-
-
-def _greatest(deliveries: list[dict], measure: str) -> int:
-    return max((delivery[measure] for delivery in deliveries), default=0)
-
-
-def _files_per_batch(spark: SparkSession, records: int) -> int:
-    per_core = min(spark.sparkContext.defaultParallelism, records // _SMALL_FILE)
-    return max(1, per_core, math.ceil(records / _LARGE_FILE))
-
-
-def _cut_by_size(records: DataFrame, spool: Folder, scratch: str, cap: int | None, batches: int) -> _Layout:
-    """Sort the records into files so small that ``width`` of them, one micro-batch, stay within the cap."""
-    spark, total = records.sparkSession, max(1, records.count())
-    if cap is None:
-        cap = math.ceil(min(total / batches, _LARGEST_BACKFILL_BATCH) / _FILL)
-    batches = math.ceil(total / _FILL / cap)
-    width = _files_per_batch(spark, math.ceil(total / batches))
-    tasks = min(batches * width, 4 * _files_per_batch(spark, total))
-    ordered = records.repartitionByRange(tasks, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
-    ordered.write.option("maxRecordsPerFile", cap // width).parquet(spool.path(scratch))
-    files = sorted(spool.data_files(scratch), key=_write_order)
-    return _Layout([f"{scratch}/{file}" for file in files], width, cap // width)
-
-
-def _write_order(file: str) -> tuple[int, int]:
-    """Task and file number of a name like ``part-00003-<job>-c012.snappy.parquet``."""
-    parts = file.split(".")[0].split("-")
-    return int(parts[1]), int(parts[-1][1:])
-
-
-def _cut_by_clock(records: DataFrame, spool: Folder, scratch: str, period: int, width: int) -> _Layout:
-    """Give every period exactly ``width`` files. The first delivery chooses the width, and later ones keep it."""
-    spark = records.sparkSession
-    timed = records.withColumn("period", period_no("msg_ts", period))
-    largest = timed.groupBy("period").count().agg(F.max("count")).first()[0] or 0
-    width = width or _files_per_batch(spark, largest)
-    timed.repartition(width, "partition_no", "msg_offset").write.partitionBy("period").parquet(spool.path(scratch))
-
-    def period_of(file: str) -> int:
-        return int(posixpath.dirname(file).removeprefix("period="))
-
-    files: list[str | None] = []
-    for _, group in groupby(sorted(spool.data_files(scratch), key=period_of), key=period_of):
-        batch = [f"{scratch}/{file}" for file in group]
-        files += batch + [None] * (width - len(batch))
-    return _Layout(files, width, largest)
-
-
-def _deliver(spool: Folder, earlier: list[dict], sources: list[str], layout: _Layout) -> dict:
-    """Give the files rising names and times, which is the order they are read in, and reveal them at once."""
-    draft = f"_draft-{uuid.uuid4().hex}"
-    stamp = max(int(time.time()), _greatest(earlier, "last_stamp"))
-    for number, file in enumerate(layout.files):
-        target = f"{draft}/{number:09d}.parquet"
-        if file is None:
-            spool.touch(target)
-        else:
-            spool.move(file, target)
-        stamp += 1
-        spool.set_modified(target, stamp)
-    manifest = {
-        "sources": sources,
-        "files_per_batch": layout.files_per_batch,
-        "records_per_file": layout.records_per_file,
-        "last_stamp": stamp,
-    }
-    spool.write_json(f"{draft}/{_MANIFEST}", manifest)
-    spool.move(draft, f"{len(earlier):09d}")
-    return manifest
+def unordered_log(data_dir: str, name: str) -> FolderTopic:
+    """The same log for a job to which order means nothing: read where it lies, a bounded number of bytes at a time."""
+    return FolderTopic(dataset_path(data_dir, name))

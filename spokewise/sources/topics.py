@@ -6,7 +6,7 @@ import posixpath
 from dataclasses import dataclass
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.filesystem import Folder
@@ -30,6 +30,7 @@ KAFKA_COLUMNS = {
 }
 
 Start = Literal["earliest", "latest"]
+_FIRST_START = "first_start.json"
 
 
 class RecordSource(Protocol):
@@ -86,23 +87,50 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet record files in place of a broker, read where it lies as files land.
 
-    Files are never split, so a cap holds only if no file has more than ``records_per_file``
-    records. Without a cap, a micro-batch takes up to ``max_files`` files. To cut larger files, or to
-    read in arrival order, use a ``StoredLog``.
+    A micro-batch takes whole files: up to ``batch_bytes``, or ``max_files`` if that is given. A job's cap is
+    kept by way of ``records_per_file``: a cap below it is refused, and a larger file stops the job. To cut
+    large files, or to read in arrival order, use a ``StoredLog``.
+
+    With ``start="latest"`` the files present at a job's first start are skipped without being read.
     """
 
     path: str
+    start: Start = "earliest"
     records_per_file: int = 1_000_000
     max_files: int | None = None
+    batch_bytes: int | None = 8 << 30
 
     def stream(self, spark: SparkSession, progress: str, cap: int | None) -> DataFrame:
-        max_files = self.max_files if cap is None else max(1, cap // self.records_per_file)
         folder = Folder(spark, self.path)
         if not folder.exists():
             raise FileNotFoundError(f"no topic folder at {folder.root}")
+        if cap is not None and cap < self.records_per_file:
+            raise ValueError(f"files of {self.records_per_file} records cannot keep a cap of {cap}; use a stored log")
+        max_files = self.max_files if cap is None else cap // self.records_per_file
+        reader = watch_files(spark, max_files).schema(RECORD_SCHEMA)
+        if max_files is None and self.batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         parent, name = posixpath.split(folder.root)
         # Written as a glob, the path may also be a single file, which the file source otherwise refuses.
-        return watch_files(spark, max_files).schema(RECORD_SCHEMA).parquet(f"{parent}/{{{name}}}")
+        records = reader.parquet(f"{parent}/{{{name}}}")
+
+        if skipped := self._skipped_files(spark, Folder(spark, progress)):
+            records = records.filter(~_file_path().isin(skipped))
+        if cap is not None:
+            fits = F.col("_metadata.row_index") < self.records_per_file
+            too_large = F.concat(_file_path(), F.lit(f" has more than {self.records_per_file} records"))
+            records = records.filter(F.assert_true(fits, too_large).isNull())
+        return records
+
+    def _skipped_files(self, spark: SparkSession, progress: Folder) -> list[str]:
+        """The files that the job's first start chose to skip."""
+        if not progress.exists(_FIRST_START):
+            names = []
+            if self.start == "latest":
+                listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+                names = [name for (name,) in listed.select(_file_path()).collect()]
+            progress.write_json(_FIRST_START, {"skipped": names})
+        return progress.read_json(_FIRST_START)["skipped"]
 
     def publish(self, messages: DataFrame) -> None:
         payloads = messages.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary"))
@@ -116,6 +144,11 @@ class FolderTopic:
         return records.select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
 
 
+def _file_path() -> Column:
+    """The file that a row comes from, without the scheme, which sources spell differently."""
+    return F.regexp_replace("_metadata.file_path", "^[^:/]*:/+", "")
+
+
 def scan_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored log as a bounded table, for jobs that do not look into the payloads."""
     return spark.read.schema(RECORD_SCHEMA).parquet(dataset_path(data_dir, name))

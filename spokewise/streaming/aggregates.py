@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.functions.clock import DAY
 from spokewise.functions.scalars import sum_or_zero
 
 # Without this setting Spark shuffles every event of a key to one task before it builds sessions.
 MERGE_SESSIONS_MAP_SIDE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+_MICROS_BEFORE_1970 = 2000 * 366 * DAY * 1_000_000
+
 
 def empty_batches(allowed: bool) -> dict[str, str]:
     """The setting for whether Spark runs a micro-batch without input just to apply a new watermark.
@@ -41,8 +44,14 @@ def watermarked_counts(events: DataFrame, time: str, key: str, length: str, dela
     """Tumbling counts that forget a window, and drop its stragglers, once event time is ``delay`` past its end.
 
     The cut-off that a micro-batch applies comes from the events up to two micro-batches before it.
+    Spark's first cut-off is 1970, so events are counted a whole number of windows later and moved back.
     """
-    return window_counts(events.withWatermark(time, delay), time, key, length)
+    window = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.lit(length).cast("interval"))
+    shift = _MICROS_BEFORE_1970 + window - _MICROS_BEFORE_1970 % window
+    later = events.withColumn(time, F.timestamp_micros(F.unix_micros(time) + shift))
+    counts = window_counts(later.withWatermark(time, delay), time, key, length)
+    bounds = "window_start", "window_end"
+    return counts.withColumns({bound: F.timestamp_micros(F.unix_micros(bound) - shift) for bound in bounds})
 
 
 def sessions(events: DataFrame, time: str, key: str, gap_seconds: int) -> DataFrame:

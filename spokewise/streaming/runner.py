@@ -5,18 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import zip_longest
 from typing import Literal
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise.filesystem import Folder
 from spokewise.operators.layout import cached
-from spokewise.operators.merge import replace_rows
 from spokewise.session import settings, single_machine_settings
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
+from spokewise.sources.backlog import Backlog
+from spokewise.streaming.aggregates import empty_batches
 
 Output = Callable[[DataFrame, int], None]
 OutputMode = Literal["append", "update", "complete"]
@@ -35,34 +38,75 @@ def for_each_batch(
     mode: OutputMode = "append",
     every: str | None = None,
     options: Mapping[str, str] | None = None,
+    source_folders: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start a stream that calls ``output(rows, batch_id)`` per micro-batch.
 
     The job continues from what its ``progress`` folder holds, so every job needs a folder of its
     own. It runs a micro-batch ``every`` interval, such as ``"30 seconds"``; without one it works
     off what has arrived and ends. ``options`` are SQL settings for this stream alone.
+
+    A backlog that a source left in ``progress``, or in ``source_folders`` if it was given one of those,
+    is worked off up to its last micro-batch before the call returns.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).foreachBatch(output).option("checkpointLocation", f"{progress}/stream")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with settings(stream.sparkSession, {**single_machine_settings(stream.sparkSession), **(options or {})}):
-        return writer.start()
+    with settings(spark, {**single_machine_settings(spark), **(options or {})}):
+        with settings(spark, empty_batches(False)):
+            _work_off([Backlog(spark, folder) for folder in (progress, *source_folders)], writer)
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _work_off(backlogs: Sequence[Backlog], writer: DataStreamWriter) -> None:
+    """Release the backlogs' cuts side by side, each when the stream has finished all before it."""
+    steps = list(zip_longest(*[backlog.waiting() for backlog in backlogs]))
+
+    def release(cuts: Sequence[str | None]) -> None:
+        for backlog, cut in zip(backlogs, cuts):
+            if cut is not None:
+                backlog.release(cut)
+
+    if len(steps) > 1 or steps and any(backlog.released.children() for backlog in backlogs):
+        query = writer.trigger(processingTime="0 seconds").start()
+        try:
+            query.processAllAvailable()
+            for cuts in steps[:-1]:
+                release(cuts)
+                query.processAllAvailable()
+                # The first wait may have been ended by a look at the folder that began before the release.
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    if steps:
+        release(steps[-1])
+
+
+def log_count(batch_id: int, rows: int) -> None:
+    logger.info("micro-batch %d: %d rows", batch_id, rows)
 
 
-def append_to(table: ParquetTable, progress: str, label: str = "rows") -> Output:
+def append_to(
+    table: ParquetTable, progress: str, label: str = "rows", report: Callable[[int, int], None] | None = None
+) -> Output:
     """Append every micro-batch exactly once, to a table that is created if absent.
 
-    A job with several such outputs gives each a ``label`` of its own.
+    A job with several such outputs gives each a ``label`` of its own. ``report(batch_id, rows)`` is told
+    the size of each micro-batch, which is counted as it is written.
     """
     table.create()
     receipts = Folder(table.spark, f"{progress}/receipts/{label}")
     issued: list[str] = []
 
     def output(rows: DataFrame, batch_id: int) -> None:
-        receipt = f"{batch_id}.json"
+        receipt, written = f"{batch_id}.json", Observation()
+        if report:
+            rows = rows.observe(written, F.count("*").alias("rows"))
         if table.append_once(rows, receipts, receipt):
             issued.append(receipt)
         else:
             _consume(rows)
+        if report:
+            report(batch_id, written.get.get("rows", 0))
         # Spark only ever retries its last micro-batch, so this run's older receipts are spent.
         if len(issued) > 2:
             receipts.remove(issued.pop(0))
@@ -80,10 +124,17 @@ def replace_in(table: VersionedTable) -> Output:
     return output
 
 
-def upsert_into(table: VersionedTable, keys: Sequence[str]) -> Output:
-    """Let every micro-batch, a set of changed rows, replace the table's rows of the same keys."""
-    store = replace_in(table)
-    return lambda rows, batch_id: store(replace_rows(table.before(batch_id).rows, rows, keys), batch_id)
+def upsert_into(table: VersionedTable, keys: Sequence[str], part: Column) -> Output:
+    """Let every micro-batch, a set of changed rows, replace the table's rows of the same keys.
+
+    Only the parts that the changed rows fall into are rewritten; see :meth:`VersionedTable.upsert`.
+    """
+
+    def output(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            table.upsert(rows, keys, part, batch_id)
+
+    return output
 
 
 def ordered_by(columns: Sequence[str], output: Output) -> Output:
@@ -109,21 +160,6 @@ def write_side_by_side(writes: Sequence[tuple[Output, DataFrame]], batch_id: int
         write.result()
 
 
-def log_count(batch_id: int, rows: int) -> None:
-    logger.info("micro-batch %d: %d rows", batch_id, rows)
-
-
-def counted(output: Output, report: Callable[[int, int], None] = log_count) -> Output:
-    """Call ``report(batch_id, row count)`` once ``output`` has taken a micro-batch."""
-
-    def count(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            output(rows, batch_id)
-            report(batch_id, rows.count())
-
-    return count
-
-
 def _consume(rows: DataFrame) -> None:
     """Run a retried micro-batch without writing it, because Spark commits its state only if it runs."""
     rows.write.format("noop").mode("append").save()

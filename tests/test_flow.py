@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,15 +107,15 @@ def test_late_records_revise_only_the_hours_they_affect(spark, log, table, locat
         log.add_snapshot("A", at(minute), minute % 7)
     log.add_snapshot("B", at(midnight - 120), 9)
     log.add_snapshot("B", at(midnight + 30), 2)
-    catch_up(log.deliver(batches=1))
+    catch_up(log.deliver())
     untouched = sorted(Path(location).glob("ymd=20250301/hh=22/*.parquet"))
 
     log.add_snapshot(None, at(midnight + 10), 0)
-    catch_up(log.deliver(batches=1))
+    catch_up(log.deliver())
     assert ("B", at(midnight + 30), 7, 0) in rows_of(spark.table(table), *MOVES)
 
     log.add_snapshot("B", at(midnight - 10), 1)
-    source = log.deliver(batches=1)
+    source = log.deliver()
     with crash_on_move_to("calendar/commits"):
         catch_up(source)
     catch_up(source)
@@ -122,6 +123,33 @@ def test_late_records_revise_only_the_hours_they_affect(spark, log, table, locat
     assert sorted(Path(location).glob("ymd=20250301/hh=22/*.parquet")) == untouched != []
 
 
+def test_a_very_old_reading_reopens_only_its_own_day_and_that_of_its_successor(spark, log, table, location, progress):
+    def catch_up():
+        start_flow_repair(spark, log.deliver(), table, location, progress, max_gap=86_400).awaitTermination()
+
+    for day in range(5):
+        log.add_snapshot("A", at(day * 24 * 60), day)
+    log.add_snapshot("B", at(3 * 24 * 60), 2)
+    catch_up()
+    for file in Path(progress).glob("readings/ymd=2025030[235]/*.parquet"):
+        file.write_text("not Parquet, so reading this day would fail")
+    log.add_snapshot("B", at(30), 9)
+    catch_up()
+    assert ("B", at(3 * 24 * 60), 7, 0) in rows_of(spark.table(table), *MOVES)
+    assert_same_rows(rows_of(spark.table(table)), rows_of(flow_rows(spark.read.parquet(log.path), max_gap=86_400)))
+
+
+def test_repair_equals_the_rebuild_after_every_batch_of_shuffled_ticks(spark, log, table, location, progress):
+    random, max_gap = Random(5), 8 * 3600
+    for _ in range(4):
+        for _ in range(9):
+            log.add_snapshot(
+                random.choice([*"ABC", None]), at(240 * random.randrange(24)), random.choice([*range(6), None])
+            )
+        start_flow_repair(spark, log.deliver(), table, location, progress, max_gap=max_gap).awaitTermination()
+        assert_same_rows(rows_of(spark.table(table)), rows_of(flow_rows(spark.read.parquet(log.path), max_gap=max_gap)))
+
+
 def test_the_change_feed_is_counted_once_however_often_it_is_published(spark, log, table, location, progress, tmp_path):
     add_steps(log, TRACE)
     source, topic, totals = log.deliver(), FolderTopic(str(tmp_path / "topic")), str(tmp_path / "totals")
@@ -148,7 +176,7 @@ def test_the_consumer_adds_late_changes_and_skips_copies_and_junk_through_a_cras
     start_change_consumer(spark, log.deliver(), location, progress).awaitTermination()
     for _ in range(500):
         add_change(20, rents=2, stock=5)
-    start_change_consumer(spark, log.deliver(batches=1), location, progress).awaitTermination()
+    start_change_consumer(spark, log.deliver(), location, progress).awaitTermination()
     add_change(10, rents=3, stock=7)
     source = log.deliver()
     with crash_on_move_to("output/commits"):

@@ -8,7 +8,7 @@ import pytest
 
 from spokewise.functions.rules import native, per_batch, per_value
 from spokewise.plans.people.birth_years import birth_year_histogram, simulate_birth_years
-from spokewise.plans.people.profiles import start_person_ingest, start_person_sql
+from spokewise.plans.people.profiles import start_person_ingest, start_person_sql, start_typed_persons
 from tests.builders import crash_on_move_to, rows_of
 from tests.oracle import assert_same_rows, sql_rows
 
@@ -55,3 +55,12 @@ def test_random_birth_years_are_uniform_and_the_same_under_every_rule_form(spark
 def test_the_random_population_is_as_large_as_the_log(spark, data_dir):
     total = sum(count for _, count in rows_of(birth_year_histogram(spark, data_dir)))
     assert [(total,)] == sql_rows("SELECT count(*) FROM person_messages", data_dir)
+
+
+def test_typed_persons_are_handed_over_once_across_a_stop(spark, log, progress):
+    batches = []
+    for person in {"name": "Ann", "age": 30}, {"name": "Bo", "age": "30"}:
+        log.add(person)
+        query = start_typed_persons(spark, log.deliver(), lambda rows, _: batches.append(rows_of(rows)), progress)
+        query.awaitTermination()
+    assert batches == [[("Ann", None, None, 30)], [("Bo", None, None, None)]]

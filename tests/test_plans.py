@@ -31,7 +31,7 @@ def test_readings_parse_each_payload_once_and_drop_copies_before_their_one_shuff
     assert plan.count("Exchange") == 1 and "row_number(), 1, Partial" in plan
 
 
-def test_the_flow_shuffles_its_readings_once(spark, data_dir):
+def test_measuring_the_stored_readings_takes_one_more_shuffle(spark, data_dir):
     plan = plan_of(station_flow_capacity(spark, data_dir))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
     assert "BroadcastHashJoin" in plan and "from_json" not in plan

@@ -11,7 +11,7 @@ import pytest
 from spokewise.filesystem import Folder
 from spokewise.sinks.compaction import compact
 from spokewise.sinks.parquet import CatalogTable, ParquetTable
-from spokewise.sinks.versions import VersionedTable
+from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.streaming.runner import append_to
 from tests.builders import crash_on_move_to, frame, rows_of
 from tests.oracle import assert_same_rows
@@ -102,6 +102,22 @@ def test_only_versions_of_the_same_run_expire(spark, location):
     assert later_run.before(4).rows.count() == 4
 
 
+def test_an_upsert_leaves_the_files_of_other_parts_alone(spark, location):
+    versions = VersionedTable(spark, location, "day string, id int, n int", keep=2)
+
+    def upsert(number, *rows):
+        versions.upsert(frame(spark, list(rows), versions.schema), ["day", "id"], hashed_part("day", 64), number)
+        return set(versions.read().inputFiles())
+
+    versions.write(frame(spark, [("mon", 1, 1), (None, 1, 1)], versions.schema))
+    files = upsert(1, ("tue", 1, 1), ("tue", 2, 1))
+    for number in 2, 3, 4, 4:
+        assert len(upsert(number, ("tue", 2, number)) & files) == 2
+    upsert(5)
+    assert_same_rows(rows_of(versions.read()), [("mon", 1, 1), (None, 1, 1), ("tue", 1, 1), ("tue", 2, 4)])
+    assert versions.versions() == [4, 5] and len(versions.folder.data_files("data")) == 3
+
+
 @pytest.fixture
 def fragments(spark, hourly):
     rows = [("07", n // 2) for n in range(25)] + [("08", n) for n in range(10)]

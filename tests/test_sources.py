@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 from unittest.mock import Mock
@@ -16,7 +17,7 @@ from spokewise.sources.replay import StoredLog, stored_log, unordered_log
 from spokewise.sources.tables import as_struct, literal_table, sql_over_views
 from spokewise.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, scan_log
 from spokewise.streaming.runner import for_each_batch
-from tests.builders import Log, at, frame, rows_of
+from tests.builders import Log, at, crash_on_move_to, frame, rows_of
 from tests.oracle import assert_same_rows
 
 
@@ -47,7 +48,7 @@ def test_a_large_micro_batch_is_spread_over_files_within_the_cap(spark, data_dir
     replayed = [place for batch in batches for place in batch]
     assert replayed == sorted(rows_of(scan_log(spark, data_dir, "station_snapshots"), *ARRIVAL_ORDER))
     assert max(map(len, batches)) <= 10_000
-    assert len(list(Path(progress).glob("spool/*/*.parquet"))) > len(batches)
+    assert len(list(Path(progress).glob("backlog/released/*/*/*.parquet"))) > len(batches)
 
 
 def test_replay_by_clock_gives_one_micro_batch_per_period_with_records(spark, log, progress):
@@ -64,16 +65,54 @@ def test_only_the_first_start_skips_the_backlog(spark, log, progress):
     assert micro_batches(spark, StoredLog(log.path, start="latest"), progress) == []
 
 
-def test_a_log_of_many_files_is_not_copied_for_a_job_that_ignores_order(spark, tmp_path, progress):
+def test_a_stop_between_two_cuts_merges_and_repeats_none(spark, log, progress):
+    for _ in range(7):
+        log.add("x")
+    source, sizes = log.deliver(), []
+
+    def run():
+        stream = source.stream(spark, progress, cap=2)
+        for_each_batch(stream, lambda batch, _: sizes.append(batch.count()), progress).awaitTermination()
+
+    with crash_on_move_to("released", after=2, completed=True):
+        run()
+    run()
+    assert sizes == [2, 2, 2, 1]
+
+
+@pytest.mark.parametrize("files, sizes", [(1, [1]), (6, [2, 2, 2])])
+def test_a_log_is_read_in_place_within_a_byte_limit_if_order_does_not_matter(spark, tmp_path, progress, files, sizes):
     log = Log(tmp_path / "many.parquet")
-    for _ in range(6):
+    for _ in range(files):
         log.add("x")
         log.deliver()
-    batches = micro_batches(spark, unordered_log(spark, str(tmp_path), "many"), progress)
-    assert [len(batch) for batch in batches] == [2, 2, 2]
+    topic = replace(
+        unordered_log(str(tmp_path), "many"), batch_bytes=Path(log.path, "0.parquet").stat().st_size * 5 // 2
+    )
+    assert [len(batch) for batch in micro_batches(spark, topic, progress)] == sizes
     assert not list(Path(progress).rglob("*.parquet"))
 
 
+def test_a_folder_keeps_a_cap_or_refuses_it(spark, log, progress):
+    for _ in range(3):
+        log.add("x")
+    path = log.deliver().path
+    with pytest.raises(ValueError, match="cannot keep a cap of 500"):
+        FolderTopic(path).stream(spark, progress, cap=500)
+    with pytest.raises(Exception, match="more than 2 records"):
+        micro_batches(spark, FolderTopic(path, records_per_file=2), progress, cap=2)
+
+
+def test_a_folder_started_at_its_end_does_not_open_the_earlier_files(spark, tmp_path, progress):
+    log = Log(tmp_path / "spaced name")
+    Path(log.path, "earlier.parquet").write_text("not Parquet, so reading it would fail")
+    topic = FolderTopic(log.path, start="latest")
+    assert micro_batches(spark, topic, progress) == [[]]
+    log.add("x")
+    log.deliver()
+    assert micro_batches(spark, topic, progress) == [[(at(seconds=1), 0, 0)]]
+
+
 def test_a_folder_stands_in_for_a_topic(spark, location, progress):
     topic = FolderTopic(location, records_per_file=2)
     assert rows_of(topic.messages(spark)) == []
@@ -124,7 +163,9 @@ def test_csv_fields_are_typed_one_by_one(spark, tmp_path):
 
 def test_random_fields_survive_a_round_trip_through_files_and_archives(spark, tmp_path):
     random, schema = Random(8), "a string, b string, c string"
-    rows = [["".join(random.choices('a "",\n\r\\\t#\x00é', k=random.randrange(5))) for _ in "abc"] for _ in range(500)]
+    rows = [
+        ["".join(random.choices('a "",\n\r\\\t#\x00é\uffff', k=random.randrange(5))) for _ in "abc"] for _ in range(500)
+    ]
     records = ["a,b,c", *[",".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows]]
     expected = [tuple(field or None for field in row) for row in rows]
 

@@ -9,19 +9,23 @@ import pytest
 from spokewise.plans.stations.alerts import ALERT_SCHEMA, start_empty_alerts
 from spokewise.plans.stations.dedup import FORWARDED_SCHEMA, remembered_ticks, start_snapshot_dedup
 from spokewise.plans.stations.directory import LATEST_STATE_SCHEMA, start_latest_state
+from spokewise.plans.stations.feed_health import PROFILE_SCHEMA, start_ingest_profile
 from spokewise.plans.stations.occupancy_join import OccupancyJoin, finish_occupancy_join, start_occupancy_join
 from spokewise.plans.stations.totals import (
+    AREA_TOTALS_SCHEMA,
+    CELL_DIRECTORY_SCHEMA,
     LOADED_TOTALS_SCHEMA,
     TOTALS_SCHEMA,
     apply_load,
     merge_daily_loads,
     parse_deltas,
+    start_area_totals,
     start_station_totals,
 )
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import StoredLog
-from tests.builders import Log, at, crash_on_move_to, rows_of
+from tests.builders import Log, at, crash_on_move_to, frame, rows_of
 from tests.oracle import assert_same_rows
 
 
@@ -33,13 +37,13 @@ def test_running_totals_count_a_retried_micro_batch_once(spark, log, location, p
     totals = VersionedTable(spark, location, TOTALS_SCHEMA)
     add_delta(log, "A", 2, 1)
     add_delta(log, "B", None, 4)
-    start_station_totals(spark, log.deliver(batches=1), location, progress).awaitTermination()
+    start_station_totals(spark, log.deliver(), location, progress).awaitTermination()
     assert sorted(rows_of(totals.read())) == [("A", "d1", 2, 1), ("B", "d1", 0, 4)]
 
     add_delta(log, "A", 2**31 - 1, -3)
     add_delta(log, None, 9, 9, day=None)
     add_delta(log, None, 1, 1)
-    source = log.deliver(batches=1)
+    source = log.deliver()
     with crash_on_move_to("output/commits", completed=True):
         start_station_totals(spark, source, location, progress).awaitTermination()
     start_station_totals(spark, source, location, progress).awaitTermination()
@@ -48,6 +52,24 @@ def test_running_totals_count_a_retried_micro_batch_once(spark, log, location, p
     assert_same_rows(rows_of(totals.read()), [("A", "d1", 2**31 + 1, -2), ("B", "d1", 1, 4), (None, "d1", 1, 1)])
 
 
+def test_area_totals_and_the_ingest_profile_resume_after_a_crash(spark, log, location, progress):
+    directory, profile = f"{location}-directory", f"{location}-profile"
+    frame(spark, [("A", 1, 2)], CELL_DIRECTORY_SCHEMA).write.parquet(directory)
+    for rents in [2], [3, 4]:
+        for count in rents:
+            add_delta(log, "A", count, 0)
+        source = log.deliver()
+        with crash_on_move_to("output/commits", completed=True):
+            start_area_totals(spark, source, directory, location, progress).awaitTermination()
+        start_area_totals(spark, source, directory, location, progress).awaitTermination()
+        with crash_on_move_to("receipts", completed=True):
+            start_ingest_profile(spark, source, profile, f"{progress}-profile").awaitTermination()
+        start_ingest_profile(spark, source, profile, f"{progress}-profile").awaitTermination()
+    assert rows_of(VersionedTable(spark, location, AREA_TOTALS_SCHEMA).read()) == [(1, 2, "d1", 3, 9, 0)]
+    profiled = ParquetTable(spark, profile, PROFILE_SCHEMA).read()
+    assert sorted(rows_of(profiled, "batch_id", "record_cnt")) == [(0, 1), (1, 2)]
+
+
 def test_daily_loads_continue_from_the_last_complete_version(spark, log, location):
     add_delta(log, "A", 2, 1)
     add_delta(log, "B", 1, 1, arrives=at(24 * 60))
@@ -74,10 +96,10 @@ def test_latest_state_ignores_repeats_and_keeps_newer_values(spark, log, locatio
     log.add_snapshot("A", at(10), None, racks=None)
     log.add_snapshot("silent", at(-10), 4)
     log.add_snapshot("silent", at(0), 5)
-    start_latest_state(spark, log.deliver(batches=1), location, progress).awaitTermination()
+    start_latest_state(spark, log.deliver(), location, progress).awaitTermination()
     log.add_snapshot("A", at(10), 99, racks=99)
     log.add_snapshot("A", at(-5), 7, racks=12)
-    start_latest_state(spark, log.deliver(batches=1), location, progress).awaitTermination()
+    start_latest_state(spark, log.deliver(), location, progress).awaitTermination()
 
     state = VersionedTable(spark, location, LATEST_STATE_SCHEMA).read()
     expected = [("A", at(10), 12, 1), ("silent", at(0), 20, 5)]
@@ -86,7 +108,7 @@ def test_latest_state_ignores_repeats_and_keeps_newer_values(spark, log, locatio
 
 def test_dedup_remembers_a_tick_exactly_as_long_as_it_can_be_accepted(spark, log, location, progress):
     def run():
-        start_snapshot_dedup(spark, log.deliver(batches=1), location, progress).awaitTermination()
+        start_snapshot_dedup(spark, log.deliver(), location, progress).awaitTermination()
         return sorted(rows_of(remembered_ticks(spark, progress).read(), "stt_id"))
 
     log.add_snapshot("A", at(0), 1, arrives=at(60))
@@ -109,7 +131,7 @@ def test_an_empty_run_spans_stops_and_alerts_once(spark, log, location, progress
     for steps in deliveries:
         for minute, parked in steps:
             log.add_snapshot("A", at(minute), parked)
-        source = log.deliver(batches=1)
+        source = log.deliver()
         with crash_on_move_to("runs/commits"):
             start_empty_alerts(spark, source, location, progress).awaitTermination()
         start_empty_alerts(spark, source, location, progress).awaitTermination()
@@ -124,7 +146,7 @@ def test_the_join_does_not_depend_on_which_topic_is_ahead(spark, tmp_path, locat
         logs["snapshots"].add_snapshot("A", at(tick), parked, arrives=at(arrives))
     for arrives in 0.5, 4, 5, 14, 14.01, 40:
         add_delta(logs["deltas"], "A", 1, 0, arrives=at(arrives))
-    sources = [StoredLog(log.path, batches=1) for log in logs.values()]
+    sources = [StoredLog(log.path) for log in logs.values()]
     for name in sorted(logs, key=lambda name: name != leading):
         logs[name].deliver()
         start_occupancy_join(spark, *sources, location, progress).awaitTermination()
