@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import UTC
+
 import pytest
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
+from spokewise.operators.layout import spread_by
+from spokewise.plans.hiring.closing import job_ages, open_shares
 from spokewise.plans.hiring.datasets import POSTING_SCHEMA
+from spokewise.plans.hiring.directory import colocate_job_tables
 from spokewise.plans.hiring.exports import (
     convert_companies,
     count_companies,
@@ -17,7 +24,7 @@ from spokewise.plans.hiring.serving import held_table, register_postings
 from spokewise.plans.hiring.skills import SKILL_RANKING_SQL, skill_ranking
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.tables import sql_over_views
-from tests.builders import at, crash_on_move_to, frame, rows_of
+from tests.builders import at, crash_on_move_to, frame, plan_of, rows_of
 from tests.oracle import assert_same_rows
 
 COMPANY_RECORDS = ['1,"A, ""B""","two\nlines",3,NY,US', "1,,,3.0,NY ,US,,007", ",C,,,NY,us"]
@@ -60,6 +67,37 @@ def test_full_time_postings_are_counted_over_the_chosen_partitions(spark, inbox)
     assert reported == {1: 4}
 
 
+def test_spreading_brings_equal_keys_together_and_measures_both_counts(spark):
+    reported = {}
+    with spread_by(spark.range(0, 600, 1, 3).selectExpr("id % 50 AS key"), 6, ["key"], reported.__setitem__) as spread:
+        places = set(rows_of(spread.select("key", F.spark_partition_id())))
+    assert len(places) == 50 and {part for _, part in places} == set(range(6)) and reported == {3: 6}
+
+
+def test_colocated_tables_share_their_parts_and_join_without_a_shuffle(spark, table, location, no_broadcasts):
+    postings = spark.range(0, 1200, 1, 2).selectExpr("nullif(id, 0) AS job_id", "'Cook' AS title")
+    skills = spark.range(0, 3000, 1, 3).selectExpr("nullif(id % 1500, 0) AS job_id", "'KNIFE' AS skill_abr")
+    database, reported = table.split(".")[0], []
+    colocate_job_tables(postings.limit(5), skills, database, location)
+    placed = rows_of(colocate_job_tables(postings, skills, database, location, report=lambda *to: reported.append(to)))
+
+    assert reported == [("postings", 2, 6), ("job_skills", 3, 6)]
+    assert Counter((name, rows) for name, _, _, rows in placed) == {("postings", 1): 1200, ("job_skills", 2): 1500}
+    sizes = Counter(part for _, part in {(job, part) for _, job, part, _ in placed})
+    assert sizes.total() == 1500 and all(125 <= sizes[part] <= 500 for part in range(6))
+    joined = spark.table(f"{database}.postings").join(spark.table(f"{database}.job_skills"), "job_id")
+    assert "Exchange" not in plan_of(joined)
+
+
+def test_open_jobs_count_only_for_as_long_as_they_were_seen(spark):
+    day = 24 * 60
+    spans = [(1, 0, 1.5), (1, 1, -1), (2, 8, None), (3, 0, 4), (4, 0, 10), (5, 10, None)]
+    postings = [{"job_id": job, "listed_time": at(a * day), "closed_time": b and at(b * day)} for job, a, b in spans]
+    ages = job_ages(frame(spark, postings, POSTING_SCHEMA), at(10 * day).replace(tzinfo=UTC))
+    expected = [(1, 4, 1, 0, 0.75), (2, 3, 0, 1, 0.75), (4, 2, 1, 0, 0.375), (10, 1, 0, 1, 0.375)]
+    assert_same_rows(rows_of(open_shares(ages).drop("level")), expected)
+
+
 def test_each_landed_file_is_loaded_once(spark, inbox, table, location, progress):
     for name, records in ("a.csv", ["1,Acme", "1,Acme"]), ("b.csv", ["2.0,Late"]), ("c.csv", []):
         start_postings_load(spark, land(inbox, name, records), table, location, progress).awaitTermination()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from spokewise.plans.names.counts import COUNT_SCHEMA, UPDATE_SCHEMA, start_count_updates
+from spokewise.plans.names.counts import COUNT_SCHEMA, UPDATE_SCHEMA, start_count_updates, start_running_counts
 from spokewise.plans.names.estimates import (
     COUNTER_SCHEMA,
     distinct_name_estimates,
@@ -14,12 +14,16 @@ from spokewise.plans.names.estimates import (
     start_frequent_names,
     store_hourly_sketches,
 )
+from spokewise.plans.names.events import event_table, start_event_archive
+from spokewise.plans.names.surges import recent_counts, start_surge_alerts
 from spokewise.plans.names.windows import (
     SESSION_SCHEMA,
     WINDOW_SCHEMA,
     start_closed_windows,
     start_name_sessions,
+    start_sliding_counts,
     start_watermarked_counts,
+    start_window_counts,
 )
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
@@ -52,6 +56,62 @@ def test_closed_windows_are_appended_once_whatever_the_restarts(spark, log, loca
     assert sorted(closed) == [(at(0), "a", 2), (at(0), "b", 1), (at(60), "b", 1)]
 
 
+def collect_into(batches, *columns):
+    return lambda rows, batch_id: batches.append(rows_of(rows, *columns))
+
+
+def test_the_first_micro_batch_has_no_cut_off_even_before_1970(spark, log, progress):
+    batches, long_ago = [], -56 * 365 * 24 * 60
+    source = deliver_events(log, [("a", 7), ("a", long_ago), ("a", 1)])
+    start_watermarked_counts(spark, source, collect_into(batches, "window_start"), progress).awaitTermination()
+    assert batches == [[(at(long_ago),), (at(0),), (at(5),)]]
+
+
+def test_a_caller_gets_complete_counts_in_window_order_across_a_stop(spark, log, progress):
+    windows, totals = [], []
+    for minutes in range(100, 0, -5), [0, 100]:
+        for minute in minutes:
+            log.add({"NAME": ["a"], "EVN_TS": str(at(minute))})
+        source = log.deliver()
+        start_window_counts(spark, source, collect_into(windows, "window_start", "count"), progress).awaitTermination()
+        start_running_counts(spark, source, collect_into(totals), f"{progress}-totals").awaitTermination()
+    first = [(at(minute), 1) for minute in range(5, 101, 5)]
+    assert windows == [first, [(at(0), 1), *first[:-1], (at(100), 2)]]
+    assert totals == [[("a", 20)], [("a", 22)]]
+
+
+def test_sliding_counts_rewrite_only_the_hours_that_change(spark, log, location, progress):
+    counts, files = VersionedTable(spark, location, WINDOW_SCHEMA), []
+    for minutes in [20, 90], [90]:
+        for minute in minutes:
+            log.add({"NAME": ["a"], "EVN_TS": str(at(minute))})
+        start_sliding_counts(spark, log.deliver(), location, progress).awaitTermination()
+        files.append(set(counts.read().inputFiles()))
+    expected = [(at(minute), 1 + (minute > 60)) for minute in (10, 15, 20, 80, 85, 90)]
+    assert sorted(rows_of(counts.read(), "window_start", "count")) == expected and len(files[0] & files[1]) == 1
+
+
+def test_surges_are_judged_against_an_hour_that_survives_a_stop(spark, log, progress):
+    batches = []
+    deliveries = [
+        [("a", 0)] * 24 + [(None, 0)] * 9 + [("x", 66)], [("x", 66)], [("a", 60)] * 5 + [("a", 65)] * 5 + [("x", 130)]
+    ]
+    for events in deliveries:
+        output, is_last = collect_into(batches, "window_start", "count", "prior_cnt"), events is deliveries[-1]
+        start_surge_alerts(spark, deliver_events(log, events), output, progress, drain=is_last).awaitTermination()
+    assert batches == [[(at(0), 24, 0)], [(at(65), 5, 5)]]
+    assert min(rows_of(recent_counts(spark, progress).read(), "window_start")) == (at(60),)
+
+
+def test_the_archive_holds_every_event_once_after_a_crash(spark, log, location, progress):
+    start_event_archive(spark, deliver_events(log, [("a", 0)]), location, progress).awaitTermination()
+    source = deliver_events(log, [("b", 1), ("c", 61)])
+    with crash_on_move_to("hh=", after=1):
+        start_event_archive(spark, source, location, progress).awaitTermination()
+    start_event_archive(spark, source, location, progress).awaitTermination()
+    assert sorted(rows_of(event_table(spark, location).read(), "name", "hh")) == [("a", "10"), ("b", "10"), ("c", "11")]
+
+
 def test_a_late_event_bridges_two_sessions(spark, log, location, progress):
     for events in [("a", 0), ("a", 20), ("a", 30.001), (None, 0)], [("a", 10)]:
         start_name_sessions(spark, deliver_events(log, events), location, progress).awaitTermination()
