@@ -59,14 +59,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = id_and_text(docs)
     sketches = cut_lineage(_sketches(texts, similarity))
     firsts = [F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("n_shingles", "bands")]]
-    classes = cut_lineage(sketches.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.count("*").alias("copies"), *firsts))
+    per_set = sketches.dropna(subset="fingerprint").groupBy("fingerprint")
+    classes = cut_lineage(per_set.agg(F.count("*").alias("copies"), *firsts))
 
     components = _components(_bucket_members(classes), texts, similarity)
     labelled = _with_component(classes.drop("bands"), components)
     grouped = labelled.filter((F.col("copies") > 1) | (F.col("component") != F.col("doc_id")))
-    found = lookup(sketches.drop("bands"), cut_lineage(grouped.select("fingerprint", "component")), ["fingerprint"], ["doc_id"])
-    component = F.coalesce("component", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    labels = cut_lineage(grouped.select("fingerprint", "component"))
+    found = lookup(sketches.drop("bands"), labels, ["fingerprint"], spread_by=["doc_id"])
+    named = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return named.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -83,7 +85,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in slices(batches):
             sets = hashed_sets(batch["text"], similarity.shingle_words)
             keys = window_hashes(mix(superminhash(sets, bands * slots).ravel()), slots)[::slots]
-            prints = [xxhash.xxh3_128_digest(own) if len(own) and known else None for own, known in zip(sets, batch["doc_id"].is_valid().to_pylist())]
+            has_id = batch["doc_id"].is_valid().to_pylist()
+            prints = [xxhash.xxh3_128_digest(own) if len(own) and known else None for own, known in zip(sets, has_id)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -145,7 +148,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         _most_central("component").alias("centre"),
     )
     found = lookup(members, cut_lineage(buckets.filter("open")), ["bucket"], spread_by=["doc_id"]).filter("open")
-    return found.select(*members.columns, "group", "least_shingles", (F.col("component") != F.col("centre")).alias("probe"))
+    return found.withColumn("probe", F.col("component") != F.col("centre")).drop("open", "centre")
 
 
 def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,7 +174,8 @@ def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity
 def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between components, found by comparing each probe of a group with all the group's members.
 
-    A large group's probes and members are cut into blocks, and each pair of blocks is one tile.
+    A large group's probes and members are cut into blocks, and each pair of blocks is one tile. A retried
+    tile may choose other, equivalent links, so the result must be stored before it is shuffled.
     """
 
     def blocks(size: Column) -> Column:
@@ -182,7 +186,8 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
 
     members = cut_lineage(members.select("group", "doc_id", "n_shingles", "component", "probe").distinct())
     size = F.least(F.col("n_shingles"), F.lit(similarity.tile_shingles))
-    grids = members.groupBy("group").agg(blocks(F.when(F.col("probe"), size)).alias("rows"), blocks(size).alias("columns"))
+    probe_size = F.when(F.col("probe"), size)
+    grids = members.groupBy("group").agg(blocks(probe_size).alias("rows"), blocks(size).alias("columns"))
     placed = lookup(members, cut_lineage(grids.filter(F.col("columns") > 1)), ["group"], spread_by=["doc_id"])
 
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
@@ -191,12 +196,13 @@ def _confirmed_links(members: DataFrame, texts: DataFrame, similarity: Similarit
     as_probe = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: tile(own_row, column))
     tiles = F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
     dealt = placed.join(texts, "doc_id").select("*", F.inline(tiles))
-    dealt = dealt.select("group", "row", "column", "component", "text", (F.col("probe") & (F.col("row") == own_row)).alias("probe"))
+    probes_here = F.col("probe") & (F.col("row") == own_row)
+    dealt = dealt.select("group", "row", "column", "component", "text", probes_here.alias("probe"))
 
     def confirm(table: pa.Table) -> pa.Table:
         return _tile_links(table, similarity)
 
-    return dealt.groupBy("group", "row", "column").applyInArrow(confirm, "a long, b long").distinct()
+    return dealt.groupBy("group", "row", "column").applyInArrow(confirm, "a long, b long")
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
