@@ -95,13 +95,13 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(commands: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, or with the given ones."""
     parser = argparse.ArgumentParser("spokewise", epilog=_EPILOG)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (commands or jobs()).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description, epilog=_EPILOG)
+        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description, epilog=_EPILOG)
         command.set_defaults(job=job)
         for parameter, option in _options(job).items():
             command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **option)
@@ -126,9 +126,9 @@ def run(spark: SparkSession, job: Callable, save: str | None = None, **arguments
         result.show()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] | None = None) -> None:
     """Run the job named on the command line."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spokewise").setLevel(logging.INFO)
     run(session_builder(arguments["job"].__name__).getOrCreate(), **arguments)
