@@ -173,7 +173,8 @@ def _repeated_words(words: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), count - half), combined)
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
+        text = F.array_join(F.slice(words, start + 1, _REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(2 * half))))

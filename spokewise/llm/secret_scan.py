@@ -42,6 +42,10 @@ class CharacterClass:
     window: int
     bits: float
 
+    def __post_init__(self):
+        if not 0 < self.window < 128:
+            raise ValueError("a window has 1 to 127 characters")
+
     @property
     def pattern(self) -> str:
         return f"{_any_of(self.characters)}{{{self.window},}}"
@@ -76,26 +80,28 @@ def peak_entropy(run: Column, alphabet: CharacterClass) -> Column:
 
     def slide(symbols: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
-            entering, leaving = F.get(symbols, at), F.coalesce(F.get(symbols, at - width), F.lit(-1))
-            loss = F.coalesce(F.get(gains, F.get(before["counts"], leaving) - 1), F.lit(0.0))
-            gain = F.get(gains, F.get(before["counts"], entering) - (entering == leaving).cast("int"))
-            total = before["total"] - loss + gain
-            counts = bind(
-                _add(before["counts"], entering, 1),
-                lambda more: F.when(at < width, more).otherwise(_add(more, leaving, -1)),
-            )
+            entering, leaving = F.get(symbols, at), F.get(symbols, at - width)
+            total, counts, is_full = before["total"], before["counts"], at >= width
+            total -= F.when(is_full, gains[_count(counts, leaving) - 1]).otherwise(0)
+            counts = F.when(is_full, _add(counts, leaving, -1)).otherwise(counts)
+            total += gains[_count(counts, entering)]
+            counts = _add(counts, entering, 1)
             return state(counts, total, F.when(at >= width - 1, F.least(before["least"], total)))
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet.characters)), F.lit(0.0), F.lit(None).cast("double"))
+        empty = state(F.lit(bytes(len(alphabet.characters))), F.lit(0.0), F.lit(None).cast("double"))
         return F.aggregate(F.transform(symbols, lambda _, at: at), empty, step)["least"]
 
-    symbols = F.transform(matches(run, "."), lambda character: F.position(character, F.lit(alphabet.characters)) - 1)
+    symbols = F.transform(matches(run, "."), lambda character: F.position(character, F.lit(alphabet.characters)))
     return math.log2(width) - bind(symbols, slide) / width
 
 
-def _add(counts: Column, index: Column, change: int) -> Column:
-    after = F.slice(counts, index + 2, F.size(counts))
-    return F.concat(F.slice(counts, 1, index), F.array(F.get(counts, index) + change), after)
+def _count(counts: Column, symbol: Column) -> Column:
+    """Counts are kept as one byte per symbol, since Spark updates a byte string much faster than an array."""
+    return F.ascii(F.substr(counts, symbol, F.lit(1)).cast("string"))
+
+
+def _add(counts: Column, symbol: Column, change: int) -> Column:
+    return F.overlay(counts, F.char(_count(counts, symbol) + change).cast("binary"), symbol)
 
 
 def find_secrets(

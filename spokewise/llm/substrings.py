@@ -107,7 +107,9 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
             yield from settled.select(["doc_id", "start", "end"]).to_batches()
         yield _repeated_windows(earliest[0], window)
 
-    blocks = texts.mapInArrow(deal, "bucket long, places binary, strings binary")
+    # Loads decide where settled rows go, so a task that is rerun for a lost executor must form the same ones.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    blocks = in_order.mapInArrow(deal, "bucket long, places binary, strings binary")
     return blocks.groupBy("bucket").applyInArrow(count, _SPANS)
 
 
