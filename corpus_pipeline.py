@@ -4,11 +4,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored datasets, and works on
 all that the stage before it kept. All but the last return the columns of ``documents``.
+
+Null and empty texts are rejected by the first stage, and of repeated rows the second keeps one. Ids,
+languages and sources may be null, texts may be of any length, an empty table gives no pieces, and extra
+columns pass through unchanged, whatever their names, until the documents are packed.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +28,16 @@ from spokewise.session import session_builder
 from spokewise.sources.tables import read_dataset
 
 
-def _as_documents(rewritten: DataFrame, docs: DataFrame) -> DataFrame:
-    """The input's columns, with ``n_chars`` brought up to date."""
-    return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that an operator keeps, with its ``text``, a matching ``n_chars``, and the other columns unchanged."""
+    rows = operator(docs.select("doc_id", "text", "source", F.struct("*").withField("text", F.lit("")).alias("row")))
+    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return rows.select(updated.alias("row")).select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines, and drop short, repetitive and depleted documents."""
-    return _as_documents(apply_quality_rules(docs).filter("kept"), docs)
+    return _rewritten(docs, lambda rows: apply_quality_rules(rows).filter("kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace names, addresses and numbers by surrogates."""
-    return _as_documents(replace_personal_data(docs, configured_key(spark)), docs)
+    return _rewritten(docs, lambda rows: replace_personal_data(rows, configured_key(spark)))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
