@@ -7,15 +7,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators.layout import use_all_cores
 from spokewise.sources.tables import read_dataset
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` dataset of a data folder, in enough splits to keep the cores busy."""
-    return use_all_cores(read_dataset(spark, data_dir, "documents"), ["doc_id"])
+    """The ``documents`` dataset of a data folder. One so small that most cores would get no rows is spread first."""
+    docs, cores = read_dataset(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores or 2 * docs.select(F.spark_partition_id()).distinct().count() > cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:

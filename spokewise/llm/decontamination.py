@@ -49,15 +49,15 @@ def find_leaks(
     return leaks.select("key.doc_id", "item_id", *_MEASURES)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, error_percent: int = 20, min_words: int = 5, block_bytes: int = 16 << 20
+) -> DataFrame:
     """``docs`` without the rows in which :func:`find_leaks`, given the same options, finds an item."""
-    leaky = broadcast_if_small(_leaks(docs, items, **options).select("key").distinct())
+    leaky = broadcast_if_small(_leaks(docs, items, error_percent, min_words, block_bytes).select("key").distinct())
     return docs.join(leaky, row_key("text") == leaky["key"], "left_anti")
 
 
-def _leaks(
-    docs: DataFrame, items: DataFrame, error_percent: int = 20, min_words: int = 5, block_bytes: int = 16 << 20
-) -> DataFrame:
+def _leaks(docs: DataFrame, items: DataFrame, error_percent: int, min_words: int, block_bytes: int) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("the error budget must leave part of an item")
     texts = docs.select(row_key("text").alias("key"), "text")

@@ -12,6 +12,7 @@ from spokewise.llm.batches import GOLDEN, mix
 from spokewise.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, near_duplicates
 from spokewise.llm.shingles import superminhash
 from spokewise.llm.union_find import link_groups
+from spokewise.plans.cross_checks import cross_check_sql
 from tests.llm.corpus import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -23,6 +24,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.oracle import assert_matches_sql
 
 
 def all_pairs_groups(rows, width):
@@ -47,8 +49,9 @@ def edited(rng, text, edits):
 
 
 def test_the_stored_documents_match_all_pairs(spark, data_dir):
-    result = by_id(near_duplicates(spark, data_dir), "n_shingles", "component_id", "kept")
-    assert result == all_pairs_groups(stored_rows(data_dir), 4)
+    result = near_duplicates(spark, data_dir)
+    assert by_id(result, "n_shingles", "component_id", "kept") == all_pairs_groups(stored_rows(data_dir), 4)
+    assert_matches_sql(result.toArrow(), cross_check_sql("near_duplicates"), data_dir)
 
 
 def test_chains_crowds_and_shared_passages_match_all_pairs(spark, no_broadcasts):

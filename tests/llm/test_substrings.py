@@ -10,6 +10,7 @@ import pytest
 
 from spokewise.llm import substrings
 from spokewise.llm.substrings import remove_repeated_passages, repeated_passages
+from spokewise.plans.cross_checks import cross_check_sql
 from tests.llm.corpus import (
     CLASHING_NAMES,
     ODD_TEXTS,
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.oracle import assert_matches_sql
 
 
 def kept_words(rows, window):
@@ -45,7 +47,9 @@ def test_the_stored_documents_match_brute_force(spark, data_dir):
         doc_id: (len(kept) + removed, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, (kept, removed) in kept_words(stored_rows(data_dir), 13).items()
     }
-    assert by_id(repeated_passages(spark, data_dir), "n_words", "n_removed", "kept_sha256") == expected
+    result = repeated_passages(spark, data_dir)
+    assert by_id(result, "n_words", "n_removed", "kept_sha256") == expected
+    assert_matches_sql(result.toArrow(), cross_check_sql("repeated_passages"), data_dir)
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 3000), (5, 4), (13, 2)])
