@@ -118,7 +118,9 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     stars = stars.withColumns({"component": F.col("doc_id"), "probe": F.col("doc_id") == F.col("group")})
     components = link_groups(_confirmed_links(stars, texts, similarity))
 
-    unsettled = _unsettled(cut_lineage(_with_component(members, components)))
+    # A pivot has now met its whole bucket, so only pairs of the other members are left.
+    others = stars.filter(~F.col("probe")).select(*members.columns)
+    unsettled = _unsettled(cut_lineage(_with_component(others, components)))
     unsettled = _unsettled(cut_lineage(_able_to_link(unsettled, texts, similarity)))
     if unsettled.isEmpty():
         return components
@@ -163,8 +165,9 @@ def _able_to_link(unsettled: DataFrame, texts: DataFrame, similarity: Similarity
     documents = unsettled.select("doc_id", "component").distinct().join(texts, "doc_id")
     shingles = cut_lineage(documents.mapInArrow(shingle, "doc_id long, component long, shingle long"))
     crossing = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("crosses"))
-    crossed = lookup(shingles, cut_lineage(crossing.filter("crosses")), ["shingle"], spread_by=["doc_id"])
-    bounded = unsettled.join(crossed.filter("crosses").groupBy("doc_id").count(), "doc_id")
+    # Both sides are stored tables, so adaptive execution can split the partition of a very common shingle.
+    crossed = shingles.join(cut_lineage(crossing.filter("crosses")), "shingle", "left_semi")
+    bounded = unsettled.join(crossed.groupBy("doc_id").count(), "doc_id")
 
     least_union = F.col("n_shingles") + F.greatest(F.col("least_shingles") - F.col("count"), F.lit(0))
     able = bounded.filter(100 * F.col("count") >= similarity.percent * least_union)
