@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.columns import WORD, apply_findings, bind, matches, read_documents, row_key, text_or_empty
+from spokewise.llm.columns import WORD, apply_findings, bind, read_documents, row_key, text_or_empty
 from spokewise.operators.joins import lookup
 from spokewise.operators.layout import cut_lineage
 
