@@ -5,20 +5,25 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from spokewise.llm.batches import Words, bounds_of, ranges
+from spokewise.llm.batches import Words, text_bytes
 
 _SENTENCE_END = "[.!?。！？][\"')»”]*"
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 32
 _PROBE = "It's  a\ttest, isn't it?\n\nNaïve ΟΔΟΣ 12 3.5 ( x ) of the 终 é ́a -- . ."
 
+# A plain word: Latin-1 or Russian letters, which Unicode normalisation leaves alone, then closing punctuation.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿЁА-яё]+)([.,!?;:]*)")
+
+# How byte-level vocabularies write the bytes that have no visible Latin-1 character.
+_INVISIBLE_BYTES = {byte: 256 + no for no, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def tokenizer_path(name: str) -> str:
     """A file of the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -29,42 +34,58 @@ class TextEncoder:
     """Encodes without special tokens, padding or truncation.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct word is
-    then encoded once, and ``remembered`` keeps a bounded number of them for later batches. Any other
-    tokenizer gets the whole texts.
+    then encoded once, and a bounded number of them are remembered for later batches. If all that it does to
+    a plain word is to lower its case and split off the punctuation, such words go straight to its subword
+    model, which is four times as fast. Both properties are probed; any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str, remembered: dict[str, bytes]):
-        self._tokenizer, self._remembered = Tokenizer.from_str(definition), remembered
+    def __init__(self, definition: str):
+        self._tokenizer, self._remembered = Tokenizer.from_str(definition), {"": b""}
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, *parts = self._ids([_PROBE, *_PROBE.split()])
-        self.encode = self._by_word if whole == b"".join(parts) else self._by_text
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            array("I", found.ids).tobytes()
-            for some in batched(texts, 2000)
-            for found in encode(some, add_special_tokens=False)
-        ]
+        self._subwords = self._tokenizer.model.tokenize
+        by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self.encode = self._by_word if by_word else self._by_text
+
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500)))
+        samples = [(stem, tail) for letter in letters for stem, tail in [(letter, "."), (f"Th{letter}eRe", ",?!;:.")]]
+        self._takes_plain_words = all(
+            self._ids(stem + tail) == self._model_ids(stem.lower()) + self._model_ids(tail) for stem, tail in samples
+        )
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _model_ids(self, part: str) -> bytes:
+        written = part if part.isascii() else part.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
+        return array("I", [token.id for token in self._subwords(written)]).tobytes()
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH:
+            self._remembered[word] = ids
+        return ids
+
+    def _new_word(self, word: str) -> bytes:
+        if not (self._takes_plain_words and (plain := _PLAIN_WORD.fullmatch(word))):
+            return self._remember(word, self._ids(word))
+        ids = b""
+        for part in plain[1].lower(), plain[2]:
+            known = self._remembered.get(part)
+            ids += self._remember(part, self._model_ids(part)) if known is None else known
+        return self._remember(word, ids)
 
     def _by_word(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids, and for each id whether it ends a sentence."""
-        words = Words(texts)
+        words, known = Words(texts), self._remembered.get
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        spelled = list(map(self._remembered.get, vocabulary))
-        unknown = [no for no, ids in enumerate(spelled) if ids is None]
-        for no, ids in zip(unknown, self._ids([vocabulary[no] for no in unknown])):
-            spelled[no] = ids
-            if len(self._remembered) < _REMEMBERED_WORDS and len(vocabulary[no]) <= _REMEMBERED_LENGTH:
-                self._remembered[vocabulary[no]] = ids
-
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
-        ids = np.frombuffer(b"".join(spelled), np.uint32)[ranges(bounds_of(lengths)[words.ids], lengths[words.ids])]
-        word_bounds = bounds_of(lengths[words.ids])
-        closing = pc.match_substring_regex(words.vocabulary, f"{_SENTENCE_END}$").to_numpy(zero_copy_only=False)
+        spelled = pa.array([known(word) or self._new_word(word) for word in vocabulary], pa.large_binary())
+        data, byte_bounds = text_bytes(spelled.take(words.ids))
+        ids, word_bounds = data.view(np.uint32), byte_bounds // 4
+
+        closing = pc.match_substring_regex(words.vocabulary, f"{_SENTENCE_END}$")
+        closing = pc.and_(closing, pc.not_equal(spelled, b"")).to_numpy(zero_copy_only=False)
         ends_sentence = np.zeros(len(ids), bool)
-        ends_sentence[word_bounds[1:][(closing & (lengths > 0))[words.ids]] - 1] = True
+        ends_sentence[word_bounds[1:][closing[words.ids]] - 1] = True
         cuts = word_bounds[words.bounds[1:-1]]
         return list(zip(np.split(ids, cuts), np.split(ends_sentence, cuts)))
 

@@ -68,8 +68,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     definition = Path(tokenizer_file or tokenizer_path(DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value between tasks, and with it the words that it has already encoded.
-    tokenizer = spark.sparkContext.broadcast((definition, {}))
+    # A worker keeps a broadcast value between tasks, and so the encoder that it stores there, with its words.
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
     firsts = _stretch_starts(texts, packing.stretch_bytes)
 
     @F.arrow_udf("long")
@@ -77,12 +77,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
         return pa.array(np.searchsorted(firsts, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
-        encoder = None
-        for batch in slices(batches, limit=4 << 20):
-            encoder = encoder or TextEncoder(*tokenizer.value)
-            for *place, tokens in zip(
-                batch["stretch"].to_pylist(), batch["doc_id"].to_pylist(), encoder.encode(batch["text"])
-            ):
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+        for batch in slices(batches, limit=8 << 20):
+            places = zip(batch["stretch"].to_pylist(), batch["doc_id"].to_pylist())
+            for place, tokens in zip(places, tokenizer.value["encoder"].encode(batch["text"])):
                 yield _Document(*place, *tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,6 +60,7 @@ def test_odd_texts_come_back_as_the_tokenizer_encodes_them(spark, name):
     rng = random.Random(1)
     symbols = [*"aZ9.'s  \n\t\x0b\x1c\x85\xa0 ́ΣİßÅ终😀", "<|endoftext|>", "'ll"]
     texts = [*ODD_TEXTS, prose(rng, 30_000), *["".join(rng.choices(symbols, k=60)) for _ in range(200)]]
+    texts += ["".join(rng.choices("aZsStéÉßÿЁй.,!?;:'   ", k=60)) for _ in range(200)]
     rows = list(zip(rng.sample(range(-(2**62), 2**62 - 1), len(texts)), texts))
     pieces = in_order(pack_documents(documents(spark, rows), tokenizer_path(name), Packing(512, stretch_bytes=5000)))
     restored = defaultdict(list)
