@@ -92,7 +92,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 
-    dealt = texts.withColumn("stretch", stretch_of("doc_id")).repartition(shuffle_partitions(spark), "stretch")
+    tasks, numbered = shuffle_partitions(spark), texts.withColumn("stretch", stretch_of("doc_id"))
+    dealt = numbered.repartitionById(tasks, (F.col("stretch") % tasks).cast("int"))
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return dealt.sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
 
