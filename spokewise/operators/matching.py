@@ -5,7 +5,7 @@ millimetres, then giver id, then taker id) and accepting those whose ends are bo
 order never has to be built: two free points that are each other's first choice are sure to be paired.
 
 Nearly all points are settled inside map tiles, where one task follows any number of such choices. Only
-points too dense for every size of tile are left to rounds of joins.
+points too dense for every size of tile are left to repeated joins.
 """
 
 from __future__ import annotations
