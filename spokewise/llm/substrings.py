@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spokewise.llm.batches import GOLDEN, Words, bounds_of, mix, runs, slices, text_bytes, window_hashes
 from spokewise.llm.columns import WORD, apply_findings, bind, id_and_text, matches, read_documents, text_or_empty
 from spokewise.operators.layout import cut_lineage
-from spokewise.session import shuffle_partitions
+from spokewise.session import settings, shuffle_partitions
 
 _MINIMISER_WORDS = 4
 _LOAD_BYTES = 24 << 20
@@ -34,6 +34,9 @@ _MAX_BUSY_MINIMISERS = 2_000_000
 _TALLY_STRIDE = 64
 _SPANS = "doc_id long, start long, end long"
 
+# The super-k-mers are the largest shuffle. Spark may free their disk space as soon as the spans are stored.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: int = 2 << 20) -> DataFrame:
     """Cut out every word covered by a ``window`` of words that also stands in a document with a smaller id.
@@ -49,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bucket_bytes: in
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    spans = cut_lineage(_repeated_spans(id_and_text(docs).dropna(), window, bucket_bytes))
+    with settings(docs.sparkSession, _FREE_SHUFFLES):
+        spans = cut_lineage(_repeated_spans(id_and_text(docs).dropna(), window, bucket_bytes))
     per_document = spans.groupBy(F.col("doc_id").alias("key")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     )
@@ -90,7 +94,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     """The word ranges ``[start, end)`` of each document that repeated windows cover."""
     spark = texts.sparkSession
     text_size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_size // bucket_bytes, 2 * shuffle_partitions(spark))
+    tasks = shuffle_partitions(spark)
+    buckets = max(text_size // bucket_bytes, 2 * tasks)
     busy = spark.sparkContext.broadcast(_busy_minimisers(texts, window, bucket_bytes))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +115,8 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     # Loads decide where settled rows go, so a task that is rerun for a lost executor must form the same ones.
     in_order = texts.sortWithinPartitions("doc_id", "text")
     blocks = in_order.mapInArrow(deal, "bucket long, places binary, strings binary")
-    return blocks.groupBy("bucket").applyInArrow(count, _SPANS)
+    in_turn = blocks.withColumn("task", (F.col("bucket") % tasks).cast("int")).repartitionById(tasks, "task")
+    return in_turn.groupBy("task", "bucket").applyInArrow(count, _SPANS)
 
 
 def _busy_minimisers(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
