@@ -79,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, packing:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
         if "encoder" not in tokenizer.value:
             tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
-        for batch in slices(batches, limit=8 << 20):
+        for batch in slices(batches, limit=2 << 20):
             places = zip(batch["stretch"].to_pylist(), batch["doc_id"].to_pylist())
             for place, tokens in zip(places, tokenizer.value["encoder"].encode(batch["text"])):
                 yield _Document(*place, *tokens)
@@ -119,7 +119,7 @@ def _bounded_parts(documents: Iterable[_Document]) -> Iterator[list[_Document]]:
 
 def _pieces(documents: list[_Document], packing: Packing, first_sequence: int) -> pa.RecordBatch:
     end_id, no_end = np.array([packing.end_id], np.uint32), np.zeros(1, bool)
-    ids = np.concatenate([part for document in documents for part in (document.ids, end_id)]).astype("<u4")
+    ids = np.concatenate([part for document in documents for part in (document.ids, end_id)], dtype="<u4")
     ends_sentence = np.concatenate([part for document in documents for part in (document.ends_sentence, no_end)])
     doc_bounds = bounds_of(np.array([len(document.ids) + 1 for document in documents]))
     places, penalties = _allowed_cuts(doc_bounds, np.flatnonzero(ends_sentence) + 1, packing)
