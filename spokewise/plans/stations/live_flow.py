@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.functions.clock import instant
 from spokewise.functions.scalars import latest_known
-from spokewise.operators.joins import lookup
+from spokewise.operators.joins import broadcast_if_small, lookup
 from spokewise.operators.layout import cached, limit_output_files
 from spokewise.operators.ordered import before
 from spokewise.operators.records import ARRIVAL_ORDER, arrival
@@ -44,6 +44,9 @@ from spokewise.streaming.runner import LIVE_CAP, Output, append_to, write_side_b
 # Per station of the current segment: its last tick and its last known count.
 _STOCK_SCHEMA = "stt_id string, warmup_tick timestamp, crt_dttm timestamp, tot_prk_cnt int"
 
+_RECORD_ID = ("topic", "partition_no", "msg_offset", "msg_ts")
+_PAYLOADS = ("msg_key", "msg_value")
+
 
 def start_station_flow(
     spark: SparkSession,
@@ -70,24 +73,26 @@ def start_station_flow(
     record_offsets = track_offsets(offset_table(spark, f"{progress}/offsets"))
     stock = VersionedTable(spark, f"{progress}/stock", _STOCK_SCHEMA)
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        known = stock.before(batch_id)
-        with cached(batch) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
+    def set_aside(records: DataFrame, rejected: DataFrame, batch_id: int) -> None:
+        quarantine(limit_output_files(_with_payloads(rejected, records)), batch_id)
+
+    def advance(records: DataFrame, batch_id: int) -> None:
+        known, typed = stock.before(batch_id), parse_snapshots(records).drop(*_PAYLOADS)
+        with cached(typed) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
             marked = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
             position = _feed_position(ticks) or known.marks
             with cached(_measure(marked.filter(F.col("reason").isNull()), known.rows, baseline)) as measured:
                 fresh = measured.filter("is_new")
                 writes = [
                     (append_flow, reported_flow(fresh)),
-                    (quarantine, limit_output_files(marked.dropna(subset=["reason"]))),
+                    (partial(set_aside, records), marked.dropna(subset=["reason"])),
                     (partial(stock.write, marks=position), _closing_stock(measured, position)),
                     *[(subscriber, fresh) for subscriber in subscribers],
                 ]
                 write_side_by_side(writes, batch_id)
             record_offsets(snapshots, batch_id)
 
-    snapshots = parse_snapshots(source.stream(spark, progress, cap))
-    return for_each_in_arrival_order(snapshots, source, cap, advance, progress, every=every)
+    return for_each_in_arrival_order(source.stream(spark, progress, cap), source, cap, advance, progress, every=every)
 
 
 def quarantine_table(spark: SparkSession, progress: str) -> ParquetTable:
@@ -95,6 +100,12 @@ def quarantine_table(spark: SparkSession, progress: str) -> ParquetTable:
     return ParquetTable(spark, f"{progress}/quarantine", QUARANTINE_SCHEMA)
 
 
+def _with_payloads(rejected: DataFrame, records: DataFrame) -> DataFrame:
+    """Fetch the raw bytes of the few rejected records from the micro-batch, so that no cache has to hold them all."""
+    reasons = broadcast_if_small(rejected.select(*_RECORD_ID, *READING_KEY, "reason").distinct())
+    return records.select(*_RECORD_ID, *_PAYLOADS).join(reasons, list(_RECORD_ID))
+
+
 def _in_time(arrived: Column) -> Column:
     return arrived.isNotNull() & (F.col("overtaken_at").isNull() | (arrived < F.col("overtaken_at")))
 

@@ -95,6 +95,9 @@ def test_a_retried_micro_batch_repeats_nothing(spark, log, table, location, prog
     assert_same_rows(rows_of(spark.table(table), *MOVES), traced("none"))
     reasons = sorted(rows_of(quarantine_table(spark, progress).read(), "msg_offset", "reason"))
     assert reasons == [(3, "late"), (8, "no_station"), (11, "no_station"), (16, "late"), (17, "bad_tick")]
+    payloads = "msg_offset", "msg_key", "msg_value"
+    sent = sorted(row for row in rows_of(spark.read.parquet(log.path), *payloads) if row[0] in dict(reasons))
+    assert sorted(rows_of(quarantine_table(spark, progress).read(), *payloads)) == sent
 
 
 def test_late_records_revise_only_the_hours_they_affect(spark, log, table, location, progress):
