@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,8 +19,6 @@ from spokewise.sources.topics import FolderTopic, MessageTarget
 MESSAGE_KEY = ("job_id", "company_id")
 MESSAGE_VALUE = ("title", "description", "work_type", "max_salary", "listed_time")
 
-logger = logging.getLogger(__name__)
-
 
 def register_postings(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Name a postings dataset in the catalog, without copying it, and read it by that name."""
@@ -34,10 +31,10 @@ def held_table(
 ) -> Iterator[DataFrame]:
     """Hold a catalog table for the length of a block: every query of it in there shares one scan.
 
+    The first query fills the cache, so a block that runs none reads nothing.
     ``StorageLevel.OFF_HEAP`` needs ``spark.memory.offHeap.enabled`` and ``.size`` when the session starts.
     """
     with cached(read_table(spark, table, database), level) as rows:
-        logger.info("holding %d rows of %s at level %s", rows.count(), table, level)
         yield rows
 
 
