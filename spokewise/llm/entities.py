@@ -32,10 +32,37 @@ NUMBERS = {
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ ()-]{0,2}\d){7,14}",
 }
-KINDS = ("email", *NUMBERS, "given_name", "surname")
 
-# Contact and account details. A number must not be part of a longer one.
-DETAIL = rf"{_EMAIL}|(?=[\d+(])(?<!\w)(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?!\w|\.\d)"
+# Countries by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT",
+    28: "CY|HU|PL",
+}
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+
+# Only global, unique local and link-local IPv6 addresses, so that code like ``face::add`` is none.
+_GROUP = r"(?::\p{XDigit}{1,4})"
+_NETWORK = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+_IPV6 = rf"(?<!\p{{XDigit}}{{2}}:){_NETWORK}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})(?!::?\p{{XDigit}})"
+
+CODES = {"iban": _IBAN, "ipv6": _IPV6}
+KINDS = ("email", *CODES, *NUMBERS, "given_name", "surname")
+
+# Contact and account details. A code or number must not be part of a longer one.
+DETAIL = (
+    rf"{_EMAIL}|(?=[A-Z][A-Z]\d|[23fF]...:)(?<!\w)(?:{'|'.join(CODES.values())})(?!\w)"
+    rf"|(?=[\d+(])(?<!\w)(?<!\d\.)(?:{'|'.join(NUMBERS.values())})(?!\w|\.\d)"
+)
 
 CAPITALISED = r"\p{Lu}(?<!\p{L}.)(?:['’]\p{Lu}|\p{Ll}{1,2}\p{Lu})?\p{Ll}++(?:-\p{Lu}\p{Ll}++)?(?!\p{L})"
 
@@ -51,7 +78,7 @@ FULL_NAME = (
 def kind_of(mention: Column) -> Column:
     """The kind of a match of :data:`DETAIL`, or of a part of a name."""
     kind = F.when(mention.contains("@"), "email")
-    for name, pattern in NUMBERS.items():
+    for name, pattern in (CODES | NUMBERS).items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").otherwise("surname")
 
@@ -60,11 +87,20 @@ def digits_of(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def with_all_groups(address: Column) -> Column:
+    """The eight groups of an IPv6 address, with empty strings for those that ``::`` stands for."""
+    colons = F.greatest(9 - F.regexp_count(address, F.lit(":")), F.lit(2))
+    return F.split(F.replace(address, F.lit("::"), F.repeat(F.lit(":"), colons)), ":")
+
+
 def entity_of(kind: Column, mention: Column) -> Column:
-    """What all ways of writing an entity share: no case, separators, country code or gendered ending."""
+    """What all ways of writing an entity share: no case, separators, elision, dialling code or gendered ending."""
     national = F.right(digits_of(F.regexp_replace(mention, r"^\+\d(?:\d{0,2}(?=\D))?", "")), F.lit(10))
+    in_full = F.array_join(F.transform(with_all_groups(F.lower(mention)), lambda group: F.lpad(group, 4, "0")), ":")
     return (
         F.when(kind == "email", F.lower(mention))
+        .when(kind == "iban", F.replace(mention, F.lit(" ")))
+        .when(kind == "ipv6", in_full)
         .when(kind == "surname", F.lower(F.regexp_replace(mention, GENDERED_ENDING, "")))
         .when(kind == "phone", national)
         .when(kind.isin("card", "ssn"), digits_of(mention))

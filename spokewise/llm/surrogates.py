@@ -2,7 +2,8 @@
 
 A surrogate has its entity's type and format: digits become digits, vowels and consonants become others of
 the same script, and case and punctuation stay. Cards keep their network digit and their Luhn check,
-phones their country code, addresses their top-level domain, and names their gender. One entity gets one
+phones and bank accounts their country, addresses their top-level domain, and names their gender. An account
+gets valid check digits, and an IPv6 address keeps its first group and its zeros. One entity gets one
 surrogate wherever and however it is written, and different entities get different ones.
 
 Everything here is a DataFrame function. Surrogates are settled on the distinct entities, and the texts are
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import hmac
 import logging
+from collections.abc import Mapping
 from functools import reduce
 from itertools import count
 
@@ -40,6 +42,8 @@ _ALPHABETS = {
     r"\p{L}": "bcdfghklmnprstvw",
 }
 
+_HEX_ALPHABETS = {"[1-9]": "123456789", "[a-f]": "abcdef"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -53,7 +57,7 @@ def configured_key(spark: SparkSession) -> str:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and the number of replaced mentions in ``n_replaced``.
 
-    E-mail and IPv4 addresses, phone, card and social security numbers are found by their form. A name is
+    E-mail and IP addresses, IBANs, phone, card and social security numbers are found by their form. A name is
     found by a title or a common given name, and its parts are then replaced throughout that document.
     The same key and corpus give the same result.
 
@@ -145,6 +149,7 @@ def _candidate(seed: Column, extra: int) -> Column:
         F.when(kind == "email", F.concat(F.lit("na" * extra), F.left(entity, F.length(entity) - F.length(top_level))))
         .when(kind == "surname", F.concat(entity, F.repeat(F.right(entity, F.lit(2)), extra)))
         .when(kind == "card", F.concat(F.substr(entity, F.lit(3)), F.lit("0" * extra)))
+        .when(kind == "iban", F.substr(entity, F.lit(5)))
         .otherwise(F.concat(entity, F.lit("0" * extra)))
     )
 
@@ -154,20 +159,25 @@ def _candidate(seed: Column, extra: int) -> Column:
         return (
             F.when(kind == "email", F.concat(drawn, top_level))
             .when(kind == "card", F.concat(card, check_digit))
+            .when(kind == "iban", _account_number(F.left(entity, F.lit(2)), F.upper(drawn)))
             .otherwise(drawn)
         )
 
-    return F.when(kind == "ip", _address(entity, seed, extra)).otherwise(bind(_scrambled(template, seed), finished))
+    return (
+        F.when(kind == "ip", _address(entity, seed, extra))
+        .when(kind == "ipv6", _long_address(entity, seed, extra))
+        .otherwise(bind(_scrambled(template, seed), finished))
+    )
 
 
 def _draw(seed: Column, place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
-def _scrambled(template: Column, seed: Column) -> Column:
+def _scrambled(template: Column, seed: Column, alphabets: Mapping[str, str] = _ALPHABETS) -> Column:
     def replaced(character: Column, place: Column) -> Column:
         alphabet = F.coalesce(
-            *[F.when(character.rlike(pattern), letters) for pattern, letters in _ALPHABETS.items()], character
+            *[F.when(character.rlike(pattern), letters) for pattern, letters in alphabets.items()], character
         )
         return bind(alphabet, lambda own: F.substr(own, _draw(seed, place, F.length(own)) + 1, F.lit(1)))
 
@@ -183,6 +193,23 @@ def _luhn_sum(digits: Column) -> Column:
     )
 
 
+def _account_number(country: Column, account: Column) -> Column:
+    """An IBAN. Its check digits make it 1 modulo 97 when they and the country, with A as 10, are read last."""
+
+    def remainder(before: Column, character: Column) -> Column:
+        return F.concat(before.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    check = 98 - F.aggregate(matches(F.concat(account, country, F.lit("00")), "."), F.lit(0), remainder)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
+def _long_address(entity: Column, seed: Column, extra: int) -> Column:
+    """An IPv6 address in full, with the entity's first group and, until those run out, its zeros."""
+    if extra:
+        return F.concat_ws(":", F.left(entity, F.lit(4)), matches(F.left(seed, F.lit(28)), "...."))
+    return F.concat(F.left(entity, F.lit(4)), _scrambled(F.substr(entity, F.lit(5)), seed, _HEX_ALPHABETS))
+
+
 def _address(entity: Column, seed: Column, extra: int) -> Column:
     """An IPv4 address with parts as long as the entity's; then any; and when those run out, an IPv6 address."""
     if extra > 2:
@@ -204,6 +231,14 @@ def _given_name_swaps(key: str) -> dict[str, str]:
     return swaps
 
 
+def _elided_like(mention: Column, entity: Column, surrogate: Column) -> Column:
+    """An IPv6 surrogate without the zeros that the mention leaves out, or in full if its zeros lie elsewhere."""
+    written = entities.with_all_groups(mention)
+    groups = F.zip_with(written, F.split(surrogate, ":"), lambda old, new: F.right(new, F.length(old)))
+    same_zeros = F.regexp_replace(entity, "[^0]", "x") == F.regexp_replace(surrogate, "[^0]", "x")
+    return F.when(same_zeros, F.regexp_replace(F.array_join(groups, ":"), "::+", "::")).otherwise(surrogate)
+
+
 def _written(key: str) -> Column:
     """The row's surrogate, written the way its mention is."""
     kind, mention, surrogate = F.col("kind"), F.col("mention"), F.col("surrogate")
@@ -211,10 +246,13 @@ def _written(key: str) -> Column:
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    def filled(places: str, characters: Column) -> Column:
+        parts = F.zip_with(F.split(mention, places), matches(characters, "."), lambda a, b: F.concat_ws("", a, b))
+        return F.array_join(parts, "")
+
     letters = F.array_join(F.zip_with(matches(mention, "."), matches(surrogate, "."), cased), "")
     digits = entities.digits_of(mention)
-    new_digits = matches(F.concat(F.left(digits, F.length(digits) - F.length("entity")), surrogate), ".")
-    number = F.array_join(F.zip_with(F.split(mention, r"\d"), new_digits, lambda a, b: F.concat_ws("", a, b)), "")
+    number = filled(r"\d", F.concat(F.left(digits, F.length(digits) - F.length("entity")), surrogate))
     swaps = F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in _given_name_swaps(key).items())))
     return (
         F.when(kind.isNull(), mention)
@@ -222,6 +260,8 @@ def _written(key: str) -> Column:
         .when(kind == "surname", F.concat(letters, F.regexp_extract(mention, entities.GENDERED_ENDING, 0)))
         .when(kind == "email", letters)
         .when(kind == "ip", surrogate)
+        .when(kind == "ipv6", cased(mention, _elided_like(mention, F.col("entity"), surrogate)))
+        .when(kind == "iban", filled(r"\S", surrogate))
         .otherwise(number)
     )
 

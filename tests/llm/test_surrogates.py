@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 import regex
@@ -23,6 +24,10 @@ CASES = {
     "email": "Write to Kim.Lee42@mail.example.org or kim.lee42@MAIL.example.org.",
     "phone": "+1 (202) 555-0143 / 202-555-0143 / +49 30 901820",
     "card": "4111 1111 1111 1111 is 4111111111111111, not 4111111111111112",
+    "iban": "DE89 3704 0044 0532 0130 00, DE89370400440532013000, GB82 WEST 1234 5698 7654 32",
+    "ipv6": "2001:db8::8a2e:370:7334 2001:0DB8:0000:0000:0000:8A2E:0370:7334 fe80::1c",
+    "crowded": " ".join(f"fd00::{no}" for no in range(1, 10)),
+    "lookalikes": "face::add at 12:30:45, 2024:05:17, MAC 2a:00:5e:00:53:af, DE89 3704, ab12:2001:1:2:3:4:5:6:7",
     "other": "from 192.0.2.14, id 078-05-1120",
     "names": "Maria Lopez met John O'Brien. Later Ms. Lopez thanked John. Lopez left.",
     "family": "Иван Петров и Анна Петрова; Νίκος Παπαδόπουλος, Ελένη Παπαδοπούλου",
@@ -48,7 +53,7 @@ def luhn(number):
 
 
 def test_details_keep_their_format(rewritten):
-    for name in ("email", "phone", "card", "other", "long"):
+    for name in ("email", "phone", "card", "iban", "ipv6", "other", "long"):
         assert form(rewritten[name]) == form(CASES[name]) and rewritten[name] != CASES[name]
     address = re.search(r"[\d.]{7,}", rewritten["other"])[0]
     assert address != "192.0.2.14" and max(map(int, address.split("."))) < 256
@@ -67,6 +72,27 @@ def test_cards_keep_their_network_and_check(rewritten):
     assert spaced == plain != other and plain[0] == other[0] == "4" and (luhn(plain), luhn(other)) == (0, 1)
 
 
+def test_bank_accounts_keep_their_country_and_get_valid_check_digits(rewritten):
+    spaced, plain, other = rewritten["iban"].replace(" ", "").split(",")
+    assert spaced == plain and plain not in CASES["iban"] and (plain[:2], other[:2]) == ("DE", "GB")
+    for account in (plain, other):
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
+def test_an_ipv6_address_is_one_entity_with_or_without_its_zeros(rewritten):
+    short, full, local = surrogates = list(map(IPv6Address, rewritten["ipv6"].split()))
+    assert short == full and local.is_link_local
+    assert set(surrogates).isdisjoint(map(IPv6Address, CASES["ipv6"].split()))
+
+
+def test_ipv6_addresses_stay_distinct_when_their_short_form_is_used_up(rewritten):
+    assert len(set(map(IPv6Address, f"{CASES['crowded']} {rewritten['crowded']}".split()))) == 18
+
+
+def test_code_times_and_fingerprints_are_no_addresses(rewritten):
+    assert rewritten["lookalikes"] == CASES["lookalikes"]
+
+
 def test_names_keep_gender_script_and_coreference(rewritten):
     story = r"(\w+) (\w+) met (\w+) (\w'\w+)\. Later Ms\. \2 thanked \3\. \2 left\."
     first, surname, second, other_surname = re.fullmatch(story, rewritten["names"]).groups()
