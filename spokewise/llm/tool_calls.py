@@ -11,12 +11,14 @@ may be of any length.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.columns import bind, text_or_empty
 from spokewise.llm.json_schema import canonical, violations
+from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.layout import cut_lineage
 
 _CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
@@ -67,9 +69,12 @@ def _parse(turns: DataFrame) -> DataFrame:
     def result(block: Column) -> Column:
         return F.struct(field(block, "id").alias("id"), F.to_json(field(block, "content", "variant")).alias("content"))
 
+    def with_raw(read, body: Column, block: Column) -> Column:
+        return read(block).withField("raw", F.when(field(block, "id").isNull(), body))
+
     def blocks(role: str, pattern: str, read) -> Column:
         bodies = F.regexp_extract_all(F.when(F.col("role") == role, text_or_empty()).otherwise(""), F.lit(pattern), 1)
-        return F.transform(bodies, lambda body: bind(F.try_parse_json(body), read).withField("raw", body))
+        return F.transform(bodies, lambda body: bind(F.try_parse_json(body), partial(with_raw, read, body)))
 
     outside = (
         F.when(F.col("role") == "assistant", F.regexp_replace("text", _CALL, ""))
@@ -142,7 +147,12 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     return (
         asked.unionByName(answered, allowMissingColumns=True)
         .groupBy("link")
-        .agg(F.count("call").alias("n_calls"), F.min("call_turn").alias("call_turn"), F.min("result").alias("result"))
+        .agg(
+            F.count("call").alias("n_calls"),
+            F.count("result").alias("n_results"),
+            F.min("call_turn").alias("call_turn"),
+            F.min("result").alias("result"),
+        )
     )
 
 
@@ -171,8 +181,8 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mappi
     needs = calls.select("place", "conv_id", "turn", F.explode("elsewhere").alias("need"))
     needed = needs.select("place", "turn", _link("need")).join(ledger.hint("shuffle_hash"), "link", "left")
     met = F.coalesce(F.col("call_turn") < F.col("turn"), F.lit(False))
-    unmet = needed.filter(~met).select("place", F.lit(True).alias("unmet"))
-    linked = calls.join(ledger.hint("shuffle_hash"), "link").join(unmet.distinct(), "place", "left")
+    unmet = cut_lineage(needed.filter(~met).select("place", F.lit(True).alias("unmet")).distinct())
+    linked = calls.join(ledger.hint("shuffle_hash"), "link").join(broadcast_if_small(unmet), "place", "left")
 
     def checked(arguments: Column) -> Column:
         by_tool = [F.when(F.col("tool") == name, violations(arguments, schema)) for name, schema in tools.items()]
@@ -202,7 +212,8 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame, tools: Mapping[str, Mappi
 
 def _loose_results(results: DataFrame, ledger: DataFrame) -> DataFrame:
     no_call, repeated = F.col("n_calls") == 0, F.col("place") != F.col("result.place")
-    loose = results.join(ledger.hint("shuffle_hash"), "link").filter(no_call | repeated)
+    faulty = broadcast_if_small(cut_lineage(ledger.filter(no_call | (F.col("n_results") > 1))))
+    loose = results.join(faulty, "link").filter(no_call | repeated)
     written = _json(id=F.col("id"), result=F.try_parse_json("content"))
     return loose.select(*_block_step("result", _problems(no_call=no_call, duplicate_result=repeated), written))
 
