@@ -2,11 +2,15 @@
 
 Every term votes for the skills that tagged jobs with that term have had, the louder the more the
 term departs from the overall mix. The model is a table of counts, so it trains with one join and
-has no fixed limit on terms or skills.
+has no fixed limit on terms or skills. Jobs are scored in blocks: a term's votes travel once per
+block, and only each job's leading skills leave the task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,9 @@ _SIGNIFICANCE = 3.0
 # The most common skills get this faint vote from every job, which decides when its text says little.
 _FALLBACK_WEIGHT = 0.01
 
+# The jobs whose votes one task adds up at a time.
+_JOBS_PER_BLOCK = 25_000
+
 
 def job_terms(postings: DataFrame) -> DataFrame:
     """Each ``term`` of a job once: the whole titles, their words and the descriptions' words of all its rows."""
@@ -70,6 +77,39 @@ def term_votes(profiles: DataFrame) -> DataFrame:
     return weighted.select("term", F.transform("evidence", vote).alias("votes"))
 
 
+def leading_scores(ballots: DataFrame, count: int) -> DataFrame:
+    """Every job's ``count`` skills with the highest ``score``, ties going to the lesser skill.
+
+    A ballot gives all its ``votes`` to each of its ``jobs``. The ballots of a job must share a ``block``.
+    """
+
+    def tally(block: pa.Table) -> pa.Table:
+        voters, votes = block["jobs"].combine_chunks(), block["votes"].combine_chunks()
+        members = voters.flatten().to_numpy()
+        by_job = np.argsort(members)
+        jobs, starts = np.unique(members[by_job], return_index=True)
+        ballots_of_jobs = pc.list_parent_indices(voters).to_numpy()[by_job]
+
+        cast = pa.Table.from_struct_array(votes.flatten()).append_column("ballot", pc.list_parent_indices(votes))
+        skills = cast.group_by("skill_abr", use_threads=False).aggregate([("ballot", "list"), ("vote", "list")])
+        skills = skills.sort_by("skill_abr")
+        best, leaders = np.full((2, min(count, len(skills)), len(jobs)), -1, np.int64)
+        for skill, (numbers, strengths) in enumerate(zip(skills["ballot_list"], skills["vote_list"])):
+            # Votes are added as whole numbers, so that the order of the additions cannot change a ranking.
+            points = np.zeros(len(block), np.int64)
+            points[numbers.values.to_numpy()] = np.floor(strengths.values.to_numpy() * 1e12)
+            score = np.add.reduceat(points[ballots_of_jobs], starts)
+            for place, beaten in enumerate(best < score):
+                best[place], score = np.where(beaten, score, best[place]), np.where(beaten, best[place], score)
+                leaders[place], skill = np.where(beaten, skill, leaders[place]), np.where(beaten, leaders[place], skill)
+        names = skills["skill_abr"].take(leaders.ravel())
+        return pa.table({"job_id": np.tile(jobs, len(best)), "skill_abr": names, "score": best.ravel()})
+
+    job_id, skill_abr = F.col("jobs")[0].alias("job_id"), F.col("votes")[0]["skill_abr"].alias("skill_abr")
+    schema = ballots.select(job_id, skill_abr, F.lit(None).cast("bigint").alias("score")).schema
+    return ballots.filter(F.size("votes") > 0).groupBy("block").applyInArrow(tally, schema.toNullable())
+
+
 def suggest_skills(postings: DataFrame, job_skills: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` most likely skills of every job, ranked. The skills of held-out jobs are not looked at."""
     terms, jobs = cut_lineage(job_terms(postings)), postings.select("job_id").dropna().distinct()
@@ -78,14 +118,14 @@ def suggest_skills(postings: DataFrame, job_skills: DataFrame, count: int = 3) -
     shares = cut_lineage(per_skill.agg((F.count("*") / max(1, tagged.count())).alias("share")))
     model = cut_lineage(term_votes(term_profiles(terms, tagged, shares)))
 
-    by_text = lookup(terms, model, ["term"], spread_by=["job_id"]).select("job_id", F.inline("votes"))
+    block = F.pmod(F.xxhash64("job_id"), F.lit(jobs.count() // _JOBS_PER_BLOCK + 1)).alias("block")
+    voters = F.collect_list("job_id").alias("jobs")
+    by_text = lookup(cut_lineage(terms.groupBy(block, "term").agg(voters)), model, ["term"], spread_by=["block"])
     faint_vote = F.struct("skill_abr", (_FALLBACK_WEIGHT * F.col("share")).alias("vote"))
     common = shares.orderBy(F.desc("share"), "skill_abr").limit(count).agg(F.collect_list(faint_vote)).scalar()
-    by_default = jobs.withColumn("votes", common).select("job_id", F.inline("votes"))
+    by_default = jobs.groupBy(block).agg(voters).withColumn("votes", common)
 
-    # Votes are added as whole numbers, so that the order of the additions cannot change a ranking.
-    score = F.sum(F.floor(F.col("vote") * 1e12)).alias("score")
-    scores = by_text.unionByName(by_default).groupBy("job_id", "skill_abr").agg(score)
+    scores = leading_scores(by_text.drop("term").unionByName(by_default), count)
     ranked = top_per_key(scores, ["job_id"], [F.desc("score"), "skill_abr"], count)
     return ranked.select("job_id", "rank_no", is_held_out().alias("held_out"), "skill_abr")
 
