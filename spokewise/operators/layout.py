@@ -9,7 +9,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from spokewise.filesystem import Folder
-from spokewise.session import scratch_folder
+from spokewise.session import scratch_folder, settings, shuffle_partitions
+
+# A log's records take some twenty times more room in a task's sort or hash table than in files or shuffle blocks.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+_ROWS_PER_TASK = 400_000
 
 
 @contextmanager
@@ -59,6 +63,15 @@ def use_all_cores(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scan if 2 * split_count(scan) > cores else scan.repartition(cores, *keys)
 
 
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """Run a block's actions on a well-compressed table in tasks whose number grows with it, and not their size."""
+    spark = scan.sparkSession
+    tasks = max(shuffle_partitions(spark), scan.count() // _ROWS_PER_TASK)
+    with settings(spark, {**_SMALL_SPLITS, "spark.sql.shuffle.partitions": str(tasks)}):
+        yield
+
+
 def limit_output_files(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Gather each output folder's rows into few tasks. Adaptive execution splits a folder that is large."""
     return rows.hint("rebalance", *by)

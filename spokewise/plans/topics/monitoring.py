@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import MapType, StringType
 
 from spokewise.functions.payloads import open_envelope, parse_enveloped, tag_strings, tagged_type, utf8_text
-from spokewise.operators.layout import cut_lineage
+from spokewise.operators.layout import cut_lineage, small_tasks
 from spokewise.operators.ordered import running
 from spokewise.operators.records import evaluate_once
 from spokewise.operators.relational import union_all
@@ -83,7 +83,8 @@ def partition_load(records: DataFrame) -> DataFrame:
     """Per ``log_name`` and partition: its records and bytes, its load against the log's mean, and its busiest key.
 
     A consumer gets one task per partition, so the greatest ``load_factor`` says how much longer a
-    micro-batch takes than an even spread would.
+    micro-batch takes than an even spread would. Nearly every record may have a key of its own, so the
+    keys are counted at once, in as many tasks as the logs' size calls for.
     """
     size = sum(F.coalesce(F.octet_length(payload), F.lit(0)) for payload in ("msg_key", "msg_value"))
     per_key = records.groupBy("log_name", "partition_no", "msg_key").agg(
@@ -91,13 +92,15 @@ def partition_load(records: DataFrame) -> DataFrame:
     )
     busiest = F.min(F.when(F.col("msg_key").isNotNull(), F.struct((-F.col("records")).alias("rank"), "msg_key")))
     mean_load = F.avg(F.sum("records")).over(Window.partitionBy("log_name"))
-    return per_key.groupBy("log_name", "partition_no").agg(
+    loads = per_key.groupBy("log_name", "partition_no").agg(
         F.sum("records").alias("record_cnt"),
         F.sum("bytes").alias("payload_bytes"),
         (F.sum("records") / mean_load).alias("load_factor"),
         utf8_text(busiest["msg_key"]).alias("top_key"),
         (-busiest["rank"]).alias("top_key_cnt"),
     )
+    with small_tasks(records):
+        return cut_lineage(loads)
 
 
 def find_lost_records(spark: SparkSession, logs: Mapping[str, str], fail_on_loss: bool = False) -> DataFrame:

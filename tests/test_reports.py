@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,7 +20,7 @@ from spokewise.plans.topics.monitoring import partition_load
 from spokewise.sinks.parquet import CatalogTable
 from spokewise.sources.csv import audit_export
 from spokewise.sources.topics import FolderTopic
-from tests.builders import at, frame, rows_of
+from tests.builders import at, frame, plan_of, rows_of
 from tests.oracle import assert_same_rows
 
 COUNTS = "stt_id string, crt_dttm timestamp, tot_prk_cnt int"
@@ -62,6 +63,17 @@ def test_partition_load_names_the_busiest_key(spark, log):
     assert sorted(rows_of(load)) == [("log", 0, 3, 18, 1.5, "b", 2), ("log", 1, 1, 5, 0.5, None, None)]
 
 
+def test_partition_load_counts_more_keys_in_more_tasks(spark, log, monkeypatch):
+    for key in range(60):
+        log.add("1", f"{key:02d}")
+    records = log.records(spark).withColumn("log_name", F.lit("log"))
+    monkeypatch.setattr("spokewise.operators.layout._ROWS_PER_TASK", 2)
+    with patch("spokewise.plans.topics.monitoring.cut_lineage", plan_of):
+        assert re.search(r"hashpartitioning\(.*msg_key#\d+, 30\)", partition_load(records))
+    assert rows_of(partition_load(records)) == [("log", 0, 60, 180, 1.0, "00", 1)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_the_export_audit_tells_empty_fields_from_unreadable_ones(spark):
     records = [("f", no, text) for no, text in enumerate(["n,text", "1,a", "17.0,", ',""', "many"])]
     audit = audit_export(
