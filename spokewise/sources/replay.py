@@ -23,6 +23,10 @@ BACKFILL_CAP = 100_000_000
 # A cut is read by one task per file, and parsing is costly, so even a small one should not shrink to one file.
 _KEEP_SPREAD = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# A task writes to its cuts side by side instead of sorting its records by cut. It sorts only what is left once it
+# has met more cuts than this, and the small splits bound that sort.
+_STREAMED_COPY = {"spark.sql.maxConcurrentOutputFileWriters": "16", "spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class StoredLog:
@@ -48,7 +52,7 @@ class StoredLog:
             backlog.add(self._with_cuts(records, cap or BACKFILL_CAP), delivery)
 
         new_files = FolderTopic(self.path, self.start, batch_bytes=None).stream(spark, intake, cap=None)
-        for_each_batch(new_files, take_in, intake, options=_KEEP_SPREAD).awaitTermination()
+        for_each_batch(new_files, take_in, intake, options=_KEEP_SPREAD | _STREAMED_COPY).awaitTermination()
         backlog.released.make()
         return watch_files(spark).schema(RECORD_SCHEMA).parquet(backlog.released.root)
 
