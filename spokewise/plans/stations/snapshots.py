@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import time_partitions
 from spokewise.functions.scalars import cast_int, parse_timestamp
-from spokewise.operators.joins import lookup
-from spokewise.operators.layout import cut_lineage, limit_output_files
-from spokewise.operators.ordered import before, previous_reading
+from spokewise.operators.joins import broadcast_if_small, lookup
+from spokewise.operators.layout import cut_lineage, limit_output_files, small_tasks
+from spokewise.operators.ordered import before, previous_reading, so_far
 from spokewise.operators.records import ARRIVAL_ORDER, arrival, json_paths
 from spokewise.operators.relational import first_per_key
 from spokewise.plans.workspace import Workspace
@@ -37,6 +37,12 @@ QUARANTINE_SCHEMA = (
     "msg_key binary, msg_value binary"
 )
 
+# The most records of one station and tick that are brought together in a task.
+_COPIES_PER_TASK = 100_000
+
+# The 64-bit words of the bit set that tells which keys may have come twice. This bounds its broadcast.
+_SIEVE_WORDS = 1 << 20
+
 
 def parse_snapshots(records: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
     """Add the station and tick from the key and the chosen ``fields`` from the value, null where unreadable.
@@ -65,16 +71,38 @@ def readings(records: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFr
     return first_arrivals(parse_snapshots(records, fields)).select(*READING_KEY, *fields)
 
 
+def _suspects(snapshots: DataFrame, repeated: DataFrame) -> DataFrame:
+    """All records without a key or with a ``repeated`` one, and those few whose key hashes like a repeated one."""
+    hashed = F.xxhash64(*READING_KEY)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = repeated.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    sifted = snapshots.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    return sifted.filter(_lacks_key() | (F.bit_get("_bits", bit) == 1)).select(*snapshots.columns)
+
+
+def _lacks_key() -> Column:
+    return F.col("stt_id").isNull() | F.col("crt_dttm").isNull()
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """Every record that is no reading, with the ``reason``.
 
     A later record of a station and tick is a ``repeat`` if its value has the first one's bytes, and
-    a ``conflict`` otherwise. Only the keys that came more than once are joined back to the log.
+    a ``conflict`` otherwise. Only the payloads of keys that may have come twice are shuffled, and only once.
+    A key with too many records has its first record looked up instead, and stays spread over the tasks.
     """
     snapshots = parse_snapshots(records, fields=())
-    first = F.min(F.struct(arrival().alias("arrival"), "msg_value")).alias("first")
-    per_key = snapshots.dropna(subset=READING_KEY).groupBy(*READING_KEY).agg(first, F.count("*").alias("copies"))
-    repeated = cut_lineage(per_key.filter(F.col("copies") > 1).drop("copies"))
+    record = F.struct(arrival().alias("arrival"), "msg_value")
+    per_key = snapshots.dropna(subset=READING_KEY).groupBy(*READING_KEY).count()
+    repeated = cut_lineage(per_key.filter(F.col("count") > 1))
+    crowded = broadcast_if_small(repeated.filter(F.col("count") > _COPIES_PER_TASK))
+    firsts = snapshots.join(crowded, list(READING_KEY), "semi").groupBy(*READING_KEY).agg(F.min(record).alias("first"))
+    looked_up = lookup(_suspects(snapshots, repeated), cut_lineage(firsts), READING_KEY, spread_by=ARRIVAL_ORDER)
+
+    is_settled = F.col("first").isNotNull() | _lacks_key()
+    copies = Window.partitionBy(*READING_KEY, F.when(is_settled, F.col("msg_offset"))).orderBy(*ARRIVAL_ORDER)
+    compared = looked_up.withColumn("first", F.coalesce("first", F.min(record).over(so_far(copies))))
     is_later = arrival() > F.col("first.arrival")
     reason = (
         F.when(F.col("crt_dttm").isNull(), "bad_tick")
@@ -82,8 +110,7 @@ def rejects(records: DataFrame) -> DataFrame:
         .when(is_later & F.col("msg_value").eqNullSafe(F.col("first.msg_value")), "repeat")
         .when(is_later, "conflict")
     )
-    marked = lookup(snapshots, repeated, READING_KEY, spread_by=ARRIVAL_ORDER).withColumn("reason", reason)
-    return marked.dropna(subset=["reason"]).drop("first")
+    return compared.withColumn("reason", reason).dropna(subset=["reason"]).drop("first")
 
 
 def store_readings(records: DataFrame, location: str) -> DataFrame:
@@ -96,7 +123,8 @@ def store_readings(records: DataFrame, location: str) -> DataFrame:
 def quarantine_rejects(records: DataFrame, location: str) -> DataFrame:
     """Write the rejected records with their raw payloads, and read them back."""
     table = ParquetTable(records.sparkSession, location, QUARANTINE_SCHEMA)
-    table.replace(limit_output_files(rejects(records)))
+    with small_tasks(records):
+        table.replace(limit_output_files(rejects(records)))
     return table.read()
 
 
