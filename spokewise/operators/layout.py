@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from spokewise.filesystem import Folder
-from spokewise.session import scratch_folder, settings, shuffle_partitions
+from spokewise.session import PLAIN_TIMES, scratch_folder, settings, shuffle_partitions
 
 # A log's records take some twenty times more room in a task's sort or hash table than in files or shuffle blocks.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
@@ -26,6 +27,21 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Hold a table for several actions as Parquet, in a new subfolder of ``folder`` that is removed afterwards.
+
+    Unlike a cache this takes no executor memory, and a large table's single columns are quicker to read back.
+    """
+    parent, name = Folder(rows.sparkSession, folder), f"_staged-{uuid.uuid4().hex}"
+    try:
+        with settings(rows.sparkSession, PLAIN_TIMES):
+            rows.write.parquet(parent.path(f"{name}/rows"))
+        yield rows.sparkSession.read.schema(rows.schema).parquet(parent.path(f"{name}/rows"))
+    finally:
+        parent.remove(name)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute a table once into the shared checkpoint folder, where it stays until the application ends.
 

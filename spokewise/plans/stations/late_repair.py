@@ -3,23 +3,31 @@
 After every micro-batch the table equals the batch flow of all records so far. A row is *affected* if its
 reading is new, if the reading that it is measured from is new, or if the bounds of its segment moved past
 it. Outside the micro-batch's own days that can only be a station's first count of a day, so a small table
-of each day's first and last counts tells which other days to reopen. Of those days, the hours with an
-affected row are rewritten. More records never remove a row, and a retry rewrites the same hours.
+of each day's first and last counts tells which other days to reopen. The micro-batch's own days are reopened
+only from its first hour in each, unless that table shows an earlier affected row. Of what is reopened, the
+hours with an affected row are rewritten. More records never remove a row, and a retry rewrites the same hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import DAY, day_label, time_partitions
+from spokewise.functions.clock import DAY, day_label, hour_of_day, time_partitions
 from spokewise.operators.joins import broadcast_if_small
 from spokewise.operators.layout import cached
 from spokewise.operators.ordered import before
 from spokewise.operators.records import ARRIVAL_ORDER
 from spokewise.operators.segments import SLOT_SCHEMA, attach_warmup, link_segments, merge_slots
-from spokewise.plans.stations.flow import MAX_GAP_SECONDS, flow_table, measure_flow, reported_flow, snapshot_slots
+from spokewise.plans.stations.flow import (
+    FLOW_SCHEMA,
+    MAX_GAP_SECONDS,
+    flow_table,
+    measure_flow,
+    reported_flow,
+    snapshot_slots,
+)
 from spokewise.plans.stations.snapshots import (
     HOURLY,
     READING_KEY,
@@ -33,8 +41,9 @@ from spokewise.plans.workspace import Workspace
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
+from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch, write_side_by_side
+from spokewise.streaming.runner import append_to, for_each_batch, held, write_side_by_side
 
 
 def start_flow_repair(
@@ -53,25 +62,29 @@ def start_flow_repair(
     calendar = VersionedTable(spark, f"{progress}/calendar", SLOT_SCHEMA)
     remember = append_to(_history(spark, progress), progress)
 
-    def repair(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not (days := _days(batch)):
+    def repair(arrived: DataFrame, batch_id: int) -> None:
+        with held(arrived, progress, cap) as batch:
+            if not (first_hours := dict(batch.groupBy("ymd").agg(hour_of_day(F.min("crt_dttm"))).collect())):
                 return
             slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
             fresh = first_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
             write_side_by_side([(remember, fresh), (calendar.write, slots)], batch_id)
 
         history, edges = _history(batch.sparkSession, progress), _edges(batch.sparkSession, progress)
-        edges.replace_partitions(_day_edges(first_arrivals(history.read().filter(F.col("ymd").isin(days)))))
+        days, opened = set(first_hours), _from_hours(first_hours)
+        edges.replace_partitions(_day_edges(_by_station(history.read().filter(F.col("ymd").isin(days))), opened))
         with cached(_compare_calendars(calendar.before(batch_id).rows, calendar.read(), max_gap)) as slots:
             reachable = edges.read().filter(F.col("ymd").between(*_segment_days(slots, days)))
             marked_edges = _mark_affected(reachable, slots, batch_id, max_gap)
-            freed = slots.filter(F.col("old_warmup") != F.col("warmup_tick")).select(day_label("old_warmup"))
-            reopened = F.col("ymd").isin(days | _days(marked_edges.filter("affected").select("ymd").union(freed)))
-
-            recent = first_arrivals(history.read().filter(reopened)).drop(*ARRIVAL_ORDER)
-            series = recent.unionByName(reachable.filter(~reopened), allowMissingColumns=True)
-            with cached(_mark_affected(series, slots, batch_id, max_gap).filter(reopened)) as measured:
+            freed = slots.filter(F.col("old_warmup") != F.col("warmup_tick"))
+            changed = marked_edges.filter("affected").select("ymd", "crt_dttm")
+            changed = changed.union(freed.select(day_label("old_warmup"), "old_warmup"))
+            reopened = _from_hours(first_hours | dict.fromkeys(_days(changed.filter(~opened)), 0))
+
+            series = history.read().filter(reopened).unionByName(reachable.filter(~reopened), allowMissingColumns=True)
+            marked = _mark_affected(_by_station(series), slots, batch_id, max_gap).filter(reopened)
+            needed = marked.select(*as_struct(FLOW_SCHEMA).names, "warmup_tick", "affected")
+            with held(needed, progress, cap) as measured:
                 hours = broadcast_if_small(measured.filter("affected").select(*HOURLY).distinct())
                 flow.replace_partitions(reported_flow(measured).join(hours, list(HOURLY), "semi"))
 
@@ -87,14 +100,28 @@ def _history(spark: SparkSession, progress: str) -> ParquetTable:
 
 
 def _edges(spark: SparkSession, progress: str) -> ParquetTable:
-    """Every station's first and last reading with a count of each day."""
+    """Every station's first and last reading with a count of each day, and those around the hour last opened."""
     schema = "stt_id string, crt_dttm timestamp, tot_prk_cnt int, batch_id bigint, ymd string"
     return ParquetTable(spark, f"{progress}/edges", schema, ["ymd"]).create()
 
 
-def _day_edges(day_readings: DataFrame) -> DataFrame:
+def _by_station(stored: DataFrame) -> DataFrame:
+    """First arrivals, each station's in one partition, so that its series needs no further shuffle.
+
+    A stored key has at most one row per micro-batch, so there are no masses of copies to drop beforehand.
+    """
+    return first_arrivals(stored.repartition("stt_id"))
+
+
+def _from_hours(first_hours: dict[str, int]) -> Column:
+    """Whether a row lies in one of these days, at or after that day's hour."""
+    by_day = F.map_from_arrays(F.lit(list(first_hours)), F.lit(list(first_hours.values())))
+    return F.col("ymd").isin(*first_hours) & (hour_of_day("crt_dttm") >= F.try_element_at(by_day, F.col("ymd")))
+
+
+def _day_edges(day_readings: DataFrame, opened: Column) -> DataFrame:
     reading = F.struct("crt_dttm", "tot_prk_cnt", "batch_id")
-    per_day = day_readings.dropna(subset=["tot_prk_cnt"]).groupBy("stt_id", "ymd")
+    per_day = day_readings.dropna(subset=["tot_prk_cnt"]).groupBy("stt_id", "ymd", opened.alias("opened"))
     return per_day.agg(F.inline(F.array_distinct(F.array(F.min(reading), F.max(reading)))))
 
 

@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a job's own files. Spark's default stores a time as twelve opaque bytes, which are slower to write and to read.
+PLAIN_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. The master and executor sizes come from ``spark-submit``."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from itertools import zip_longest
 from typing import Literal
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spokewise.filesystem import Folder
-from spokewise.operators.layout import cached
+from spokewise.operators.layout import cached, staged
 from spokewise.session import settings, single_machine_settings
 from spokewise.sinks.parquet import ParquetTable
 from spokewise.sinks.versions import VersionedTable
@@ -81,6 +82,11 @@ def _work_off(backlogs: Sequence[Backlog], writer: DataStreamWriter) -> None:
         release(steps[-1])
 
 
+def held(rows: DataFrame, progress: str, cap: int | None) -> AbstractContextManager[DataFrame]:
+    """Hold rows of a micro-batch for several actions: in a cache if a cap keeps them few, otherwise in files."""
+    return staged(rows, progress) if cap is None else cached(rows)
+
+
 def log_count(batch_id: int, rows: int) -> None:
     logger.info("micro-batch %d: %d rows", batch_id, rows)
 

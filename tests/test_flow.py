@@ -142,6 +142,22 @@ def test_a_very_old_reading_reopens_only_its_own_day_and_that_of_its_successor(s
     assert_same_rows(rows_of(spark.table(table)), rows_of(flow_rows(spark.read.parquet(log.path), max_gap=86_400)))
 
 
+def test_a_late_reading_does_not_measure_the_earlier_hours_again(spark, log, table, location, progress, monkeypatch):
+    def watched(series, baseline):
+        measured.update(rows_of(series, "crt_dttm"))
+        return measure_flow(series, baseline)
+
+    for minute in range(0, 200, 10):
+        log.add_snapshot("A", at(minute), minute % 7)
+    start_flow_repair(spark, log.deliver(), table, location, progress).awaitTermination()
+    measured = set()
+    monkeypatch.setattr("spokewise.plans.stations.late_repair.measure_flow", watched)
+    log.add_snapshot("A", at(185), 9)
+    start_flow_repair(spark, log.deliver(), table, location, progress).awaitTermination()
+    assert measured == {(at(minute),) for minute in (0, 170, 180, 185, 190)}
+    assert_same_rows(rows_of(spark.table(table)), rows_of(flow_rows(spark.read.parquet(log.path))))
+
+
 def test_repair_equals_the_rebuild_after_every_batch_of_shuffled_ticks(spark, log, table, location, progress):
     random, max_gap = Random(5), 8 * 3600
     for _ in range(4):
