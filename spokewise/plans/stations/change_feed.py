@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.operators.layout import cached, limit_output_files
+from spokewise.operators.layout import limit_output_files
 from spokewise.operators.records import encode_json, parse_json
 from spokewise.operators.relational import any_positive, first_per_key
 from spokewise.plans.stations.flow import MAX_GAP_SECONDS, reported_flow
@@ -18,7 +18,7 @@ from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import FolderTopic, MessageTarget, RecordSource
-from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, held, upsert_into
 
 MESSAGE_KEY = ("stt_id", "ymd", "hh")
 KEY_SCHEMA = "stt_id string, ymd string, hh string"
@@ -103,18 +103,22 @@ def start_change_consumer(
 
     A message may be redelivered after any time, so every change is remembered. That memory is a
     table partitioned by day, of which a micro-batch reads only the days that it has changes of.
-    Only those days of the totals are rewritten.
+    Only the days with a new change are rewritten in the totals, so a redelivery rewrites nothing.
     """
-    seen = ParquetTable(spark, f"{progress}/changes", f"{KEY_SCHEMA}, {VALUE_SCHEMA}", ["ymd"])
+    seen = ParquetTable(spark, f"{progress}/changes", f"{KEY_SCHEMA}, {VALUE_SCHEMA}, batch_id bigint", ["ymd"])
     remember = append_to(seen, progress)
     upsert = upsert_into(change_totals_table(spark, location), MESSAGE_KEY, hashed_part("ymd", 4096))
 
     def consume(messages: DataFrame, batch_id: int) -> None:
-        with cached(distinct_changes(messages)) as delivered:
+        with held(distinct_changes(messages), progress, cap) as delivered:
             touched = F.col("ymd").isin(delivered.agg(F.collect_set("ymd")).first()[0])
-            remember(delivered.join(seen.read().filter(touched), list(READING_KEY), "anti"), batch_id)
-            affected = seen.read().filter(touched).join(delivered, list(MESSAGE_KEY), "semi")
-            upsert(hourly_change_totals(affected), batch_id)
+            fresh = delivered.join(seen.read().filter(touched), list(READING_KEY), "anti")
+            remember(fresh.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            known = seen.read().filter(touched)
+            # Changes stored without their micro-batch may be from a failed attempt at this one.
+            unnumbered = known.filter(F.col("batch_id").isNull())
+            added = known.filter(F.col("batch_id") == batch_id) if unnumbered.isEmpty() else delivered
+            upsert(hourly_change_totals(known.join(added, list(MESSAGE_KEY), "semi")), batch_id)
 
     return for_each_batch(source.stream(spark, progress, cap), consume, progress, every=every)
 
