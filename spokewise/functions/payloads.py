@@ -8,6 +8,7 @@ give a malformed payload no fields at all, and let a bad field or element spoil
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -27,6 +28,17 @@ _NEXT_FRACTION = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 )
 
+# Control characters are listed singly, which makes the class one table lookup instead of a chain of range tests.
+_UNESCAPED = r'[^"\\' + "".join(rf"\x{code:02x}" for code in range(32)) + "]"
+_INTEGER = r"(?:0|-?[1-9]\d{0,17})"
+_SCALAR = rf'(?:"{_UNESCAPED}*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED}*)*+"|{_INTEGER}|null|true|false)'
+
+# An integer, or a non-empty string without escapes, with its text in one group.
+_PLAIN_VALUE = rf'"?+((?<="){_UNESCAPED}+(?=")|(?<!"){_INTEGER}(?!"))"?+'
+
+# With more fields than this, cutting them out costs as much as the parser that it saves.
+_MOST_PLAIN_FIELDS = 3
+
 
 def utf8_text(payload: Column | str) -> Column:
     """Bytes as text, with U+FFFD for every invalid sequence."""
@@ -55,6 +67,31 @@ def open_envelope(envelope: Column) -> Column:
     return F.when(sound, F.get(envelope["items"], 0))
 
 
+def has_plain_form(schema: StructType) -> bool:
+    """Whether :func:`plain_fields` suits a schema: its few fields are texts with simple, different names."""
+    simple = all(field.dataType == _TEXT and re.fullmatch(r"\w+", field.name, re.ASCII) for field in schema)
+    return simple and 0 < len(schema) == len(set(schema.names)) <= _MOST_PLAIN_FIELDS
+
+
+def plain_fields(text: Column, names: Sequence[str]) -> Column:
+    """Cut a flat object into an empty text and the texts of the named fields, empty where a field is absent.
+
+    That spares the payload a JSON parser, which costs more to set up than a short payload does to read. Fields
+    may come in any order and among others. Unless the object is well-formed and the named fields hold plain
+    values, nothing is cut off its start; see :func:`is_plain`.
+    """
+    named = "|".join(f'{name}": *{_PLAIN_VALUE}' for name in names)
+    other = rf'(?!(?:{"|".join(names)})")\w{{1,255}}": *{_SCALAR}'
+    flat_object = rf'\A\{{(?:"(?:{named}|{other})(?:, *(?=")|(?=\}})))++\}}\z'
+    lines = "".join(f"\n${group}" for group in range(1, len(names) + 1))
+    return F.split(F.regexp_replace(text, flat_object, lines), "\n")
+
+
+def is_plain(text: Column, fields: Column) -> Column:
+    """Whether :func:`plain_fields` could read the payload."""
+    return text.startswith("{") & (F.get(fields, 0) == "")
+
+
 def may_have_fractions(text: Column) -> Column:
     """A quick test that is true of every payload with an unquoted number that has a fraction or an exponent."""
     return text.rlike(r"[:,\[]\s*+-?\d++[.eE]")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, StringType, StructField, StructType
 
 from spokewise.functions.payloads import (
+    has_plain_form,
+    is_plain,
     json_object,
     may_have_fractions,
     open_envelope,
     parse_enveloped,
+    plain_fields,
     quote_fractions,
     salvage,
     unquote_fractions,
@@ -82,7 +85,20 @@ def json_paths(
 
 
 def _with_payload(rows: DataFrame, payload: str, schema: StructType, into: str) -> DataFrame:
-    text, parsed, is_quoted = utf8_text(payload), open_envelope(F.col(into)), F.col("_is_quoted")
+    if not has_plain_form(schema):
+        return _with_parsed(rows, utf8_text(payload), schema, into)
+    text, fields = F.col("_payload_text"), F.col("_plain_fields")
+    cut = rows.withColumn("_payload_text", utf8_text(payload))
+    cut = cut.withColumn("_plain_fields", plain_fields(text, schema.names))
+    plain = is_plain(text, fields)
+    sorted_out = cut.withColumns({"_plain_fields": F.when(plain, fields), "_payload_text": F.when(~plain, text)})
+    values = [F.nullif(F.get(fields, place), F.lit("")).alias(name) for place, name in enumerate(schema.names, 1)]
+    either = F.when(fields.isNotNull(), F.struct(*values)).otherwise(F.col(into))
+    return _with_parsed(sorted_out, text, schema, into).withColumn(into, either).drop("_payload_text", "_plain_fields")
+
+
+def _with_parsed(rows: DataFrame, text: Column, schema: StructType, into: str) -> DataFrame:
+    parsed, is_quoted = open_envelope(F.col(into)), F.col("_is_quoted")
     flagged = rows.withColumn("_is_quoted", F.lit(False) if _reads_fractions(schema) else may_have_fractions(text))
     text = F.when(is_quoted, quote_fractions(text)).otherwise(text)
     if any(field.dataType != StringType() for field in schema):

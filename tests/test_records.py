@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from spokewise.functions.scalars import cast_int
 from spokewise.operators.records import decode_records, encode_json, json_paths, parse_json
@@ -135,3 +136,30 @@ def test_messages_keep_nulls_and_escape_only_what_json_requires(spark):
     assert rows_of(encode_json(table, ["id"], ["text", "time"])) == [
         ('{"id":null}', '{"text":"é\\"\\\\/\\n\\u001F","time":"2025-03-01T10:01:00.123Z"}')
     ]
+
+
+def test_plain_payloads_are_read_without_the_parser(spark, monkeypatch):
+    monkeypatch.setattr("spokewise.operators.records.open_envelope", lambda parsed: F.get(parsed["items"], 9))
+    payloads = [b'{"b": 7, "c": "\\u00e9\\"", "a": "x y"}', b'{"a":"1","a":2}', b'{"a":"\\n"}']
+    expected = [{"a": "x y", "b": "7"}, {"a": "2", "b": None}, None]
+    table = frame(spark, [(payload,) for payload in payloads], "value binary")
+    assert parse_json(table, "value", "a string, b string").toArrow()["payload"].to_pylist() == expected
+
+
+def test_plain_payloads_and_their_corruptions_are_read_as_the_parser_reads_them(spark):
+    random = Random(11)
+    values = ['"x"', '"é $1"', '"a:1.5"', '"\\"b\\":1"', '"\\u00e9"', '""', "7", "-12", "0", "-0", "07", "1.50", "null"]
+    values += ["true", "[1]", '{"a":3}', "9" * 25, '"🚲"', '"}"', '"1,"']
+    payloads = []
+    for _ in range(20_000):
+        members = [f'"{random.choice("abc")}":{random.choice(["", " "])}{random.choice(values)}' for _ in range(3)]
+        payload = bytearray(("{" + random.choice([",", ", "]).join(members[: random.randrange(4)]) + "}").encode())
+        for _ in range(random.choice([0, 0, 1, 2])):
+            place = random.randrange(len(payload) + 1)
+            noise = random.choices(b'{}",: \n\t\\a1\xff\x00', k=random.randrange(2))
+            payload[place : place + random.randrange(2)] = noise
+        payloads.append((bytes(payload),))
+    table = frame(spark, payloads, "value binary")
+    both = json_paths(table, {"a": "value.a", "b": "value.b"})
+    both = json_paths(both, {"parsed_a": "value.a", "parsed_b": "value.b", "nested": "value.never.there"})
+    assert rows_of(both.filter("NOT (a <=> parsed_a AND b <=> parsed_b)")) == []
