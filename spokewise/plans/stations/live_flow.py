@@ -39,7 +39,7 @@ from spokewise.sources.tables import literal_table
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.arrival import for_each_in_arrival_order
 from spokewise.streaming.offsets import offset_table, track_offsets
-from spokewise.streaming.runner import LIVE_CAP, Output, append_to, write_side_by_side
+from spokewise.streaming.runner import LIVE_CAP, Output, append_to, held, write_side_by_side
 
 # Per station of the current segment: its last tick and its last known count.
 _STOCK_SCHEMA = "stt_id string, warmup_tick timestamp, crt_dttm timestamp, tot_prk_cnt int"
@@ -78,10 +78,11 @@ def start_station_flow(
 
     def advance(records: DataFrame, batch_id: int) -> None:
         known, typed = stock.before(batch_id), parse_snapshots(records).drop(*_PAYLOADS)
-        with cached(typed) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
+        with held(typed, progress, cap) as snapshots, cached(_timely_ticks(snapshots, known.marks, max_gap)) as ticks:
             marked = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
             position = _feed_position(ticks) or known.marks
-            with cached(_measure(marked.filter(F.col("reason").isNull()), known.rows, baseline)) as measured:
+            accepted = marked.filter(F.col("reason").isNull())
+            with held(_measure(accepted, known.rows, baseline), progress, cap) as measured:
                 fresh = measured.filter("is_new")
                 writes = [
                     (append_flow, reported_flow(fresh)),

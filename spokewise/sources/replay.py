@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.clock import MINUTE, period_no
+from spokewise.functions.clock import HOUR, MINUTE, period_no
 from spokewise.operators.layout import use_all_cores
 from spokewise.operators.ordered import running
 from spokewise.operators.records import ARRIVAL_ORDER
+from spokewise.session import PLAIN_TIMES
 from spokewise.sources.backlog import Backlog
 from spokewise.sources.files import watch_files
 from spokewise.sources.tables import dataset_path
@@ -34,7 +36,7 @@ class StoredLog:
 
     Each start of a job copies the files that it has not seen yet into its :class:`Backlog`, cut into
     micro-batches: at every ``period`` seconds of ``msg_ts`` if that is given, and otherwise at the job's cap,
-    or at :data:`BACKFILL_CAP` without one. Records keep their cuts if the cap changes later.
+    or without one at the last full hour within :data:`BACKFILL_CAP`. Records keep their cuts if the cap changes later.
 
     With ``start="latest"`` the files present at the first start are skipped without being read.
     """
@@ -49,20 +51,35 @@ class StoredLog:
         backlog, intake = Backlog(spark, progress), f"{progress}/intake"
 
         def take_in(records: DataFrame, delivery: int) -> None:
-            backlog.add(self._with_cuts(records, cap or BACKFILL_CAP), delivery)
+            backlog.add(self._with_cuts(records, cap), delivery)
 
         new_files = FolderTopic(self.path, self.start, batch_bytes=None).stream(spark, intake, cap=None)
-        for_each_batch(new_files, take_in, intake, options=_KEEP_SPREAD | _STREAMED_COPY).awaitTermination()
+        options = _KEEP_SPREAD | _STREAMED_COPY | PLAIN_TIMES
+        for_each_batch(new_files, take_in, intake, options=options).awaitTermination()
         backlog.released.make()
         return watch_files(spark).schema(RECORD_SCHEMA).parquet(backlog.released.root)
 
-    def _with_cuts(self, records: DataFrame, cap: int) -> DataFrame:
+    def _with_cuts(self, records: DataFrame, cap: int | None) -> DataFrame:
         if self.period:
             return records.withColumn("cut", period_no("msg_ts", self.period))
-        if records.count() <= cap:
+        hour, limit = period_no("msg_ts", HOUR), cap or BACKFILL_CAP
+        sizes = dict(records.groupBy(hour).count().collect())
+        if sum(sizes.values()) <= limit:
             return use_all_cores(records, ["partition_no", "msg_offset"]).withColumn("cut", F.lit(0))
+        if cap is None and None not in sizes and max(sizes.values()) <= limit:
+            return records.withColumn("cut", sum((hour >= first).cast("int") for first in _cut_hours(sizes, limit)))
         numbered = running(records, [], ARRIVAL_ORDER, period_no("msg_ts", MINUTE), {"cut": (F.sum, F.lit(1))})
-        return numbered.withColumn("cut", F.ceil(F.col("cut") / cap))
+        return numbered.withColumn("cut", F.ceil(F.col("cut") / limit))
+
+
+def _cut_hours(sizes: dict[int, int], limit: int) -> Iterator[int]:
+    """The hours that would overfill a micro-batch, and so begin the next. Cutting there needs no shuffle."""
+    filled = 0
+    for hour, size in sorted(sizes.items()):
+        filled += size
+        if filled > limit:
+            filled = size
+            yield hour
 
 
 def stored_log(data_dir: str, name: str, period: int | None = None) -> StoredLog:
