@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.clock import DAY, HOUR, hour_of_day, period_no, plus_seconds
@@ -48,30 +48,34 @@ def risk_examples(counts: DataFrame, horizon: int = HORIZON_SECONDS) -> DataFram
     return examples.filter((parked > 0) & F.col("went_empty").isNotNull())
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    """Add ``features``. The usual drain comes from training examples of other days, so it never holds the answer."""
+def _with_drain(examples: DataFrame) -> DataFrame:
+    """Add the usual ``drain``. It comes from training examples of other days, so it never holds the answer."""
     taught = F.col("trains").cast("int")
     place = ["stt_id", "hour"]
-    daily = examples.groupBy(*place, "day").agg(
-        F.sum(taught * F.col("fall")).alias("falls"), F.sum(taught).alias("seen")
-    )
+    per_day = examples.groupBy(*place, "day")
+    daily = cut_lineage(per_day.agg(F.sum(taught * F.col("fall")).alias("falls"), F.sum(taught).alias("seen")))
     network = daily.groupBy("hour").agg((F.sum("falls") / (F.sum("seen") + 1)).alias("usual"))
     falls, seen = (F.sum(name).over(Window.partitionBy(*place)) - F.col(name) for name in ("falls", "seen"))
     drain = (falls + _PRIOR_EXAMPLES * F.col("usual")) / (seen + _PRIOR_EXAMPLES)
     # The network has one row per hour of the day, so at most 24.
     drains = daily.join(F.broadcast(network), "hour").select(*place, "day", drain.alias("drain"))
+    return examples.join(drains, [*place, "day"]).drop("second", "hour", "fall")
+
 
+def _features() -> Column:
+    """The model's input. It is built as rows are read, since vectors are slow to store and to read back."""
     stock = F.least("tot_prk_cnt", F.lit(_AMPLE_STOCK))
     nearly_empty = [(stock == bikes).cast("double") for bikes in (1, 2, 3)]
     features = F.array(*nearly_empty, F.log(stock), F.log(F.col("drain") + 0.01), "moving", "falling", "was_empty")
-    return examples.join(drains, [*place, "day"]).withColumn("features", array_to_vector(features))
+    return array_to_vector(features)
 
 
 def score_last_day(counts: DataFrame, horizon: int = HORIZON_SECONDS) -> DataFrame:
     """The ``risk`` of every example of the last day, from a model of those whose outcome was known before it."""
     examples = cut_lineage(risk_examples(counts, horizon))
     last_day = F.lit(examples.agg(F.max("day")).first()[0]).cast("bigint")
-    described = cut_lineage(_with_features(examples.withColumn("trains", F.col("second") < last_day * DAY - horizon)))
+    described = cut_lineage(_with_drain(examples.withColumn("trains", F.col("second") < last_day * DAY - horizon)))
+    described = described.withColumn("features", _features())
     training = described.filter("trains").select("features", F.col("went_empty").cast("double").alias("label"))
     scored = described.filter(F.col("day") == last_day)
 

@@ -221,3 +221,12 @@ def test_the_words_of_all_titles_of_a_job_bear_on_its_pay(spark):
     postings += [{"job_id": job, "title": title} for job, title in [(5, "Any"), (10, "Any"), (10, "Surgeon")]]
     estimates = dict(rows_of(estimate_pay(frame(spark, postings, POSTING_SCHEMA)), "job_id", "estimated_salary"))
     assert estimates[10] > 1.5 * estimates[5]
+
+
+def test_risk_examples_are_stored_without_vectors(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("spokewise.plans.stations.empty_risk.cut_lineage", lambda rows: stored.append(rows) or rows)
+    counts = [("A", at(minute), bikes) for minute, bikes in [(0, 2), (5, 0)]]
+    scored = score_last_day(frame(spark, counts, "stt_id string, crt_dttm timestamp, tot_prk_cnt int"))
+    assert rows_of(scored) == [("A", at(0), 2, True, 0.0)]
+    assert "vector" not in {kind for rows in stored for _, kind in rows.dtypes}
