@@ -16,6 +16,9 @@ from spokewise.session import PLAIN_TIMES, scratch_folder, settings, shuffle_par
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 _ROWS_PER_TASK = 400_000
 
+# With more open files allowed than a flag has values, a task writes them side by side instead of sorting its rows.
+_UNSORTED_FLAGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
@@ -28,15 +31,16 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_D
 
 
 @contextmanager
-def staged(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, folder: str, apart: str | None = None) -> Iterator[DataFrame]:
     """Hold a table for several actions as Parquet, in a new subfolder of ``folder`` that is removed afterwards.
 
     Unlike a cache this takes no executor memory, and a large table's single columns are quicker to read back.
+    The rows flagged by the boolean column ``apart`` get files of their own, so a filter on it reads no others.
     """
     parent, name = Folder(rows.sparkSession, folder), f"_staged-{uuid.uuid4().hex}"
     try:
-        with settings(rows.sparkSession, PLAIN_TIMES):
-            rows.write.parquet(parent.path(f"{name}/rows"))
+        with settings(rows.sparkSession, PLAIN_TIMES | _UNSORTED_FLAGS):
+            rows.write.parquet(parent.path(f"{name}/rows"), partitionBy=apart)
         yield rows.sparkSession.read.schema(rows.schema).parquet(parent.path(f"{name}/rows"))
     finally:
         parent.remove(name)

@@ -2,23 +2,25 @@
 
 After every micro-batch the table equals the batch flow of all records so far. A row is *affected* if its
 reading is new, if the reading that it is measured from is new, or if the bounds of its segment moved past
-it. Outside the micro-batch's own days that can only be a station's first count of a day, so a small table
-of each day's first and last counts tells which other days to reopen. The micro-batch's own days are reopened
-only from its first hour in each, unless that table shows an earlier affected row. Of what is reopened, the
+it. The micro-batch's own days are reopened first, each from its first hour there. Elsewhere an affected row can
+only be a station's first count of a day or lie at a former warm-up tick, so the same pass keeps a small table of
+each day's first and last counts, which with the calendar tells what else to reopen. Of what is reopened, the
 hours with an affected row are rewritten. More records never remove a row, and a retry rewrites the same hours.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokewise.functions.clock import DAY, day_label, hour_of_day, time_partitions
-from spokewise.operators.joins import broadcast_if_small
+from spokewise.functions.clock import DAY, HOUR, day_label, hour_of_day, period_no, time_partitions
 from spokewise.operators.layout import cached
 from spokewise.operators.ordered import before
 from spokewise.operators.records import ARRIVAL_ORDER
+from spokewise.operators.relational import first_per_key
 from spokewise.operators.segments import SLOT_SCHEMA, attach_warmup, link_segments, merge_slots
 from spokewise.plans.stations.flow import (
     FLOW_SCHEMA,
@@ -43,7 +45,10 @@ from spokewise.sinks.versions import VersionedTable
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import RecordSource
-from spokewise.streaming.runner import append_to, for_each_batch, held, write_side_by_side
+from spokewise.streaming.runner import append_to, for_each_batch, held_with_values, write_side_by_side
+
+# A station's readings within one segment. All windows over the history use this key, so they share one sort.
+_SERIES = ("stt_id", "warmup_tick")
 
 
 def start_flow_repair(
@@ -62,31 +67,40 @@ def start_flow_repair(
     calendar = VersionedTable(spark, f"{progress}/calendar", SLOT_SCHEMA)
     remember = append_to(_history(spark, progress), progress)
 
+    def revise(marked: DataFrame, reopened: Column, edges: ParquetTable | None = None) -> None:
+        """Rewrite the reopened hours that have an affected row, and the days' ``edges`` if they are given."""
+        needed = marked.select(*as_struct(FLOW_SCHEMA).names, "warmup_tick", "batch_id", "affected", "is_edge")
+        hour = period_no("crt_dttm", HOUR)
+        affected_hour = F.when(F.col("affected"), hour)
+        with held_with_values(needed, affected_hour, progress, cap, apart="is_edge") as (measured, hours):
+            flow.replace_partitions(reported_flow(measured).filter(hour.isin(hours)))
+            # The edges go last, because writing a table drops every cache that was computed from it.
+            if edges:
+                edges.replace_partitions(_day_edges(measured.filter("is_edge"), reopened))
+
     def repair(arrived: DataFrame, batch_id: int) -> None:
-        with held(arrived, progress, cap) as batch:
-            if not (first_hours := dict(batch.groupBy("ymd").agg(hour_of_day(F.min("crt_dttm"))).collect())):
+        with held_with_values(arrived, F.concat(*HOURLY), progress, cap) as (batch, hours):
+            if not hours:
                 return
             slots = merge_slots(calendar.before(batch_id).rows, snapshot_slots(batch, max_gap))
             fresh = first_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
             write_side_by_side([(remember, fresh), (calendar.write, slots)], batch_id)
 
-        history, edges = _history(batch.sparkSession, progress), _edges(batch.sparkSession, progress)
+        history, edges = _history(batch.sparkSession, progress).read(), _edges(batch.sparkSession, progress)
+        first_hours = {hour[:-2]: int(hour[-2:]) for hour in reversed(hours)}
         days, opened = set(first_hours), _from_hours(first_hours)
-        edges.replace_partitions(_day_edges(_by_station(history.read().filter(F.col("ymd").isin(days))), opened))
         with cached(_compare_calendars(calendar.before(batch_id).rows, calendar.read(), max_gap)) as slots:
-            reachable = edges.read().filter(F.col("ymd").between(*_segment_days(slots, days)))
-            marked_edges = _mark_affected(reachable, slots, batch_id, max_gap)
+            in_reach = F.col("ymd").between(*_segment_days(slots, days))
+            measure = partial(_measure_days, history, slots=slots, batch_id=batch_id, max_gap=max_gap)
+            revise(measure(edges.read().filter(in_reach), days, opened), opened, edges)
+
+            reachable = edges.read().filter(in_reach)
+            marked_edges = _mark_affected(attach_warmup(reachable, slots, "crt_dttm", max_gap, "old_warmup"), batch_id)
             freed = slots.filter(F.col("old_warmup") != F.col("warmup_tick"))
             changed = marked_edges.filter("affected").select("ymd", "crt_dttm")
             changed = changed.union(freed.select(day_label("old_warmup"), "old_warmup"))
-            reopened = _from_hours(first_hours | dict.fromkeys(_days(changed.filter(~opened)), 0))
-
-            series = history.read().filter(reopened).unionByName(reachable.filter(~reopened), allowMissingColumns=True)
-            marked = _mark_affected(_by_station(series), slots, batch_id, max_gap).filter(reopened)
-            needed = marked.select(*as_struct(FLOW_SCHEMA).names, "warmup_tick", "affected")
-            with held(needed, progress, cap) as measured:
-                hours = broadcast_if_small(measured.filter("affected").select(*HOURLY).distinct())
-                flow.replace_partitions(reported_flow(measured).join(hours, list(HOURLY), "semi"))
+            if further_days := _days(changed.filter(~opened)):
+                revise(measure(reachable, further_days, ~opened), ~opened)
 
     ticked = parse_snapshots(source.stream(spark, progress, cap)).dropna(subset=["crt_dttm"])
     snapshots = ticked.select(*READING_KEY, *VALUE_FIELDS, *ARRIVAL_ORDER).withColumns(time_partitions("crt_dttm"))
@@ -105,12 +119,36 @@ def _edges(spark: SparkSession, progress: str) -> ParquetTable:
     return ParquetTable(spark, f"{progress}/edges", schema, ["ymd"]).create()
 
 
-def _by_station(stored: DataFrame) -> DataFrame:
-    """First arrivals, each station's in one partition, so that its series needs no further shuffle.
+def _measure_days(
+    history: DataFrame, edges: DataFrame, days: set[str], hours: Column, slots: DataFrame, batch_id: int, max_gap: int
+) -> DataFrame:
+    """Measure the chosen ``hours`` of some days in one pass over their history. Other days are known by their edges.
+
+    Of the remaining hours only the rows flagged ``is_edge`` are returned, without their texts and never ``affected``.
+    """
+    in_days = F.col("ymd").isin(days)
+    reopened = in_days & hours
+    texts = {name: F.when(reopened, F.col(name)) for name in ("stt_nm", "stt_lttd", "stt_lgtd")}
+    stored = history.filter(in_days).withColumns(texts).unionByName(edges.filter(~in_days), allowMissingColumns=True)
+    series = _flag_edges(_by_station(attach_warmup(stored, slots, "crt_dttm", max_gap, "old_warmup")), reopened)
+    marked = _mark_affected(series.filter(reopened | F.col("is_edge")), batch_id)
+    return marked.filter(in_days).withColumn("affected", F.col("affected") & reopened)
+
+
+def _by_station(segmented: DataFrame) -> DataFrame:
+    """First arrivals, each station's in one partition and in order, so that its series needs no further shuffle.
 
     A stored key has at most one row per micro-batch, so there are no masses of copies to drop beforehand.
     """
-    return first_arrivals(stored.repartition("stt_id"))
+    return first_per_key(segmented.repartition("stt_id"), [*_SERIES, "crt_dttm"], ARRIVAL_ORDER)
+
+
+def _flag_edges(series: DataFrame, opened: Column) -> DataFrame:
+    """Flag as ``is_edge`` the ends of every run of counts. A run also ends with its day and where ``opened`` turns."""
+    in_order, run = Window.partitionBy(*_SERIES).orderBy("crt_dttm"), F.col("_run")
+    runs = series.withColumn("_run", F.when(F.col("tot_prk_cnt").isNotNull(), F.struct("ymd", opened)))
+    is_inside = run.eqNullSafe(F.lag(run).over(in_order)) & run.eqNullSafe(F.lead(run).over(in_order))
+    return runs.withColumn("is_edge", run.isNotNull() & ~is_inside).drop("_run")
 
 
 def _from_hours(first_hours: dict[str, int]) -> Column:
@@ -119,9 +157,9 @@ def _from_hours(first_hours: dict[str, int]) -> Column:
     return F.col("ymd").isin(*first_hours) & (hour_of_day("crt_dttm") >= F.try_element_at(by_day, F.col("ymd")))
 
 
-def _day_edges(day_readings: DataFrame, opened: Column) -> DataFrame:
-    reading = F.struct("crt_dttm", "tot_prk_cnt", "batch_id")
-    per_day = day_readings.dropna(subset=["tot_prk_cnt"]).groupBy("stt_id", "ymd", opened.alias("opened"))
+def _day_edges(counted: DataFrame, opened: Column) -> DataFrame:
+    reading = F.struct("crt_dttm", F.col("lst_prk_cnt").alias("tot_prk_cnt"), "batch_id")
+    per_day = counted.groupBy("stt_id", "ymd", opened.alias("opened"))
     return per_day.agg(F.inline(F.array_distinct(F.array(F.min(reading), F.max(reading)))))
 
 
@@ -143,11 +181,10 @@ def _segment_days(slots: DataFrame, days: set[str]) -> tuple[str, str]:
     return segments.filter("touched").agg(F.min("first"), F.max("last")).first()
 
 
-def _mark_affected(series: DataFrame, slots: DataFrame, batch_id: int, max_gap: int) -> DataFrame:
+def _mark_affected(segmented: DataFrame, batch_id: int) -> DataFrame:
     """Measure readings, and flag those whose row this micro-batch adds or changes as ``affected``."""
-    segmented = attach_warmup(series, slots, "crt_dttm", max_gap, "old_warmup")
     origin = F.when(F.col("tot_prk_cnt").isNotNull(), F.struct("batch_id", "old_warmup"))
-    earlier = before(Window.partitionBy("stt_id", "warmup_tick").orderBy("crt_dttm"))
+    earlier = before(Window.partitionBy(*_SERIES).orderBy("crt_dttm"))
     linked = measure_flow(segmented, "none").withColumn("origin", F.last(origin, ignorenulls=True).over(earlier))
     is_new = (F.col("batch_id") == batch_id) | (F.col("origin.batch_id") == batch_id)
     was_warmup = (F.col("crt_dttm") == F.col("old_warmup")) & (F.col("crt_dttm") != F.col("warmup_tick"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import zip_longest
 from typing import Literal
 
@@ -82,9 +82,28 @@ def _work_off(backlogs: Sequence[Backlog], writer: DataStreamWriter) -> None:
         release(steps[-1])
 
 
-def held(rows: DataFrame, progress: str, cap: int | None) -> AbstractContextManager[DataFrame]:
-    """Hold rows of a micro-batch for several actions: in a cache if a cap keeps them few, otherwise in files."""
-    return staged(rows, progress) if cap is None else cached(rows)
+def held(
+    rows: DataFrame, progress: str, cap: int | None, apart: str | None = None
+) -> AbstractContextManager[DataFrame]:
+    """Hold rows of a micro-batch for several actions: in a cache if a cap keeps them few, otherwise in files.
+
+    ``apart`` names a boolean column that flags the few rows which an action needs without the others.
+    """
+    return staged(rows, progress, apart) if cap is None else cached(rows)
+
+
+@contextmanager
+def held_with_values(
+    rows: DataFrame, value: Column, progress: str, cap: int | None, apart: str | None = None
+) -> Iterator[tuple[DataFrame, list]]:
+    """Like :func:`held`, and list the distinct non-null values of ``value`` in order.
+
+    They are collected, so they should be as few as days or hours are. Files are not read again to find them.
+    """
+    values, written = F.collect_set(value).alias("values"), Observation()
+    with held(rows.observe(written, values) if cap is None else rows, progress, cap, apart) as kept:
+        found = written.get if cap is None else kept.agg(values).first().asDict()
+        yield kept, sorted(found.get("values", []))
 
 
 def log_count(batch_id: int, rows: int) -> None:
