change_feed_consume: total the remembered changes in one pass

Symptom: The consumer rescanned each delivery to list its days and joined the remembered changes with themselves before summing, shuffling them even when nothing was new.
Evidence: On 2.9 million snapshots the query read 39,272,640 rows in 61 stages and shuffled 317 MB; a task of that join took 70 MB.
Fix: Days are noted while a delivery is written. One aggregation, begun in the map tasks, gives the totals and tells which of them changed, and it is skipped when a delivery adds nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2445 -> 1709 s, shuffle 4.71 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 7.00 GB, longest task 89 -> 44 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11366 -> 7982 s, shuffle 46.17 -> 45.02 GB, spill 0.13 -> 0.14 GB, read 45.56 -> 42.54 GB, longest task 97 -> 46 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2234 -> 1926 s, shuffle 4.71 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 7.00 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from spokewise.sinks.versions import VersionedTable, hashed_part
 from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import as_struct
 from spokewise.sources.topics import FolderTopic, MessageTarget, RecordSource
-from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, held, upsert_into
+from spokewise.streaming.runner import LIVE_CAP, append_to, for_each_batch, held_with_values, upsert_into
 
 MESSAGE_KEY = ("stt_id", "ymd", "hh")
 KEY_SCHEMA = "stt_id string, ymd string, hh string"
@@ -75,13 +75,14 @@ def distinct_changes(messages: DataFrame) -> DataFrame:
     return first_per_key(changes, READING_KEY, changes.columns)
 
 
-def hourly_change_totals(changes: DataFrame) -> DataFrame:
-    """Totals of distinct changes per message key, with the stock after the last of them."""
+def hourly_change_totals(changes: DataFrame, *more: Column) -> DataFrame:
+    """Totals of distinct changes per message key, with the stock after the last of them and ``more`` aggregates."""
     return changes.groupBy(*MESSAGE_KEY).agg(
         F.count("*").alias("change_cnt"),
         F.sum("rent_cnt").alias("rent_cnt"),
         F.sum("return_cnt").alias("return_cnt"),
         F.max_by("lst_prk_cnt", "crt_dttm").alias("lst_prk_cnt"),
+        *more,
     )
 
 
@@ -110,15 +111,17 @@ def start_change_consumer(
     upsert = upsert_into(change_totals_table(spark, location), MESSAGE_KEY, hashed_part("ymd", 4096))
 
     def consume(messages: DataFrame, batch_id: int) -> None:
-        with held(distinct_changes(messages), progress, cap) as delivered:
-            touched = F.col("ymd").isin(delivered.agg(F.collect_set("ymd")).first()[0])
+        with held_with_values(distinct_changes(messages), F.col("ymd"), progress, cap) as (delivered, days):
+            touched = F.col("ymd").isin(days)
             fresh = delivered.join(seen.read().filter(touched), list(READING_KEY), "anti")
             remember(fresh.withColumn("batch_id", F.lit(batch_id)), batch_id)
-            known = seen.read().filter(touched)
-            # Changes stored without their micro-batch may be from a failed attempt at this one.
-            unnumbered = known.filter(F.col("batch_id").isNull())
-            added = known.filter(F.col("batch_id") == batch_id) if unnumbered.isEmpty() else delivered
-            upsert(hourly_change_totals(known.join(added, list(MESSAGE_KEY), "semi")), batch_id)
+
+        # Changes stored without their micro-batch may be from a failed attempt at this one.
+        is_added = F.col("batch_id").isNull() | (F.col("batch_id") == batch_id)
+        known = seen.read().filter(touched)
+        to_add_up = known.limit(0) if known.filter(is_added).isEmpty() else known
+        totals = hourly_change_totals(to_add_up, F.bool_or(is_added).alias("changed"))
+        upsert(totals.filter("changed").drop("changed"), batch_id)
 
     return for_each_batch(source.stream(spark, progress, cap), consume, progress, every=every)
 

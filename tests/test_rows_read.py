@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokewise.plans.stations.change_feed import KEY_SCHEMA, VALUE_SCHEMA, change_totals_table, start_change_consumer
 from spokewise.plans.stations.flow import flow_rows
 from spokewise.plans.stations.late_repair import start_flow_repair
-from tests.builders import Log, at, rows_of
+from spokewise.session import settings
+from tests.builders import Log, at, frame, rows_of
 from tests.oracle import assert_same_rows
 
 STATIONS, TICKS = 10, 200
@@ -31,6 +33,11 @@ def add_feed(log: Log) -> None:
             log.add_snapshot(f"S{station}", at(tick), (tick + station) % 7)
 
 
+def add_change(log: Log, station: str | None, minute: int, rents: int | None, stock: int | None = 5) -> None:
+    value = {"rent_cnt": rents, "return_cnt": 0, "lst_prk_cnt": stock, "crt_dttm": f"{at(minute).isoformat()}Z"}
+    log.add(value, {"stt_id": station, "ymd": f"{at(minute):%Y%m%d}", "hh": f"{at(minute):%H}"})
+
+
 def test_the_repair_reads_its_history_and_its_measured_rows_once(spark, log, table, location, progress):
     add_feed(log)
     read = rows_read(spark, start_flow_repair(spark, log.deliver(), table, location, progress))
@@ -64,3 +71,41 @@ def test_the_repair_equals_the_rebuild_on_odd_rows(spark, log, table, location,
     log.add_snapshot("A", at(day + 130), 1)
     catch_up()
     assert ("A", at(day), 4) in rows_of(spark.table(table), "stt_id", "crt_dttm", "rent_cnt")
+
+
+def test_the_consumer_reads_its_remembered_changes_once_per_delivery(spark, log, location, progress):
+    for _ in range(2):
+        for tick in range(TICKS):
+            for station in range(STATIONS):
+                add_change(log, f"S{station}", tick, 1)
+        # A look at one row counts as a whole batch of the Parquet reader, by default more than all rows here.
+        with settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "64"}):
+            read = rows_read(spark, start_change_consumer(spark, log.deliver(), location, progress))
+        # The messages, the changes parsed from them and the remembered changes take one pass each.
+        assert READINGS <= read < 3.5 * READINGS
+        assert sum(rents for (rents,) in rows_of(change_totals_table(spark, location).read(), "rent_cnt")) == READINGS
+
+
+@pytest.mark.parametrize("cap", [None, 100])
+def test_the_consumer_totals_odd_messages_and_changes_stored_without_a_batch(spark, log, location, progress, cap):
+    stored = frame(spark, [("C", "20250302", "10", 4, 0, 5, None, None, at(24 * 60))], f"{KEY_SCHEMA}, {VALUE_SCHEMA}")
+    stored.write.partitionBy("ymd").parquet(f"{progress}/changes")
+    # The unreadable and the contradicting messages are made up for the test.
+    log.add(None)
+    add_change(log, None, 0, 1)
+    start_change_consumer(spark, log.deliver(), location, progress, cap=cap).awaitTermination()
+    assert change_totals_table(spark, location).versions() == [0]
+
+    for station, minute, rents in ("A", 0, 2), ("A", 0, 2), ("A", 0, 3), ("A", 60, 1), ("", 0, None):
+        add_change(log, station, minute, rents)
+    start_change_consumer(spark, log.deliver(), location, progress, cap=cap).awaitTermination()
+    add_change(log, "A", 0, 1)
+    add_change(log, "A", 5, 4, stock=None)
+    add_change(log, "C", 24 * 60, 4)
+    start_change_consumer(spark, log.deliver(), location, progress, cap=cap).awaitTermination()
+    assert sorted(rows_of(change_totals_table(spark, location).read())) == [
+        ("", "20250301", "10", 1, None, 0, 5),
+        ("A", "20250301", "10", 2, 6, 0, None),
+        ("A", "20250301", "11", 1, 1, 0, 5),
+        ("C", "20250302", "10", 1, 4, 0, 5),
+    ]
