@@ -38,7 +38,7 @@ from spokewise.sources.replay import stored_log
 from spokewise.sources.tables import literal_table
 from spokewise.sources.topics import RecordSource
 from spokewise.streaming.arrival import for_each_in_arrival_order
-from spokewise.streaming.offsets import offset_table, track_offsets
+from spokewise.streaming.offsets import merge_progress, offset_progress, offset_table, track_offsets
 from spokewise.streaming.runner import LIVE_CAP, Output, append_to, held, write_side_by_side
 
 # Per station of the current segment: its last tick and its last known count.
@@ -70,7 +70,7 @@ def start_station_flow(
     """
     append_flow = append_to(flow_table(spark, table, location, hive_format), progress)
     quarantine = append_to(quarantine_table(spark, progress), progress, "quarantine")
-    record_offsets = track_offsets(offset_table(spark, f"{progress}/offsets"))
+    record_offsets = track_offsets(offset_table(spark, f"{progress}/offsets"), merge_progress)
     stock = VersionedTable(spark, f"{progress}/stock", _STOCK_SCHEMA)
 
     def set_aside(records: DataFrame, rejected: DataFrame, batch_id: int) -> None:
@@ -82,16 +82,20 @@ def start_station_flow(
             marked = lookup(snapshots, ticks, ["crt_dttm"], spread_by=ARRIVAL_ORDER).withColumn("reason", _reason())
             position = _feed_position(ticks) or known.marks
             accepted = marked.filter(F.col("reason").isNull())
-            with held(_measure(accepted, known.rows, baseline), progress, cap) as measured:
-                fresh = measured.filter("is_new")
+            with (
+                held(_measure(accepted, known.rows, baseline), progress, cap, apart="may_close") as measured,
+                held(_ledger(marked), progress, cap) as ledger,
+            ):
+                fresh = measured.filter("is_new").drop("may_close")
+                rejected = ledger.filter(F.col("rejected").isNotNull()).select("topic", "partition_no", "rejected.*")
                 writes = [
                     (append_flow, reported_flow(fresh)),
-                    (partial(set_aside, records), marked.dropna(subset=["reason"])),
+                    (partial(set_aside, records), rejected),
                     (partial(stock.write, marks=position), _closing_stock(measured, position)),
                     *[(subscriber, fresh) for subscriber in subscribers],
                 ]
                 write_side_by_side(writes, batch_id)
-            record_offsets(snapshots, batch_id)
+                record_offsets(ledger.drop("rejected"), batch_id)
 
     return for_each_in_arrival_order(source.stream(spark, progress, cap), source, cap, advance, progress, every=every)
 
@@ -101,10 +105,15 @@ def quarantine_table(spark: SparkSession, progress: str) -> ParquetTable:
     return ParquetTable(spark, f"{progress}/quarantine", QUARANTINE_SCHEMA)
 
 
+def _ledger(marked: DataFrame) -> DataFrame:
+    """A micro-batch's offsets and rejects from one pass: a row per log partition, and one per ``rejected`` record."""
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("msg_offset", "msg_ts", *READING_KEY, "reason"))
+    return offset_progress(marked.withColumn("rejected", rejected), by=["rejected"])
+
+
 def _with_payloads(rejected: DataFrame, records: DataFrame) -> DataFrame:
     """Fetch the raw bytes of the few rejected records from the micro-batch, so that no cache has to hold them all."""
-    reasons = broadcast_if_small(rejected.select(*_RECORD_ID, *READING_KEY, "reason").distinct())
-    return records.select(*_RECORD_ID, *_PAYLOADS).join(reasons, list(_RECORD_ID))
+    return records.select(*_RECORD_ID, *_PAYLOADS).join(broadcast_if_small(rejected), list(_RECORD_ID))
 
 
 def _in_time(arrived: Column) -> Column:
@@ -156,15 +165,19 @@ def _feed_position(ticks: DataFrame) -> dict:
 
 
 def _measure(accepted: DataFrame, stock: DataFrame, baseline: Baseline) -> DataFrame:
-    """Measure new readings against the stored stock. A stored row also displaces repeats of its own tick."""
+    """Measure new readings against the stored stock. A stored row also displaces repeats of its own tick.
+
+    ``may_close`` flags the rows that no count follows directly. A station's last row and last count are among them.
+    """
     both = first_arrivals(accepted.unionByName(stock, allowMissingColumns=True))
     series = both.select(*READING_KEY, *VALUE_FIELDS, "warmup_tick", F.col("msg_ts").isNotNull().alias("is_new"))
-    return measure_flow(series, baseline)
+    next_count = F.lead("tot_prk_cnt").over(Window.partitionBy("stt_id", "warmup_tick").orderBy("crt_dttm"))
+    return measure_flow(series, baseline).withColumn("may_close", next_count.isNull())
 
 
 def _closing_stock(measured: DataFrame, position: dict) -> DataFrame:
     return (
-        measured.filter(F.col("warmup_tick") == instant(position.get("warmup_tick")))
+        measured.filter(F.col("may_close") & (F.col("warmup_tick") == instant(position.get("warmup_tick"))))
         .groupBy("stt_id", "warmup_tick")
         .agg(F.max("crt_dttm").alias("crt_dttm"), latest_known("tot_prk_cnt", "crt_dttm").alias("tot_prk_cnt"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,28 @@ def offset_table(spark: SparkSession, location: str) -> VersionedTable:
     return VersionedTable(spark, location, OFFSET_SCHEMA)
 
 
-def offset_progress(records: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Per topic and partition, the offsets covered by ``records`` together with the progress already ``known``."""
+def offset_progress(records: DataFrame, known: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per topic and partition, the offsets covered by ``records`` together with the progress already ``known``.
+
+    The columns ``by`` split a partition's row into several, which :func:`merge_progress` can put together later.
+    """
     steps = records.select(
         "topic",
         "partition_no",
+        *by,
         F.col("msg_offset").alias("first_offset"),
         (F.col("msg_offset") + 1).alias("next_offset"),
         F.lit(1).alias("record_cnt"),
         F.col("msg_ts").alias("last_msg_ts"),
     )
+    return merge_progress(steps, known, by)
+
+
+def merge_progress(steps: DataFrame, known: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of progress, and the progress already ``known``, as one row per topic, partition and value of ``by``."""
     if known is not None:
         steps = steps.unionByName(known)
-    return steps.groupBy("topic", "partition_no").agg(
+    return steps.groupBy("topic", "partition_no", *by).agg(
         F.min("first_offset").alias("first_offset"),
         F.max("next_offset").alias("next_offset"),
         F.sum("record_cnt").alias("record_cnt"),
@@ -40,11 +51,14 @@ def offset_progress(records: DataFrame, known: DataFrame | None = None) -> DataF
     )
 
 
-def track_offsets(table: VersionedTable) -> Output:
-    """Fold every micro-batch of records into the progress table, a retried one only once."""
+def track_offsets(table: VersionedTable, fold: Callable[[DataFrame, DataFrame], DataFrame] = offset_progress) -> Output:
+    """Fold every micro-batch of records into the progress table, a retried one only once.
+
+    A job that has already summed its records up hands over those rows, with :func:`merge_progress` as ``fold``.
+    """
 
     def output(records: DataFrame, batch_id: int) -> None:
-        table.write(offset_progress(records, table.before(batch_id).rows), batch_id)
+        table.write(fold(records, table.before(batch_id).rows), batch_id)
 
     return output
 

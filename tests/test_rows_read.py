@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise.plans.stations.change_feed import KEY_SCHEMA, VALUE_SCHEMA, change_totals_table, start_change_consumer
 from spokewise.plans.stations.flow import flow_rows
 from spokewise.plans.stations.late_repair import start_flow_repair
+from spokewise.plans.stations.live_flow import quarantine_table, start_station_flow
 from spokewise.session import settings
+from spokewise.streaming.offsets import offset_table
 from tests.builders import Log, at, frame, rows_of
 from tests.oracle import assert_same_rows
 
@@ -109,3 +111,38 @@ def test_the_consumer_totals_odd_messages_and_changes_stored_without_a_batch(spa
         ("A", "20250301", "11", 1, 1, 0, 5),
         ("C", "20250302", "10", 1, 4, 0, 5),
     ]
+
+
+def test_the_flow_stream_needs_no_passes_of_their_own_for_offsets_and_stock(spark, log, table, location, progress):
+    add_feed(log)
+    log.add_snapshot("S0", at(3), 1)
+    read = rows_read(spark, start_station_flow(spark, log.deliver(), table, location, progress, cap=None))
+    # Parsing, the ticks, measuring, the rejects, their payloads and writing the table take one pass each.
+    assert READINGS <= read < 6.5 * READINGS
+    assert rows_of(quarantine_table(spark, progress).read(), "msg_offset", "reason") == [(READINGS, "late")]
+
+
+@pytest.mark.parametrize("cap", [None, 100])
+def test_the_flow_stream_accounts_for_odd_and_repeated_records(spark, log, table, location, progress, cap):
+    def catch_up():
+        query = start_station_flow(spark, log.deliver(), table, location, progress, baseline="racks", cap=cap)
+        query.awaitTermination()
+
+    # The unreadable record and its copy at the same offset are made up for the test.
+    log.add(None, partition=1, arrives=at(0))
+    log.add(None, partition=1, arrives=at(0), skip=-1)
+    catch_up()
+    for minute, parked in enumerate([9, None, 7, 6, None, None]):
+        log.add_snapshot("A", at(minute), parked)
+        log.add_snapshot("", at(minute), None)
+    catch_up()
+    for station, minute, parked in ("A", 5, 99), (None, 6, 1), ("A", 6, 2), ("", 6, 5), ("A", 2, 1):
+        log.add_snapshot(station, at(minute), parked)
+    catch_up()
+
+    rents = sorted(rows_of(spark.table(table), "stt_id", "crt_dttm", "rent_cnt"))
+    assert [count for *_, count in rents] == [0, 0, 0, 0, 0, 15] + [0, 2, 1, 0, 0, 4]
+    reasons = sorted(rows_of(quarantine_table(spark, progress).read(), "partition_no", "msg_offset", "reason"))
+    assert reasons == [(0, 13, "no_station"), (0, 16, "late"), (1, 0, "bad_tick"), (1, 0, "bad_tick")]
+    offsets = sorted(rows_of(offset_table(spark, f"{progress}/offsets").read()))
+    assert offsets == [("log", 0, 0, 17, 17, at(0, 17)), ("log", 1, 0, 1, 2, at(0))]
